@@ -79,3 +79,8 @@ def hour_start(moment: str) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.trunc(day, "week")
+
+
+def shift(moment: Column | str) -> Column:
+    """The eight-hour shift: 0 from 06:00, 1 from 14:00 and 2 from 22:00."""
+    return F.floor(F.pmod(F.hour(moment) - 6, 24) / 8)
