@@ -34,38 +34,6 @@ def is_passed() -> Column:
     return F.col("check_status").eqNullSafe(1)
 
 
-def as_station_marks(audited: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One mark per audited row, including rows whose ``item_order`` is null."""
-    return audited.select(
-        *keep,
-        *UNIT,
-        F.lit(STATION_KIND).alias("item_kind"),
-        F.lit(False).alias("pinned"),
-        F.col(ORDER).alias("item_order"),
-        F.col(STATION).alias("item_label"),
-        is_valid_signoff().cast("long").alias("done_count"),
-    )
-
-
-def station_marks(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
-    """Valid sign-offs per report row. A row without an order has no place on a sheet."""
-    marks = as_station_marks(audited_rows(status, rules, scope), scope)
-    return marks.where(F.col("item_order").isNotNull())
-
-
-def component_marks(components: DataFrame, units: DataFrame, rules: Rules) -> DataFrame:
-    """Recorded serials per component of the cohort ``units``."""
-    items = components.join(rules.pins, COMPONENT, "left").withColumns(
-        {
-            "pinned": F.col("pinned_order").isNotNull(),
-            "item_order": F.coalesce("pinned_order", "display_order"),
-            "item_label": F.col(COMPONENT),
-        }
-    )
-    recorded = F.coalesce(~is_blank(COMPONENT_SERIAL), F.lit(rules.null_serial_is_recorded))
-    return _dated_marks(items, units, COMPONENT_KIND, recorded)
-
-
 def required_checks(checklist: DataFrame, rules: Rules) -> DataFrame:
     """Checklist rows whose check is monitored for the unit's family, ranks replacing orders."""
     return (
@@ -77,57 +45,98 @@ def required_checks(checklist: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def checklist_marks(checklist: DataFrame, units: DataFrame, rules: Rules) -> DataFrame:
-    """Passed items per required check of the cohort ``units``."""
-    items = required_checks(checklist, rules).withColumns(
-        {"pinned": F.lit(False), "item_label": F.col(CHECK)}
-    )
-    return _dated_marks(items, units, CHECKLIST_KIND, is_passed())
+def station_marks(audited: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One mark per audited row: 1 for a valid sign-off, else 0."""
+    keys = [*scope, *UNIT]
+    return _marks(audited, keys, STATION_KIND, F.col(ORDER), STATION, is_valid_signoff())
 
 
-def undated_feed_marks(feeds: UnitFeeds, rules: Rules) -> DataFrame:
-    """Component and checklist marks, on every report date of their unit."""
-    units = cohort(feeds.status, rules)
-    return component_marks(feeds.components, units, rules).unionByName(
-        checklist_marks(feeds.checklist, units, rules)
+def component_marks(components: DataFrame, rules: Rules) -> DataFrame:
+    """One undated mark per component row: 1 if its serial was recorded, else 0."""
+    return _marks(
+        components.join(rules.pins, COMPONENT, "left"),
+        [SERIAL],
+        COMPONENT_KIND,
+        order=F.coalesce("pinned_order", "display_order"),
+        label=COMPONENT,
+        done=F.coalesce(~is_blank(COMPONENT_SERIAL), F.lit(rules.null_serial_is_recorded)),
+        pinned=F.col("pinned_order").isNotNull(),
     )
 
 
+def checklist_marks(checklist: DataFrame, rules: Rules) -> DataFrame:
+    """One undated mark per row of a required check: 1 if it was passed, else 0."""
+    rows = required_checks(checklist, rules)
+    return _marks(rows, [SERIAL], CHECKLIST_KIND, F.col("item_order"), CHECK, is_passed())
+
+
+def undated_marks(feeds: UnitFeeds, rules: Rules) -> DataFrame:
+    """The marks of the two feeds that carry no date."""
+    components = component_marks(feeds.components, rules)
+    return components.unionByName(checklist_marks(feeds.checklist, rules))
+
+
+def add_up(marks: DataFrame, *unit: str) -> DataFrame:
+    """One cell per item and value of the ``unit`` columns."""
+    return marks.groupBy(*unit, "item_kind", *ITEM).agg(F.sum("done_count").alias("done_count"))
+
+
+def on_report_dates(marks: DataFrame, units: DataFrame) -> DataFrame:
+    """The cells of undated marks, per full serial, on every date that ``units`` has for it.
+
+    Adding up before the join leaves a much reused serial one row per item, so that its feed rows
+    are neither shuffled to one task nor multiplied by its many report dates.
+    """
+    return add_up(marks, SERIAL).join(units.select(*UNIT), SERIAL)
+
+
 def all_marks(feeds: UnitFeeds, rules: Rules) -> DataFrame:
-    return station_marks(feeds.status, rules).unionByName(undated_feed_marks(feeds, rules))
+    """The dated marks of all three kinds."""
+    dated = on_report_dates(undated_marks(feeds, rules), cohort(feeds.status, rules))
+    return station_marks(audited_rows(feeds.status, rules)).unionByName(dated)
+
+
+def labelled(marks: DataFrame, rules: Rules) -> DataFrame:
+    """Replace the serial with the ``family`` and ``unit_label`` by which the report knows it."""
+    return marks.select("*", rules.family(), rules.unit_label()).drop(SERIAL)
 
 
 def label_cells(marks: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
     """Cells as the report shows them: serials that share a label share a cell."""
-    return marks.groupBy(
-        *scope, "report_date", rules.family(), "item_kind", *ITEM, rules.unit_label()
-    ).agg(F.sum("done_count").alias("done_count"))
+    return add_up(labelled(marks, rules), *scope, "report_date", "family", "unit_label")
+
+
+def serial_gaps(feeds: UnitFeeds, rules: Rules) -> DataFrame:
+    """The gaps of each full serial, which no other unit of the same label can hide."""
+    stations = add_up(station_marks(audited_rows(feeds.status, rules)), *UNIT)
+    others = on_report_dates(undated_marks(feeds, rules), cohort(feeds.status, rules))
+    return stations.unionByName(others).where(is_gap())
 
 
 def open_items(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     """For each unit with a gap, ``items``: the sorted kinds and labels of its open items.
 
-    Cells are kept per full serial here. The array is no longer than the catalogue of items,
-    however many rows the unit has.
+    The array is no longer than the catalogue of items, however many rows the unit has.
     """
-    return (
-        all_marks(feeds, rules)
-        .groupBy(*UNIT, "item_kind", *ITEM)
-        .agg(F.sum("done_count").alias("done_count"))
-        .where(is_gap())
-        .groupBy(*UNIT)
-        .agg(F.sort_array(F.collect_set(F.struct("item_kind", "item_label"))).alias("items"))
-    )
-
-
-def _dated_marks(items: DataFrame, units: DataFrame, kind: str, done: Column) -> DataFrame:
-    # Counting before the join leaves a much reused serial one row per item, so that its raw rows
-    # are neither shuffled to one task nor multiplied by its many report dates.
-    counted = (
-        items.dropna(subset=[SERIAL, "item_order", "item_label"])
-        .groupBy(SERIAL, *ITEM)
-        .agg(F.count_if(done).alias("done_count"))
-    )
-    return counted.join(units, SERIAL).select(
-        *UNIT, F.lit(kind).alias("item_kind"), *ITEM, "done_count"
+    items = F.sort_array(F.collect_set(F.struct("item_kind", "item_label")))
+    return serial_gaps(feeds, rules).groupBy(*UNIT).agg(items.alias("items"))
+
+
+def _marks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    kind: str,
+    order: Column,
+    label: str,
+    done: Column,
+    pinned: Column | bool = False,
+) -> DataFrame:
+    """Rows without an order or a label have no place on a sheet and leave no mark."""
+    return rows.where(order.isNotNull() & F.col(label).isNotNull()).select(
+        *keys,
+        F.lit(kind).alias("item_kind"),
+        F.lit(pinned).alias("pinned"),
+        order.alias("item_order"),
+        F.col(label).alias("item_label"),
+        done.cast("long").alias("done_count"),
     )

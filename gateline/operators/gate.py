@@ -22,15 +22,24 @@ from gateline.rules import Rules
 from gateline.sources.schemas import CLOCK, ORDER
 
 
-def gate_signoff_time(rules: Rules) -> Column:
-    """A report row's validation time if it is a row of the gate, else null."""
-    return F.when(F.col(ORDER) == rules.gate_order, F.col("validation_time"))
+def is_gate(rules: Rules) -> Column:
+    return F.col(ORDER) == rules.gate_order
 
 
 def is_upstream(rules: Rules) -> Column:
     return F.col(ORDER) < rules.gate_order
 
 
+def gate_signoff_time(rules: Rules) -> Column:
+    """A report row's validation time if it is a row of the gate, else null."""
+    return F.when(is_gate(rules), F.col("validation_time"))
+
+
+def latest_gate_time(rules: Rules) -> Column:
+    """The aggregate that gives the ``gate_time`` of a unit's report rows."""
+    return F.max(gate_signoff_time(rules)).alias("gate_time")
+
+
 def signed_after(gate_time: str = "gate_time") -> Column:
     return is_true(F.col("validation_time") > F.col(gate_time))
 
@@ -51,37 +60,38 @@ def is_unsigned() -> Column:
 
 
 def gate_times(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per unit that has a ``gate_time``."""
-    return (
-        timed(report_rows(status, rules).where(F.col(ORDER) == rules.gate_order))
-        .groupBy(*scope, *UNIT)
-        .agg(F.max("validation_time").alias("gate_time"))
-    )
+    """One row per unit that has a ``gate_time``. Only the gate's own rows are parsed."""
+    gate_rows = timed(report_rows(status, rules).where(is_gate(rules)))
+    return gate_rows.groupBy(*scope, *UNIT).agg(F.max("validation_time").alias("gate_time"))
 
 
 def with_verdict(
-    rows: DataFrame, status: DataFrame, rules: Rules, scope: Sequence[str] = ()
+    rows: DataFrame, gates: DataFrame, rules: Rules, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``gate_time`` and ``is_late`` to any selection of the report rows of ``status``."""
-    gated = join_skewed(rows, gate_times(status, rules, scope), [*scope, *UNIT], "left")
+    """Add ``gate_time`` and ``is_late`` to report rows, given one row of ``gates`` per unit."""
+    gated = join_skewed(rows, gates, [*scope, *UNIT], "left")
     return gated.withColumn("is_late", is_true(is_upstream(rules) & signed_after()))
 
 
+def auditable(rows: DataFrame, gates: DataFrame, rules: Rules) -> DataFrame:
+    """Like ``with_verdict``, but only for rows that could be late: upstream, timed and gated."""
+    upstream = timed(rows.where(is_upstream(rules)))
+    gated = join_skewed(upstream, gates.where(F.col("gate_time").isNotNull()), UNIT)
+    return gated.withColumn("is_late", signed_after())
+
+
 def audited_rows(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
     """All report rows, with their unit's ``gate_time`` and ``is_late``."""
-    return with_verdict(report_rows(status, rules), status, rules, scope)
+    return with_verdict(report_rows(status, rules), gate_times(status, rules, scope), rules, scope)
 
 
-def auditable_rows(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
-    """The report rows that could be late: upstream, timed, and of a unit with a gate time."""
-    upstream = timed(report_rows(status, rules).where(is_upstream(rules)))
-    gates = gate_times(status, rules, scope)
-    return join_skewed(upstream, gates, [*scope, *UNIT]).withColumn("is_late", signed_after())
+def auditable_rows(status: DataFrame, rules: Rules) -> DataFrame:
+    return auditable(report_rows(status, rules), gate_times(status, rules), rules)
 
 
-def late_rows(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
+def late_rows(status: DataFrame, rules: Rules) -> DataFrame:
     """The late report rows, with their original values."""
-    return auditable_rows(status, rules, scope).where("is_late")
+    return auditable_rows(status, rules).where("is_late")
 
 
 def void_late(audited: DataFrame) -> DataFrame:

@@ -1,79 +1,91 @@
 """Margins and full grids of item-by-unit matrices, many matrices at a time.
 
-``cells`` have the item columns, ``unit_label`` and ``done_count``; ``matrix`` names the columns
-that tell the matrices apart. A matrix has only the items and units that occur in its own cells.
-Its items are a catalogue and fit in one task, whereas its units grow with production and are
-never brought together.
+Marks and cells have the item columns, ``unit_label`` and ``done_count``; ``matrix`` names the
+columns that tell the matrices apart. A matrix has only the items and units that occur in its own
+cells. Its items are a catalogue and fit in one task, whereas its units grow with production and
+are never brought together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateline.functions.columns import sum_if
+from gateline.functions.columns import sum_if, whole_percent
 from gateline.operators.cells import ITEM, MATRIX, is_gap
 from gateline.operators.joins import join_skewed
 
 
-def _margins(cells: DataFrame, matrix: Sequence[str]) -> DataFrame:
-    """Totals per item (``unit_label`` is null) and per unit (the item is), in one pass."""
-    by_item, by_unit = [*matrix, *ITEM], [*matrix, "unit_label"]
-    return cells.groupingSets([by_item, by_unit], *by_item, "unit_label").agg(
-        F.count("*").alias("cell_count"),
-        F.count_if(is_gap()).alias("gap_count"),
-        F.count_if(F.col("done_count") == 1).alias("single_count"),
-        F.sum("done_count").alias("done_total"),
-    )
+def item_totals(marks: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
+    """Per item: ``cell_count``, ``gap_count``, ``single_count`` and the matrix's ``unit_count``.
 
-
-def matrix_totals(cells: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
-    """Per matrix: its rows (items), units, existing cells, gaps and the sum of its cells."""
-    of_item = F.col("unit_label").isNull()
-    return (
-        _margins(cells, matrix)
-        .groupBy(*matrix)
-        .agg(
-            F.count_if(of_item).alias("row_count"),
-            F.count("unit_label").alias("unit_count"),
-            *(sum_if(of_item, n).alias(n) for n in ("cell_count", "gap_count", "done_total")),
-        )
+    The shuffle that adds marks up to cells also carries one itemless row per unit. Counting the
+    units afterwards would shuffle all cells a second time.
+    """
+    unit = [*matrix, "unit_label"]
+    cells = marks.groupingSets([[*unit, *ITEM], unit], *unit, *ITEM).agg(
+        F.sum("done_count").alias("done_count")
     )
+    itemless = F.col("item_label").isNull()
+    return _per_item(cells, matrix, stands_for_unit=itemless).where(~itemless)
 
 
-def item_totals(
-    cells: DataFrame, matrix: Sequence[str] = MATRIX, absent_value: int = 1
-) -> DataFrame:
-    """Per item: its cells and gaps, the matrix's ``unit_count``, and ``complete_count``.
+def complete_count(absent_value: int) -> Column:
+    """From an item's totals, the units for which the filled matrix shows exactly 1.
 
-    A unit is complete if the filled matrix shows exactly 1 for it. Absent cells are counted by
-    subtraction, so the grid is never expanded.
+    Absent cells are counted by subtraction, so the grid is never expanded.
     """
-    counts = ("cell_count", "gap_count", "single_count")
-    # All of a matrix's unit margins fall into the one group whose item is null.
-    totals = (
-        _margins(cells, matrix)
-        .groupBy(*matrix, *ITEM)
-        .agg(F.count("unit_label").alias("unit_count"), *(F.sum(n).alias(n) for n in counts))
-        .withColumn("unit_count", F.sum("unit_count").over(Window.partitionBy(*matrix)))
-        .where(F.col("item_label").isNotNull())
+    absent = F.col("unit_count") - F.col("cell_count")
+    return F.col("single_count") + (absent if absent_value == 1 else 0)
+
+
+def completion_pct(absent_value: int) -> Column:
+    return whole_percent(complete_count(absent_value), F.col("unit_count"))
+
+
+def matrix_totals(cells: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
+    """Per matrix: its rows (items), units, existing cells, gaps and the sum of its cells."""
+    by_item, by_unit = [*matrix, *ITEM], [*matrix, "unit_label"]
+    margins = cells.groupingSets([by_item, by_unit], *by_item, "unit_label").agg(
+        F.count("*").alias("cell_count"),
+        F.count_if(is_gap()).alias("gap_count"),
+        F.sum("done_count").alias("done_total"),
+    )
+    of_item = F.col("unit_label").isNull()
+    return margins.groupBy(*matrix).agg(
+        F.count_if(of_item).alias("row_count"),
+        F.count("unit_label").alias("unit_count"),
+        *(sum_if(of_item, name).alias(name) for name in ("cell_count", "gap_count", "done_total")),
     )
-    complete = F.col("single_count")
-    if absent_value == 1:
-        complete += F.col("unit_count") - F.col("cell_count")
-    return totals.withColumn("complete_count", complete).drop("single_count")
 
 
 def unit_columns(cells: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
     """One row per unit of a matrix, with ``cells``: a map from item to ``done_count``."""
-    entries = F.collect_list(F.struct(F.struct(*ITEM), "done_count"))
+    entries = F.collect_set(F.struct(F.struct(*ITEM), "done_count"))
     return cells.groupBy(*matrix, "unit_label").agg(F.map_from_entries(entries).alias("cells"))
 
 
-def full_grid(units: DataFrame, items: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
+def column_totals(columns: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
+    """The ``item_totals`` of matrices that are given as ``unit_columns``."""
+    cells = columns.select(*matrix, F.posexplode("cells").alias("place", "item", "done_count"))
+    return _per_item(cells.select("*", "item.*"), matrix, stands_for_unit=F.col("place") == 0)
+
+
+def full_grid(columns: DataFrame, items: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
     """Expand ``unit_columns`` to every item of their matrix; ``done_count`` is null where absent.
 
     A unit is shuffled as one row, so the grid itself never crosses the network.
     """
-    grid = join_skewed(units, items, matrix)
+    grid = join_skewed(columns, items, matrix)
     return grid.withColumn("done_count", F.try_element_at("cells", F.struct(*ITEM))).drop("cells")
+
+
+def _per_item(cells: DataFrame, matrix: Sequence[str], stands_for_unit: Column) -> DataFrame:
+    """Totals per item. ``stands_for_unit`` must hold for exactly one row of each unit."""
+    totals = cells.groupBy(*matrix, *ITEM).agg(
+        F.count("*").alias("cell_count"),
+        F.count_if(is_gap()).alias("gap_count"),
+        F.count_if(F.col("done_count") == 1).alias("single_count"),
+        F.count_if(stands_for_unit).alias("unit_count"),
+    )
+    return totals.withColumn("unit_count", F.sum("unit_count").over(Window.partitionBy(*matrix)))

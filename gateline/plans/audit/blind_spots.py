@@ -13,9 +13,10 @@ from gateline.operators import gate
 from gateline.operators.cells import ITEM
 from gateline.operators.cohort import UNIT, cohort, report_rows
 from gateline.operators.joins import join_skewed
-from gateline.operators.matrix import full_grid, item_totals, unit_columns
+from gateline.operators.matrix import column_totals, full_grid, unit_columns
 from gateline.rules import Rules
 from gateline.sources.schemas import COMPONENT, COMPONENT_SERIAL, ORDER, SERIAL, STATION
+from gateline.workspace import materialize
 
 
 def absent_station_cells(status: DataFrame, rules: Rules) -> DataFrame:
@@ -27,11 +28,11 @@ def absent_station_cells(status: DataFrame, rules: Rules) -> DataFrame:
         .where(F.col(ORDER).isNotNull())
         .select("report_date", rules.family(), rules.unit_label(), F.lit(False), ORDER, STATION)
         .toDF(*matrix, "unit_label", *ITEM)
-        .distinct()
         .withColumn("done_count", F.lit(1))
     )
-    incomplete = item_totals(present, matrix).where(F.col("cell_count") < F.col("unit_count"))
-    grid = full_grid(unit_columns(present, matrix), incomplete, matrix)
+    columns = materialize(unit_columns(present, matrix))
+    incomplete = column_totals(columns, matrix).where(F.col("cell_count") < F.col("unit_count"))
+    grid = full_grid(columns, incomplete, matrix)
     return grid.where(F.col("done_count").isNull()).select(
         *matrix,
         "item_order",
@@ -77,7 +78,7 @@ def label_collisions(status: DataFrame, rules: Rules) -> DataFrame:
 def units_on_several_days(status: DataFrame, rules: Rules) -> DataFrame:
     """Serials with several report dates, and their late rows with and without that split."""
     rows = report_rows(status, rules)
-    days = rows.groupBy(*UNIT).agg(F.max(gate.gate_signoff_time(rules)).alias("gate_time"))
+    days = rows.groupBy(*UNIT).agg(gate.latest_gate_time(rules))
     # A serial has at most one row per calendar day here, so this window stays small.
     over_days = Window.partitionBy(SERIAL)
     split = days.withColumns(

@@ -60,7 +60,8 @@ def station_transit_times(status: DataFrame, rules: Rules) -> DataFrame:
 
     Late sign-offs are left out. Steps that go back in time are kept, and counted.
     """
-    rows = gate.with_verdict(_placed_rows(status, rules), status, rules).where(~F.col("is_late"))
+    gates = gate.gate_times(status, rules)
+    rows = gate.with_verdict(_placed_rows(status, rules), gates, rules).where(~F.col("is_late"))
     along_line = Window.partitionBy(*UNIT).orderBy(ORDER)
     steps = _order_times(rows).select(
         rules.family(),

@@ -1,19 +1,19 @@
 """Loading delivered feed files into typed tables."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateline.operators.joins import union_all
 from gateline.sinks.quarantine import write_with_quarantine
 from gateline.sources.delimited import parse_lines
-from gateline.sources.deliveries import feed_file, folders_with, read_lines
+from gateline.sources.deliveries import Deliveries, feed_file
 from gateline.sources.schemas import FEEDS
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class MissingFeedError(FileNotFoundError):
@@ -30,29 +30,29 @@ class FeedLoad:
     missing_from: tuple[str, ...]
 
 
-def require_feeds(spark: SparkSession, folders: Sequence[str], feeds: Iterable[str]) -> None:
-    absent = [name for name in map(feed_file, feeds) if not folders_with(spark, folders, name)]
+def require_feeds(deliveries: Deliveries, feeds: Iterable[str]) -> None:
+    """Raise ``MissingFeedError`` unless every feed is in at least one folder."""
+    absent = [name for name in map(feed_file, feeds) if not deliveries.folders_with(name)]
     if absent:
-        raise MissingFeedError(f"{', '.join(absent)} not found in any of {list(folders)}")
+        names = ", ".join(deliveries.prefix + name for name in absent)
+        raise MissingFeedError(f"{names} not found in any of {list(deliveries.folders)}")
 
 
-def load_feed(
-    spark: SparkSession, folders: Sequence[str], feed: str, output: str, missing_ok: bool = False
-) -> FeedLoad:
+def load_feed(deliveries: Deliveries, feed: str, output: str, missing_ok: bool = False) -> FeedLoad:
     """Load one feed from all delivery folders into ``<output>/<feed>``, replacing the last load.
 
     A folder without the file is reported and adds nothing. If no folder has it, the load fails
     unless ``missing_ok``, in which case the table is empty but has all its columns.
     """
     if not missing_ok:
-        require_feeds(spark, folders, [feed])
+        require_feeds(deliveries, [feed])
     file_name, schema = feed_file(feed), FEEDS[feed]
-    present = folders_with(spark, folders, file_name)
-    missing_from = tuple(folder for folder in folders if folder not in present)
+    present = set(deliveries.folders_with(file_name))
+    missing_from = tuple(folder for folder in deliveries.folders if folder not in present)
     for folder in missing_from:
-        log.warning("%s has no %s.", folder, file_name)
+        logger.warning("%s has no %s%s.", folder, deliveries.prefix, file_name)
 
-    parsed = parse_lines(read_lines(spark, present, file_name), schema)
+    parsed = parse_lines(deliveries.lines(file_name), schema)
     stored = write_with_quarantine(parsed, F.col("reason").isNotNull(), f"{output}/{feed}")
     return FeedLoad(
         feed,

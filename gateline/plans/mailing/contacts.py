@@ -9,7 +9,7 @@ from gateline import defaults
 from gateline.functions.columns import once
 from gateline.functions.text import title_case, tokens
 from gateline.sinks.quarantine import Sorted, write_with_quarantine
-from gateline.sources.deliveries import read_lines
+from gateline.sources.deliveries import Deliveries
 from gateline.sources.schemas import EMAIL_ADDRESSES
 
 
@@ -53,7 +53,8 @@ def parse_contact_lines(lines: DataFrame) -> DataFrame:
 
 def load_contact_files(spark: SparkSession, folders: Sequence[str], output: str) -> Sorted:
     """Load the folders' contact files into ``<output>/contacts``, setting short lines aside."""
-    parsed = parse_contact_lines(read_lines(spark, folders, defaults.CONTACT_FILE, "UTF-8"))
+    lines = Deliveries(spark, folders, encoding="UTF-8").lines(defaults.CONTACT_FILE)
+    parsed = parse_contact_lines(lines)
     stored = write_with_quarantine(parsed, F.col("email_address").isNull(), f"{output}/contacts")
     return Sorted(
         stored.accepted.select("folder", "first_name", "email_address", "greeting_name"),

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gateline import defaults
 from gateline.functions.text import fill_template, title_case, tokens
-from gateline.operators.cells import undated_feed_marks
+from gateline.operators.cells import undated_marks
 from gateline.operators.cohort import finished_on, report_rows
+from gateline.operators.joins import join_skewed
 from gateline.plans.mailing.contacts import parse_contact_lines
 from gateline.rules import Rules
 from gateline.sinks.quarantine import Sorted, write_with_quarantine
-from gateline.sources.schemas import MAIL_TEMPLATES, ORDER
+from gateline.sources.schemas import MAIL_TEMPLATES, ORDER, SERIAL
 from gateline.sources.tables import UnitFeeds
 
 PLACEHOLDER = "PERSON_NAME"
@@ -48,10 +49,11 @@ def fill_templates(templates: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def has_report(feeds: UnitFeeds, rules: Rules, day: date) -> bool:
     """Whether the day has any sheet. Usually the first status row of the day settles it."""
-    status = finished_on(feeds.status, rules, day)
-    if not report_rows(status, rules).where(F.col(ORDER).isNotNull()).isEmpty():
+    rows = report_rows(finished_on(feeds.status, rules, day), rules)
+    if not rows.where(F.col(ORDER).isNotNull()).isEmpty():
         return True
-    return not undated_feed_marks(feeds._replace(status=status), rules).isEmpty()
+    units = rows.select(SERIAL).distinct()
+    return not join_skewed(undated_marks(feeds, rules), units, [SERIAL], "left_semi").isEmpty()
 
 
 def write_outbox(

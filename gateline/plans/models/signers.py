@@ -10,7 +10,7 @@ from gateline.functions.text import is_blank
 from gateline.functions.times import shift
 from gateline.operators.chains import in_chains
 from gateline.operators.cohort import report_rows, timed
-from gateline.operators.gate import with_verdict
+from gateline.operators.gate import gate_times, with_verdict
 from gateline.operators.joins import join_skewed, union_all
 from gateline.rules import Rules
 from gateline.sources.schemas import CLOCK, SERIAL, STATION
@@ -60,7 +60,7 @@ def _tallies(status: DataFrame, rules: Rules) -> DataFrame:
     signoff = (CLOCK, "plant_code", STATION, SERIAL, "validation_time")
     hurried = in_chains(timed(rows).select(*signoff).distinct(), CLOCK, "validation_time", 60, 5)
     tallies = (
-        union_all([with_verdict(rows, status, rules).select(*signoff, "is_late"), hurried])
+        union_all([with_verdict(rows, gate_times(status, rules), rules).select(*signoff, "is_late"), hurried])
         .groupBy(CLOCK, "plant_code", STATION, shift("validation_time").alias("shift"))
         .agg(
             F.count("is_late").alias("signoff_count"),

@@ -5,16 +5,17 @@ from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gateline.operators.cohort import finished_between, with_times
+from gateline.concurrency import concurrently
+from gateline.operators import cells, gate
+from gateline.operators.cohort import UNIT, finished_between, report_rows, with_times
 from gateline.operators.matrix import matrix_totals
-from gateline.plans.report.matrices import compliance_gaps, late_signoffs, report_cells
-from gateline.plans.report.publish import LATE_SCHEMA, late_totals
-from gateline.plans.report.sheets import LATE_SHEET, SHEET, on_sheets
+from gateline.plans.report.matrices import compliance_gaps, in_build_order
+from gateline.plans.report.sheets import LATE_SCHEMA, SHEET, late_totals, on_late_sheet, on_sheets
 from gateline.rules import Rules
 from gateline.sinks.partitions import replace_days
 from gateline.sources.tables import UnitFeeds, read_stored
+from gateline.workspace import materialize
 
 _CELL_SCHEMA = """
     report_date date, sheet string, pinned boolean, item_order int, item_label string,
@@ -31,16 +32,28 @@ def backfill(
     """Recompute the seven sheets of all days in a range together, and describe what is stored.
 
     Each sheet is a dataset divided by ``report_date``, under ``<output>/matrices`` or
-    ``<output>/audit``. Only existing cells are stored; ``filled_sheets`` and ``wide_rows`` lay
-    them out. A stopped backfill is resumed by running it again.
+    ``<output>/audit``. Only existing cells are stored. A stopped backfill is resumed by running it
+    again.
     """
+    spark = feeds.status.sparkSession
     status = finished_between(feeds.status, rules, first, last)
     covered = _recomputed_days(status, rules, first, last)
-    cells = on_sheets(report_cells(feeds._replace(status=status), rules))
-    late = late_signoffs(status, rules).withColumn("sheet", F.lit(LATE_SHEET))
-    replace_days(cells, f"{output}/matrices", covered, within=["sheet"])
-    replace_days(late, f"{output}/audit", covered, within=["sheet"])
-    return describe_backfill(status.sparkSession, output)
+    rows = report_rows(status, rules)
+    # One scan gives the cohort and the gate times that all sheets need.
+    units = materialize(rows.groupBy(*UNIT).agg(gate.latest_gate_time(rules)))
+
+    def store_matrices() -> None:
+        stations = cells.station_marks(gate.with_verdict(rows, units, rules))
+        others = cells.on_report_dates(cells.undated_marks(feeds, rules), units)
+        matrices = on_sheets(cells.label_cells(stations.unionByName(others), rules))
+        replace_days(matrices, f"{output}/matrices", covered, within=["sheet"])
+
+    def store_audit() -> None:
+        late = in_build_order(gate.auditable(rows, units, rules).where("is_late"))
+        replace_days(on_late_sheet(late), f"{output}/audit", covered, within=["sheet"])
+
+    concurrently(spark, store_matrices, store_audit)
+    return describe_backfill(spark, output)
 
 
 def stored_cells(spark: SparkSession, output: str) -> DataFrame:
@@ -67,7 +80,7 @@ def store_gaps(
 ) -> DataFrame:
     """Recompute the exception table ``<output>/gaps`` for a range of days and return it."""
     status = finished_between(feeds.status, rules, first, last)
-    gaps = compliance_gaps(feeds._replace(status=status), rules)
+    gaps = compliance_gaps(feeds.with_status(status), rules)
     replace_days(gaps, f"{output}/gaps", _recomputed_days(status, rules, first, last))
     return read_stored(status.sparkSession, f"{output}/gaps", gaps.schema)
 
@@ -77,7 +90,8 @@ def _recomputed_days(
 ) -> Callable[[date], bool]:
     """All days of a closed range, but only the feed's own days of an open one.
 
-    Otherwise a feed that holds only recent units would wipe the stored history.
+    Otherwise a feed that holds only recent units would wipe the stored history. The feed is read
+    for this only if a stored day was left without new rows.
     """
     if first is not None and last is not None:
         return lambda day: first <= day <= last

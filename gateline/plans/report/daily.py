@@ -1,23 +1,24 @@
 """The whole daily job, from delivered text files to sheets, contact list and outbox."""
 
-from collections.abc import Sequence
 from datetime import date, datetime, time
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gateline import defaults
+from gateline.concurrency import concurrently
 from gateline.plans.feeds.ingest import load_counts, load_feed, require_feeds
 from gateline.plans.mailing.contacts import recipients, write_contact_file
 from gateline.plans.mailing.outbox import write_outbox
 from gateline.plans.report.publish import Run, publish_report
 from gateline.rules import Rules
+from gateline.sources.deliveries import Deliveries
 from gateline.sources.schemas import FEEDS
 from gateline.sources.tables import UnitFeeds
 
 
 def run_daily_report(
-    spark: SparkSession,
-    folders: Sequence[str],
+    deliveries: Deliveries,
     output: str,
     day: date,
     rules: Rules,
@@ -25,26 +26,33 @@ def run_daily_report(
     run_time: time = defaults.RUN_TIME,
     report_code: str = defaults.REPORT_CODE,
 ) -> Run:
-    """Report on ``day`` from the feed files of all delivery ``folders`` together.
+    """Report on ``day`` from the feed files of all delivery folders together.
 
     Under ``output`` it writes the typed feeds with their quarantined lines (``feeds``), their row
-    counts (``feed_counts``), the run (``reports``), the contact list (``contacts``) and, if a sheet
-    was published, the messages (``outbox``). Nothing is sent. Every step replaces or keeps its
-    earlier output, so a retry after a stop leaves one complete report.
+    counts (``feed_counts``), the run (``reports``), the contact list (``contacts.txt``) and, if a
+    sheet was published, the messages (``outbox``). Nothing is sent. Every step replaces or keeps
+    its earlier output, so a retry after a stop leaves one complete report.
 
     Raises:
         MissingFeedError: A feed is in none of the folders. Nothing has been written then.
     """
-    require_feeds(spark, folders, FEEDS)
-    loads = [load_feed(spark, folders, feed, f"{output}/feeds") for feed in FEEDS]
-    load_counts(loads).write.mode("overwrite").parquet(f"{output}/feed_counts/report_date={day}")
-
+    spark = deliveries.spark
+    require_feeds(deliveries, FEEDS)
+    loads = concurrently(
+        spark, *(partial(load_feed, deliveries, feed, f"{output}/feeds") for feed in FEEDS)
+    )
     rows = {load.feed: load.rows for load in loads}
     feeds = UnitFeeds(rows["unit_status"], rows["req_comps"], rows["unit_checklist_summary"])
-    run = publish_report(feeds, rules, f"{output}/reports", datetime.combine(day, run_time))
-
     subscribers = recipients(rows["email_addresses"], report_code)
-    write_contact_file(subscribers, output)
+    counts_path = f"{output}/feed_counts/report_date={day}"
+
+    run, *_ = concurrently(
+        spark,
+        lambda: publish_report(feeds, rules, f"{output}/reports", datetime.combine(day, run_time)),
+        lambda: load_counts(loads).write.parquet(counts_path, mode="overwrite"),
+        lambda: write_contact_file(subscribers, output),
+    )
     if run.is_published:
-        write_outbox(subscribers, templates, run.path, output, day)
+        details_file = deliveries.prefix + defaults.DETAILS_FILE
+        write_outbox(subscribers, templates, run.path, output, day, details_file=details_file)
     return run

@@ -1,13 +1,11 @@
 """The report's tables in long form, for every report day in the feeds at once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateline.functions.columns import whole_percent
-from gateline.operators import cells, gate
+from gateline.operators import cells, gate, matrix
 from gateline.operators.cohort import UNIT, cohort, report_rows
 from gateline.operators.joins import join_skewed
-from gateline.operators.matrix import item_totals
 from gateline.operators.ordering import integer_block, with_running_total
 from gateline.rules import TRACTOR, Rules
 from gateline.sources.schemas import CHECK, CLOCK, ORDER, SERIAL, STATION
@@ -38,8 +36,8 @@ def daily_cohort(status: DataFrame, rules: Rules) -> DataFrame:
         .agg(
             F.min("unit_sequence").alias("unit_sequence"),
             F.count("*").alias("row_count"),
-            F.max(gate.gate_signoff_time(rules)).alias("gate_time"),
-            F.bool_or(F.col(ORDER) == rules.gate_order).alias("has_gate_row"),
+            gate.latest_gate_time(rules),
+            F.bool_or(gate.is_gate(rules)).alias("has_gate_row"),
         )
     )
     state = (
@@ -74,12 +72,18 @@ def voided_status_rows(status: DataFrame, rules: Rules) -> DataFrame:
 
 
 def late_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
-    """The late rows as they were signed, ranked within their day by build order.
+    """The late rows as they were signed, ranked within their day by build order."""
+    return in_build_order(gate.late_rows(status, rules))
 
-    Rows of equal ``unit_sequence`` share a ``sequence_rank``; those without one come last.
+
+def in_build_order(late: DataFrame) -> DataFrame:
+    """Give late rows their ``sequence_rank`` within the day, and keep the audit's columns.
+
+    Rows of equal ``unit_sequence`` share a rank; those without one come last. Ranks are running
+    totals of the rows per sequence, so neither a day nor a unit is sorted in one task.
     """
-    late = materialize(gate.late_rows(status, rules).select("report_date", *_AUDIT_DETAILS))
     sequence = F.col("unit_sequence")
+    late = materialize(late.select("report_date", *_AUDIT_DETAILS))
     late = late.withColumn("place", F.struct(sequence.isNull(), sequence))
     ranks = with_running_total(
         late.groupBy("report_date", "place").count(),
@@ -94,7 +98,7 @@ def late_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
 
 
 def station_cells(status: DataFrame, rules: Rules) -> DataFrame:
-    return cells.label_cells(cells.station_marks(status, rules), rules)
+    return cells.label_cells(cells.station_marks(gate.audited_rows(status, rules)), rules)
 
 
 def report_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:
@@ -102,34 +106,46 @@ def report_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     return cells.label_cells(cells.all_marks(feeds, rules), rules)
 
 
+def one_day_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:
+    """The same as ``report_cells``, planned for a status feed that was cut to one day.
+
+    The other feeds still hold all days. They are joined to the cohort before anything is added up,
+    which drops most of their rows and, with one date per serial, multiplies none.
+    """
+    others = join_skewed(cells.undated_marks(feeds, rules), cohort(feeds.status, rules), [SERIAL])
+    stations = cells.station_marks(gate.audited_rows(feeds.status, rules))
+    return cells.label_cells(stations.unionByName(others), rules)
+
+
 def station_signoff_matrix(status: DataFrame, rules: Rules) -> DataFrame:
     """Valid sign-offs per station and unit label."""
     return station_cells(status, rules).select(*_ROW, "unit_label", "done_count")
 
 
-def completion_pct() -> Column:
-    return whole_percent(F.col("complete_count"), F.col("unit_count"))
-
-
 def station_compliance(status: DataFrame, rules: Rules) -> DataFrame:
     """Per day and station, the units with exactly one valid sign-off or no record at all.
 
     Only tractors get a ``completion_pct``.
     """
-    totals = item_totals(station_cells(status, rules), absent_value=rules.absent_value)
-    percent = F.when(F.col("family") == TRACTOR, completion_pct())
-    return totals.select(*_ROW, "unit_count", "complete_count", percent.alias("completion_pct"))
+    marks = cells.labelled(cells.station_marks(gate.audited_rows(status, rules)), rules)
+    percent = F.when(F.col("family") == TRACTOR, matrix.completion_pct(rules.absent_value))
+    return matrix.item_totals(marks, ["report_date", "family"]).select(
+        *_ROW,
+        "unit_count",
+        matrix.complete_count(rules.absent_value).alias("complete_count"),
+        percent.alias("completion_pct"),
+    )
 
 
 def component_matrix(status: DataFrame, components: DataFrame, rules: Rules) -> DataFrame:
     """Recorded component serials per required component and unit label."""
-    marks = cells.component_marks(components, cohort(status, rules), rules)
+    marks = cells.on_report_dates(cells.component_marks(components, rules), cohort(status, rules))
     return cells.label_cells(marks, rules).select(*_ROW, "pinned", "unit_label", "done_count")
 
 
 def checklist_matrix(status: DataFrame, checklist: DataFrame, rules: Rules) -> DataFrame:
     """Passed checklist items per monitored check and unit label."""
-    marks = cells.checklist_marks(checklist, cohort(status, rules), rules)
+    marks = cells.on_report_dates(cells.checklist_marks(checklist, rules), cohort(status, rules))
     return cells.label_cells(marks, rules).select(*_ROW, "unit_label", "done_count")
 
 

@@ -1,57 +1,60 @@
 """Publication of one day's sheets under a run name.
 
-A run is the folder ``<output>/<run name>``, holding one Parquet dataset ``sheet=<name>`` per
-non-empty sheet. It appears whole or not at all, and is never changed afterwards.
+A run is the folder ``<output>/<run name>``. It holds one Parquet dataset ``sheet=<name>`` per
+non-empty sheet, under ``matrices`` or, for the late sign-offs, under ``audit``. It appears whole
+or not at all, and is never changed afterwards.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline import defaults, filesystem
+from gateline.concurrency import concurrently
 from gateline.operators.cohort import finished_on, report_rows
-from gateline.plans.report.matrices import late_signoffs, report_cells
-from gateline.plans.report.sheets import LATE_SHEET, filled_sheets, on_sheets, sheet_position
+from gateline.plans.report import sheets
+from gateline.plans.report.matrices import late_signoffs, one_day_cells
 from gateline.rules import Rules
-from gateline.sinks.drafts import drafting
-from gateline.sources.schemas import SERIAL
+from gateline.sinks.drafts import drafting, new_draft, reveal
 from gateline.sources.tables import UnitFeeds, read_stored
 from gateline.workspace import materialize
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 _MATRIX_SCHEMA = """
     sheet string, row_position bigint, item_order int, item_label string, completion_pct int,
     unit_label string, cell_value bigint, has_record boolean"""
-LATE_SCHEMA = """
-    sheet string, sequence_rank bigint, unit_serial_number string, unit_sequence bigint,
-    unit_set_date string, unit_end_of_line_date string, unit_complete_date string,
-    zone_description string, work_station_description string, employee_clock_number string,
-    employee_name string, validation_time timestamp_ntz, gate_time timestamp_ntz"""
+_NOT_ON_SHEETS = (
+    "plant_code",
+    "assembly_line_number",
+    "assembly_line_description",
+    "zone_number",
+    "work_station_number",
+)
 
 
 def run_name(run_at: datetime, prefix: str = defaults.REPORT_PREFIX) -> str:
     return f"{prefix}{run_at:%Y-%m-%d_%H_%M}"
 
 
-def late_totals(late: DataFrame, *sheet: str) -> DataFrame:
-    """The rows and distinct serials of stored late sign-offs."""
-    return late.groupBy(*sheet).agg(
-        F.count("*").alias("row_count"), F.count_distinct(SERIAL).alias("unit_count")
-    )
-
-
 @dataclass(frozen=True)
 class Run:
-    """A run as stored. One that published nothing reads as empty."""
+    """The run at ``run_at`` as it is stored. One that published nothing reads as empty."""
 
     spark: SparkSession
     output: str
-    name: str
+    run_at: datetime
+
+    @property
+    def name(self) -> str:
+        return run_name(self.run_at)
+
+    @property
+    def day(self) -> date:
+        return self.run_at.date()
 
     @property
     def path(self) -> str:
@@ -61,37 +64,36 @@ class Run:
     def is_published(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
+    def publish(self, draft: str) -> None:
+        """Gather the day's sheets from a folder of ``draft_sheets`` and reveal them together."""
+        with drafting(self.spark, self.output, self.name) as run:
+            for part in ("matrices", "audit"):
+                reveal(self.spark, f"{draft}/{part}/report_date={self.day}", f"{run}/{part}")
+
     def matrices(self) -> DataFrame:
-        stored = read_stored(self.spark, self.path, _MATRIX_SCHEMA)
-        return stored.where(F.col("sheet") != LATE_SHEET)
+        return read_stored(self.spark, f"{self.path}/matrices", _MATRIX_SCHEMA)
 
     def late_signoffs(self) -> DataFrame:
-        return read_stored(self.spark, self.path, LATE_SCHEMA).where(F.col("sheet") == LATE_SHEET)
+        return read_stored(self.spark, f"{self.path}/audit", sheets.LATE_SCHEMA)
 
     def summary(self) -> DataFrame:
         """One row per stored sheet, with its size, gaps and the sum of its filled grid."""
-        # A stored grid is full, so each of its rows has all of the sheet's units.
+        # A stored grid is full and its rows are numbered, so nothing needs counting distinctly.
         grids = (
             self.matrices()
-            .groupBy("sheet", "row_position")
-            .agg(
-                F.count("*").alias("units"),
-                F.count_if(F.col("has_record") & (F.col("cell_value") == 0)).alias("gaps"),
-                F.sum("cell_value").alias("total"),
-            )
             .groupBy("sheet")
             .agg(
-                F.count("*").alias("row_count"),
-                F.max("units").alias("unit_count"),
-                F.sum("gaps").alias("gap_count"),
-                F.sum("total").alias("cell_sum"),
+                F.max("row_position").alias("row_count"),
+                F.count_if(F.col("row_position") == 1).alias("unit_count"),
+                F.count_if(F.col("has_record") & (F.col("cell_value") == 0)).alias("gap_count"),
+                F.sum("cell_value").alias("cell_sum"),
             )
         )
-        late = late_totals(self.late_signoffs(), "sheet")
+        late = sheets.late_totals(self.late_signoffs(), "sheet")
         return grids.unionByName(late, allowMissingColumns=True).select(
             F.lit(self.name).alias("run_name"),
             "sheet",
-            sheet_position().alias("sheet_position"),
+            sheets.sheet_position().alias("sheet_position"),
             "row_count",
             "unit_count",
             "gap_count",
@@ -99,15 +101,27 @@ class Run:
         )
 
 
-def write_sheets(
-    cells: DataFrame, late: DataFrame, rules: Rules, draft: str, within: Sequence[str] = ()
-) -> None:
-    """Write the filled matrices and late sign-offs to a draft. An empty sheet leaves no folder."""
-    for sheets in (
-        filled_sheets(on_sheets(cells), rules),
-        late.withColumn("sheet", F.lit(LATE_SHEET)).orderBy(*within, "sheet", "sequence_rank"),
-    ):
-        sheets.write.mode("append").partitionBy(*within, "sheet").parquet(draft)
+def rows_to_report(status: DataFrame, rules: Rules) -> DataFrame:
+    """Set the report rows of a few days aside, so that all sheets share one scan of the feed."""
+    return materialize(report_rows(status, rules).drop(*_NOT_ON_SHEETS))
+
+
+def draft_sheets(cells: DataFrame, status: DataFrame, rules: Rules, draft: str) -> None:
+    """Write the filled matrices of ``cells`` and the late sign-offs of ``status``, by day.
+
+    An empty sheet leaves no folder.
+    """
+
+    def write_matrices() -> None:
+        filled = sheets.filled_sheets(materialize(sheets.sheet_columns(cells)), rules)
+        filled.write.partitionBy(*sheets.SHEET).parquet(f"{draft}/matrices")
+
+    def write_audit() -> None:
+        late = sheets.on_late_sheet(late_signoffs(status, rules))
+        in_order = late.orderBy(*sheets.SHEET, "sequence_rank")
+        in_order.write.partitionBy(*sheets.SHEET).parquet(f"{draft}/audit")
+
+    concurrently(cells.sparkSession, write_matrices, write_audit)
 
 
 def publish_report(feeds: UnitFeeds, rules: Rules, output: str, run_at: datetime) -> Run:
@@ -115,13 +129,12 @@ def publish_report(feeds: UnitFeeds, rules: Rules, output: str, run_at: datetime
 
     To restate a day, run it again with a later ``run_at``.
     """
-    run = Run(feeds.status.sparkSession, output, run_name(run_at))
+    run = Run(feeds.status.sparkSession, output, run_at)
     if run.is_published:
-        log.info("%s is already published.", run.name)
+        logger.info("%s is already published.", run.name)
         return run
-    # The status feed is scanned once; all seven sheets then work from the day's rows.
-    status = materialize(report_rows(finished_on(feeds.status, rules, run_at.date()), rules))
-    cells = materialize(report_cells(feeds._replace(status=status), rules))
-    with drafting(run.spark, output, run.name) as draft:
-        write_sheets(cells, late_signoffs(status, rules), rules, draft)
+    status = rows_to_report(finished_on(feeds.status, rules, run.day), rules)
+    draft = new_draft(output)
+    draft_sheets(one_day_cells(feeds.with_status(status), rules), status, rules, draft)
+    run.publish(draft)
     return run

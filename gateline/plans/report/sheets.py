@@ -3,66 +3,71 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateline.operators.cells import CHECKLIST_KIND, COMPONENT_KIND, ITEM
-from gateline.operators.matrix import full_grid, item_totals, unit_columns
-from gateline.plans.report.matrices import completion_pct
-from gateline.rules import Rules
+from gateline.operators import matrix
+from gateline.operators.cells import CHECKLIST_KIND, COMPONENT_KIND, ITEM, STATION_KIND
+from gateline.rules import CAB, TRACTOR, Rules
+from gateline.sources.schemas import SERIAL
 
+PERCENTAGE_SHEET = "Tractor"
 LATE_SHEET = "Late_SignOffs"
-# The sheets in the order in which a report presents them.
-SHEETS = (
-    "Tractor",
-    "Cab",
-    "Tractor_Req_Comps",
-    "Cab_Req_Comps",
-    "Cab_Checklist",
-    "Tractor_Checklist",
-    LATE_SHEET,
-)
+# The matrices' sheet names, in the order in which a report presents them.
+MATRIX_SHEETS = {
+    PERCENTAGE_SHEET: (TRACTOR, STATION_KIND),
+    "Cab": (CAB, STATION_KIND),
+    "Tractor_Req_Comps": (TRACTOR, COMPONENT_KIND),
+    "Cab_Req_Comps": (CAB, COMPONENT_KIND),
+    "Cab_Checklist": (CAB, CHECKLIST_KIND),
+    "Tractor_Checklist": (TRACTOR, CHECKLIST_KIND),
+}
 SHEET = ("report_date", "sheet")
 
+LATE_SCHEMA = """
+    sheet string, sequence_rank bigint, unit_serial_number string, unit_sequence bigint,
+    unit_set_date string, unit_end_of_line_date string, unit_complete_date string,
+    zone_description string, work_station_description string, employee_clock_number string,
+    employee_name string, validation_time timestamp_ntz, gate_time timestamp_ntz"""
+
 
 def sheet_position() -> Column:
-    return F.array_position(F.lit(list(SHEETS)), F.col("sheet")).cast("int")
+    return F.array_position(F.lit([*MATRIX_SHEETS, LATE_SHEET]), F.col("sheet")).cast("int")
 
 
 def on_sheets(cells: DataFrame) -> DataFrame:
     """Replace the cells' family and item kind with the name of their ``sheet``."""
-    kind = F.col("item_kind")
-    suffix = F.when(kind == COMPONENT_KIND, "Req_Comps").when(kind == CHECKLIST_KIND, "Checklist")
-    named = cells.withColumn("sheet", F.concat_ws("_", F.initcap("family"), suffix))
-    return named.drop("family", "item_kind")
+    family, kind = F.col("family"), F.col("item_kind")
+    names = (F.when((family == f) & (kind == k), name) for name, (f, k) in MATRIX_SHEETS.items())
+    return cells.withColumn("sheet", F.coalesce(*names)).drop("family", "item_kind")
 
 
-def sheet_rows(cells: DataFrame, rules: Rules) -> DataFrame:
-    """The items of each sheet, with their ``row_position`` and, for tractor stations, percentage.
+def on_late_sheet(late: DataFrame) -> DataFrame:
+    return late.withColumn("sheet", F.lit(LATE_SHEET))
 
-    Pinned components come after all others, whatever their order.
-    """
-    position = F.row_number().over(Window.partitionBy(*SHEET).orderBy(*ITEM))
-    return item_totals(cells, SHEET, rules.absent_value).select(
-        *SHEET,
-        position.cast("long").alias("row_position"),
-        *ITEM,
-        F.when(F.col("sheet") == "Tractor", completion_pct()).alias("completion_pct"),
+
+def late_totals(late: DataFrame, *sheet: str) -> DataFrame:
+    """The rows and distinct serials of each sheet of late sign-offs."""
+    return late.groupBy(*sheet).agg(
+        F.count("*").alias("row_count"), F.count_distinct(SERIAL).alias("unit_count")
     )
 
 
-def cell_value(rules: Rules) -> Column:
-    """What a sheet shows at a position of the full grid."""
-    return F.coalesce("done_count", F.lit(rules.absent_value))
+def sheet_columns(cells: DataFrame) -> DataFrame:
+    """One row per sheet and unit, holding the unit's cells. Sheets are laid out from these."""
+    return matrix.unit_columns(on_sheets(cells), SHEET)
 
 
-def filled_sheets(cells: DataFrame, rules: Rules) -> DataFrame:
-    """One row per item and unit of each sheet. ``has_record`` tells real cells from filled ones."""
-    grid = full_grid(unit_columns(cells, SHEET), sheet_rows(cells, rules), SHEET)
-    return grid.select(
-        *SHEET,
-        "row_position",
-        "item_order",
-        "item_label",
-        "completion_pct",
-        "unit_label",
-        cell_value(rules).alias("cell_value"),
-        F.col("done_count").isNotNull().alias("has_record"),
+def filled_sheets(columns: DataFrame, rules: Rules) -> DataFrame:
+    """Expand ``sheet_columns`` to one row per item and unit, with the ``cell_value`` shown there.
+
+    ``row_position`` puts pinned components after all others, whatever their order. ``has_record``
+    tells real cells from filled ones. Only tractor stations have a ``completion_pct``.
+    """
+    position = F.row_number().over(Window.partitionBy(*SHEET).orderBy(*ITEM))
+    percent = F.when(F.col("sheet") == PERCENTAGE_SHEET, matrix.completion_pct(rules.absent_value))
+    items = matrix.column_totals(columns, SHEET).select(
+        *SHEET, position.cast("long").alias("row_position"), *ITEM, percent.alias("completion_pct")
     )
+    values = {
+        "cell_value": F.coalesce("done_count", F.lit(rules.absent_value)),
+        "has_record": F.col("done_count").isNotNull(),
+    }
+    return matrix.full_grid(columns, items, SHEET).withColumns(values).drop("pinned", "done_count")

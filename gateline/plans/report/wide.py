@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateline.operators.matrix import full_grid, unit_columns
 from gateline.operators.ordering import with_range_blocks
-from gateline.plans.report.sheets import SHEET, cell_value, filled_sheets, sheet_rows
+from gateline.plans.report.sheets import PERCENTAGE_SHEET, SHEET, filled_sheets, sheet_columns
 from gateline.rules import Rules
 from gateline.sources.delimited import quoted
 
-_ROW = (*SHEET, "row_position", "item_order", "item_label", "completion_pct")
+_ROW = ("row_position", "item_order", "item_label", "completion_pct")
 
 
 def wide_rows(cells: DataFrame, rules: Rules, strip_width: int = 4096) -> DataFrame:
@@ -19,32 +18,31 @@ def wide_rows(cells: DataFrame, rules: Rules, strip_width: int = 4096) -> DataFr
     joined into text in parallel, so a whole row is only ever assembled from finished text. The
     header has ``row_position`` 0, and ``quoted_labels`` holds it as a delimited file needs it.
     """
-    units = with_range_blocks(unit_columns(cells, SHEET), [*SHEET, "unit_label"])
+    columns = with_range_blocks(sheet_columns(cells), [*SHEET, "unit_label"])
     in_block = F.row_number().over(Window.partitionBy(*SHEET, "block").orderBy("unit_label"))
-    units = units.withColumn("strip", F.floor(in_block / strip_width))
+    columns = columns.withColumn("strip", F.floor(in_block / strip_width))
 
-    place = ("block", "strip", "unit_label")
-    header = units.select(
-        *SHEET,
+    place = (*SHEET, "block", "strip", "unit_label")
+    header = columns.select(
         *place,
         F.lit(0).alias("row_position"),
         F.col("unit_label").alias("cell_text"),
         quoted(F.col("unit_label")).alias("quoted_labels"),
     )
-    body = full_grid(units, sheet_rows(cells, rules), SHEET).select(
-        *_ROW, *place, cell_value(rules).cast("string").alias("cell_text")
+    body = filled_sheets(columns, rules).select(
+        *place, *_ROW, F.col("cell_value").cast("string").alias("cell_text")
     )
     return (
         body.unionByName(header, allowMissingColumns=True)
-        .groupBy(*_ROW, "block", "strip")
+        .groupBy(*SHEET, *_ROW, "block", "strip")
         .agg(*_joined_in_order("unit_label"))
-        .groupBy(*_ROW)
+        .groupBy(*SHEET, *_ROW)
         .agg(*_joined_in_order("block, strip"))
     )
 
 
 def write_wide_sheets(rows: DataFrame, output: str) -> None:
-    """Store ``wide_rows`` as one folder of text per day and sheet, its parts in row order."""
+    """Replace ``<output>/wide_sheets`` with a folder of text per sheet, its parts in row order."""
     is_header = F.col("row_position") == 0
 
     def field(heading: str, value: Column) -> Column:
@@ -54,7 +52,7 @@ def write_wide_sheets(rows: DataFrame, output: str) -> None:
         "|",
         field("item_order", F.col("item_order")),
         field("item_label", quoted(F.col("item_label"))),
-        F.when(F.col("sheet") == "Tractor", field("%", F.col("completion_pct"))),
+        F.when(F.col("sheet") == PERCENTAGE_SHEET, field("%", F.col("completion_pct"))),
         F.coalesce("quoted_labels", "cell_text"),
     )
     (
@@ -67,20 +65,20 @@ def write_wide_sheets(rows: DataFrame, output: str) -> None:
     )
 
 
-def pivot_sheet(cells: DataFrame, rules: Rules, max_units: int = 1000) -> DataFrame:
-    """The cells of one day and sheet as a table with a real column per unit, for display.
+def pivot_sheet(filled: DataFrame, sheet: str, max_units: int = 1000) -> DataFrame:
+    """One of a day's filled sheets as a table with a real column per unit, for display.
 
     A schema cannot grow with the data, so larger sheets are refused; ``wide_rows`` takes those.
     """
-    labels = cells.select("unit_label").distinct().orderBy("unit_label").take(max_units + 1)
+    grid = filled.where(F.col("sheet") == sheet)
+    labels = grid.where(F.col("row_position") == 1).select("unit_label").take(max_units + 1)
     if len(labels) > max_units:
-        raise ValueError(f"The sheet has more than {max_units} units; lay it out with wide_rows.")
+        raise ValueError(f"{sheet} has more than {max_units} units; lay it out with wide_rows.")
     return (
-        filled_sheets(cells, rules)
-        .groupBy(*_ROW)
-        .pivot("unit_label", [label for (label,) in labels])
+        grid.groupBy(*_ROW)
+        .pivot("unit_label", sorted(label for (label,) in labels))
         .agg(F.first("cell_value"))
-        .orderBy(*SHEET, "row_position")
+        .orderBy("row_position")
     )
 
 

@@ -92,7 +92,7 @@ def late_verdict_retractions(snapshots: DataFrame, log: DataFrame, rules: Rules)
 def gap_closure_times(snapshots: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
     """When each station gap first showed and when it was first filled. Vanishing closes nothing."""
     cell = ("report_date", "family", "item_order", "item_label", "unit_label")
-    marks = cells.station_marks(snapshots, rules, SNAPSHOT)
+    marks = cells.station_marks(gate.audited_rows(snapshots, rules, SNAPSHOT), SNAPSHOT)
     seen = on_timeline(cells.label_cells(marks, rules, SNAPSHOT), log)
     is_gap = cells.is_gap()
     first_gap = F.min(F.when(is_gap, F.col("position"))).over(Window.partitionBy(*cell))

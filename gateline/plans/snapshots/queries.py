@@ -52,7 +52,7 @@ def scheduled_runs_with_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Carry out each day's station report on the snapshot then available, with retries."""
-    return runs.carry_out_runs(*_inputs(spark, data_dir), output or new_folder(spark, "runs"))
+    return runs.DailyRuns(*_inputs(spark, data_dir), output or new_folder(spark, "runs")).catch_up()
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Rules]:

@@ -4,35 +4,34 @@ This job has no timer. Start it from any scheduler: it carries out the runs that
 log yet. Reports go to ``<output>/reports`` and the log to ``<output>/run_log``.
 """
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, datetime, time
-from time import sleep
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateline import defaults, filesystem
+from gateline.concurrency import concurrently
 from gateline.functions.times import on_day_at
 from gateline.operators.cells import is_gap
-from gateline.operators.cohort import cohort, report_rows
+from gateline.operators.gate import audited_rows
 from gateline.operators.joins import union_all
-from gateline.plans.report.matrices import late_signoffs, station_cells
-from gateline.plans.report.publish import run_name, write_sheets
+from gateline.plans.report.matrices import station_cells
+from gateline.plans.report.publish import Run, draft_sheets, rows_to_report
 from gateline.plans.snapshots.restatement import stitched_status
 from gateline.plans.snapshots.timeline import snapshot_order
+from gateline.retry import Retry
 from gateline.rules import Rules
 from gateline.sinks.drafts import new_draft, reveal
 from gateline.sources.literals import literal_table
+from gateline.sources.schemas import SERIAL
 from gateline.sources.tables import read_stored
-from gateline.workspace import materialize
-
-logger = logging.getLogger(__name__)
 
 _LOG_SCHEMA = """
     run_date date, snapshot_id bigint, published boolean, run_name string,
     unit_count bigint, late_count bigint, cell_count bigint, gap_count bigint"""
-_MAX_WAIT_SECONDS = 10
 
 
 def planned_runs(log: DataFrame, run_time: time = defaults.RUN_TIME) -> dict[date, int | None]:
@@ -49,87 +48,92 @@ def planned_runs(log: DataFrame, run_time: time = defaults.RUN_TIME) -> dict[dat
     return dict(sorted(runs.select("day", "snapshot_id").distinct().collect()))
 
 
-def carry_out_runs(
-    snapshots: DataFrame,
-    log: DataFrame,
-    rules: Rules,
-    output: str,
-    run_time: time = defaults.RUN_TIME,
-    now: datetime = datetime.max,
-    attempts: int = 3,
-    wait: Callable[[float], None] = sleep,
-) -> DataFrame:
-    """Finish, in order, the runs due by ``now`` that are not logged, and return the log.
-
-    A backlog is drafted in one pass over the snapshots. If that or a publication fails, the day at
-    hand is tried on its own, up to ``attempts`` times in all, before the error is raised.
-    """
-    spark = snapshots.sparkSession
-    logged = set(filesystem.children(spark, f"{output}/run_log"))
-    backlog = {
-        day: snapshot_id
-        for day, snapshot_id in planned_runs(log, run_time).items()
-        if f"run_date={day}" not in logged and datetime.combine(day, run_time) <= now
-    }
-    drafts: dict[date, str] = {}
-    for day in list(backlog):
-        for attempt in range(1, attempts + 1):
-            try:
-                if day not in drafts:
-                    runs = backlog if attempt == 1 else {day: backlog[day]}
-                    drafts |= dict.fromkeys(runs, draft_runs(snapshots, rules, runs, run_time, output))
-                finish_run(spark, drafts.pop(day), datetime.combine(day, run_time), output)
-                break
-            except Exception:
-                if attempt == attempts:
-                    raise
-                logger.warning("Attempt %d of the run on %s failed.", attempt, day, exc_info=True)
-                wait(min(2**attempt, _MAX_WAIT_SECONDS))
-        del backlog[day]
-    return read_stored(spark, f"{output}/run_log", _LOG_SCHEMA)
-
-
-def draft_runs(
-    snapshots: DataFrame, rules: Rules, runs: Mapping[date, int | None], run_time: time, output: str
-) -> str:
-    """Write the sheets and log entries of ``runs`` to a hidden folder, and return that folder."""
-    draft = new_draft(output)
-    status = materialize(report_rows(stitched_status(snapshots, rules, runs), rules))
-    cells = materialize(station_cells(status, rules))
-    late = materialize(late_signoffs(status, rules))
-    write_sheets(cells, late, rules, f"{draft}/reports", within=["report_date"])
-
-    counted = {
-        "unit_count": cohort(status, rules),
-        "late_count": late,
-        "cell_count": cells,
-        "gap_count": cells.where(is_gap()),
-    }
-    counts = (
-        union_all(
-            rows.select(F.col("report_date").alias("run_date"), F.lit(True).alias(name))
-            for name, rows in counted.items()
+@dataclass(frozen=True)
+class DailyRuns:
+    """The runs of one output folder. No day is published twice, however often they are started."""
+
+    snapshots: DataFrame
+    log: DataFrame
+    rules: Rules
+    output: str
+    run_time: time = defaults.RUN_TIME
+    retry: Retry = Retry()
+
+    def catch_up(self, now: datetime = datetime.max) -> DataFrame:
+        """Finish, in order, the runs due by ``now`` that are not logged, and return the log.
+
+        A backlog is drafted in one pass over the snapshots. If that or a publication fails, the
+        day at hand is retried on its own, so that one bad snapshot cannot hold up earlier days.
+        """
+        backlog = self._backlog(now)
+        drafts: dict[date, str] = {}
+
+        def carry_out(day: date, attempt: int) -> None:
+            if day not in drafts:
+                sources = backlog if attempt == 1 else {day: backlog[day]}
+                drafts.update(dict.fromkeys(sources, self.draft(sources)))
+            self.finish(day, drafts.pop(day))
+
+        for day in list(backlog):
+            self.retry.run(partial(carry_out, day), f"the run of {day}")
+            del backlog[day]
+        return read_stored(self.log.sparkSession, f"{self.output}/run_log", _LOG_SCHEMA)
+
+    def run_of(self, day: date) -> Run:
+        run_at = datetime.combine(day, self.run_time)
+        return Run(self.log.sparkSession, f"{self.output}/reports", run_at)
+
+    def draft(self, sources: Mapping[date, int | None]) -> str:
+        """Write the days' sheets and log entries to a hidden folder, and return that folder."""
+        draft, rules = new_draft(self.output), self.rules
+        status = rows_to_report(stitched_status(self.snapshots, rules, sources), rules)
+        cells = station_cells(status, rules)
+        entries = self._log_entries(sources, status, cells).write.partitionBy("run_date")
+        concurrently(
+            status.sparkSession,
+            lambda: draft_sheets(cells, status, rules, draft),
+            lambda: entries.parquet(f"{draft}/run_log"),
+        )
+        return draft
+
+    def finish(self, day: date, draft: str) -> None:
+        """Reveal a drafted report and then its log entry. A report that is out already stays."""
+        self.run_of(day).publish(draft)
+        entry = f"run_log/run_date={day}"
+        reveal(self.log.sparkSession, f"{draft}/{entry}", f"{self.output}/{entry}")
+
+    def _backlog(self, now: datetime) -> dict[date, int | None]:
+        logged = set(filesystem.children(self.log.sparkSession, f"{self.output}/run_log"))
+        return {
+            day: snapshot_id
+            for day, snapshot_id in planned_runs(self.log, self.run_time).items()
+            if f"run_date={day}" not in logged and self.run_of(day).run_at <= now
+        }
+
+    def _log_entries(
+        self, sources: Mapping[date, int | None], status: DataFrame, cells: DataFrame
+    ) -> DataFrame:
+        planned = literal_table(
+            status.sparkSession,
+            [(day, snapshot_id, self.run_of(day).name) for day, snapshot_id in sources.items()],
+            "report_date date, snapshot_id bigint, run_name string",
+        )
+        of_rows = (
+            audited_rows(status, self.rules)
+            .groupBy("report_date")
+            .agg(
+                F.count_distinct(SERIAL).alias("unit_count"),
+                F.count_if("is_late").alias("late_count"),
+            )
+        )
+        of_cells = cells.groupBy("report_date").agg(
+            F.count("*").alias("cell_count"), F.count_if(is_gap()).alias("gap_count")
+        )
+        published = F.col("cell_count") > 0
+        return (
+            planned.join(of_rows, "report_date", "left")
+            .join(of_cells, "report_date", "left")
+            .fillna(0, ["unit_count", "late_count", "cell_count", "gap_count"])
+            .withColumns({"published": published, "run_name": F.when(published, F.col("run_name"))})
+            .withColumnRenamed("report_date", "run_date")
         )
-        .groupBy("run_date")
-        .agg(*(F.count(name).alias(name) for name in counted))
-    )
-    planned = literal_table(
-        snapshots.sparkSession,
-        [(day, source, run_name(datetime.combine(day, run_time))) for day, source in runs.items()],
-        "run_date date, snapshot_id bigint, run_name string",
-    )
-    published = F.col("cell_count") > 0
-    entries = (
-        planned.join(counts, "run_date", "left")
-        .fillna(0, list(counted))
-        .withColumns({"published": published, "run_name": F.when(published, F.col("run_name"))})
-    )
-    entries.write.partitionBy("run_date").parquet(f"{draft}/run_log")
-    return draft
-
-
-def finish_run(spark: SparkSession, draft: str, run_at: datetime, output: str) -> None:
-    """Reveal a drafted report and then its log entry. A report that is out already stays."""
-    day = run_at.date()
-    reveal(spark, f"{draft}/reports/report_date={day}", f"{output}/reports/{run_name(run_at)}")
-    reveal(spark, f"{draft}/run_log/run_date={day}", f"{output}/run_log/run_date={day}")

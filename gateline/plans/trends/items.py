@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateline.functions.times import week_start
-from gateline.operators.cells import is_gap, open_items
+from gateline.operators.cells import all_marks, is_gap, labelled, open_items
 from gateline.operators.cohort import cohort
-from gateline.operators.matrix import item_totals
+from gateline.operators.matrix import complete_count, item_totals
 from gateline.plans.report.matrices import report_cells, station_compliance
 from gateline.rules import Rules
 from gateline.sources.tables import UnitFeeds
@@ -24,12 +24,12 @@ def weekly_completion(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     item = ("family", "item_kind", "item_order", "item_label")
     cell_count, slot_count = F.sum("cell_count"), F.sum("unit_count")
     weeks = (
-        item_totals(report_cells(feeds, rules), absent_value=rules.absent_value)
+        item_totals(labelled(all_marks(feeds, rules), rules))
         .groupBy(week_start("report_date").alias("week_start"), *item)
         .agg(
             cell_count.alias("cell_count"),
             slot_count.alias("slot_count"),
-            (F.sum("complete_count") / slot_count).alias("reported_rate"),
+            (F.sum(complete_count(rules.absent_value)) / slot_count).alias("reported_rate"),
             ((cell_count - F.sum("gap_count")) / cell_count).alias("strict_rate"),
         )
     )

@@ -1,52 +1,69 @@
 """Whether units leave the line clean. Cells are kept per full serial here, not per label."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateline.functions.columns import rollup_level
 from gateline.operators import cells, gate
-from gateline.operators.cohort import UNIT
+from gateline.operators.cohort import UNIT, cohort
 from gateline.operators.joins import union_all
 from gateline.rules import Rules
-from gateline.sources.schemas import SERIAL
+from gateline.sources.schemas import ORDER, SERIAL, STATION
 from gateline.sources.tables import UnitFeeds
 
 
 def release_status(feeds: UnitFeeds, rules: Rules) -> DataFrame:
-    """One verdict per finished unit: it is clean if it has no gap of any kind."""
+    """One verdict per finished unit: it is clean if it has no gap of any kind.
+
+    The feeds are each reduced to one row per unit before they meet.
+    """
     # Station rows without an order are no cells, but they keep their unit in the result.
-    stations = cells.as_station_marks(
-        gate.audited_rows(feeds.status, rules), keep=["gate_time", "is_late"]
-    )
-    is_cell = F.col("item_order").isNotNull()
-    is_gap = is_cell & cells.is_gap()
-    kinds = (cells.STATION_KIND, cells.COMPONENT_KIND, cells.CHECKLIST_KIND)
-    return (
-        union_all([stations, cells.undated_feed_marks(feeds, rules)])
-        .groupBy(*UNIT, "item_kind", *cells.ITEM)
+    is_cell = F.col(ORDER).isNotNull()
+    stations = (
+        gate.audited_rows(feeds.status, rules)
+        .groupBy(*UNIT, "gate_time", ORDER, STATION)
         .agg(
-            F.sum("done_count").alias("done_count"),
+            F.count_if(gate.is_valid_signoff()).alias("done_count"),
             F.count_if("is_late").alias("late_count"),
-            F.max("gate_time").alias("gate_time"),
         )
-        .groupBy(*UNIT)
+        .groupBy(*UNIT, "gate_time")
         .agg(
-            rules.family(),
-            F.max("gate_time").alias("gate_time"),
-            F.count_if(is_cell).alias("cell_count"),
-            *(F.count_if(is_gap & (F.col("item_kind") == k)).alias(f"{k}_gaps") for k in kinds),
+            F.count_if(is_cell).alias("station_cells"),
+            F.count_if(is_cell & cells.is_gap()).alias("station_gaps"),
             F.sum("late_count").alias("late_count"),
-            (F.count_if(is_gap) == 0).alias("is_clean"),
         )
     )
+    others = (
+        cells.add_up(cells.undated_marks(feeds, rules), SERIAL)
+        .groupBy(SERIAL)
+        .agg(
+            F.count("*").alias("other_cells"),
+            _gaps_of(cells.COMPONENT_KIND).alias("component_gaps"),
+            _gaps_of(cells.CHECKLIST_KIND).alias("checklist_gaps"),
+        )
+    )
+    gaps = ("station_gaps", "component_gaps", "checklist_gaps")
+    units = stations.join(others, SERIAL, "left").fillna(0)
+    return units.select(
+        *UNIT,
+        rules.family(),
+        "gate_time",
+        (F.col("station_cells") + F.col("other_cells")).alias("cell_count"),
+        *gaps,
+        "late_count",
+        (F.greatest(*gaps) == 0).alias("is_clean"),
+    )
 
 
 def clean_rate_trend(feeds: UnitFeeds, rules: Rules, days: int = 7) -> DataFrame:
     """Each family's share of clean units per day, and over the ``days`` calendar days up to it."""
+    # Gaps are few, so clean units are counted by taking those with a gap away from the cohort.
+    faulty = cells.serial_gaps(feeds, rules).select(*UNIT, F.lit(True).alias("faulty")).distinct()
+    unit_count = F.count_if(F.col("faulty").isNull())
     daily = (
-        release_status(feeds, rules)
-        .groupBy("report_date", "family")
-        .agg(F.count("*").alias("unit_count"), F.count_if("is_clean").alias("clean_count"))
+        union_all([cohort(feeds.status, rules), faulty])
+        .groupBy("report_date", rules.family())
+        .agg(unit_count.alias("unit_count"), (unit_count - F.count("faulty")).alias("clean_count"))
     )
     recent = Window.partitionBy("family").orderBy(F.unix_date("report_date"))
     recent = recent.rangeBetween(1 - days, Window.currentRow)
@@ -80,3 +97,7 @@ def compliance_rollup(status: DataFrame, rules: Rules) -> DataFrame:
         )
         .select("detail_level", *levels, *counts, "unit_count")
     )
+
+
+def _gaps_of(kind: str) -> Column:
+    return F.count_if(cells.is_gap() & (F.col("item_kind") == kind))

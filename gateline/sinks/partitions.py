@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 
 from gateline import filesystem
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall in and leave the others alone.
@@ -25,31 +23,24 @@ def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
 
 
 def replace_days(
-    rows: DataFrame,
-    path: str,
-    covered: Callable[[date], bool] = lambda day: True,
-    within: Sequence[str] = (),
+    rows: DataFrame, path: str, covered: Callable[[date], bool], within: Sequence[str] = ()
 ) -> None:
     """Make ``rows`` the whole content of the ``covered`` days, even of days they leave empty.
 
-    The table is divided by the columns ``within`` and then by ``report_date``. Repeating a call
-    that was stopped halfway ends in the same table.
+    The table is divided by the columns ``within`` and then by ``report_date``, which must not be
+    null. Repeating a call that was stopped halfway ends in the same table.
     """
     spark = rows.sparkSession
     by = [*within, "report_date"]
     folders = [path]
     for _ in by:
         folders = [f"{up}/{name}" for up in folders for name in filesystem.children(spark, up)]
-    files_before = {
-        folder: filesystem.children(spark, folder)
-        for folder in folders
-        if (day := folder.rpartition("=")[2]) != _NULL_PARTITION
-        and covered(date.fromisoformat(day))
-    }
+    files_before = {folder: filesystem.children(spark, folder) for folder in folders}
 
     overwrite_partitions(rows, path, by)
 
     # Every write names its files afresh, so a day that still has its old files got no new rows.
     for folder, files in files_before.items():
-        if filesystem.children(spark, folder) == files:
+        day = date.fromisoformat(folder.rpartition("=")[2])
+        if filesystem.children(spark, folder) == files and covered(day):
             rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)

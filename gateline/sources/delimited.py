@@ -44,11 +44,14 @@ _LINE = rf"\A{_FIELD}(?:\|{_FIELD})*+\z"
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, still quoted; null where the quoting is broken."""
+    """Add each line's unquoted ``fields``; null where the quoting is broken.
+
+    Most lines hold no quote and are simply cut at the pipes.
+    """
     line = F.col("line_text")
+    as_written = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(rf"\|({_FIELD})"), 1)
     fields = F.when(~line.contains('"'), F.split(line, r"\|")).when(
-        line.rlike(_LINE),
-        F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(rf"\|({_FIELD})"), 1),
+        line.rlike(_LINE), F.transform(as_written, _unquoted)
     )
     return lines.withColumn("fields", once(fields))
 
@@ -97,11 +100,14 @@ def quoted(text: Column) -> Column:
     return F.when(text.rlike(r'[|"\r\n]'), wrapped).otherwise(text)
 
 
-def _text(position: int) -> Column:
-    field = F.get("fields", position)
+def _unquoted(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~text.isin(*NULL_MARKERS), text)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _text(position: int) -> Column:
+    field = f"get(fields, {position})"
+    return F.expr(f"CASE WHEN {field} NOT IN {NULL_MARKERS} THEN {field} END")
 
 
 def _typed(position: int, column: StructField) -> Column:

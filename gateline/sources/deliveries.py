@@ -5,12 +5,14 @@ name of the delivery folder, without the path that leads to it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline import filesystem
 from gateline.sources.literals import literal_table
+from gateline.sources.tables import file_stream
 
 FEED_ENCODING = "ISO-8859-1"
 _LINES = "folder string, file_name string, line_text string"
@@ -21,18 +23,26 @@ def feed_file(feed: str) -> str:
     return f"{feed}.txt"
 
 
-def folders_with(spark: SparkSession, folders: Sequence[str], file_name: str) -> list[str]:
-    return [folder for folder in folders if filesystem.exists(spark, f"{folder}/{file_name}")]
+@dataclass(frozen=True)
+class Deliveries:
+    """Delivery folders that are read together. ``prefix`` precedes every file name in them."""
 
+    spark: SparkSession
+    folders: Sequence[str]
+    prefix: str = ""
+    encoding: str = FEED_ENCODING
 
-def read_lines(
-    spark: SparkSession, folders: Sequence[str], file_name: str, encoding: str = FEED_ENCODING
-) -> DataFrame:
-    """The lines of ``file_name`` in all the folders that have it."""
-    paths = [f"{folder}/{file_name}" for folder in folders_with(spark, folders, file_name)]
-    if not paths:
-        return literal_table(spark, [], _LINES)
-    return _decoded(spark.read.text(paths), file_name, encoding)
+    def folders_with(self, file_name: str) -> list[str]:
+        name = self.prefix + file_name
+        return [up for up in self.folders if filesystem.exists(self.spark, f"{up}/{name}")]
+
+    def lines(self, file_name: str) -> DataFrame:
+        """The lines of ``file_name`` in all the folders that have it."""
+        name = self.prefix + file_name
+        paths = [f"{folder}/{name}" for folder in self.folders_with(file_name)]
+        if not paths:
+            return literal_table(self.spark, [], _LINES)
+        return _decoded(self.spark.read.text(paths), name, self.encoding)
 
 
 def stream_lines(
@@ -40,18 +50,17 @@ def stream_lines(
 ) -> DataFrame:
     """The lines of ``<landing>/<folder>/<file_name>``, as new folders and parts arrive.
 
-    ``options`` are those of Spark's file source. Its limit on the age of files is lifted, since a
-    delivery may be copied in with an old modification time.
+    ``options`` are those of Spark's file source.
     """
-    reader = spark.readStream.options(**{"maxFileAge": "36500d", **options})
-    return _decoded(reader.text(f"{landing}/*/{file_name}"), file_name, encoding)
+    raw = file_stream(spark, **options).text(f"{landing}/*/{file_name}")
+    return _decoded(raw, file_name, encoding)
 
 
 def _decoded(raw: DataFrame, file_name: str, encoding: str) -> DataFrame:
     # The text source passes bytes through untouched, so files stay splittable in any encoding
     # that ends lines as ASCII does.
     path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, rf"([^/]*)/\Q{file_name}\E(?:/[^/]*)?\z", 1)
+    folder = F.regexp_extract(path, rf"\A.*/([^/]*)/\Q{file_name}\E(?:/[^/]*)?\z", 1)
     return raw.select(
         F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder"),
         F.lit(file_name).alias("file_name"),

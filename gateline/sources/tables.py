@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gateline import filesystem
@@ -14,6 +15,7 @@ from gateline.sources.literals import literal_table
 from gateline.sources.schemas import TABLES
 
 MAX_BROADCAST_BYTES = 1 << 20
+MAX_BATCH_BYTES = 1 << 40
 
 
 class UnitFeeds(NamedTuple):
@@ -23,6 +25,10 @@ class UnitFeeds(NamedTuple):
     components: DataFrame
     checklist: DataFrame
 
+    def with_status(self, status: DataFrame) -> Self:
+        """The feeds with another status table, usually a selection of days."""
+        return self._replace(status=status)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -41,7 +47,7 @@ class Tables:
         """The table's files as they arrive. ``options`` are those of Spark's file source."""
         # A streaming source wants a folder or a pattern; the braces make a pattern of one file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLES[name]).options(**options).parquet(pattern)
+        return file_stream(self.spark, **options).schema(TABLES[name]).parquet(pattern)
 
     def lookup(self, name: str) -> DataFrame:
         """A table to join against: broadcast if it is small on disk, otherwise shuffled."""
@@ -73,6 +79,17 @@ class Tables:
         )
 
 
+def file_stream(spark: SparkSession, **options) -> DataStreamReader:
+    """A reader of arriving files that skips none and takes a backlog in bounded batches.
+
+    Spark's limit on the age of files is lifted, since a delivery may be copied in with an old
+    modification time.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return spark.readStream.option("maxFileAge", "36500d").options(**options)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job maintains; empty until the job has first written rows to it."""
     if isinstance(schema, str):
