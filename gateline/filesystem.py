@@ -28,6 +28,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as configuration."""
+    system, location = _open(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist.")
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to a path that is not taken yet."""
     system, destination = _open(spark, target)

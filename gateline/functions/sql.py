@@ -24,11 +24,13 @@ def read_time(text: str, pattern: str = "%Y-%m-%d %H:%M:%S") -> str:
 
 def title_case(text: str) -> str:
     return rf"""array_to_string(list_transform(
-        regexp_extract_all({text}, '\pL+|\PL+'), lambda run: upper(run[1]) || lower(run[2:])), '')"""
+        regexp_extract_all({text}, '\pL+|\PL+'),
+        lambda run: upper(run[1]) || lower(run[2:])), '')"""
 
 
 def fill_template(body: str, name: str) -> str:
     return rf"""coalesce(array_to_string(list_transform(
         regexp_extract_all({body}, '\$\$|\$\{{PERSON_NAME\}}|\$\w*|[^$]+'),
         lambda part: CASE WHEN part = '$$' THEN '$'
-            WHEN part IN ('$PERSON_NAME', '${{PERSON_NAME}}') THEN {name} ELSE part END), ''), '')"""
+            WHEN part IN ('$PERSON_NAME', '${{PERSON_NAME}}') THEN {name}
+            ELSE part END), ''), '')"""

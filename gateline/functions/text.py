@@ -14,7 +14,9 @@ SPACE_CHARACTERS = (
 
 
 def stripped(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(SPACE_CHARACTERS))
+    """The text without white space at either end."""
+    # The plain trim is far quicker, and takes off the long padding of fixed-width fields.
+    return F.btrim(F.trim(text), F.lit(SPACE_CHARACTERS))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -43,7 +43,8 @@ SLASHED = TimeFormat(
     to_iso="$3-$1-$2 $4:00",
 )
 DAY_ONLY = TimeFormat("day_only", rf"{_YEAR}-\d\d-\d\d")
-KNOWN_FORMATS = (STANDARD, SLASHED, DAY_ONLY)
+ISO = TimeFormat("iso", rf"{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?")
+FORMATS = {time_format.name: time_format for time_format in (STANDARD, ISO, SLASHED, DAY_ONLY)}
 
 
 def read_time(text: Column | str, formats: Sequence[TimeFormat] = (STANDARD,)) -> Column:

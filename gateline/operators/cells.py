@@ -113,13 +113,14 @@ def serial_gaps(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     return stations.unionByName(others).where(is_gap())
 
 
-def open_items(feeds: UnitFeeds, rules: Rules) -> DataFrame:
-    """For each unit with a gap, ``items``: the sorted kinds and labels of its open items.
+def open_items(gaps: DataFrame, *details: str) -> DataFrame:
+    """For each unit of ``serial_gaps``, ``items``: the sorted kinds and labels of its open items.
 
-    The array is no longer than the catalogue of items, however many rows the unit has.
+    The array is no longer than the catalogue of items, however many rows the unit has. ``details``
+    are further columns that describe an item.
     """
-    items = F.sort_array(F.collect_set(F.struct("item_kind", "item_label")))
-    return serial_gaps(feeds, rules).groupBy(*UNIT).agg(items.alias("items"))
+    items = F.sort_array(F.collect_set(F.struct("item_kind", "item_label", *details)))
+    return gaps.groupBy(*UNIT).agg(items.alias("items"))
 
 
 def _marks(

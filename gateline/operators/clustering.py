@@ -5,7 +5,10 @@ partitioning. Here all sums are integers, so the outcome is reproducible. Centre
 so there may be any number of distinct items.
 """
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline.functions.columns import sum_if
@@ -23,36 +26,41 @@ def refine_clusters(sets: DataFrame, tolerance: float = 0.02) -> DataFrame:
     starting ``cluster_id``. No step raises the summed squared distance to the centres.
     """
     sets = materialize(sets)
-    sizes = dict(sets.groupBy("cluster_id").sum("weight").collect())
+    sizes = Counter(dict(sets.groupBy("cluster_id").sum("weight").collect()))
     while sizes:
         judged = materialize(_with_nearest(sets, sizes))
         flows = judged.groupBy("cluster_id", "nearest").sum("weight").collect()
-        if sum(weight for old, new, weight in flows if old != new) <= tolerance * sum(sizes.values()):
+        if sum(weight for old, new, weight in flows if old != new) <= tolerance * sizes.total():
             break
-        sets = judged.withColumn("cluster_id", F.col("nearest"))
-        sizes = {k: sum(weight for _, new, weight in flows if new == k) for _, k, _ in flows}
+        sets, sizes = judged.withColumn("cluster_id", F.col("nearest")), Counter()
+        for _, new, weight in flows:
+            sizes[new] += weight
     return sets.select("set_id", "cluster_id")
 
 
-def _with_nearest(sets: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    entries = sets.select("set_id", "weight", "cluster_id", F.explode("items").alias("item"))
+def _with_nearest(sets: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Add the cluster whose centre is ``nearest`` to each set."""
+    identity = ("set_id", "weight", "cluster_id")
+    entries = sets.select(*identity, F.explode("items").alias("item"))
     # A centre is its column of these counts, divided by the size of its cluster.
+    columns = {cluster: f"in_{cluster}" for cluster in sizes}
     counts = entries.groupBy("item").agg(
-        *(sum_if(F.col("cluster_id") == k, "weight").alias(f"in_{k}") for k in sizes)
+        *(sum_if(F.col("cluster_id") == k, "weight").alias(name) for k, name in columns.items())
     )
-    squares = [F.sum(F.col(f"in_{k}").cast("decimal(18)") * F.col(f"in_{k}")) for k in sizes]
-    norms = counts.agg(F.array(*squares).cast("array<double>")).scalar()
-
-    # The squared distance is |set| - 2 set.centre + |centre|^2, and |set| is the same for all.
-    options = []
-    for index, (k, size) in enumerate(sizes.items()):
-        distance = F.col("norms")[index] / float(size) ** 2 - 2 * F.col(f"in_{k}") / size
-        handicap = F.when(F.col("cluster_id") == k, 0.0).otherwise(_MIN_GAIN)
-        options.append(F.struct((distance + handicap).alias("distance"), F.lit(k).alias("k")))
+    squares = (F.sum(F.col(n).cast("decimal(18)") * F.col(n)).alias(n) for n in columns.values())
+
+    def option(cluster: int) -> Column:
+        # The squared distance is |set| - 2 set.centre + |centre|^2, and |set| is the same for all.
+        name, size = columns[cluster], float(sizes[cluster])
+        distance = F.col("squares")[name].cast("double") / size**2 - 2 * F.col(name) / size
+        handicap = F.when(F.col("cluster_id") == cluster, 0.0).otherwise(_MIN_GAIN)
+        return F.struct((distance + handicap).alias("distance"), F.lit(cluster).alias("cluster"))
+
+    nearest = F.array_min(F.array(*map(option, sizes)))["cluster"]
     return (
         join_skewed(entries, counts, ["item"])
-        .groupBy("set_id", "weight", "cluster_id")
-        .agg(F.collect_list("item").alias("items"), *(F.sum(f"in_{k}").alias(f"in_{k}") for k in sizes))
-        .withColumn("norms", norms)
-        .select("set_id", "weight", "cluster_id", "items", F.array_min(F.array(*options))["k"].alias("nearest"))
+        .groupBy(*identity)
+        .agg(F.collect_list("item").alias("items"), *(F.sum(n).alias(n) for n in columns.values()))
+        .withColumn("squares", counts.agg(F.struct(*squares)).scalar())
+        .select(*identity, "items", nearest.alias("nearest"))
     )

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateline.functions.columns import sum_if
+from gateline.functions.text import is_null_or_blank
 from gateline.functions.times import seconds_between
 from gateline.operators import gate
-from gateline.operators.cohort import UNIT, report_rows, timed
+from gateline.operators.cohort import UNIT, monitored_rows, report_rows, timed
 from gateline.operators.joins import join_skewed, union_all
 from gateline.operators.ordering import exact_percentiles
 from gateline.rules import Rules
-from gateline.sources.schemas import ORDER
+from gateline.sources.schemas import ORDER, SERIAL, STATION
 
 
 def out_of_order_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
@@ -79,6 +80,24 @@ def station_transit_times(status: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def skipped_stations_on_line(status: DataFrame, rules: Rules) -> DataFrame:
+    """Unsigned stations behind units that are still on the line: tomorrow's gaps, found today.
+
+    ``reached_order`` is the highest order signed so far. ``would_be_late`` says that the unit has
+    reached the gate, so that signing an upstream station now comes too late to count.
+    """
+    on_line = monitored_rows(status, rules).where(is_null_or_blank("unit_end_of_line_date"))
+    reached = F.max(F.when(F.col("is_signed"), F.col(ORDER))).over(Window.partitionBy(SERIAL))
+    too_late = gate.is_upstream(rules) & (F.col("reached_order") >= rules.gate_order)
+    return (
+        on_line.groupBy(SERIAL, ORDER, STATION)
+        .agg((F.count("employee_name") > 0).alias("is_signed"))
+        .withColumn("reached_order", reached)
+        .where(~F.col("is_signed") & (F.col(ORDER) < F.col("reached_order")))
+        .select(SERIAL, ORDER, STATION, "reached_order", too_late.alias("would_be_late"))
+    )
+
+
 def _placed_rows(status: DataFrame, rules: Rules) -> DataFrame:
     """Report rows with both an order and a time."""
     return timed(report_rows(status, rules).where(F.col(ORDER).isNotNull()))

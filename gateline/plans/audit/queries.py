@@ -60,6 +60,18 @@ def signoff_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signoffs.signoff_bursts(tables.status, tables.rules)
 
 
+def self_inspected_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units whose gate was signed by someone who also worked on them."""
+    tables = Tables(spark, data_dir)
+    return signoffs.self_inspected_units(tables.status, tables.rules)
+
+
+def skipped_stations_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations left unsigned by units still on the line, while there is time to make up for it."""
+    tables = Tables(spark, data_dir)
+    return line_order.skipped_stations_on_line(tables.status, tables.rules)
+
+
 def out_of_order_signoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations signed after any station further down the line."""
     tables = Tables(spark, data_dir)

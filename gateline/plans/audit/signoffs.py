@@ -7,10 +7,14 @@ from gateline.functions.columns import is_true
 from gateline.functions.text import is_blank, is_null_or_blank
 from gateline.operators import gate
 from gateline.operators.chains import in_chains
-from gateline.operators.cohort import UNIT, timed
+from gateline.operators.cohort import UNIT, report_rows, timed
 from gateline.rules import Rules
 from gateline.sources.schemas import CLOCK, ORDER, SERIAL, STATION
 
+# A burst is at least this many sign-offs, with at most this many seconds between neighbours.
+BURST_SIZE = 5
+BURST_PAUSE = 60
+
 
 def repeated_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
     """Stations validly signed more than once, which lower the percentage without being gaps."""
@@ -61,7 +65,7 @@ def late_rate_by_employee(status: DataFrame, rules: Rules) -> DataFrame:
 
 
 def signoff_bursts(
-    status: DataFrame, rules: Rules, max_pause: int = 60, min_signoffs: int = 5
+    status: DataFrame, rules: Rules, max_pause: int = BURST_PAUSE, min_signoffs: int = BURST_SIZE
 ) -> DataFrame:
     """Runs of distinct sign-offs by one employee with at most ``max_pause`` seconds between them.
 
@@ -89,6 +93,25 @@ def signoff_bursts(
     )
 
 
+def self_inspected_units(status: DataFrame, rules: Rules) -> DataFrame:
+    """Units whose gate was signed by someone who also signed upstream work on them.
+
+    A gate is meant to be a second pair of eyes. ``own_signoffs`` is that person's upstream rows,
+    late or not.
+    """
+    signed = report_rows(status, rules).where(F.col("employee_name").isNotNull() & ~is_blank(CLOCK))
+    return (
+        signed.where(F.col(ORDER) <= rules.gate_order)
+        .groupBy(*UNIT, CLOCK)
+        .agg(
+            F.count_if(gate.is_upstream(rules)).alias("own_signoffs"),
+            F.bool_or(gate.is_gate(rules)).alias("signed_gate"),
+        )
+        .where(F.col("signed_gate") & (F.col("own_signoffs") > 0))
+        .drop("signed_gate")
+    )
+
+
 def _counted_rows(status: DataFrame, rules: Rules) -> DataFrame:
     rows = gate.audited_rows(status, rules)
     return rows.where(F.col(ORDER).isNotNull() & gate.is_valid_signoff())

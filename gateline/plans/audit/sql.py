@@ -88,6 +88,28 @@ SELECT employee_clock_number, min(signed_at) AS burst_start, max(signed_at) AS b
     count(DISTINCT work_station_description) AS station_count
 FROM chains GROUP BY employee_clock_number, chain_number HAVING count(*) >= 5"""
 
+SELF_INSPECTED_UNITS = f"""
+WITH {STATION_TABLES},
+signed AS (
+    SELECT report_date, unit_serial_number, employee_clock_number, work_station_order
+    FROM report_rows WHERE employee_name IS NOT NULL AND NOT {is_blank("employee_clock_number")})
+SELECT report_date, unit_serial_number, employee_clock_number, count(*) AS own_signoffs
+FROM signed SEMI JOIN (FROM signed WHERE work_station_order = 182)
+    USING (report_date, unit_serial_number, employee_clock_number)
+WHERE work_station_order < 182 GROUP BY ALL"""
+
+SKIPPED_STATIONS_ON_LINE = f"""
+WITH on_line AS (
+    FROM unit_status NATURAL JOIN monitored_stations
+    WHERE {is_blank("unit_end_of_line_date")} IS NOT FALSE),
+progress AS (
+    SELECT unit_serial_number, max(work_station_order) AS reached_order
+    FROM on_line WHERE employee_name IS NOT NULL GROUP BY ALL)
+SELECT unit_serial_number, work_station_order, work_station_description, reached_order,
+    work_station_order < 182 AND reached_order >= 182 AS would_be_late
+FROM on_line JOIN progress USING (unit_serial_number)
+WHERE work_station_order < reached_order GROUP BY ALL HAVING count(employee_name) = 0"""
+
 _ORDER_TIMES = f"""{STATION_TABLES},
 order_times AS (
     SELECT report_date, unit_serial_number, family, work_station_order,

@@ -17,6 +17,8 @@ from gateline.sources.tables import read_stored
 
 # 2**14 registers give a standard error of about 0.8 percent in at most 16 kB.
 _REGISTER_BITS = 14
+# Rare values then fill a bucket to only an eighth of what would make it frequent.
+_BUCKETS_PER_SHARE = 8
 
 
 def store_daily_sketches(status: DataFrame, rules: Rules, output: str) -> DataFrame:
@@ -77,20 +79,22 @@ def late_delay_quantiles(status: DataFrame, rules: Rules, accuracy: int = 10_000
 def frequent_serials(components: DataFrame, one_in: int = 1000) -> DataFrame:
     """Component serials that make up at least one in ``one_in`` recorded values.
 
-    A fixed-size summary nominates candidates without missing any, and a second scan counts only
-    those. The mass of unique serials is never shuffled.
+    A first scan counts values into a fixed number of hash buckets. A frequent value can only lie
+    in a frequent bucket, and a second scan counts the values of just those (Fang et al.,
+    "Computing Iceberg Queries Efficiently", 1998). The mass of unique serials is never shuffled,
+    and the counts come out exact.
     """
     value = "component_serial"
-    values = recorded_serials(components).select(value)
-    # One summary per core bounds the work of merging them, however many files there are.
-    cores = components.sparkSession.sparkContext.defaultParallelism
-    candidates = values.coalesce(cores).freqItems([value], support=0.5 / one_in).first()[0]
-    is_candidate = F.col(value).isin(candidates or [])
-    counts = values.groupBy(F.when(is_candidate, F.col(value)).alias(value)).count()
+    bucket = F.pmod(F.xxhash64(value), _BUCKETS_PER_SHARE * one_in).alias("bucket")
+    values = recorded_serials(components).select(value, bucket)
+    sizes = dict(values.groupBy("bucket").count().collect())
+    total = sum(sizes.values())
+    frequent = [number for number, size in sizes.items() if size * one_in >= total]
     return (
-        counts.withColumn("total_count", counts.agg(F.sum("count")).scalar())
-        .where(F.col(value).isNotNull() & (F.col("count") * one_in >= F.col("total_count")))
-        .withColumnRenamed("count", "count_estimate")
+        values.where(F.col("bucket").isin(frequent))
+        .groupBy(value)
+        .agg(F.count("*").alias("count_estimate"), F.lit(total).cast("long").alias("total_count"))
+        .where(F.col("count_estimate") * one_in >= total)
     )
 
 

@@ -16,10 +16,6 @@ from gateline.sources.schemas import FEEDS
 logger = logging.getLogger(__name__)
 
 
-class MissingFeedError(FileNotFoundError):
-    """A feed's file is in none of the delivery folders."""
-
-
 @dataclass(frozen=True)
 class FeedLoad:
     """A stored load: typed ``rows``, rejected lines, and the folders that lacked the file."""
@@ -30,23 +26,15 @@ class FeedLoad:
     missing_from: tuple[str, ...]
 
 
-def require_feeds(deliveries: Deliveries, feeds: Iterable[str]) -> None:
-    """Raise ``MissingFeedError`` unless every feed is in at least one folder."""
-    absent = [name for name in map(feed_file, feeds) if not deliveries.folders_with(name)]
-    if absent:
-        names = ", ".join(deliveries.prefix + name for name in absent)
-        raise MissingFeedError(f"{names} not found in any of {list(deliveries.folders)}")
-
-
 def load_feed(deliveries: Deliveries, feed: str, output: str, missing_ok: bool = False) -> FeedLoad:
     """Load one feed from all delivery folders into ``<output>/<feed>``, replacing the last load.
 
     A folder without the file is reported and adds nothing. If no folder has it, the load fails
     unless ``missing_ok``, in which case the table is empty but has all its columns.
     """
-    if not missing_ok:
-        require_feeds(deliveries, [feed])
     file_name, schema = feed_file(feed), FEEDS[feed]
+    if not missing_ok:
+        deliveries.require(file_name)
     present = set(deliveries.folders_with(file_name))
     missing_from = tuple(folder for folder in deliveries.folders if folder not in present)
     for folder in missing_from:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from gateline.functions.columns import is_true, once, sum_if
 from gateline.functions.text import is_blank, is_null_or_blank, stripped
-from gateline.functions.times import KNOWN_FORMATS, TimeFormat
+from gateline.functions.times import DAY_ONLY, SLASHED, STANDARD, TimeFormat
 from gateline.operators import gate
 from gateline.operators.cohort import UNIT, with_times
 from gateline.operators.joins import join_skewed, union_all
@@ -28,7 +28,9 @@ def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """
     column = ["feed_name", "column_name"]
     frequencies = union_all(
-        _value_counts(rows, rows.columns).withColumn("feed_name", F.lit(name))
+        _as_values(rows, rows.columns)
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("frequency"), F.lit(name).alias("feed_name"))
         for name, rows in feeds.items()
     )
     # A weightless row per column keeps the columns of an empty feed in the result.
@@ -57,16 +59,22 @@ def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def time_text_audit(status: DataFrame, formats: Sequence[TimeFormat] = KNOWN_FORMATS) -> DataFrame:
+def time_text_audit(
+    status: DataFrame, formats: Sequence[TimeFormat] = (STANDARD, SLASHED, DAY_ONLY)
+) -> DataFrame:
     """How the values of each time column are written, with the range of those that can be read."""
-    texts = _value_counts(status, _TIME_COLUMNS)
-    form = F.when(F.col("value").isNull(), "missing").when(is_blank("value"), "blank")
+    texts = _as_values(status, _TIME_COLUMNS)
+    moment, names = F.lit(None).cast("timestamp_ntz"), []
+    # Each format is tried only on the texts that the ones before it could not read.
     for time_format in formats:
-        texts = texts.withColumn(time_format.name, time_format.read("value"))
-        form = form.when(F.col(time_format.name).isNotNull(), time_format.name)
-    moment = F.coalesce(*(time_format.name for time_format in formats))
-    return texts.groupBy("column_name", form.otherwise("unreadable").alias("text_form")).agg(
-        F.sum("frequency").alias("row_count"),
+        name = time_format.name
+        texts = texts.withColumn(name, F.when(moment.isNull(), time_format.read("value")))
+        moment = F.coalesce(moment, name)
+        names.append(F.when(F.col(name).isNotNull(), name))
+    timeless = F.when(F.col("value").isNull(), "missing").when(is_blank("value"), "blank")
+    form = F.coalesce(*names, timeless.otherwise("unreadable"))
+    return texts.groupBy("column_name", form.alias("text_form")).agg(
+        F.count("*").alias("row_count"),
         F.min(moment).alias("earliest_time"),
         F.max(moment).alias("latest_time"),
     )
@@ -122,10 +130,10 @@ def reconciliation(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     )
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _as_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per row and column: the ``column_name`` and its ``value`` as text."""
     texts = rows.select(*(F.col(name).cast("string") for name in columns))
-    values = texts.unpivot([], list(columns), "column_name", "value")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
+    return texts.unpivot([], list(columns), "column_name", "value")
 
 
 def _flag_monitored(status: DataFrame, rules: Rules) -> DataFrame:

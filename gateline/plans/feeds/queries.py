@@ -63,4 +63,5 @@ def status_archive_by_day(
     """Archive the status feed by end-of-line day and describe the stored days."""
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "archive")
-    return archive.describe_archive(archive.archive_status(tables.status, tables.rules, output), day)
+    stored = archive.archive_status(tables.status, tables.rules, output)
+    return archive.describe_archive(stored, day)

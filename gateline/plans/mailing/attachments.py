@@ -8,13 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline import defaults
+from gateline.functions.times import DAY_ONLY
+
+
+def file_folder() -> Column:
+    """The path up to its last slash; empty if it has none."""
+    return F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder")
+
+
+def named_day(prefix: str = defaults.REPORT_PREFIX) -> Column:
+    """The day of the run time in a report's name; null for any other file."""
+    run_name = rf"\A\Q{prefix}\E(\d{{4}}-\d\d-\d\d)_\d\d_\d\d"
+    return DAY_ONLY.read(F.regexp_extract(_file_name(), run_name, 1)).cast("date")
 
 
 def latest_report_per_folder(files: DataFrame, prefix: str = defaults.REPORT_PREFIX) -> DataFrame:
     """Each folder's number of files and reports, and its newest report if it has one."""
-    folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
     return (
-        files.groupBy(folder.alias("folder"))
+        files.groupBy(file_folder())
         .agg(
             F.count("*").alias("file_count"),
             F.count_if(_is_report(prefix)).alias("report_count"),
@@ -36,8 +47,12 @@ def latest_report_path(files: DataFrame, prefix: str = defaults.REPORT_PREFIX) -
     return files.agg(_newest_report(prefix)["file_path"]).first()[0]
 
 
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1)
+
+
 def _is_report(prefix: str) -> Column:
-    return F.substring_index("file_path", "/", -1).startswith(prefix)
+    return _file_name().startswith(prefix)
 
 
 def _newest_report(prefix: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline import defaults
@@ -10,19 +10,21 @@ from gateline.functions.columns import once
 from gateline.functions.text import title_case, tokens
 from gateline.sinks.quarantine import Sorted, write_with_quarantine
 from gateline.sources.deliveries import Deliveries
-from gateline.sources.schemas import EMAIL_ADDRESSES
+
+
+def is_subscription(report_code: str) -> Column:
+    """Whether an address row names exactly this report and has no null, not even as its plant."""
+    is_complete = F.col("plant").isNotNull() & F.col("email_address").isNotNull()
+    return (F.col("report_code") == report_code) & is_complete
 
 
 def recipients(addresses: DataFrame, report_code: str = defaults.REPORT_CODE) -> DataFrame:
-    """The complete subscriptions to a report, repeats and padding kept.
+    """The subscriptions to a report, repeats and padding kept.
 
     ``first_name`` is whatever precedes the address's first dot.
     """
-    return (
-        addresses.where(F.col("report_code") == report_code)
-        .dropna(subset=EMAIL_ADDRESSES.names)
-        .select(F.substring_index("email_address", ".", 1).alias("first_name"), "email_address")
-    )
+    first_name = F.substring_index("email_address", ".", 1).alias("first_name")
+    return addresses.where(is_subscription(report_code)).select(first_name, "email_address")
 
 
 def write_contact_file(contacts: DataFrame, output: str) -> None:
@@ -51,10 +53,17 @@ def parse_contact_lines(lines: DataFrame) -> DataFrame:
     ).drop("words")
 
 
-def load_contact_files(spark: SparkSession, folders: Sequence[str], output: str) -> Sorted:
-    """Load the folders' contact files into ``<output>/contacts``, setting short lines aside."""
-    lines = Deliveries(spark, folders, encoding="UTF-8").lines(defaults.CONTACT_FILE)
-    parsed = parse_contact_lines(lines)
+def load_contact_files(
+    spark: SparkSession, folders: Sequence[str], output: str, missing_ok: bool = False
+) -> Sorted:
+    """Load the folders' contact files into ``<output>/contacts``, setting short lines aside.
+
+    Unless ``missing_ok``, at least one folder must have the file.
+    """
+    deliveries = Deliveries(spark, folders, encoding="UTF-8")
+    if not missing_ok:
+        deliveries.require(defaults.CONTACT_FILE)
+    parsed = parse_contact_lines(deliveries.lines(defaults.CONTACT_FILE))
     stored = write_with_quarantine(parsed, F.col("email_address").isNull(), f"{output}/contacts")
     return Sorted(
         stored.accepted.select("folder", "first_name", "email_address", "greeting_name"),

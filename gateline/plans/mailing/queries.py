@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline import defaults
-from gateline.plans.mailing import attachments, contacts, outbox
+from gateline.concurrency import concurrently
+from gateline.plans.mailing import attachments, contacts, outbox, reach
 from gateline.sources.tables import Tables
 from gateline.workspace import new_folder
 
@@ -35,11 +36,26 @@ def report_outbox(
 ) -> DataFrame:
     """Store one message per subscription, pointing at the newest report; none on an empty day."""
     tables = Tables(spark, data_dir)
-    is_due = outbox.has_report(tables.feeds, tables.rules, day)
+    is_due, report_path = concurrently(
+        spark,
+        lambda: outbox.has_report(tables.feeds, tables.rules, day),
+        lambda: attachments.latest_report_path(tables.read("report_files")),
+    )
     return outbox.write_outbox(
         contacts.recipients(tables.read("email_addresses")).where(F.lit(is_due)),
         tables.read("mail_templates"),
-        attachments.latest_report_path(tables.read("report_files")),
+        report_path,
         output or new_folder(spark, "mailing"),
         day,
     ).accepted
+
+
+def subscription_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers who get no copy of the report, or several, because of how they were entered."""
+    return reach.subscription_audit(Tables(spark, data_dir).read("email_addresses"))
+
+
+def report_archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production days that an archive has no report for: runs that failed unnoticed."""
+    tables = Tables(spark, data_dir)
+    return reach.archive_gaps(tables.read("report_files"), tables.status, tables.rules)

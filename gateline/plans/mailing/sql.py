@@ -1,8 +1,8 @@
 """What the mailing queries return, stated in DuckDB's SQL."""
 
 from gateline.defaults import REPORT_DAY
-from gateline.functions.sql import fill_template, title_case, tokens
-from gateline.operators.sql import CELL_TABLES
+from gateline.functions.sql import fill_template, read_time, stripped, title_case, tokens
+from gateline.operators.sql import CELL_TABLES, STATION_TABLES
 
 RECIPIENT_LIST = """
 SELECT split_part(email_address, '.', 1) AS first_name, email_address FROM email_addresses
@@ -11,7 +11,8 @@ WHERE report_code = 'UNITEOL' AND plant IS NOT NULL AND email_address IS NOT NUL
 _FILES = """
 files AS (
     SELECT *, coalesce(array_to_string(string_split(file_path, '/')[:-2], '/'), '') AS folder,
-        starts_with(string_split(file_path, '/')[-1], 'line_report_') AS is_report
+        string_split(file_path, '/')[-1] AS file_name,
+        starts_with(file_name, 'line_report_') AS is_report
     FROM report_files)"""
 
 LATEST_REPORT_FILE = f"""
@@ -46,3 +47,26 @@ SELECT recipient, greeting_name, mail_subject,
     'unit_checklist_details.txt' AS details_file
 FROM contacts CROSS JOIN mail_templates
 WHERE template_name = 'daily' AND EXISTS (FROM cells WHERE report_date = DATE '{REPORT_DAY}')"""
+
+SUBSCRIPTION_AUDIT = f"""
+WITH mailboxes AS (
+    SELECT lower({stripped("email_address")}) AS mailbox, count(*) AS entry_count,
+        count(plant) FILTER (report_code = 'UNITEOL') AS listed_count
+    FROM email_addresses WHERE upper({stripped("report_code")}) = 'UNITEOL' GROUP BY ALL)
+SELECT *,
+    CASE WHEN listed_count = 0 THEN 'never_listed'
+        WHEN len({tokens("mailbox")}) > 1 OR mailbox NOT LIKE '%@%.%' OR mailbox LIKE '%@%@%'
+            OR list_contains(regexp_split_to_array(mailbox, '[@.]'), '') THEN 'malformed'
+        WHEN listed_count > 1 THEN 'listed_repeatedly' END AS finding
+FROM mailboxes WHERE mailbox <> '' AND finding IS NOT NULL"""
+
+REPORT_ARCHIVE_GAPS = f"""
+WITH {STATION_TABLES}, {_FILES},
+reported AS (
+    SELECT folder, CAST({read_time("file_name[13:22]", "%Y-%m-%d")} AS DATE) AS named_day FROM files
+    WHERE is_report AND size_bytes > 0 AND file_name[23:28] GLOB '_[0-9][0-9]_[0-9][0-9]'),
+production AS (SELECT report_date, count(*) AS unit_count FROM cohort GROUP BY ALL)
+SELECT folder, report_date, unit_count,
+    max(named_day) FILTER (named_day <= report_date) AS last_report_date
+FROM reported CROSS JOIN production GROUP BY 1, 2, 3
+HAVING last_report_date < report_date AND max(named_day) > report_date"""

@@ -1,24 +1,27 @@
 """A logistic regression on the *traits* of a case: texts such as ``plant=K10``.
 
-Traits are hashed, so the model has a fixed size, and null or unseen values need no special care.
+The stored model is a table of one ``weight`` per ``trait``, which an engineer can read. A case's
+log-odds are the sum of its traits' weights, so null or unseen values need no special care.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline.sources.literals import literal_table
 from gateline.workspace import materialize
 
-_HASH_BUCKETS = 1 << 15
+# The trait that every case has; its weight is the intercept.
+BASE = "base"
+MAX_TRAITS = 1 << 16
 # Each iteration is a pass over the data, and accuracy on later weeks stops improving by here.
 _ITERATIONS = 25
+# Decimals add up exactly, and three of them hide the noise of fitting in parallel.
+_WEIGHT = "decimal(9, 3)"
 
 
 def trait(name: str, *values: Column | str) -> Column:
@@ -39,8 +42,8 @@ class RiskModel:
         key: The columns that name a case.
         outcome: The column to learn. Cases to be scored need not have it.
         risk: The name of the predicted probability.
-        traits: Builds the array of traits from a case's ``factors``; null elements are ignored.
         factors: The only columns that the model sees.
+        traits: Builds the array of traits from a case's ``factors``; null elements are ignored.
         prior_spread: How far a trait is expected to move the log-odds. The penalty on weights
             follows from it, and so fades as cases accumulate.
     """
@@ -52,47 +55,59 @@ class RiskModel:
     traits: Callable[[], Column]
     prior_spread: float = 0.5
 
-    def train(self, cases: DataFrame, output: str) -> PipelineModel:
-        """Fit the model and store it in the folder ``output``, in place of an earlier fit.
+    def train(self, cases: DataFrame, output: str) -> DataFrame:
+        """Fit the model, store its weights under ``output`` in place of earlier ones, return them.
 
         Cases with equal factors are first reduced to one weighted row, and only those rows are
         iterated over.
         """
-        label = F.col(self.outcome).cast("double").alias("label")
-        profiles = cases.groupBy(*self.factors, label).count()
-        # One traitless case of each outcome keeps the fit defined on empty or one-sided history.
+        spark = cases.sparkSession
+        profiles = cases.groupBy(*self.factors, self.outcome).count()
+        # One bare case of each outcome keeps the fit defined on empty or one-sided history.
         anchors = literal_table(
-            cases.sparkSession,
-            [([], 0.0, 1), ([], 1.0, 1)],
+            spark,
+            [([BASE], 0.0, 1), ([BASE], 1.0, 1)],
             "traits array<string>, label double, count bigint",
         )
-        examples = materialize(
-            self._with_traits(profiles).select(*anchors.columns).union(anchors).hint("rebalance")
+        observed = profiles.select(
+            F.array_compact(self._all_traits()), F.col(self.outcome).cast("double"), "count"
         )
+        weights = self._fit(materialize(anchors.union(observed).hint("rebalance")))
+        table = literal_table(spark, sorted(weights.items()), "trait string, weight double")
+        rounded = table.withColumn("weight", F.col("weight").cast(_WEIGHT))
+        rounded.coalesce(1).write.parquet(self._path(output), mode="overwrite")
+        return self.weights(spark, output)
+
+    def weights(self, spark: SparkSession, output: str) -> DataFrame:
+        """What ``train`` stored, to score new days without training again."""
+        return spark.read.schema(f"trait string, weight {_WEIGHT}").parquet(self._path(output))
+
+    def score(self, cases: DataFrame, weights: DataFrame) -> DataFrame:
+        """The cases' risks. A model has at most ``MAX_TRAITS`` weights, so they are broadcast."""
+        shown = [name for name in (*self.key, self.outcome) if name in cases.columns]
+        return (
+            cases.select(*shown, F.explode(self._all_traits()).alias("trait"))
+            .join(F.broadcast(weights), "trait")
+            .groupBy(shown)
+            .agg((1 / (1 + F.exp(-F.sum("weight")))).alias(self.risk))
+        )
+
+    def _fit(self, examples: DataFrame) -> dict[str, float]:
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+        encoding = encoder.fit(examples)
         (total,) = examples.agg(F.sum("count")).first()
-        regression = LogisticRegression(
+        fitted = LogisticRegression(
             weightCol="count",
             standardization=False,
             regParam=1 / (total * self.prior_spread**2),
             maxIter=_ITERATIONS,
-        )
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS)
-        model = Pipeline(stages=[hashing, regression]).fit(examples)
-        model.write().overwrite().save(f"{output}/{self.risk}_model")
-        return model
-
-    def load(self, output: str) -> PipelineModel:
-        """The model that ``train`` stored, to score new days without training again."""
-        return PipelineModel.load(f"{output}/{self.risk}_model")
-
-    def score(self, cases: DataFrame, model: PipelineModel) -> DataFrame:
-        """The cases' risks under a fitted model.
+        ).fit(encoding.transform(examples))
+        weights = dict(zip(encoding.vocabulary, fitted.coefficients.toArray(), strict=True))
+        weights[BASE] += fitted.intercept
+        return weights
 
-        Five decimals hide the noise of summing in a different order, so that reruns agree.
-        """
-        risk = F.round(vector_to_array(F.col("probability"))[1], 5)
-        shown = [name for name in (*self.key, self.outcome) if name in cases.columns]
-        return model.transform(self._with_traits(cases)).select(*shown, risk.alias(self.risk))
+    def _all_traits(self) -> Column:
+        return F.array_append(self.traits(), BASE)
 
-    def _with_traits(self, cases: DataFrame) -> DataFrame:
-        return cases.withColumn("traits", F.array_compact(self.traits()))
+    def _path(self, output: str) -> str:
+        return f"{output}/{self.risk}_model"

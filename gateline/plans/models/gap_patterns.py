@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gateline.operators.cells import open_items
+from gateline.operators.cells import open_items, serial_gaps
 from gateline.operators.clustering import refine_clusters
 from gateline.operators.cohort import UNIT
 from gateline.operators.joins import join_skewed
@@ -22,7 +22,7 @@ def gap_pattern_clusters(
     """
     tractors = UnitFeeds(*(feed.where(rules.is_tractor()) for feed in feeds))
     units = materialize(
-        open_items(tractors, rules)
+        open_items(serial_gaps(tractors, rules))
         .where(F.size("items") >= min_open)
         .withColumn("set_id", F.sha2(F.to_json("items"), 256))
     )

@@ -9,7 +9,7 @@ from gateline.defaults import FIRST_SCORED_DAY
 from gateline.plans.models import gap_patterns, risks, signers
 from gateline.plans.models.classifier import RiskModel
 from gateline.sources.tables import Tables
-from gateline.workspace import new_folder
+from gateline.workspace import materialize, new_folder
 
 
 def late_signoff_risk_model(
@@ -44,5 +44,5 @@ def signer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _learn_and_score(model: RiskModel, cases: DataFrame, day: date, output: str) -> DataFrame:
     is_past = F.col("report_date") < day
-    fitted = model.train(cases.where(is_past), output)
-    return model.score(cases.where(~is_past), fitted)
+    cases = materialize(cases)
+    return model.score(cases.where(~is_past), model.train(cases.where(is_past), output))

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateline.functions.columns import is_true
 from gateline.functions.times import seconds_between, shift
 from gateline.operators import gate
-from gateline.operators.cells import is_passed, required_checks
-from gateline.operators.cohort import UNIT
+from gateline.operators.cells import checklist_marks
+from gateline.operators.cohort import UNIT, report_rows
+from gateline.operators.joins import join_skewed
 from gateline.plans.models.classifier import RiskModel, steps_reached, trait
 from gateline.rules import Rules
 from gateline.sources.schemas import CHECK, SERIAL, STATION
@@ -18,31 +20,38 @@ _COUNT_STEPS = (1, 2, 3, 5, 8)
 
 def late_signoff_cases(status: DataFrame, rules: Rules) -> DataFrame:
     """One case per upstream station of a unit that has a gate time, with ``is_late``."""
+    rows = report_rows(status, rules)
+    units = (
+        rows.where(gate.is_gate(rules))
+        .groupBy(*UNIT)
+        .agg(gate.latest_gate_time(rules), *_build_factors(rules))
+        .where(F.col("gate_time").isNotNull())
+    )
+    upstream = rows.where(gate.is_upstream(rules)).select(*UNIT, STATION, "validation_time")
     return (
-        gate.audited_rows(status, rules)
-        .where(gate.is_upstream(rules) & F.col("gate_time").isNotNull())
-        .groupBy(*UNIT, STATION)
-        .agg(F.bool_or("is_late").alias("is_late"), *_build_factors(rules))
+        join_skewed(upstream, units, UNIT)
+        .groupBy(*UNIT, STATION, *_BUILD)
+        .agg(F.bool_or(gate.signed_after()).alias("is_late"))
     )
 
 
 def check_cases(status: DataFrame, checklist: DataFrame, rules: Rules) -> DataFrame:
     """One case per required check of a finished unit, with ``is_failed`` and its station record."""
     outcomes = (
-        required_checks(checklist, rules)
-        .where(F.col("item_order").isNotNull())
-        .groupBy(SERIAL, CHECK)
-        .agg((~F.bool_or(is_passed())).alias("is_failed"))
+        checklist_marks(checklist, rules)
+        .groupBy(SERIAL, F.col("item_label").alias(CHECK))
+        .agg((F.max("done_count") == 0).alias("is_failed"))
     )
-    unsigned = F.collect_set(F.when(gate.is_unsigned(), F.col(STATION)))
+    unsigned = F.collect_set(F.when(F.col("employee_name").isNull(), F.col(STATION)))
+    last_upstream = F.max(F.when(gate.is_upstream(rules), F.col("validation_time")))
     records = (
-        gate.audited_rows(status, rules)
+        report_rows(status, rules)
         .groupBy(*UNIT)
         .agg(
             *_build_factors(rules),
             F.sort_array(unsigned).alias("unsigned_stations"),
-            F.bool_or("is_late").alias("has_late"),
-            (F.count(gate.gate_signoff_time(rules)) > 2).alias("is_rerun"),
+            is_true(last_upstream > F.max(gate.gate_signoff_time(rules))).alias("has_late"),
+            (F.count_if(gate.is_gate(rules)) > 2).alias("is_rerun"),
         )
     )
     return outcomes.join(records, SERIAL).withColumn("unsigned", F.size("unsigned_stations"))

@@ -12,6 +12,7 @@ from gateline.operators.chains import in_chains
 from gateline.operators.cohort import report_rows, timed
 from gateline.operators.gate import gate_times, with_verdict
 from gateline.operators.joins import join_skewed, union_all
+from gateline.plans.audit.signoffs import BURST_PAUSE, BURST_SIZE
 from gateline.rules import Rules
 from gateline.sources.schemas import CLOCK, SERIAL, STATION
 from gateline.workspace import materialize
@@ -34,33 +35,37 @@ def signer_anomaly_scores(status: DataFrame, rules: Rules) -> DataFrame:
 
     A high score is a reason to look, not a finding: relief workers stand out too.
     """
-    tallies = materialize(_tallies(status, rules))
-    signers = materialize(_habits(tallies))
+    tallies = materialize(_with_home_plant(_tallies(status, rules)))
+    signers = materialize(_habits(_beside_plant(tallies)))
     peers = signers.groupBy("home").agg(
-        *(F.struct(F.avg(h).alias("mean"), F.std(h).alias("spread")).alias(f"{h}_all") for h in HABITS)
+        *(F.avg(habit).alias(f"{habit}_mean") for habit in HABITS),
+        *(F.std(habit).alias(f"{habit}_spread") for habit in HABITS),
     )
-    scored = join_skewed(signers, peers, ["home"]).withColumns(
-        {f"{habit}_z": _standardized(habit) for habit in HABITS}
+    z_scores = {f"{habit}_z": _standardized(habit) for habit in HABITS}
+    excesses = [F.greatest(name, F.lit(0.0)) for name in z_scores]
+    strongest = F.greatest(
+        *(F.struct(F.col(f"{h}_z").alias("z"), F.lit(h).alias("habit")) for h in HABITS)
     )
-    excess = {habit: F.greatest(F.col(f"{habit}_z"), F.lit(0.0)) for habit in HABITS}
-    strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(h).alias("name")) for h, z in excess.items()))
+    scored = join_skewed(signers, peers, ["home"]).withColumns(z_scores)
     return scored.select(
         CLOCK,
         "home.plant_code",
         *_COUNTS,
-        *(f"{habit}_z" for habit in HABITS),
-        F.round(F.sqrt(reduce(add, (z * z for z in excess.values()))), 4).alias("anomaly_score"),
-        F.when(strongest["z"] > 0, strongest["name"]).alias("main_habit"),
+        *z_scores,
+        F.round(F.sqrt(reduce(add, (z * z for z in excesses))), 4).alias("anomaly_score"),
+        F.when(strongest["z"] > 0, strongest["habit"]).alias("main_habit"),
     )
 
 
 def _tallies(status: DataFrame, rules: Rules) -> DataFrame:
-    """Counts per employee, station and shift, with the employee's main plant as ``home``."""
+    """Counts per employee, plant, station and shift. Sign-offs without a time have shift -1."""
     rows = report_rows(status, rules).where(~is_blank(CLOCK))
     signoff = (CLOCK, "plant_code", STATION, SERIAL, "validation_time")
-    hurried = in_chains(timed(rows).select(*signoff).distinct(), CLOCK, "validation_time", 60, 5)
-    tallies = (
-        union_all([with_verdict(rows, gate_times(status, rules), rules).select(*signoff, "is_late"), hurried])
+    judged = with_verdict(rows, gate_times(status, rules), rules).select(*signoff, "is_late")
+    events = timed(rows).select(*signoff).distinct()
+    hurried = in_chains(events, CLOCK, "validation_time", BURST_PAUSE, BURST_SIZE)
+    return (
+        union_all([judged, hurried])
         .groupBy(CLOCK, "plant_code", STATION, shift("validation_time").alias("shift"))
         .agg(
             F.count("is_late").alias("signoff_count"),
@@ -70,31 +75,40 @@ def _tallies(status: DataFrame, rules: Rules) -> DataFrame:
         )
         .fillna({"shift": -1})
     )
-    # Wrapped in a struct, a null plant joins like any other.
+
+
+def _with_home_plant(tallies: DataFrame) -> DataFrame:
+    """Add ``home``, the plant where the employee signs most, as a struct so that null joins too."""
     at_plant = F.sum("signoff_count").over(Window.partitionBy(CLOCK, "plant_code"))
-    home = F.max(F.struct("at_plant", F.struct("plant_code").alias("home")))
+    busiest = F.max(F.struct("at_plant", F.struct("plant_code").alias("home")))
     return tallies.withColumn("at_plant", at_plant).withColumn(
-        "home", home.over(Window.partitionBy(CLOCK))["home"]
+        "home", busiest.over(Window.partitionBy(CLOCK))["home"]
     )
 
 
-def _habits(tallies: DataFrame) -> DataFrame:
-    """One row per employee, with their counts and the raw measure of each habit."""
-    # Stations and shifts are two ways of splitting the same sign-offs; both are compared at once.
-    splits = F.explode(F.create_map(F.lit("station"), STATION, F.lit("shift"), F.col("shift").cast("string")))
+def _beside_plant(tallies: DataFrame) -> DataFrame:
+    """Each employee's counts and share per ``bucket``, next to those of their whole plant.
+
+    Stations and shifts are two ways to ``split`` the same sign-offs into buckets.
+    """
+    splits = F.create_map(F.lit("station"), STATION, F.lit("shift"), F.col("shift").cast("string"))
     bucket = ["home", "split", "bucket"]
     own = (
-        tallies.select("*", splits.alias("split", "bucket"))
+        tallies.select("*", F.explode(splits).alias("split", "bucket"))
         .groupBy(CLOCK, *bucket)
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
     plant = own.groupBy(bucket).agg(*(F.sum(name).alias(f"plant_{name}") for name in _COUNTS))
-    compared = join_skewed(
+    return join_skewed(
         own.withColumn("share", _share("signoff_count", CLOCK)),
         plant.withColumn("plant_share", _share("plant_signoff_count", "home")),
         bucket,
     )
 
+
+def _habits(buckets: DataFrame) -> DataFrame:
+    """One row per employee, with their counts and the raw measure of each habit."""
+
     def total(split: str, amount: Column) -> Column:
         return F.sum(F.when(F.col("split") == split, amount))
 
@@ -108,7 +122,7 @@ def _habits(tallies: DataFrame) -> DataFrame:
         overlap = total(split, F.least("share", "plant_share"))
         return (1 - overlap) * signoffs / (signoffs + _HALF_BELIEF)
 
-    return compared.groupBy(CLOCK, "home").agg(
+    return buckets.groupBy(CLOCK, "home").agg(
         *(total("station", F.col(name)).alias(name) for name in _COUNTS),
         surplus("late_count").alias("lateness"),
         surplus("burst_count").alias("bursts"),
@@ -123,6 +137,6 @@ def _share(count: str, owner: str) -> Column:
 
 
 def _standardized(habit: str) -> Column:
-    peers = F.col(f"{habit}_all")
-    deviation = F.round((F.col(habit) - peers["mean"]) / peers["spread"], 4)
-    return F.when(peers["spread"] > 1e-9, deviation).otherwise(0.0)
+    spread = F.col(f"{habit}_spread")
+    deviation = F.round((F.col(habit) - F.col(f"{habit}_mean")) / spread, 4)
+    return F.when(spread > 1e-9, deviation).otherwise(0.0)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from gateline import defaults
 from gateline.concurrency import concurrently
-from gateline.plans.feeds.ingest import load_counts, load_feed, require_feeds
+from gateline.plans.feeds.ingest import load_counts, load_feed
 from gateline.plans.mailing.contacts import recipients, write_contact_file
 from gateline.plans.mailing.outbox import write_outbox
 from gateline.plans.report.publish import Run, publish_report
 from gateline.rules import Rules
-from gateline.sources.deliveries import Deliveries
+from gateline.sources.deliveries import Deliveries, feed_file
 from gateline.sources.schemas import FEEDS
 from gateline.sources.tables import UnitFeeds
 
@@ -34,10 +34,10 @@ def run_daily_report(
     its earlier output, so a retry after a stop leaves one complete report.
 
     Raises:
-        MissingFeedError: A feed is in none of the folders. Nothing has been written then.
+        MissingFileError: A feed is in none of the folders. Nothing has been written then.
     """
     spark = deliveries.spark
-    require_feeds(deliveries, FEEDS)
+    deliveries.require(*map(feed_file, FEEDS))
     loads = concurrently(
         spark, *(partial(load_feed, deliveries, feed, f"{output}/feeds") for feed in FEEDS)
     )

@@ -32,7 +32,7 @@ def snapshot_changes(snapshots: DataFrame, log: DataFrame, rules: Rules) -> Data
     )
 
     def change(snapshot: str, old: str, new: str) -> Column:
-        return F.struct(F.col(snapshot).alias("id"), F.col(old).alias("old"), F.col(new).alias("new"))
+        return F.expr(f"struct({snapshot} AS id, {old} AS old, {new} AS new)")
 
     # A removal has no row of its own, so the key's last row before it reports it.
     differs = (F.col("position") > 1) & ~F.col("state").eqNullSafe(F.col("before"))

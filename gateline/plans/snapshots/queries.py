@@ -5,7 +5,7 @@ The incremental ones pick up where they left off when they are given the same ``
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateline.plans.snapshots import changes, current, history, restatement, runs
+from gateline.plans.snapshots import changes, current, drift, history, restatement, runs
 from gateline.rules import Rules
 from gateline.sources.tables import Tables
 from gateline.workspace import new_folder
@@ -55,6 +55,11 @@ def scheduled_runs_with_restart(
     return runs.DailyRuns(*_inputs(spark, data_dir), output or new_folder(spark, "runs")).catch_up()
 
 
+def report_drift_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tractor station's percentage as the daily run reported it and as the day settled."""
+    return drift.report_drift(*_inputs(spark, data_dir))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Rules]:
     tables = Tables(spark, data_dir)
     return tables.read("status_snapshots"), tables.read("snapshot_log"), tables.rules

@@ -38,6 +38,12 @@ def stitched_status(
     return join_skewed(rows, chosen, chosen.columns, "left_semi")
 
 
+def covered_days(snapshots: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
+    """The log's entries, once per ``report_date`` of their cohorts; null if they have none."""
+    days = report_rows(snapshots, rules).select("snapshot_id", "report_date").distinct()
+    return log.join(days, "snapshot_id", "left")
+
+
 def restate_days(
     snapshots: DataFrame,
     coverage: DataFrame,
@@ -81,9 +87,8 @@ def restate_late_audit(
     ledger = Ledger(spark, f"{output}/late_audit_ledger")
     pending = ledger.pending(log)
     if pending.ids:
-        rows = report_rows(snapshots.where(F.col("snapshot_id").isin(pending.ids)), rules)
-        days = rows.select("snapshot_id", "report_date").distinct()
-        coverage = pending.log.join(days, "snapshot_id", "left")
+        arrived = snapshots.where(F.col("snapshot_id").isin(pending.ids))
+        coverage = covered_days(arrived, pending.log, rules)
         restate_days(snapshots, coverage, rules, _late_audit, path, ledger)
     return read_stored(spark, path, _AUDIT_SCHEMA)
 

@@ -95,13 +95,15 @@ SELECT report_date, snapshot_id, unit_serial_number, work_station_description,
     employee_clock_number, employee_name, validation_time, gate_time
 FROM audited NATURAL JOIN sources WHERE is_late"""
 
-SCHEDULED_RUNS_WITH_RESTART = f"""
-WITH {SNAPSHOT_TABLES},
+_RUNS = """
 runs AS (
     SELECT run_date, (
         SELECT snapshot_id FROM snapshot_log WHERE arrived_at <= run_date + TIME '15:35:00'
         ORDER BY taken_at DESC, snapshot_id DESC LIMIT 1) AS source
-    FROM (SELECT DISTINCT CAST(taken_at AS DATE) AS run_date FROM snapshot_log)),
+    FROM (SELECT DISTINCT CAST(taken_at AS DATE) AS run_date FROM snapshot_log))"""
+
+SCHEDULED_RUNS_WITH_RESTART = f"""
+WITH {SNAPSHOT_TABLES}, {_RUNS},
 counts AS (
     SELECT *,
         (SELECT count(*) FROM cohort WHERE report_date = run_date AND snapshot_id = source)
@@ -117,3 +119,17 @@ SELECT run_date, source AS snapshot_id, cell_count > 0 AS published,
     CASE WHEN published THEN strftime(run_date, 'line_report_%Y-%m-%d_15_35') END AS run_name,
     unit_count, late_count, cell_count, gap_count
 FROM counts"""
+
+REPORT_DRIFT_AFTER_RUN = f"""
+WITH {SNAPSHOT_TABLES}, {_RUNS},
+last_seen AS (
+    SELECT report_date, arg_max(snapshot_id, n) AS settled
+    FROM cohort JOIN timeline USING (snapshot_id) GROUP BY report_date)
+SELECT report_date, item_order, item_label,
+    max(unit_count) FILTER (snapshot_id = source) AS reported_units,
+    max(completion_pct) FILTER (snapshot_id = source) AS reported_pct,
+    max(unit_count) FILTER (snapshot_id = settled) AS settled_units,
+    max(completion_pct) FILTER (snapshot_id = settled) AS settled_pct,
+    settled_pct - reported_pct AS drift_pct
+FROM compliance JOIN last_seen USING (report_date) JOIN runs ON run_date = report_date
+WHERE family = 'tractor' AND snapshot_id IN (source, settled) GROUP BY 1, 2, 3"""

@@ -6,13 +6,16 @@ Windows here run over totals per item and day or week, never over units.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gateline.functions.columns import is_true
 from gateline.functions.times import week_start
-from gateline.operators.cells import all_marks, is_gap, labelled, open_items
-from gateline.operators.cohort import cohort
+from gateline.operators.cells import all_marks, is_gap, labelled, open_items, serial_gaps
+from gateline.operators.cohort import UNIT, cohort
+from gateline.operators.joins import join_skewed
 from gateline.operators.matrix import complete_count, item_totals
-from gateline.plans.report.matrices import report_cells, station_compliance
+from gateline.plans.report.matrices import report_cells, station_cells, station_compliance
 from gateline.rules import Rules
 from gateline.sources.tables import UnitFeeds
+from gateline.workspace import materialize
 
 
 def weekly_completion(feeds: UnitFeeds, rules: Rules) -> DataFrame:
@@ -87,42 +90,69 @@ def low_completion_streaks(
     )
 
 
+def station_control_chart(
+    status: DataFrame, rules: Rules, baseline_reports: int = 20, sigmas: float = 3
+) -> DataFrame:
+    """A p-chart per station: each day's gap rate against what its earlier reports make usual.
+
+    A fixed percentage alarms on every small day and never on a large one. Here the ``upper_limit``
+    narrows with the day's number of cells. The ``baseline_rate`` is given one extra gap and one
+    extra success, so that a spotless past does not make any gap a signal. A station's first report
+    has no baseline and is no signal.
+    """
+    item = ("family", "item_order", "item_label")
+    days = (
+        station_cells(status, rules)
+        .groupBy("report_date", *item)
+        .agg(F.count("*").alias("cell_count"), F.count_if(is_gap()).alias("gap_count"))
+    )
+    earlier = Window.partitionBy(*item).orderBy("report_date").rowsBetween(-baseline_reports, -1)
+    baseline = (F.sum("gap_count").over(earlier) + 1) / (F.sum("cell_count").over(earlier) + 2)
+    usual = F.col("baseline_rate")
+    limit = usual + sigmas * F.sqrt(usual * (1 - usual) / F.col("cell_count"))
+    return (
+        days.withColumn("gap_rate", F.col("gap_count") / F.col("cell_count"))
+        .withColumn("baseline_rate", baseline)
+        .withColumn("upper_limit", limit)
+        .withColumn("is_signal", is_true(F.col("gap_rate") > F.col("upper_limit")))
+    )
+
+
 def gap_cooccurrence(feeds: UnitFeeds, rules: Rules, min_units: int = 2) -> DataFrame:
     """Pairs of items that are open on the same units, and their ``lift`` over chance.
 
-    Units with the same open items are counted together first, and each such pattern is expanded
-    once. Units are never paired with each other, and a pattern holds only the few items that are
-    open, at worst the catalogue.
+    Units are never paired with each other. Items too rare to be in any reported pair are dropped,
+    units with the same open items are counted together, and each such pattern is expanded once.
     """
-    patterns = open_items(feeds, rules).groupBy(rules.family(), "items").count()
-    # Each item is also paired with itself, which counts the units that have it open.
+    item = ["family", "item_kind", "item_label"]
+    gaps = materialize(serial_gaps(feeds, rules).select(*UNIT, rules.family(), *item[1:]))
+    common = (
+        gaps.groupBy(item)
+        .agg(F.count_distinct(*UNIT).alias("open_units"))
+        .where(F.col("open_units") >= min_units)
+    )
+    baskets = open_items(join_skewed(gaps, common, item), "open_units")
     pairs = (
-        patterns.select("*", F.posexplode("items").alias("position", "a"))
-        .withColumn("b", F.explode(F.slice("items", F.col("position") + 1, F.size("items"))))
+        baskets.where(F.size("items") > 1)
+        .groupBy(rules.family(), "items")
+        .count()
+        .select("*", F.posexplode("items").alias("place", "a"))
+        .withColumn("b", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
         .groupBy("family", "a", "b")
         .agg(F.sum("count").alias("both_count"))
         .where(F.col("both_count") >= min_units)
     )
-    alone = F.max(F.when(F.col("a") == F.col("b"), F.col("both_count")))
-    counted = pairs.withColumns(
-        {f"count_{side}": alone.over(Window.partitionBy("family", side)) for side in "ab"}
-    )
     units = cohort(feeds.status, rules).groupBy(rules.family()).agg(F.count("*").alias("units"))
     observed = F.col("both_count").cast("double") * F.col("units")
-    expected = F.col("count_a").cast("double") * F.col("count_b")
-    return (
-        counted.where(F.col("a") != F.col("b"))
-        .join(units, "family")
-        .select(
-            "family",
-            *(
-                F.col(side)[f"item_{part}"].alias(f"{part}_{side}")
-                for side in "ab"
-                for part in ("kind", "label")
-            ),
-            "both_count",
-            "count_a",
-            "count_b",
-            (observed / expected).alias("lift"),
-        )
+    expected = F.col("a.open_units").cast("double") * F.col("b.open_units")
+    return join_skewed(pairs, units, ["family"]).select(
+        "family",
+        F.col("a.item_kind").alias("kind_a"),
+        F.col("a.item_label").alias("label_a"),
+        F.col("b.item_kind").alias("kind_b"),
+        F.col("b.item_label").alias("label_b"),
+        "both_count",
+        F.col("a.open_units").alias("count_a"),
+        F.col("b.open_units").alias("count_b"),
+        (observed / expected).alias("lift"),
     )

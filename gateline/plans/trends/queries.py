@@ -42,6 +42,12 @@ def low_completion_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.low_completion_streaks(tables.status, tables.rules)
 
 
+def station_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a station had more gaps than its recent record and chance explain."""
+    tables = Tables(spark, data_dir)
+    return items.station_control_chart(tables.status, tables.rules)
+
+
 def gap_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items that tend to be open on the same unit, pointing to a common cause."""
     tables = Tables(spark, data_dir)

@@ -80,6 +80,23 @@ SELECT item_order, item_label, min(report_date) AS first_date, max(report_date)
     count(*) AS day_count, min(completion_pct) AS lowest_pct, min(n) = 1 AS is_ongoing
 FROM low GROUP BY item_order, item_label, streak HAVING count(*) > 1"""
 
+STATION_CONTROL_CHART = f"""
+WITH {STATION_TABLES},
+days AS (
+    SELECT report_date, family, item_order, item_label, count(*) AS cell_count,
+        count(*) FILTER (done_count = 0) AS gap_count
+    FROM station_cells GROUP BY ALL),
+rates AS (
+    SELECT *, gap_count / cell_count AS gap_rate,
+        (sum(gap_count) OVER earlier + 1) / (sum(cell_count) OVER earlier + 2) AS baseline_rate
+    FROM days
+    WINDOW earlier AS (
+        PARTITION BY family, item_order, item_label ORDER BY report_date
+        ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT *, baseline_rate + 3 * sqrt(baseline_rate * (1 - baseline_rate) / cell_count) AS upper_limit,
+    (gap_rate > upper_limit) IS TRUE AS is_signal
+FROM rates"""
+
 GAP_COOCCURRENCE = f"""
 WITH {CELL_TABLES},
 counted AS (

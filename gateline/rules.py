@@ -53,6 +53,9 @@ class Rules:
         **settings,
     ) -> Rules:
         """Build rules in code. Each check is ``(name, for_cab, rank)`` and is listed once."""
+        checks = list(checks)
+        if len({name for name, _, _ in checks}) < len(checks):
+            raise ValueError("A check is listed more than once, which would double its counts.")
         return cls(
             literal_table(spark, [(name,) for name in set(stations)], schemas.MONITORED_STATIONS),
             literal_table(spark, checks, schemas.MONITORED_CHECKS),

@@ -3,29 +3,29 @@
 Any session works: results do not depend on these settings, nor on the session's time zone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Joins on serial numbers are laid out so that adaptive execution can split a hot serial.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Per-unit sets are small, so many more of them than the default 128 fit in a task's memory.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that only take effect when Spark starts.
+_AT_START = {
+    # The daily job generates more classes than the default of 100, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Streams accept rows however late they come, so their state grows and belongs on disk.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# Settings that yield to whatever the cluster or the caller has chosen.
+_TUNING = {
+    # A join is hashed rather than sorted once every partition of one side is measured as small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Per-unit sets are small, so many more of them than the default 128 fit in a task's memory.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # A table of a few months is listed faster directly than by a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
@@ -33,5 +33,25 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("gateline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("gateline").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_if_unset(spark, _TUNING)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves unset."""
+    applied = _set_if_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -18,6 +18,10 @@ FEED_ENCODING = "ISO-8859-1"
 _LINES = "folder string, file_name string, line_text string"
 
 
+class MissingFileError(FileNotFoundError):
+    """A file is in none of the delivery folders."""
+
+
 def feed_file(feed: str) -> str:
     """The name under which a feed is delivered."""
     return f"{feed}.txt"
@@ -36,6 +40,11 @@ class Deliveries:
         name = self.prefix + file_name
         return [up for up in self.folders if filesystem.exists(self.spark, f"{up}/{name}")]
 
+    def require(self, *file_names: str) -> None:
+        """Raise ``MissingFileError`` unless each of the files is in at least one folder."""
+        if absent := [self.prefix + name for name in file_names if not self.folders_with(name)]:
+            raise MissingFileError(f"{', '.join(absent)} not found in {', '.join(self.folders)}.")
+
     def lines(self, file_name: str) -> DataFrame:
         """The lines of ``file_name`` in all the folders that have it."""
         name = self.prefix + file_name

@@ -1,20 +1,29 @@
-"""The files of an archive as a table."""
+"""The reports in an archive folder as a table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gateline import defaults, filesystem
+from gateline.sources.literals import literal_table
+from gateline.sources.schemas import REPORT_FILES
 
-def list_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """Path, modification time and size of the files under ``folder`` whose names start so.
 
-    No file is opened. Spark leaves out hidden files and those of zero length. Times are local to
-    the session's zone.
+def list_reports(
+    spark: SparkSession, folder: str, prefix: str = defaults.REPORT_PREFIX
+) -> DataFrame:
+    """Path, modification time and size of the entries of ``folder`` whose names start so.
+
+    A report that is a folder has the time of its newest file and the size of all of them. No file
+    is opened. Spark leaves out hidden files and those of zero length. Times are local to the
+    session's zone.
     """
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"{prefix}*"
-    )
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
+    names = [name for name in filesystem.children(spark, folder) if name.startswith(prefix)]
+    if not names:
+        return literal_table(spark, [], REPORT_FILES)
+    paths = [f"{folder}/{name}" for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    report = F.regexp_extract("path", rf"\A(.*/\Q{prefix}\E[^/]*)", 1)
+    return files.groupBy(report.alias("file_path")).agg(
+        F.max("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.sum("length").alias("size_bytes"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from gateline import filesystem
 from gateline.rules import Rules
 from gateline.sources.literals import literal_table
+from gateline.sources.rule_file import read_rules
 from gateline.sources.schemas import TABLES
 
 MAX_BROADCAST_BYTES = 1 << 20
@@ -38,7 +39,10 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        path = f"{self.folder}/{name}.parquet"
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"The table {path} does not exist.")
+        return path
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
@@ -72,6 +76,10 @@ class Tables:
 
     @cached_property
     def rules(self) -> Rules:
+        """The folder's ``rules.toml`` if it has one, otherwise its three rule tables."""
+        rule_file = f"{self.folder}/rules.toml"
+        if filesystem.exists(self.spark, rule_file):
+            return read_rules(self.spark, rule_file)
         return Rules(
             stations=self.lookup("monitored_stations"),
             checks=self.lookup("monitored_checks"),

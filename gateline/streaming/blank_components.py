@@ -1,7 +1,6 @@
 """Alerts for blank component serials on units that have left the line."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gateline.functions.text import is_blank
@@ -9,9 +8,9 @@ from gateline.operators.cohort import UNIT, report_rows
 from gateline.sources.schemas import COMPONENT, COMPONENT_SERIAL, SERIAL
 from gateline.sources.tables import read_stored
 from gateline.streaming.job import StreamJob
+from gateline.streaming.repeats import first_occurrences
 
 _SCHEMA = "report_date date, unit_serial_number string, family string, component_descp string"
-_SALTS = 256
 
 
 class BlankComponentAlerts(StreamJob):
@@ -22,9 +21,9 @@ class BlankComponentAlerts(StreamJob):
     """
 
     def writer(self, status: DataFrame, components: DataFrame) -> DataStreamWriter:
-        units = _first_occurrences(report_rows(status, self.rules).select(*UNIT))
+        units = first_occurrences(report_rows(status, self.rules).select(*UNIT))
         blank = components.where(is_blank(COMPONENT_SERIAL)).select(SERIAL, COMPONENT).dropna()
-        alerts = units.join(_first_occurrences(blank), SERIAL)
+        alerts = units.join(first_occurrences(blank), SERIAL)
         return (
             alerts.select(*UNIT, self.rules.family(), COMPONENT)
             .writeStream.format("parquet")
@@ -33,13 +32,3 @@ class BlankComponentAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return read_stored(self.spark, f"{self.output}/alerts", _SCHEMA)
-
-
-def _first_occurrences(rows: DataFrame) -> DataFrame:
-    """Drop a stream's repeats in two steps, since streams do not combine them before a shuffle.
-
-    Salting by input partition spreads a hot row over many tasks, while the neighbouring rows of an
-    ordinary unit still share one entry. The result does not depend on which salt a row gets.
-    """
-    salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates().drop("salt").dropDuplicates()

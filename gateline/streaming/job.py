@@ -9,6 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gateline.rules import Rules
+from gateline.session import default_settings
+
+# Rows are accepted however late they come, so state grows and belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +43,8 @@ class StreamJob(ABC):
         """Run a batch ``every`` interval, such as ``"1 minute"``, or stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.output}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""

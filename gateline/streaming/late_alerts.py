@@ -12,7 +12,12 @@ from gateline.sinks.keyed import KeyedTable
 from gateline.sources.schemas import ORDER
 from gateline.streaming.job import StreamJob, cached
 
-_UNIT_SCHEMA = "report_date date, unit_serial_number string"
+_ALERT_SCHEMA = """
+    report_date date, unit_serial_number string, gate_time timestamp_ntz,
+    late_count bigint, max_delay_seconds bigint"""
+_EVIDENCE_SCHEMA = """
+    report_date date, unit_serial_number string, validation_time timestamp_ntz,
+    rows bigint, gate_time timestamp_ntz"""
 _EVIDENCE_KEY = (*UNIT, "validation_time")
 
 
@@ -28,13 +33,11 @@ class LateSignoffAlerts(StreamJob):
     @property
     def evidence(self) -> KeyedTable:
         """Counts of the sign-offs not yet cleared, and per unit a row without time for its gate."""
-        schema = f"{_UNIT_SCHEMA}, validation_time timestamp_ntz, rows bigint, gate_time timestamp_ntz"
-        return KeyedTable(self.spark, f"{self.output}/evidence", schema, _EVIDENCE_KEY)
+        return KeyedTable(self.spark, f"{self.output}/evidence", _EVIDENCE_SCHEMA, _EVIDENCE_KEY)
 
     @property
     def alerts(self) -> KeyedTable:
-        schema = f"{_UNIT_SCHEMA}, gate_time timestamp_ntz, late_count bigint, max_delay_seconds bigint"
-        return KeyedTable(self.spark, f"{self.output}/alerts", schema, UNIT)
+        return KeyedTable(self.spark, f"{self.output}/alerts", _ALERT_SCHEMA, UNIT)
 
     def writer(self, status: DataFrame) -> DataStreamWriter:
         rules = self.rules
@@ -48,28 +51,32 @@ class LateSignoffAlerts(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Judge again the units that the batch mentions, and only those."""
-        with cached(_combined(batch)) as new:
-            units = new.select(*UNIT).distinct()
-            known = join_skewed(self.evidence.read(before=batch_id), units, UNIT)
-            with cached(_with_unit_gate(_combined(known.unionByName(new)))) as evidence:
-                is_cleared = is_true(F.col("validation_time") <= F.col("gate_time"))
-                self.evidence.upsert(evidence, batch_id, remove=is_cleared)
-                alerts = evidence.groupBy(*UNIT, "gate_time").agg(
-                    sum_if(gate.signed_after(), "rows").alias("late_count"),
-                    F.max(gate.delay_seconds()).alias("max_delay_seconds"),
-                )
-                self.alerts.upsert(alerts, batch_id, remove=F.col("late_count") == 0)
+        with cached(_combined(batch)) as new, cached(self._all_evidence(new, batch_id)) as evidence:
+            is_cleared = is_true(F.col("validation_time") <= F.col("gate_time"))
+            self.evidence.upsert(evidence, batch_id, remove=is_cleared)
+            alerts = evidence.groupBy(*UNIT, "gate_time").agg(
+                sum_if(gate.signed_after(), "rows").alias("late_count"),
+                F.max(gate.delay_seconds()).alias("max_delay_seconds"),
+            )
+            self.alerts.upsert(alerts, batch_id, remove=F.col("late_count") == 0)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _all_evidence(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """New and stored evidence on the batch's units, each row with its unit's gate time."""
+        evidence = new
+        if batch_id > 0:
+            # Stored files are sorted by day, so naming the batch's days skips most of the history.
+            days = [day for (day,) in new.select("report_date").distinct().collect()]
+            stored = self.evidence.read(before=batch_id).where(F.col("report_date").isin(days))
+            known = join_skewed(stored, new.select(*UNIT).distinct(), UNIT)
+            evidence = _combined(known.unionByName(new))
+        gates = evidence.where(F.col("validation_time").isNull()).select(*UNIT, "gate_time")
+        return join_skewed(evidence.drop("gate_time"), gates, UNIT, "left")
+
 
 def _combined(evidence: DataFrame) -> DataFrame:
     return evidence.groupBy(*_EVIDENCE_KEY).agg(
         F.sum("rows").alias("rows"), F.max("gate_time").alias("gate_time")
     )
-
-
-def _with_unit_gate(evidence: DataFrame) -> DataFrame:
-    gates = evidence.where(F.col("validation_time").isNull()).select(*UNIT, "gate_time")
-    return join_skewed(evidence.drop("gate_time"), gates, UNIT, "left")

@@ -10,6 +10,7 @@ from gateline.operators.cohort import monitored_rows, timed
 from gateline.sinks.keyed import KeyedTable
 from gateline.sources.schemas import CHECK, CLOCK, SERIAL, STATION
 from gateline.streaming.job import StreamJob
+from gateline.streaming.repeats import first_occurrences
 
 
 class HourlySignoffs(StreamJob):
@@ -24,8 +25,7 @@ class HourlySignoffs(StreamJob):
         signed = monitored_rows(status.where(F.col("employee_name").isNotNull()), self.rules)
         moment = self.rules.time("validation_date").alias("validation_time")
         counts = (
-            timed(signed.select(SERIAL, STATION, CLOCK, moment))
-            .dropDuplicates()
+            first_occurrences(timed(signed.select(SERIAL, STATION, CLOCK, moment)))
             .groupBy(hour_start("validation_time").alias("hour_start"), STATION)
             .agg(F.count("*").alias("signoff_count"))
         )
