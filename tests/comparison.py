@@ -1,4 +1,4 @@
-"""Comparing Spark results with their SQL specifications."""
+"""Comparing Spark results with each other and with their SQL specifications."""
 
 from collections import Counter
 from pathlib import Path
@@ -20,24 +20,35 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def row_counts(table: pa.Table) -> Counter:
-    """How often each row occurs, with fractions compared to twelve digits."""
-    columns = (
-        [None if v is None else f"{v:.12g}" for v in column.to_pylist()]
-        if pa.types.is_floating(column.type)
-        else column.to_pylist()
-        for column in table.columns
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as tuples, sorted with nulls last, of all columns or of the named ones."""
+    return sorted(
+        _tuples(_arrow(result.select(list(columns)) if columns else result)),
+        key=lambda row: [(value is None, value) for value in row],
     )
-    return Counter(zip(*columns))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, order and types, and equal rows in any order."""
-    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    actual, expected = _arrow(actual), _arrow(expected)
     columns, expected_columns = ([(f.name, f.type) for f in t.schema] for t in (actual, expected))
     assert columns == expected_columns, f"{columns} != {expected_columns}"
-    found, wanted = row_counts(actual), row_counts(expected)
+    found, wanted = _row_counts(actual), _row_counts(expected)
     extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+    assert found == wanted, f"{len(extra)} extra {extra[:3]}; {len(missing)} missing {missing[:3]}"
+
+
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def _row_counts(table: pa.Table) -> Counter:
+    """How often each row occurs, with fractions compared to twelve digits."""
+    return Counter(
+        tuple(f"{value:.12g}" if isinstance(value, float) else value for value in row)
+        for row in _tuples(table)
     )
