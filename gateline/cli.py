@@ -10,6 +10,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from gateline import catalog, defaults, filesystem
+from gateline.plans.feeds.ingest import load_counts, load_feeds
 from gateline.plans.mailing.attachments import latest_report_path
 from gateline.plans.mailing.contacts import load_contact_files
 from gateline.plans.mailing.outbox import OutboxError, write_outbox
@@ -58,6 +59,12 @@ def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
     return Retry(options.attempts).run(attempt, f"the report of {day}").summary()
 
 
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load delivered text files into a folder of tables, quarantining broken lines."""
+    deliveries = Deliveries(spark, options.input, options.file_prefix)
+    return load_counts(load_feeds(deliveries, options.output))
+
+
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish one day's report from loaded tables."""
     tables = Tables(spark, options.data)
@@ -92,7 +99,8 @@ def _mail(spark: SparkSession, options: Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
     query = catalog.QUERIES[options.name]
-    given = {key: value for key in ("output", "day") if (value := getattr(options, key))}
+    offered = {"output": options.output, "day": options.day, "trained": options.trained}
+    given = {key: value for key, value in offered.items() if value}
     if unused := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise ValueError(f"{options.name} does not take --{unused[0]}.")
     result = query(spark, options.data, **given)
@@ -123,9 +131,11 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    common, dated, timed, mailed = (ArgumentParser(add_help=False) for _ in range(4))
+    common, delivered, dated, timed, mailed = (ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--master", help="Spark master; leave it out under spark-submit")
     common.add_argument("--rows", type=int, default=60, help="how many result rows to print")
+    delivered.add_argument("--input", required=True, nargs="+", help="delivery folders")
+    delivered.add_argument("--file-prefix", default="", help="text before each file's usual name")
     dated.add_argument("--day", type=date.fromisoformat, default=date.today(), help="or today")
     timed.add_argument("--run-time", type=time.fromisoformat, default=defaults.RUN_TIME)
     mailed.add_argument("--template", required=True, help="mail body with ${PERSON_NAME} in it")
@@ -137,14 +147,15 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub.add_argument
 
-    option = command("daily", _daily, dated, timed, mailed)
-    option("--input", required=True, nargs="+", help="delivery folders")
+    option = command("daily", _daily, delivered, dated, timed, mailed)
     option("--output", required=True)
     option("--rules", required=True, help="TOML file of the site's rules")
-    option("--file-prefix", default="", help="text before the name of every delivered file")
     option("--report-code", default=defaults.REPORT_CODE, help="the subscriptions to mail to")
     option("--attempts", type=int, default=Retry.attempts)
 
+    option = command("load", _load, delivered)
+    option("--output", required=True)
+
     option = command("publish", _publish, dated, timed)
     option("--data", required=True, help=_DATA)
     option("--output", required=True)
@@ -168,6 +179,7 @@ def _parser() -> ArgumentParser:
     option("name", choices=catalog.QUERIES, metavar="NAME", help="see the list command")
     option("--data", required=True, help=_DATA)
     option("--output", help="where a job that stores or resumes something keeps it")
-    option("--day", type=date.fromisoformat, help="for a job that is about one day")
+    option("--day", type=date.fromisoformat, help="the day to report on, or to score from")
+    option("--trained", action="store_true", help="score with the model stored in --output")
     option("--save", help="a new folder to write the whole result to, as Parquet")
     return parser

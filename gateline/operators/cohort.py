@@ -25,7 +25,7 @@ def with_times(status: DataFrame, rules: Rules) -> DataFrame:
     Rows that have them already, such as those of the archive, are not parsed again, and filters
     on their ``report_date`` skip whole partitions.
     """
-    if "report_date" in status.columns:
+    if _has_times(status):
         return status
     return (
         status.withColumn("end_of_line_time", once(rules.time("unit_end_of_line_date")))
@@ -38,7 +38,7 @@ def finished_between(
     status: DataFrame, rules: Rules, first: date | None, last: date | None
 ) -> DataFrame:
     """The status rows dated from ``first`` to ``last`` inclusive; either end may be open."""
-    if first is not None and first == last and "report_date" not in status.columns:
+    if first is not None and first == last and not _has_times(status):
         # Looking for the day's text reaches the scan and spares parsing all the other days.
         text = F.col("unit_end_of_line_date")
         spellings = (time_format.day_text.format(first) for time_format in rules.time_formats)
@@ -72,3 +72,7 @@ def timed(rows: DataFrame) -> DataFrame:
 def cohort(status: DataFrame, rules: Rules) -> DataFrame:
     """One row per ``report_date`` and serial."""
     return report_rows(status, rules).select(*UNIT).distinct()
+
+
+def _has_times(status: DataFrame) -> bool:
+    return {"end_of_line_time", "validation_time", "report_date"} <= set(status.columns)

@@ -51,12 +51,12 @@ def delay_seconds() -> Column:
 
 def is_valid_signoff() -> Column:
     """Whether an audited row counts: any name will do, even a blank one or one without a time."""
-    return ~F.col("is_late") & F.col("employee_name").isNotNull()
+    return ~F.col("is_late") & F.col("has_signer")
 
 
 def is_unsigned() -> Column:
     """Whether an audited row is neither valid nor late."""
-    return ~F.col("is_late") & F.col("employee_name").isNull()
+    return ~F.col("is_late") & ~F.col("has_signer")
 
 
 def gate_times(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
@@ -69,6 +69,8 @@ def with_verdict(
     rows: DataFrame, gates: DataFrame, rules: Rules, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``gate_time`` and ``is_late`` to report rows, given one row of ``gates`` per unit."""
+    # Most jobs ask only whether there is a name, which then need not be shuffled.
+    rows = rows.withColumn("has_signer", F.col("employee_name").isNotNull())
     gated = join_skewed(rows, gates, [*scope, *UNIT], "left")
     return gated.withColumn("is_late", is_true(is_upstream(rules) & signed_after()))
 

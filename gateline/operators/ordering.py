@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gateline.functions.columns import once
 from gateline.workspace import materialize
 
 
@@ -31,10 +32,10 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``.
 
-    ``order`` must be unique within a group. ``block`` must never be null and never fall as
-    ``order`` rises.
+    ``order`` must be unique within a group. Neither the group nor ``block`` may be null, and
+    ``block`` must never fall as ``order`` rises.
     """
-    rows = rows.withColumns({"_block": block, "_weight": weight.cast("long")})
+    rows = rows.withColumn("_block", once(block)).withColumn("_weight", weight.cast("long"))
     whole_group = Window.partitionBy(*group)
     offsets = (
         rows.groupBy(*group, "_block")

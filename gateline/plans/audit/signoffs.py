@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateline.functions.columns import is_true
+from gateline.functions.columns import is_true, once
 from gateline.functions.text import is_blank, is_null_or_blank
 from gateline.operators import gate
 from gateline.operators.chains import in_chains
@@ -20,7 +20,7 @@ def repeated_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
     """Stations validly signed more than once, which lower the percentage without being gaps."""
     station = (*UNIT, ORDER, STATION)
     return (
-        _counted_rows(status, rules)
+        _counted(gate.audited_rows(status, rules))
         .groupBy(*station)
         .agg(
             F.count("*").alias("signoff_count"),
@@ -40,12 +40,11 @@ def doubtful_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
         "no_time": F.col("validation_time").isNull(),
         "before_start": is_true(F.col("validation_time") < rules.time("unit_set_date")),
     }
-    return (
-        _counted_rows(status, rules)
-        .withColumns(doubts)
-        .where(F.greatest(*doubts))
-        .select(*UNIT, STATION, CLOCK, "employee_name", "validation_date", *doubts)
-    )
+    # Doubts are rare and need no gate time, so only the doubtful rows are audited.
+    rows = report_rows(status, rules).withColumns(doubts)
+    doubtful = rows.withColumn("doubtful", once(F.greatest(*doubts))).where("doubtful")
+    counted = _counted(gate.with_verdict(doubtful, gate.gate_times(status, rules), rules))
+    return counted.select(*UNIT, STATION, CLOCK, "employee_name", "validation_date", *doubts)
 
 
 def late_rate_by_employee(status: DataFrame, rules: Rules) -> DataFrame:
@@ -112,6 +111,5 @@ def self_inspected_units(status: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _counted_rows(status: DataFrame, rules: Rules) -> DataFrame:
-    rows = gate.audited_rows(status, rules)
-    return rows.where(F.col(ORDER).isNotNull() & gate.is_valid_signoff())
+def _counted(audited: DataFrame) -> DataFrame:
+    return audited.where(F.col(ORDER).isNotNull() & gate.is_valid_signoff())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gateline.functions.columns import once
 from gateline.functions.text import normalized
 from gateline.operators.joins import join_skewed, union_all
 from gateline.rules import Rules
@@ -45,7 +46,7 @@ def near_miss_names(feeds: UnitFeeds, rules: Rules, max_distance: int = 2) -> Da
         .select(F.lit(kind).alias("rule_kind"), F.col(name).alias("feed_text"), "row_count")
         for kind, name, listed, rows in _lists(feeds, rules)
     )
-    texts = texts.withColumn("typed", normalized("feed_text")).withColumn("size", F.length("typed"))
+    texts = texts.withColumn("typed", once(normalized("feed_text")))
     size = F.length("meant")
     names = (
         _listed_names(feeds, rules)
@@ -53,7 +54,7 @@ def near_miss_names(feeds: UnitFeeds, rules: Rules, max_distance: int = 2) -> Da
         .withColumn("size", F.explode(F.sequence(size - max_distance, size + max_distance)))
     )
     return (
-        join_skewed(texts, names, ["rule_kind", "size"])
+        join_skewed(texts.withColumn("size", F.length("typed")), names, ["rule_kind", "size"])
         .withColumn("edit_distance", F.levenshtein("typed", "meant"))
         .where(F.col("edit_distance") <= max_distance)
         .groupBy("rule_kind", "feed_text", "row_count")

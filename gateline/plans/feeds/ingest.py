@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gateline.concurrency import concurrently
 from gateline.operators.joins import union_all
 from gateline.sinks.quarantine import write_with_quarantine
 from gateline.sources.delimited import parse_lines
@@ -50,6 +52,13 @@ def load_feed(deliveries: Deliveries, feed: str, output: str, missing_ok: bool =
     )
 
 
+def load_feeds(deliveries: Deliveries, output: str) -> list[FeedLoad]:
+    """Load all four feeds, or none if one is missing. ``Tables`` can then read ``output``."""
+    deliveries.require(*map(feed_file, FEEDS))
+    steps = (partial(load_feed, deliveries, feed, output) for feed in FEEDS)
+    return concurrently(deliveries.spark, *steps)
+
+
 def load_counts(loads: Iterable[FeedLoad]) -> DataFrame:
     """One row per load, even an empty one, with its accepted and rejected lines."""
     return union_all(

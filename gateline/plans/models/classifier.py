@@ -12,6 +12,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gateline import filesystem
 from gateline.sources.literals import literal_table
 from gateline.workspace import materialize
 
@@ -55,8 +56,8 @@ class RiskModel:
     traits: Callable[[], Column]
     prior_spread: float = 0.5
 
-    def train(self, cases: DataFrame, output: str) -> DataFrame:
-        """Fit the model, store its weights under ``output`` in place of earlier ones, return them.
+    def train(self, cases: DataFrame, output: str) -> None:
+        """Fit the model and store its weights in the folder ``output``, in place of earlier ones.
 
         Cases with equal factors are first reduced to one weighted row, and only those rows are
         iterated over.
@@ -76,14 +77,16 @@ class RiskModel:
         table = literal_table(spark, sorted(weights.items()), "trait string, weight double")
         rounded = table.withColumn("weight", F.col("weight").cast(_WEIGHT))
         rounded.coalesce(1).write.parquet(self._path(output), mode="overwrite")
-        return self.weights(spark, output)
 
     def weights(self, spark: SparkSession, output: str) -> DataFrame:
-        """What ``train`` stored, to score new days without training again."""
+        """What ``train`` stored."""
+        if not filesystem.children(spark, self._path(output)):
+            raise FileNotFoundError(f"No model is stored in {self._path(output)}.")
         return spark.read.schema(f"trait string, weight {_WEIGHT}").parquet(self._path(output))
 
-    def score(self, cases: DataFrame, weights: DataFrame) -> DataFrame:
-        """The cases' risks. A model has at most ``MAX_TRAITS`` weights, so they are broadcast."""
+    def score(self, cases: DataFrame, output: str) -> DataFrame:
+        """The cases' risks under the stored model. ``MAX_TRAITS`` bounds what is broadcast."""
+        weights = self.weights(cases.sparkSession, output)
         shown = [name for name in (*self.key, self.outcome) if name in cases.columns]
         return (
             cases.select(*shown, F.explode(self._all_traits()).alias("trait"))

@@ -1,4 +1,8 @@
-"""The models, run on a folder of tables."""
+"""The models, run on a folder of tables.
+
+The risk models learn from the cases before ``day``, store what they learnt in ``output``, and score
+the cases from ``day`` on. With ``trained`` they score with what is already stored there.
+"""
 
 from datetime import date
 
@@ -13,21 +17,29 @@ from gateline.workspace import materialize, new_folder
 
 
 def late_signoff_risk_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, day: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    day: date = FIRST_SCORED_DAY,
+    trained: bool = False,
 ) -> DataFrame:
-    """Learn before ``day`` which stations get signed after the gate, and score from it on."""
+    """How likely each upstream station of a finished unit is to be signed after the gate."""
     tables = Tables(spark, data_dir)
     cases = risks.late_signoff_cases(tables.status, tables.rules)
-    return _learn_and_score(risks.LATE_SIGNOFF, cases, day, output or new_folder(spark, "model"))
+    return _risks(risks.LATE_SIGNOFF, cases, output or new_folder(spark, "model"), day, trained)
 
 
 def check_failure_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, day: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    day: date = FIRST_SCORED_DAY,
+    trained: bool = False,
 ) -> DataFrame:
-    """Learn before ``day`` which checks fail after which station record, and score from it on."""
+    """How likely a finished unit is to fail each check, judging by its station record."""
     tables = Tables(spark, data_dir)
     cases = risks.check_cases(tables.status, tables.checklist, tables.rules)
-    return _learn_and_score(risks.CHECK_FAILURE, cases, day, output or new_folder(spark, "model"))
+    return _risks(risks.CHECK_FAILURE, cases, output or new_folder(spark, "model"), day, trained)
 
 
 def gap_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +54,9 @@ def signer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return signers.signer_anomaly_scores(tables.status, tables.rules)
 
 
-def _learn_and_score(model: RiskModel, cases: DataFrame, day: date, output: str) -> DataFrame:
+def _risks(model: RiskModel, cases: DataFrame, output: str, day: date, trained: bool) -> DataFrame:
     is_past = F.col("report_date") < day
-    cases = materialize(cases)
-    return model.score(cases.where(~is_past), model.train(cases.where(is_past), output))
+    if not trained:
+        cases = materialize(cases)
+        model.train(cases.where(is_past), output)
+    return model.score(cases.where(~is_past), output)

@@ -1,5 +1,6 @@
 """Employees whose signing habits depart from those of their peers."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
@@ -8,17 +9,17 @@ from pyspark.sql import functions as F
 
 from gateline.functions.text import is_blank
 from gateline.functions.times import shift
-from gateline.operators.chains import in_chains
-from gateline.operators.cohort import report_rows, timed
-from gateline.operators.gate import gate_times, with_verdict
-from gateline.operators.joins import join_skewed, union_all
-from gateline.plans.audit.signoffs import BURST_PAUSE, BURST_SIZE
+from gateline.operators.cohort import report_rows
+from gateline.operators.gate import audited_rows
+from gateline.operators.joins import join_skewed
+from gateline.plans.audit.signoffs import signoff_bursts
 from gateline.rules import Rules
-from gateline.sources.schemas import CLOCK, SERIAL, STATION
+from gateline.sources.schemas import CLOCK, STATION
 from gateline.workspace import materialize
 
 HABITS = ("lateness", "bursts", "untimed", "shift_mix", "station_mix")
-_COUNTS = ("signoff_count", "late_count", "burst_count", "untimed_count")
+_SHIFTS = ("early_count", "evening_count", "night_count")
+_COUNTS = ("signoff_count", "late_count", "untimed_count")
 
 # A mix is only half believed after this many sign-offs.
 _HALF_BELIEF = 20
@@ -27,113 +28,127 @@ _HALF_BELIEF = 20
 def signer_anomaly_scores(status: DataFrame, rules: Rules) -> DataFrame:
     """Score every clock number in the report rows against the others of its main plant.
 
-    Five habits are measured. ``lateness``, ``bursts`` and ``untimed`` are the employee's excess of
-    such sign-offs over what the plant's rates at the same stations would give. ``shift_mix`` and
-    ``station_mix`` are how far the spread of their work lies from the plant's. Each ``<habit>_z``
-    is in standard deviations among the plant's signers. ``anomaly_score`` is the length of the
-    vector of positive ones, and ``main_habit`` names the greatest.
+    Five habits are measured. ``lateness`` and ``untimed`` are the employee's excess of such
+    sign-offs over what the plant's rates at the same stations would give, and ``bursts`` that over
+    the plant's overall rate. ``shift_mix`` and ``station_mix`` are how far the spread of their work
+    lies from the plant's. Each ``<habit>_z`` is in standard deviations among the plant's signers.
+    ``anomaly_score`` is the length of the vector of positive ones, and ``main_habit`` names the
+    greatest.
 
     A high score is a reason to look, not a finding: relief workers stand out too.
     """
-    tallies = materialize(_with_home_plant(_tallies(status, rules)))
-    signers = materialize(_habits(_beside_plant(tallies)))
-    peers = signers.groupBy("home").agg(
+    bursts = signoff_bursts(report_rows(status, rules), rules)
+    hurried = bursts.groupBy(CLOCK).agg(F.sum("signoff_count").alias("burst_count"))
+    signers = _station_habits(_tallies(status, rules)).join(hurried, CLOCK, "left")
+    habits = _plant_habits(materialize(signers.fillna({"burst_count": 0})))
+
+    peers = habits.groupBy("home").agg(
         *(F.avg(habit).alias(f"{habit}_mean") for habit in HABITS),
         *(F.std(habit).alias(f"{habit}_spread") for habit in HABITS),
     )
     z_scores = {f"{habit}_z": _standardized(habit) for habit in HABITS}
-    excesses = [F.greatest(name, F.lit(0.0)) for name in z_scores]
+    length = F.sqrt(_total(F.greatest(name, F.lit(0.0)) ** 2 for name in z_scores))
     strongest = F.greatest(
         *(F.struct(F.col(f"{h}_z").alias("z"), F.lit(h).alias("habit")) for h in HABITS)
     )
-    scored = join_skewed(signers, peers, ["home"]).withColumns(z_scores)
+    scored = join_skewed(habits, peers, ["home"]).withColumns(z_scores)
     return scored.select(
         CLOCK,
         "home.plant_code",
         *_COUNTS,
+        "burst_count",
         *z_scores,
-        F.round(F.sqrt(reduce(add, (z * z for z in excesses))), 4).alias("anomaly_score"),
+        F.round(length, 4).alias("anomaly_score"),
         F.when(strongest["z"] > 0, strongest["habit"]).alias("main_habit"),
     )
 
 
 def _tallies(status: DataFrame, rules: Rules) -> DataFrame:
-    """Counts per employee, plant, station and shift. Sign-offs without a time have shift -1."""
-    rows = report_rows(status, rules).where(~is_blank(CLOCK))
-    signoff = (CLOCK, "plant_code", STATION, SERIAL, "validation_time")
-    judged = with_verdict(rows, gate_times(status, rules), rules).select(*signoff, "is_late")
-    events = timed(rows).select(*signoff).distinct()
-    hurried = in_chains(events, CLOCK, "validation_time", BURST_PAUSE, BURST_SIZE)
-    return (
-        union_all([judged, hurried])
-        .groupBy(CLOCK, "plant_code", STATION, shift("validation_time").alias("shift"))
+    """Counts per employee, plant and station. The plant is a struct, so that null joins too."""
+    signed_in = shift("validation_time")
+    return materialize(
+        audited_rows(status, rules)
+        .where(~is_blank(CLOCK))
+        .groupBy(CLOCK, "plant_code", STATION)
         .agg(
-            F.count("is_late").alias("signoff_count"),
+            F.count("*").alias("signoff_count"),
             F.count_if("is_late").alias("late_count"),
-            F.count("chain").alias("burst_count"),
-            F.count_if(F.col("validation_time").isNull()).alias("untimed_count"),
+            F.count_if(signed_in.isNull()).alias("untimed_count"),
+            *(F.count_if(signed_in == number).alias(name) for number, name in enumerate(_SHIFTS)),
         )
-        .fillna({"shift": -1})
+        .withColumn("plant", F.struct("plant_code"))
     )
 
 
-def _with_home_plant(tallies: DataFrame) -> DataFrame:
-    """Add ``home``, the plant where the employee signs most, as a struct so that null joins too."""
-    at_plant = F.sum("signoff_count").over(Window.partitionBy(CLOCK, "plant_code"))
-    busiest = F.max(F.struct("at_plant", F.struct("plant_code").alias("home")))
-    return tallies.withColumn("at_plant", at_plant).withColumn(
-        "home", busiest.over(Window.partitionBy(CLOCK))["home"]
+def _station_habits(tallies: DataFrame) -> DataFrame:
+    """One row per employee: their counts, ``home`` plant and the habits judged by station."""
+    signoffs = F.col("signoff_count")
+    stations = (
+        tallies.groupBy("plant", STATION)
+        .agg(
+            F.sum(signoffs).alias("volume"),
+            _rate("late_count").alias("late_rate"),
+            _rate("untimed_count").alias("untimed_rate"),
+        )
+        .withColumn("usual_share", _share_within("volume", "plant"))
+    )
+    own = tallies.withColumns(
+        {
+            "share": _share_within("signoff_count", CLOCK),
+            "at_plant": F.sum(signoffs).over(Window.partitionBy(CLOCK, "plant")),
+        }
+    )
+    usually_late = F.sum(signoffs * F.col("late_rate"))
+    usually_untimed = F.sum(signoffs * F.col("untimed_rate"))
+    return (
+        join_skewed(own, stations, ["plant", STATION])
+        .groupBy(CLOCK)
+        .agg(
+            F.max(F.struct("at_plant", "plant"))["plant"].alias("home"),
+            *(F.sum(name).alias(name) for name in (*_COUNTS, *_SHIFTS)),
+            _excess(F.sum("late_count"), usually_late).alias("lateness"),
+            _excess(F.sum("untimed_count"), usually_untimed).alias("untimed"),
+            _distance(F.sum(F.least("share", "usual_share")), F.sum(signoffs)).alias("station_mix"),
+        )
     )
 
 
-def _beside_plant(tallies: DataFrame) -> DataFrame:
-    """Each employee's counts and share per ``bucket``, next to those of their whole plant.
-
-    Stations and shifts are two ways to ``split`` the same sign-offs into buckets.
-    """
-    splits = F.create_map(F.lit("station"), STATION, F.lit("shift"), F.col("shift").cast("string"))
-    bucket = ["home", "split", "bucket"]
-    own = (
-        tallies.select("*", F.explode(splits).alias("split", "bucket"))
-        .groupBy(CLOCK, *bucket)
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _plant_habits(signers: DataFrame) -> DataFrame:
+    """Add the habits that are judged against the home plant as a whole."""
+    usual = signers.groupBy("home").agg(
+        _rate("burst_count").alias("burst_rate"),
+        *(F.sum(name).alias(f"plant_{name}") for name in _SHIFTS),
     )
-    plant = own.groupBy(bucket).agg(*(F.sum(name).alias(f"plant_{name}") for name in _COUNTS))
-    return join_skewed(
-        own.withColumn("share", _share("signoff_count", CLOCK)),
-        plant.withColumn("plant_share", _share("plant_signoff_count", "home")),
-        bucket,
+    timed, plant_timed = (_total(F.col(of + name) for name in _SHIFTS) for of in ("", "plant_"))
+    overlap = _total(F.least(F.col(n) / timed, F.col(f"plant_{n}") / plant_timed) for n in _SHIFTS)
+    return join_skewed(signers, usual, ["home"]).withColumns(
+        {
+            "bursts": _excess(F.col("burst_count"), F.col("signoff_count") * F.col("burst_rate")),
+            "shift_mix": F.when(timed > 0, _distance(overlap, timed)).otherwise(0.0),
+        }
     )
 
 
-def _habits(buckets: DataFrame) -> DataFrame:
-    """One row per employee, with their counts and the raw measure of each habit."""
+def _total(terms: Iterable[Column]) -> Column:
+    return reduce(add, terms)
 
-    def total(split: str, amount: Column) -> Column:
-        return F.sum(F.when(F.col("split") == split, amount))
 
-    def surplus(count: str) -> Column:
-        rate = F.col(f"plant_{count}") / F.col("plant_signoff_count")
-        expected = total("station", F.col("signoff_count") * rate)
-        return (total("station", F.col(count)) - expected) / F.sqrt(expected + 1)
+def _rate(count: str) -> Column:
+    return F.sum(count) / F.sum("signoff_count")
 
-    def mix_distance(split: str) -> Column:
-        signoffs = total(split, F.col("signoff_count"))
-        overlap = total(split, F.least("share", "plant_share"))
-        return (1 - overlap) * signoffs / (signoffs + _HALF_BELIEF)
 
-    return buckets.groupBy(CLOCK, "home").agg(
-        *(total("station", F.col(name)).alias(name) for name in _COUNTS),
-        surplus("late_count").alias("lateness"),
-        surplus("burst_count").alias("bursts"),
-        surplus("untimed_count").alias("untimed"),
-        mix_distance("shift").alias("shift_mix"),
-        mix_distance("station").alias("station_mix"),
-    )
+def _share_within(count: str, owner: str) -> Column:
+    return F.col(count) / F.sum(count).over(Window.partitionBy(owner))
+
+
+def _excess(observed: Column, expected: Column) -> Column:
+    """How far a count lies above its expectation, measured against its chance variation."""
+    return (observed - expected) / F.sqrt(expected + 1)
 
 
-def _share(count: str, owner: str) -> Column:
-    return F.col(count) / F.sum(count).over(Window.partitionBy(owner, "split"))
+def _distance(overlap: Column, signoffs: Column) -> Column:
+    """How different two spreads of work are, given the share that they have in common."""
+    return (1 - overlap) * signoffs / (signoffs + _HALF_BELIEF)
 
 
 def _standardized(habit: str) -> Column:

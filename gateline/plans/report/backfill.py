@@ -91,7 +91,7 @@ def _recomputed_days(
     """All days of a closed range, but only the feed's own days of an open one.
 
     Otherwise a feed that holds only recent units would wipe the stored history. The feed is read
-    for this only if a stored day was left without new rows.
+    for its days only if some are stored already.
     """
     if first is not None and last is not None:
         return lambda day: first <= day <= last

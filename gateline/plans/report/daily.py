@@ -1,19 +1,17 @@
 """The whole daily job, from delivered text files to sheets, contact list and outbox."""
 
 from datetime import date, datetime, time
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gateline import defaults
 from gateline.concurrency import concurrently
-from gateline.plans.feeds.ingest import load_counts, load_feed
+from gateline.plans.feeds.ingest import load_counts, load_feeds
 from gateline.plans.mailing.contacts import recipients, write_contact_file
 from gateline.plans.mailing.outbox import write_outbox
 from gateline.plans.report.publish import Run, publish_report
 from gateline.rules import Rules
-from gateline.sources.deliveries import Deliveries, feed_file
-from gateline.sources.schemas import FEEDS
+from gateline.sources.deliveries import Deliveries
 from gateline.sources.tables import UnitFeeds
 
 
@@ -36,18 +34,14 @@ def run_daily_report(
     Raises:
         MissingFileError: A feed is in none of the folders. Nothing has been written then.
     """
-    spark = deliveries.spark
-    deliveries.require(*map(feed_file, FEEDS))
-    loads = concurrently(
-        spark, *(partial(load_feed, deliveries, feed, f"{output}/feeds") for feed in FEEDS)
-    )
+    loads = load_feeds(deliveries, f"{output}/feeds")
     rows = {load.feed: load.rows for load in loads}
     feeds = UnitFeeds(rows["unit_status"], rows["req_comps"], rows["unit_checklist_summary"])
     subscribers = recipients(rows["email_addresses"], report_code)
     counts_path = f"{output}/feed_counts/report_date={day}"
 
     run, *_ = concurrently(
-        spark,
+        deliveries.spark,
         lambda: publish_report(feeds, rules, f"{output}/reports", datetime.combine(day, run_time)),
         lambda: load_counts(loads).write.parquet(counts_path, mode="overwrite"),
         lambda: write_contact_file(subscribers, output),

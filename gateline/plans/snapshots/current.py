@@ -29,19 +29,14 @@ def upsert_snapshots(snapshots: DataFrame, log: DataFrame, rules: Rules, output:
     spark = snapshots.sparkSession
     table = KeyedTable(spark, f"{output}/current", _SCHEMA, SIGNOFF_KEY)
     ledger = Ledger(spark, f"{output}/current_ledger")
-    pending = ledger.pending(log)
-    if pending.ids:
-        rows = snapshots.where(F.col("snapshot_id").isin(pending.ids))
+    for pending in ledger.backlog(log):
+        rows = pending.rows_in(snapshots)
         overwrite_partitions(rows.where(~timeline.has_key()), f"{output}/keyless", SNAPSHOT)
-        incoming = join_skewed(rows.where(timeline.has_key()), pending.log, SNAPSHOT).select(
-            *SIGNOFF_KEY,
-            timeline.snapshot_order().alias("first_seen"),
-            timeline.snapshot_order().alias("last_seen"),
-            timeline.signoff_state(rules).alias("state"),
-        )
-        incoming = _merged(incoming)
-        known = table.read().join(incoming, list(SIGNOFF_KEY), "left_semi")
-        table.upsert(_merged(incoming.unionByName(known)), max(table.versions(), default=-1) + 1)
+        changes, versions = _merged(_sightings(rows, pending.log, rules)), table.versions()
+        if versions:
+            known = table.read().join(changes, list(SIGNOFF_KEY), "left_semi")
+            changes = _merged(changes.unionByName(known))
+        table.upsert(changes, max(versions, default=-1) + 1)
         ledger.record(pending.log)
 
     last_id = F.col("last_seen.snapshot_id")
@@ -55,6 +50,16 @@ def upsert_snapshots(snapshots: DataFrame, log: DataFrame, rules: Rules, output:
     )
 
 
+def _sightings(rows: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
+    """Each row that has a key, as the stored table would hold it if it were the key's only one."""
+    return join_skewed(rows.where(timeline.has_key()), log, SNAPSHOT).select(
+        *SIGNOFF_KEY,
+        timeline.snapshot_order().alias("first_seen"),
+        timeline.snapshot_order().alias("last_seen"),
+        timeline.signoff_state(rules).alias("state"),
+    )
+
+
 def _merged(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(*SIGNOFF_KEY)

@@ -1,5 +1,6 @@
 """A record of the snapshots that an incremental job has applied."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,15 +11,20 @@ from gateline.plans.snapshots.timeline import complete, snapshot_order
 from gateline.sources.literals import literal_table
 from gateline.sources.tables import read_stored
 
+SNAPSHOTS_PER_PASS = 1000
 _SNAPSHOT_SCHEMA = "snapshot_id bigint, taken_at timestamp_ntz"
 
 
 class Pending(NamedTuple):
-    """Snapshots still to apply: their ids, for pruning scans, and their log entries."""
+    """Snapshots to apply together, by id and with their log entries."""
 
     ids: list[int]
     log: DataFrame
 
+    def rows_in(self, snapshots: DataFrame) -> DataFrame:
+        """Their rows. Naming the ids lets the scan skip all other snapshots."""
+        return snapshots.where(F.col("snapshot_id").isin(self.ids))
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -34,11 +40,19 @@ class Ledger:
     def entries(self) -> DataFrame:
         return read_stored(self.spark, self.path, f"{_SNAPSHOT_SCHEMA}, report_date date")
 
-    def pending(self, log: DataFrame) -> Pending:
-        """The log's complete snapshots that are not recorded yet."""
-        rows = complete(log).join(self.entries(), "snapshot_id", "left_anti").collect()
-        table = literal_table(self.spark, set(rows), _SNAPSHOT_SCHEMA)
-        return Pending([row.snapshot_id for row in rows], table)
+    def backlog(self, log: DataFrame) -> Iterator[Pending]:
+        """The log's complete snapshots that are not recorded yet, oldest first, in bounded passes.
+
+        Each pass must be recorded before the next is asked for.
+        """
+        while True:
+            waiting = complete(log).join(self.entries(), "snapshot_id", "left_anti")
+            oldest = waiting.orderBy(snapshot_order()).take(SNAPSHOTS_PER_PASS)
+            if oldest:
+                entries = literal_table(self.spark, set(oldest), _SNAPSHOT_SCHEMA)
+                yield Pending([entry.snapshot_id for entry in oldest], entries)
+            if len(oldest) < SNAPSHOTS_PER_PASS:
+                return
 
     def record(self, entries: DataFrame) -> None:
         # A single file becomes visible all at once.

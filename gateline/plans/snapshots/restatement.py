@@ -58,7 +58,6 @@ def restate_days(
     ``report_date`` that they cover. Snapshots superseded within the call are never computed, and
     a day for which ``compute`` returns nothing is cleared.
     """
-    coverage = materialize(coverage)
     claims = coverage.withColumn("is_new", F.lit(True)).unionByName(
         ledger.entries().withColumn("is_new", F.lit(False))
     )
@@ -85,10 +84,8 @@ def restate_late_audit(
     """
     spark, path = snapshots.sparkSession, f"{output}/late_audit"
     ledger = Ledger(spark, f"{output}/late_audit_ledger")
-    pending = ledger.pending(log)
-    if pending.ids:
-        arrived = snapshots.where(F.col("snapshot_id").isin(pending.ids))
-        coverage = covered_days(arrived, pending.log, rules)
+    for pending in ledger.backlog(log):
+        coverage = materialize(covered_days(pending.rows_in(snapshots), pending.log, rules))
         restate_days(snapshots, coverage, rules, _late_audit, path, ledger)
     return read_stored(spark, path, _AUDIT_SCHEMA)
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline.functions.times import STANDARD, TimeFormat, read_time
-from gateline.sources import schemas
 from gateline.sources.literals import literal_table
-from gateline.sources.schemas import SERIAL
+from gateline.sources.schemas import SERIAL, TABLES
 
 TRACTOR = "tractor"
 CAB = "cab"
@@ -22,9 +22,7 @@ class Rules:
     """The configuration shared by all jobs.
 
     Attributes:
-        stations: The monitored stations.
-        checks: The monitored checks, with ``for_cab`` and an optional ``item_rank``.
-        pins: Components shown after all others, with their ``pinned_order``.
+        lists: Gives a rule table by its name. It is asked only for those that a job uses.
         gate_order: The quality gate's place on the line. Lower orders are upstream of it.
         tractor_prefix: Serials starting with this are tractors, all others cabs.
         label_offset: The number of leading serial characters that a unit's label leaves out.
@@ -33,9 +31,7 @@ class Rules:
         time_formats: The accepted ways of writing a time. Any other text has no time.
     """
 
-    stations: DataFrame
-    checks: DataFrame
-    pins: DataFrame
+    lists: Callable[[str], DataFrame]
     gate_order: int = 182
     tractor_prefix: str = "Z"
     label_offset: int = 5
@@ -56,12 +52,28 @@ class Rules:
         checks = list(checks)
         if len({name for name, _, _ in checks}) < len(checks):
             raise ValueError("A check is listed more than once, which would double its counts.")
-        return cls(
-            literal_table(spark, [(name,) for name in set(stations)], schemas.MONITORED_STATIONS),
-            literal_table(spark, checks, schemas.MONITORED_CHECKS),
-            literal_table(spark, (pins or {}).items(), schemas.PINNED_COMPONENTS),
-            **settings,
-        )
+        rows = {
+            "monitored_stations": [(name,) for name in set(stations)],
+            "monitored_checks": checks,
+            "pinned_components": list((pins or {}).items()),
+        }
+        tables = {name: literal_table(spark, rows[name], TABLES[name]) for name in rows}
+        return cls(tables.__getitem__, **settings)
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        """The monitored stations."""
+        return self.lists("monitored_stations")
+
+    @cached_property
+    def checks(self) -> DataFrame:
+        """The monitored checks, with ``for_cab`` and an optional ``item_rank``."""
+        return self.lists("monitored_checks")
+
+    @cached_property
+    def pins(self) -> DataFrame:
+        """Components shown after all others, with their ``pinned_order``."""
+        return self.lists("pinned_components")
 
     def is_tractor(self, serial: str = SERIAL) -> Column:
         return F.col(serial).startswith(self.tractor_prefix)

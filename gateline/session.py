@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 # Settings that only take effect when Spark starts.
 _AT_START = {
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot serial
+    # from adaptive execution. This keeps the true size of blocks that stand out.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The daily job generates more classes than the default of 100, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -35,12 +35,15 @@ def replace_days(
     folders = [path]
     for _ in by:
         folders = [f"{up}/{name}" for up in folders for name in filesystem.children(spark, up)]
-    files_before = {folder: filesystem.children(spark, folder) for folder in folders}
+    files_before = {
+        folder: filesystem.children(spark, folder)
+        for folder in folders
+        if covered(date.fromisoformat(folder.rpartition("=")[2]))
+    }
 
     overwrite_partitions(rows, path, by)
 
     # Every write names its files afresh, so a day that still has its old files got no new rows.
     for folder, files in files_before.items():
-        day = date.fromisoformat(folder.rpartition("=")[2])
-        if filesystem.children(spark, folder) == files and covered(day):
+        if filesystem.children(spark, folder) == files:
             rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)

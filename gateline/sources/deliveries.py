@@ -51,7 +51,7 @@ class Deliveries:
         paths = [f"{folder}/{name}" for folder in self.folders_with(file_name)]
         if not paths:
             return literal_table(self.spark, [], _LINES)
-        return _decoded(self.spark.read.text(paths), name, self.encoding)
+        return _decoded(self.spark.read.text(paths), self.prefix, file_name, self.encoding)
 
 
 def stream_lines(
@@ -62,14 +62,14 @@ def stream_lines(
     ``options`` are those of Spark's file source.
     """
     raw = file_stream(spark, **options).text(f"{landing}/*/{file_name}")
-    return _decoded(raw, file_name, encoding)
+    return _decoded(raw, "", file_name, encoding)
 
 
-def _decoded(raw: DataFrame, file_name: str, encoding: str) -> DataFrame:
+def _decoded(raw: DataFrame, prefix: str, file_name: str, encoding: str) -> DataFrame:
     # The text source passes bytes through untouched, so files stay splittable in any encoding
     # that ends lines as ASCII does.
     path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, rf"\A.*/([^/]*)/\Q{file_name}\E(?:/[^/]*)?\z", 1)
+    folder = F.regexp_extract(path, rf"\A.*/([^/]*)/\Q{prefix}{file_name}\E(?:/[^/]*)?\z", 1)
     return raw.select(
         F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder"),
         F.lit(file_name).alias("file_name"),

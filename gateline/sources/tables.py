@@ -13,7 +13,7 @@ from gateline import filesystem
 from gateline.rules import Rules
 from gateline.sources.literals import literal_table
 from gateline.sources.rule_file import read_rules
-from gateline.sources.schemas import TABLES
+from gateline.sources.schemas import FEEDS, TABLES
 
 MAX_BROADCAST_BYTES = 1 << 20
 MAX_BATCH_BYTES = 1 << 40
@@ -33,22 +33,29 @@ class UnitFeeds(NamedTuple):
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
+    """Reads ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema.
+
+    A feed may instead be in ``<folder>/<name>``, where ``load_feed`` puts it.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
-        path = f"{self.folder}/{name}.parquet"
-        if not filesystem.exists(self.spark, path):
-            raise FileNotFoundError(f"The table {path} does not exist.")
-        return path
+        return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        if filesystem.exists(self.spark, self.path(name)):
+            return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        load = f"{self.folder}/{name}"
+        if name in FEEDS and filesystem.exists(self.spark, f"{load}/_SUCCESS"):
+            return read_stored(self.spark, f"{load}/disposition=accepted", FEEDS[name])
+        raise FileNotFoundError(f"The table {self.path(name)} does not exist.")
 
     def stream(self, name: str, **options) -> DataFrame:
         """The table's files as they arrive. ``options`` are those of Spark's file source."""
+        if not filesystem.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"The table {self.path(name)} does not exist.")
         # A streaming source wants a folder or a pattern; the braces make a pattern of one file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return file_stream(self.spark, **options).schema(TABLES[name]).parquet(pattern)
@@ -80,11 +87,7 @@ class Tables:
         rule_file = f"{self.folder}/rules.toml"
         if filesystem.exists(self.spark, rule_file):
             return read_rules(self.spark, rule_file)
-        return Rules(
-            stations=self.lookup("monitored_stations"),
-            checks=self.lookup("monitored_checks"),
-            pins=self.lookup("pinned_components"),
-        )
+        return Rules(self.lookup)
 
 
 def file_stream(spark: SparkSession, **options) -> DataStreamReader:

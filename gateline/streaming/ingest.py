@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gateline.operators.cohort import with_times
 from gateline.sinks.quarantine import Sorted, by_disposition, with_disposition
 from gateline.sources.delimited import parse_lines
 from gateline.sources.schemas import SERIAL, UNIT_STATUS
@@ -14,13 +15,12 @@ from gateline.streaming.job import StreamJob
 class StatusIngest(StreamJob):
     """Appends each delivered line exactly once, to the typed table by day or to its quarantine.
 
-    Both are parts of one file sink, whose log commits a batch to the two together.
+    Both are parts of one file sink, whose log commits a batch to the two together. The accepted
+    rows have their times parsed, and can stand in for the status feed in any job.
     """
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        rows = parse_lines(lines, UNIT_STATUS).withColumn(
-            "report_date", self.rules.time("unit_end_of_line_date").cast("date")
-        )
+        rows = with_times(parse_lines(lines, UNIT_STATUS), self.rules)
         return (
             with_disposition(rows, F.col("reason").isNotNull())
             .writeStream.format("parquet")
@@ -31,6 +31,7 @@ class StatusIngest(StreamJob):
     def stored(self) -> Sorted:
         schema = f"""
             folder string, {UNIT_STATUS.toDDL()}, reason string, line_text string,
+            end_of_line_time timestamp_ntz, validation_time timestamp_ntz,
             disposition string, report_date date"""
         parts = by_disposition(read_stored(self.spark, f"{self.output}/unit_status", schema))
         return Sorted(

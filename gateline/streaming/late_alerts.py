@@ -1,24 +1,19 @@
 """Live alerts for units with late sign-offs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gateline.functions.columns import is_true, sum_if
 from gateline.operators import gate
-from gateline.operators.cohort import UNIT, report_rows, timed
-from gateline.operators.joins import join_skewed
+from gateline.operators.cohort import UNIT, report_rows
+from gateline.operators.joins import join_skewed, union_all
 from gateline.sinks.keyed import KeyedTable
 from gateline.sources.schemas import ORDER
 from gateline.streaming.job import StreamJob, cached
 
-_ALERT_SCHEMA = """
-    report_date date, unit_serial_number string, gate_time timestamp_ntz,
-    late_count bigint, max_delay_seconds bigint"""
-_EVIDENCE_SCHEMA = """
-    report_date date, unit_serial_number string, validation_time timestamp_ntz,
-    rows bigint, gate_time timestamp_ntz"""
-_EVIDENCE_KEY = (*UNIT, "validation_time")
+_GATE_SCHEMA = "report_date date, unit_serial_number string, gate_time timestamp_ntz"
+_SIGNOFF = (*UNIT, "validation_time")
 
 
 class LateSignoffAlerts(StreamJob):
@@ -31,52 +26,70 @@ class LateSignoffAlerts(StreamJob):
     """
 
     @property
-    def evidence(self) -> KeyedTable:
-        """Counts of the sign-offs not yet cleared, and per unit a row without time for its gate."""
-        return KeyedTable(self.spark, f"{self.output}/evidence", _EVIDENCE_SCHEMA, _EVIDENCE_KEY)
+    def gates(self) -> KeyedTable:
+        """Every unit seen, with its gate time so far."""
+        return KeyedTable(self.spark, f"{self.output}/gates", _GATE_SCHEMA, UNIT)
+
+    @property
+    def uncleared(self) -> KeyedTable:
+        """How many upstream ``rows`` were signed at each time that no gate time has cleared."""
+        schema = f"{_GATE_SCHEMA}, validation_time timestamp_ntz, rows bigint"
+        return KeyedTable(self.spark, f"{self.output}/uncleared", schema, _SIGNOFF)
 
     @property
     def alerts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/alerts", _ALERT_SCHEMA, UNIT)
+        schema = f"{_GATE_SCHEMA}, late_count bigint, max_delay_seconds bigint"
+        return KeyedTable(self.spark, f"{self.output}/alerts", schema, UNIT)
 
     def writer(self, status: DataFrame) -> DataStreamWriter:
-        rules = self.rules
-        rows = timed(report_rows(status, rules).where(F.col(ORDER) <= rules.gate_order)).select(
-            *UNIT,
-            F.when(gate.is_upstream(rules), F.col("validation_time")).alias("validation_time"),
-            F.lit(1).alias("rows"),
-            gate.gate_signoff_time(rules).alias("gate_time"),
-        )
-        return rows.writeStream.foreachBatch(self.apply_batch)
+        rows = report_rows(status.where(F.col(ORDER) <= self.rules.gate_order), self.rules)
+        return rows.select(*_SIGNOFF, ORDER).writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Judge again the units that the batch mentions, and only those."""
-        with cached(_combined(batch)) as new, cached(self._all_evidence(new, batch_id)) as evidence:
-            is_cleared = is_true(F.col("validation_time") <= F.col("gate_time"))
-            self.evidence.upsert(evidence, batch_id, remove=is_cleared)
-            alerts = evidence.groupBy(*UNIT, "gate_time").agg(
-                sum_if(gate.signed_after(), "rows").alias("late_count"),
-                F.max(gate.delay_seconds()).alias("max_delay_seconds"),
+        with cached(batch) as rows:
+            # Stored files are sorted by day, so naming the batch's days skips most of the history.
+            days = [day for (day,) in rows.select("report_date").distinct().collect()]
+            old_gates, old_signoffs = (
+                table.read(before=batch_id).where(F.col("report_date").isin(days))
+                for table in (self.gates, self.uncleared)
             )
-            self.alerts.upsert(alerts, batch_id, remove=F.col("late_count") == 0)
+            with (
+                cached(self._moved_gates(rows, old_gates)) as gates,
+                cached(self._signoffs_to_judge(rows, old_signoffs, gates)) as signoffs,
+            ):
+                self.gates.upsert(gates, batch_id)
+                self.uncleared.upsert(signoffs, batch_id, remove=_is_cleared())
+                self.alerts.upsert(_alerts(signoffs), batch_id, remove=F.col("late_count") == 0)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _all_evidence(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """New and stored evidence on the batch's units, each row with its unit's gate time."""
-        evidence = new
-        if batch_id > 0:
-            # Stored files are sorted by day, so naming the batch's days skips most of the history.
-            days = [day for (day,) in new.select("report_date").distinct().collect()]
-            stored = self.evidence.read(before=batch_id).where(F.col("report_date").isin(days))
-            known = join_skewed(stored, new.select(*UNIT).distinct(), UNIT)
-            evidence = _combined(known.unionByName(new))
-        gates = evidence.where(F.col("validation_time").isNull()).select(*UNIT, "gate_time")
-        return join_skewed(evidence.drop("gate_time"), gates, UNIT, "left")
+    def _moved_gates(self, rows: DataFrame, old: DataFrame) -> DataFrame:
+        """The batch's units, with the later of their stored and their new gate time."""
+        new = rows.groupBy(*UNIT).agg(gate.latest_gate_time(self.rules))
+        both = new.join(old.withColumnRenamed("gate_time", "old"), list(UNIT), "left")
+        return both.select(*UNIT, F.greatest("gate_time", "old").alias("gate_time"))
+
+    def _signoffs_to_judge(self, rows: DataFrame, old: DataFrame, gates: DataFrame) -> DataFrame:
+        """The stored sign-offs of the batch's units, and the new ones not cleared on arrival."""
+        upstream = rows.where(gate.is_upstream(self.rules)).dropna(subset="validation_time")
+        new = upstream.select(*_SIGNOFF, F.lit(1).alias("rows"))
+        stored = old.select(*_SIGNOFF, "rows", F.lit(True).alias("is_stored"))
+        return (
+            join_skewed(union_all([new, stored]), gates, UNIT)
+            .where(F.col("is_stored") | ~_is_cleared())
+            .groupBy(*_SIGNOFF, "gate_time")
+            .agg(F.sum("rows").alias("rows"))
+        )
+
+
+def _is_cleared() -> Column:
+    return is_true(F.col("validation_time") <= F.col("gate_time"))
 
 
-def _combined(evidence: DataFrame) -> DataFrame:
-    return evidence.groupBy(*_EVIDENCE_KEY).agg(
-        F.sum("rows").alias("rows"), F.max("gate_time").alias("gate_time")
+def _alerts(signoffs: DataFrame) -> DataFrame:
+    return signoffs.groupBy(*UNIT, "gate_time").agg(
+        sum_if(gate.signed_after(), "rows").alias("late_count"),
+        F.max(gate.delay_seconds()).alias("max_delay_seconds"),
     )

@@ -34,8 +34,7 @@ class ComplianceRefresh(StreamJob):
 
     def apply_batch(self, entries: DataFrame) -> None:
         ledger = Ledger(self.spark, f"{self.output}/compliance_ledger")
-        pending = ledger.pending(entries)
-        if pending.ids:
+        for pending in ledger.backlog(entries):
             days = pending.log.withColumn("report_date", F.col("taken_at").cast("date"))
             path = f"{self.output}/compliance"
             restate_days(self.read_snapshots(), days, self.rules, station_compliance, path, ledger)

@@ -30,17 +30,23 @@ def data(tmp_path) -> str:
     return folder
 
 
+@pytest.fixture
+def inputs(tmp_path) -> str:
+    """The options that name the worked example as delivered files."""
+    for feed, rows in example.FEEDS.items():
+        (tmp_path / f"site_{feed}.txt").write_text(feed_text(feed, rows), "latin-1")
+    return f"--input {tmp_path} --file-prefix site_"
+
+
 def test_list_names_every_query(run):
     printed = run("list")
     assert all(name in printed for name in QUERIES)
 
 
-def test_a_day_from_files_to_sheet_and_second_mailing(run, tmp_path, output):
-    for feed, rows in example.FEEDS.items():
-        (tmp_path / f"site_{feed}.txt").write_text(feed_text(feed, rows), "latin-1")
+def test_a_day_from_files_to_sheet_and_second_mailing(run, inputs, output):
     mail = f"--template {EXAMPLES}/mail.txt --day {DAY}"
-    inputs = f"--input {tmp_path} --file-prefix site_ --rules {EXAMPLES}/rules.toml"
-    assert "|Tractor|1|4|3|2|11|" in run(f"daily {inputs} {mail} --output {output}")
+    summary = run(f"daily {inputs} --rules {EXAMPLES}/rules.toml {mail} --output {output}")
+    assert "|Tractor|1|4|3|2|11|" in summary
 
     reports = f"--reports {output}/reports"
     assert "|FRAME|33|1|2|0|" in run(f"show {reports} --day {DAY}")
@@ -55,9 +61,11 @@ def test_publish_and_backfill_take_their_days(run, data, output):
     assert visible(f"{output}/days/matrices/sheet=Tractor") == ["report_date=2024-03-04"]
 
 
-def test_a_query_uses_the_folders_rule_file_and_saves_all_rows(spark, run, data, output):
-    run(f"query daily_cohort --data {data} --save {output} --rows 1")
-    assert spark.read.parquet(output).count() == 6
+def test_loaded_files_and_a_rule_file_make_a_data_folder(spark, run, inputs, tmp_path, output):
+    assert "|unit_status|22|0|" in run(f"load {inputs} --output {output}")
+    shutil.copy(EXAMPLES / "rules.toml", output)
+    run(f"query daily_cohort --data {output} --save {tmp_path}/saved --rows 1")
+    assert spark.read.parquet(f"{tmp_path}/saved").count() == 6
 
 
 @pytest.mark.parametrize(

@@ -7,22 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from gateline.functions.sql import read_time
-from gateline.operators.sql import STATION_TABLES
-from gateline.plans.estimates import queries, sketches
+from gateline.plans.estimates import queries, sketches, sql
 from tests.builders import at, component, signoff, table, write_tables
-from tests.comparison import rows_of, run_sql
-
-EXACT_COUNTS = f"""
-SELECT CAST(2 - grouping(plant_code) - grouping(week) AS INT), plant_code, week, count(*),
-    count(DISTINCT unit_serial_number), count(DISTINCT employee_clock_number)
-FROM (
-    SELECT *, CAST(date_trunc('week', {read_time("unit_end_of_line_date")}) AS DATE) AS week
-    FROM unit_status)
-WHERE week IS NOT NULL GROUP BY ROLLUP (plant_code, week)"""
-EXACT_DELAYS = f"""
-WITH {STATION_TABLES}
-SELECT work_station_description, list(delay) FROM audited WHERE is_late GROUP BY ALL"""
+from tests.comparison import assert_same, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +36,7 @@ def folder(request) -> str:
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
     found = rows_of(queries.approx_units_and_signers(spark, folder))
-    exact = rows_of(run_sql(folder, EXACT_COUNTS))
+    exact = rows_of(run_sql(folder, sql.EXACT_UNITS_AND_SIGNERS))
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     for estimated, counted in zip(found, exact, strict=True):
         assert estimated[4:] == pytest.approx(counted[4:], rel=0.05)
@@ -65,7 +52,7 @@ def test_daily_summaries_combine_for_any_period_without_the_feed(spark, rules, o
 
 def test_delay_quantiles_are_within_one_percent_in_rank(spark, folder):
     found = rows_of(queries.approx_late_delay_quantiles(spark, folder))
-    exact = dict(rows_of(run_sql(folder, EXACT_DELAYS)))
+    exact = dict(rows_of(run_sql(folder, sql.EXACT_LATE_DELAYS)))
     assert exact and [row[0] for row in found] == list(exact)
     for station, count, *quantiles, longest in found:
         delays = exact[station]
@@ -83,3 +70,10 @@ def test_frequent_serials_are_found_among_unique_ones(spark):
     rows = table(spark, "req_comps", [component(None, "SEAT", 1, value) for value in values])
     found = rows_of(sketches.frequent_serials(rows))
     assert found == [("NO TAG", 5007, 30_000), ("no tag", 30, 30_000)]
+
+
+@pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir"])
+def test_frequent_serials_are_counted_exactly(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    exact = run_sql(data, sql.EXACT_FREQUENT_SERIALS)
+    assert_same(queries.approx_frequent_serials(spark, data), exact)

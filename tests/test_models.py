@@ -9,31 +9,15 @@ from pyspark.sql import functions as F
 
 from gateline import Tables
 from gateline.defaults import FIRST_SCORED_DAY
-from gateline.operators.sql import CELL_TABLES
-from gateline.plans.models import queries, risks
+from gateline.plans.models import queries, risks, sql
 from gateline.plans.models.gap_patterns import gap_pattern_clusters
 from gateline.plans.models.signers import signer_anomaly_scores
 from tests.builders import signoff, table
 from tests.comparison import assert_same, rows_of, run_sql
 
-LATE_CASES = f"""
-WITH {CELL_TABLES}
-SELECT report_date, unit_serial_number, work_station_description, bool_or(is_late) AS is_late
-FROM audited WHERE gate_time IS NOT NULL AND work_station_order < 182 GROUP BY ALL"""
-CHECK_CASES = f"""
-WITH {CELL_TABLES}
-SELECT report_date, unit_serial_number, item_label AS check_description,
-    sum(done_count) = 0 AS is_failed
-FROM serial_cells WHERE item_kind = 'checklist' GROUP BY ALL"""
-OPEN_ITEMS = f"""
-WITH {CELL_TABLES}
-SELECT report_date, unit_serial_number, item_kind || ' ' || item_label AS item FROM open_items
-WHERE family = 'tractor'
-QUALIFY count(*) OVER (PARTITION BY report_date, unit_serial_number) >= 3"""
-
 RISKS = {
-    "late": (queries.late_signoff_risk_model, risks.LATE_SIGNOFF, LATE_CASES),
-    "check": (queries.check_failure_model, risks.CHECK_FAILURE, CHECK_CASES),
+    "late": (queries.late_signoff_risk_model, risks.LATE_SIGNOFF, sql.LATE_SIGNOFF_CASES),
+    "check": (queries.check_failure_model, risks.CHECK_FAILURE, sql.CHECK_CASES),
 }
 
 
@@ -70,6 +54,7 @@ def test_every_case_gets_a_risk_whatever_its_inputs(spark, awkward_dir, risk):
 def test_a_stored_model_is_reproducible_and_blind_to_new_signatures(spark, sample_dir, output):
     scored = queries.late_signoff_risk_model(spark, sample_dir, output).toArrow()
     assert_same(queries.late_signoff_risk_model(spark, sample_dir), scored)
+    assert_same(queries.late_signoff_risk_model(spark, sample_dir, output, trained=True), scored)
 
     tables, model = Tables(spark, sample_dir), risks.LATE_SIGNOFF
     is_timed = tables.rules.time("validation_date").isNotNull()
@@ -80,14 +65,14 @@ def test_a_stored_model_is_reproducible_and_blind_to_new_signatures(spark, sampl
     )
     cases = risks.late_signoff_cases(masked, tables.rules).drop("is_late")
     new_days = cases.where(F.col("report_date") >= FIRST_SCORED_DAY)
-    assert_same(model.score(new_days, model.weights(spark, output)), scored.drop_columns("is_late"))
+    assert_same(model.score(new_days, output), scored.drop_columns("is_late"))
 
 
 @pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir"])
 def test_gap_clusters_are_settled_and_beat_grouping_by_the_commonest_items(spark, request, tables):
     folder, unit = request.getfixturevalue(tables), ["report_date", "unit_serial_number"]
     found = queries.gap_pattern_clusters(spark, folder).toArrow().to_pandas().set_index(unit)
-    items = run_sql(folder, OPEN_ITEMS).to_pandas()
+    items = run_sql(folder, sql.CLUSTERED_OPEN_ITEMS).to_pandas()
     vectors = items.groupby([*unit, "item"]).size().unstack(fill_value=0)
     assert sorted(found.index) == sorted(vectors.index)
     found, points = found.loc[vectors.index], vectors.to_numpy()
@@ -139,12 +124,6 @@ def test_planted_bad_habits_get_the_highest_scores(spark, rules):
 
 def test_every_signer_of_awkward_rows_is_counted_and_scored(spark, awkward_dir):
     scores = queries.signer_anomaly_scores(spark, awkward_dir).toArrow()
-    counts = f"""
-        WITH {CELL_TABLES}
-        SELECT employee_clock_number, count(*) AS signoff_count,
-            count(*) FILTER (is_late) AS late_count,
-            count(*) FILTER (validation_time IS NULL) AS untimed_count
-        FROM audited WHERE employee_clock_number LIKE '0%' GROUP BY ALL"""
-    expected = run_sql(awkward_dir, counts)
+    expected = run_sql(awkward_dir, sql.SIGNER_COUNTS)
     assert_same(scores.select(expected.column_names), expected)
     assert all(score >= 0 for score in scores["anomaly_score"].to_pylist())

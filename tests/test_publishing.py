@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from gateline import Deliveries
+from gateline.plans.report import backfill as backfill_module
 from gateline.plans.report import daily, publish
 from gateline.plans.report.backfill import backfill, store_gaps, stored_cells
 from gateline.plans.report.publish import publish_report
@@ -103,6 +104,12 @@ class TestBackfill:
         assert_same(backfill(feeds, rules, singly, last=DAY_BEFORE), first)
         assert_same(stored_cells(spark, singly), stored_cells(spark, together))
 
+    def test_a_restart_after_a_stop_ends_in_the_same_state(self, feeds, rules, tmp_path, output):
+        with stopping_at(backfill_module, "in_build_order"):
+            backfill(feeds, rules, output)
+        assert visible(output) == ["matrices"]
+        assert_same(backfill(feeds, rules, output), backfill(feeds, rules, f"{tmp_path}/at_once"))
+
     def test_it_clears_emptied_sheets_of_recomputed_days_only(self, spark, feeds, rules, output):
         backfill(feeds, rules, output)
         corrected = unit_feeds(spark, [signoff("CBBBB101", "FRAME", "e1")])

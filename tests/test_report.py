@@ -9,9 +9,9 @@ import pytest
 from gateline import Tables
 from gateline.functions.times import ISO, SLASHED
 from gateline.operators.cohort import finished_on
-from gateline.plans.report import matrices, sheets, wide
+from gateline.plans.report import matrices, queries, sheets, wide
 from tests import example
-from tests.builders import DAY, at, signoff, table, unit_feeds
+from tests.builders import DAY, add_file, at, signoff, table, unit_feeds
 from tests.comparison import assert_same, rows_of
 
 
@@ -126,6 +126,14 @@ def test_the_one_day_plan_agrees_with_the_plan_for_all_days(spark, awkward_dir,
     )
 
 
+def test_a_query_needs_only_the_tables_that_it_reads(spark, tmp_path):
+    add_file(tmp_path, "unit_status", example.STATUS)
+    add_file(tmp_path, "monitored_stations", [("GATE",)])
+    assert queries.daily_cohort(spark, str(tmp_path)).count() == 4
+    with pytest.raises(FileNotFoundError, match="req_comps.parquet"):
+        queries.component_matrix(spark, str(tmp_path))
+
+
 class TestSettings:
     def test_null_component_serials_can_be_made_to_fail(self, today, rules):
         strict = replace(rules, null_serial_is_recorded=False)

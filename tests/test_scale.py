@@ -32,9 +32,11 @@ def huge(spark):
 
 
 @pytest.mark.parametrize("name", [*MATRICES, *BY_SUBJECT["audit"], *BY_SUBJECT["trends"]])
-def test_a_plan_has_no_product_no_python_and_no_single_task(huge, sample_dir, name):
+def test_a_plan_has_nothing_that_would_not_scale(huge, sample_dir, name):
     plan = explained(QUERIES[name](huge, sample_dir))
     assert not re.findall("Cartesian|NestedLoop|Python|SinglePartition", plan)
+    filters = re.findall(r"\+- Filter .*", plan)
+    assert not [f for f in filters if "regexp_extract" in f or "sha2" in f], "Work is repeated."
     rule_keys = r"work_station_description|check_description|component_descp"
     for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan):
         assert re.fullmatch(rf"({rule_keys})#\d+", keys), "Only rule lists are always broadcast."

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gateline import Tables
-from gateline.plans.snapshots import runs, sql
+from gateline.plans.snapshots import ledger, runs, sql
 from gateline.plans.snapshots.changes import gap_closure_times, late_verdict_retractions
 from gateline.plans.snapshots.current import upsert_snapshots
 from gateline.plans.snapshots.history import as_of, signoff_history
-from gateline.plans.snapshots.ledger import Ledger
 from gateline.plans.snapshots.restatement import restate_late_audit
 from gateline.plans.snapshots.runs import DailyRuns
 from gateline.retry import Retry
@@ -38,7 +37,7 @@ def awkward(spark, awkward_dir):
 def test_instalments_and_stops_end_in_one_table(awkward, awkward_dir, output, job, specification):
     snapshots, log, rules = awkward
     job(snapshots, log.where("snapshot_id IN (3, 7)"), rules, output)
-    with stopping_at(Ledger, "record"):
+    with stopping_at(ledger.Ledger, "record"):
         job(snapshots, log.where("snapshot_id IN (2, 5, 6)"), rules, output)
     assert_same(job(snapshots, log, rules, output), run_sql(awkward_dir, specification))
 
@@ -47,6 +46,13 @@ def test_instalments_and_stops_end_in_one_table(awkward, awkward_dir, output, jo
     assert sorted(Path(output).rglob("*.parquet")) == files
 
 
+def test_a_long_backlog_is_applied_whole_in_several_passes(awkward, awkward_dir, output):
+    with patch.object(ledger, "SNAPSHOTS_PER_PASS", 4):
+        current = upsert_snapshots(*awkward, output)
+    assert visible(f"{output}/current") == ["version=0", "version=1"]
+    assert_same(current, run_sql(awkward_dir, sql.STATUS_SNAPSHOT_UPSERT))
+
+
 def test_rows_without_a_key_are_set_aside(spark, rules, output):
     rows = [signoff(None, "FRAME", snapshot_id=1), signoff("Z1", None, snapshot_id=1)]
     log = table(spark, "snapshot_log", [(1, at("12:00"), at("12:01"))])

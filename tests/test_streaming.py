@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from gateline import Tables
+from gateline.plans.report.matrices import station_signoff_matrix
 from gateline.sources.deliveries import stream_lines
 from gateline.streaming import queries, sql
 from gateline.streaming.ingest import StatusIngest
@@ -72,7 +73,8 @@ def test_a_late_alert_is_raised_updated_and_withdrawn(spark, rules, tmp_path, ou
     )
     alerts = [rows_of(result, "late_count", "max_delay_seconds") for result in results]
     assert alerts == [[], [(2, 7200)], [(1, 3600)], []]
-    assert rows_of(job.evidence.read(), "validation_time", "gate_time") == [(None, at("12:00"))]
+    assert rows_of(job.gates.read(), "gate_time") == [(at("12:00"),)]
+    assert job.uncleared.read().isEmpty()
 
 
 def test_an_overdue_flag_follows_the_clock_and_a_timely_signoff(spark, rules, tmp_path, output):
@@ -114,5 +116,6 @@ def test_landing_files_are_appended_exactly_once(spark, rules, tmp_path, output)
         forget_last_commit(output)
     assert rows_of(result) == [("north", DAY, 2, 2, 1), ("south", DAY, 2, 2, 1)]
     assert rows_of(job.stored().accepted, "employee_name") == [("Zoë",)] * 4
+    assert rows_of(station_signoff_matrix(job.stored().accepted, rules), "done_count") == [(4,)]
     assert rows_of(job.stored().quarantined, "reason") == [("bad_quoting",)] * 2
     assert visible(f"{output}/unit_status/disposition=accepted") == [f"report_date={DAY}"]
