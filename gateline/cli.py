@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("gateline").setLevel(logging.INFO)
     try:
         options.run(build_session(options.master), options).show(options.rows, truncate=60)
-    except (FileNotFoundError, OutboxError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, OutboxError, ValueError) as error:
         print(f"gateline: {error}", file=sys.stderr)
         return 1
     return 0
@@ -56,7 +56,8 @@ def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
     def attempt(_: int) -> Run:
         return run_daily_report(deliveries, options.output, day, rules, templates, run_time, code)
 
-    return Retry(options.attempts).run(attempt, f"the report of {day}").summary()
+    run = Retry(options.attempts).run(attempt, f"the report of {day}")
+    return run.summary().orderBy("sheet_position")
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -68,7 +69,8 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish one day's report from loaded tables."""
     tables = Tables(spark, options.data)
-    return publish_report(tables.feeds, tables.rules, options.output, _run_at(options)).summary()
+    run = publish_report(tables.feeds, tables.rules, options.output, _run_at(options))
+    return run.summary().orderBy("sheet_position")
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -103,6 +105,8 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     given = {key: value for key, value in offered.items() if value}
     if unused := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise ValueError(f"{options.name} does not take --{unused[0]}.")
+    if options.save and filesystem.exists(spark, options.save):
+        raise FileExistsError(f"{options.save} exists already.")
     result = query(spark, options.data, **given)
     if options.save is None:
         return result

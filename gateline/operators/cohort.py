@@ -38,6 +38,8 @@ def finished_between(
     status: DataFrame, rules: Rules, first: date | None, last: date | None
 ) -> DataFrame:
     """The status rows dated from ``first`` to ``last`` inclusive; either end may be open."""
+    if first is not None and last is not None and first > last:
+        raise ValueError(f"The range from {first} to {last} ends before it starts.")
     if first is not None and first == last and not _has_times(status):
         # Looking for the day's text reaches the scan and spares parsing all the other days.
         text = F.col("unit_end_of_line_date")

@@ -137,4 +137,6 @@ def publish_report(feeds: UnitFeeds, rules: Rules, output: str, run_at: datetime
     draft = new_draft(output)
     draft_sheets(one_day_cells(feeds.with_status(status), rules), status, rules, draft)
     run.publish(draft)
+    if not run.is_published:
+        logger.info("%s has no sheets, so nothing was published.", run.day)
     return run

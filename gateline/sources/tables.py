@@ -62,8 +62,9 @@ class Tables:
 
     def lookup(self, name: str) -> DataFrame:
         """A table to join against: broadcast if it is small on disk, otherwise shuffled."""
+        rows = self.read(name)
         fits = filesystem.size_in_bytes(self.spark, self.path(name)) <= MAX_BROADCAST_BYTES
-        return F.broadcast(self.read(name)) if fits else self.read(name)
+        return F.broadcast(rows) if fits else rows
 
     @cached_property
     def status(self) -> DataFrame:

@@ -73,6 +73,8 @@ def test_loaded_files_and_a_rule_file_make_a_data_folder(spark, run, inputs, tmp
     [
         ("query daily_cohort --data {data} --day 2024-03-05", "does not take --day"),
         ("query daily_cohort --data {data}/nowhere", "does not exist"),
+        ("query daily_cohort --data {data} --save {data}", "exists already"),
+        ("backfill --data {data} --output o --first 2024-03-02 --last 2024-03-01", "ends before"),
         ("show --reports {data} --day 2024-03-05", "is not published"),
         ("daily --input {data} --output o --template t --rules {data}/none", "does not exist"),
     ],

@@ -130,7 +130,8 @@ def test_a_query_needs_only_the_tables_that_it_reads(spark, tmp_path):
     add_file(tmp_path, "unit_status", example.STATUS)
     add_file(tmp_path, "monitored_stations", [("GATE",)])
     assert queries.daily_cohort(spark, str(tmp_path)).count() == 4
-    with pytest.raises(FileNotFoundError, match="req_comps.parquet"):
+    add_file(tmp_path, "req_comps", example.COMPONENTS)
+    with pytest.raises(FileNotFoundError, match="pinned_components.parquet"):
         queries.component_matrix(spark, str(tmp_path))
 
 
