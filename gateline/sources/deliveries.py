@@ -7,7 +7,7 @@ name of the delivery folder, without the path that leads to it.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline import filesystem
@@ -51,7 +51,7 @@ class Deliveries:
         paths = [f"{folder}/{name}" for folder in self.folders_with(file_name)]
         if not paths:
             return literal_table(self.spark, [], _LINES)
-        return _decoded(self.spark.read.text(paths), self.prefix, file_name, self.encoding)
+        return _decoded(self.spark.read.text(paths), file_name, self.encoding)
 
 
 def stream_lines(
@@ -62,16 +62,23 @@ def stream_lines(
     ``options`` are those of Spark's file source.
     """
     raw = file_stream(spark, **options).text(f"{landing}/*/{file_name}")
-    return _decoded(raw, "", file_name, encoding)
+    return _decoded(raw, file_name, encoding)
 
 
-def _decoded(raw: DataFrame, prefix: str, file_name: str, encoding: str) -> DataFrame:
+def _decoded(raw: DataFrame, file_name: str, encoding: str) -> DataFrame:
     # The text source passes bytes through untouched, so files stay splittable in any encoding
     # that ends lines as ASCII does.
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, rf"\A.*/([^/]*)/\Q{prefix}{file_name}\E(?:/[^/]*)?\z", 1)
     return raw.select(
-        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder"),
+        _delivery_folder(file_name).alias("folder"),
         F.lit(file_name).alias("file_name"),
         F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
     )
+
+
+def _delivery_folder(file_name: str) -> Column:
+    """The name of the folder that holds the row's file or, if that is a part, its parent."""
+    is_part = ~F.col("_metadata.file_path").endswith(file_name)
+    parent, grandparent = (F.substring_index("_metadata.file_path", "/", -n) for n in (2, 3))
+    name = F.substring_index(F.when(is_part, grandparent).otherwise(parent), "/", 1)
+    # The path is a URI, in which a plus sign is not a space.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
