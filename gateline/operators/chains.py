@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateline.functions.times import epoch_seconds, seconds_between
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import Lookup
 
 
 def in_chains(
@@ -29,4 +29,4 @@ def in_chains(
         .where(F.col("rows") >= min_rows)
         .select(key, "_slot", "chain")
     )
-    return join_skewed(events, chains, [key, "_slot"]).drop("_slot")
+    return Lookup.for_feed(events, chains, key).join(events, [key, "_slot"]).drop("_slot")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gateline.functions.columns import is_true
 from gateline.functions.times import seconds_between
 from gateline.operators.cohort import UNIT, report_rows, timed
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import Lookup
 from gateline.rules import Rules
 from gateline.sources.schemas import CLOCK, ORDER
 
@@ -65,30 +65,33 @@ def gate_times(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> Da
     return gate_rows.groupBy(*scope, *UNIT).agg(F.max("validation_time").alias("gate_time"))
 
 
+def gate_lookup(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> Lookup:
+    return Lookup.for_feed(status, gate_times(status, rules, scope))
+
+
 def with_verdict(
-    rows: DataFrame, gates: DataFrame, rules: Rules, scope: Sequence[str] = ()
+    rows: DataFrame, gates: Lookup, rules: Rules, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``gate_time`` and ``is_late`` to report rows, given one row of ``gates`` per unit."""
     # Most jobs ask only whether there is a name, which then need not be shuffled.
     rows = rows.withColumn("has_signer", F.col("employee_name").isNotNull())
-    gated = join_skewed(rows, gates, [*scope, *UNIT], "left")
+    gated = gates.join(rows, [*scope, *UNIT], "left")
     return gated.withColumn("is_late", is_true(is_upstream(rules) & signed_after()))
 
 
-def auditable(rows: DataFrame, gates: DataFrame, rules: Rules) -> DataFrame:
+def auditable(rows: DataFrame, gates: Lookup, rules: Rules) -> DataFrame:
     """Like ``with_verdict``, but only for rows that could be late: upstream, timed and gated."""
-    upstream = timed(rows.where(is_upstream(rules)))
-    gated = join_skewed(upstream, gates.where(F.col("gate_time").isNotNull()), UNIT)
-    return gated.withColumn("is_late", signed_after())
+    gated = gates.join(timed(rows.where(is_upstream(rules))), UNIT)
+    return gated.where(F.col("gate_time").isNotNull()).withColumn("is_late", signed_after())
 
 
 def audited_rows(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> DataFrame:
     """All report rows, with their unit's ``gate_time`` and ``is_late``."""
-    return with_verdict(report_rows(status, rules), gate_times(status, rules, scope), rules, scope)
+    return with_verdict(report_rows(status, rules), gate_lookup(status, rules, scope), rules, scope)
 
 
 def auditable_rows(status: DataFrame, rules: Rules) -> DataFrame:
-    return auditable(report_rows(status, rules), gate_times(status, rules), rules)
+    return auditable(report_rows(status, rules), gate_lookup(status, rules), rules)
 
 
 def late_rows(status: DataFrame, rules: Rules) -> DataFrame:

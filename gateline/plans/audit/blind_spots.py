@@ -13,6 +13,7 @@ from gateline.operators import gate
 from gateline.operators.cells import ITEM
 from gateline.operators.cohort import UNIT, cohort, report_rows
 from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import Lookup
 from gateline.operators.matrix import column_totals, full_grid, unit_columns
 from gateline.rules import Rules
 from gateline.sources.schemas import COMPONENT, COMPONENT_SERIAL, ORDER, SERIAL, STATION
@@ -89,7 +90,8 @@ def units_on_several_days(status: DataFrame, rules: Rules) -> DataFrame:
     ).where(F.col("day_count") > 1)
     upstream = is_true(gate.is_upstream(rules))
     return (
-        join_skewed(rows, split, UNIT)
+        Lookup.for_feed(status, split)
+        .join(rows, UNIT)
         .groupBy(SERIAL, "day_count")
         .agg(
             F.min("report_date").alias("first_date"),

@@ -12,7 +12,8 @@ from gateline.functions.text import is_null_or_blank
 from gateline.functions.times import seconds_between
 from gateline.operators import gate
 from gateline.operators.cohort import UNIT, monitored_rows, report_rows, timed
-from gateline.operators.joins import join_skewed, union_all
+from gateline.operators.joins import union_all
+from gateline.operators.lookup import Lookup
 from gateline.operators.ordering import exact_percentiles
 from gateline.rules import Rules
 from gateline.sources.schemas import ORDER, SERIAL, STATION
@@ -39,7 +40,8 @@ def gate_choice_comparison(status: DataFrame, rules: Rules) -> DataFrame:
     rows = _placed_rows(status, rules)
     times = _order_times(rows)
     late = (
-        join_skewed(rows, _overtaken(times), [*UNIT, ORDER])
+        Lookup.for_feed(status, _overtaken(times))
+        .join(rows, [*UNIT, ORDER])
         .select(*UNIT, "validation_time", F.explode("overtakers").alias("gate"))
         .where(gate.signed_after("gate.signed_at"))
         .groupBy(*UNIT, F.col("gate")[ORDER].alias(ORDER))
@@ -61,7 +63,7 @@ def station_transit_times(status: DataFrame, rules: Rules) -> DataFrame:
 
     Late sign-offs are left out. Steps that go back in time are kept, and counted.
     """
-    gates = gate.gate_times(status, rules)
+    gates = gate.gate_lookup(status, rules)
     rows = gate.with_verdict(_placed_rows(status, rules), gates, rules).where(~F.col("is_late"))
     along_line = Window.partitionBy(*UNIT).orderBy(ORDER)
     steps = _order_times(rows).select(

@@ -43,7 +43,7 @@ def doubtful_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
     # Doubts are rare and need no gate time, so only the doubtful rows are audited.
     rows = report_rows(status, rules).withColumns(doubts)
     doubtful = rows.withColumn("doubtful", once(F.greatest(*doubts))).where("doubtful")
-    counted = _counted(gate.with_verdict(doubtful, gate.gate_times(status, rules), rules))
+    counted = _counted(gate.with_verdict(doubtful, gate.gate_lookup(status, rules), rules))
     return counted.select(*UNIT, STATION, CLOCK, "employee_name", "validation_date", *doubts)
 
 

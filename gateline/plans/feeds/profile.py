@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gateline.functions.columns import is_true, once, sum_if
+from gateline.functions.columns import is_true, sum_if
 from gateline.functions.text import is_blank, is_null_or_blank, stripped
 from gateline.functions.times import DAY_ONLY, SLASHED, STANDARD, TimeFormat
 from gateline.operators import gate
-from gateline.operators.cohort import UNIT, with_times
-from gateline.operators.joins import join_skewed, union_all
+from gateline.operators.cohort import with_times
+from gateline.operators.joins import union_all
 from gateline.rules import Rules
 from gateline.sources.literals import literal_table
 from gateline.sources.schemas import ORDER, SERIAL, STATION
@@ -82,26 +82,25 @@ def time_text_audit(
 
 def status_row_funnel(status: DataFrame, rules: Rules) -> DataFrame:
     """Per plant, the status rows that count as sign-offs, and the first reason why others don't."""
-    rows = _flag_monitored(status, rules)
     exclusion = (
         F.when(F.col(SERIAL).isNull(), "no_serial")
         .when(~F.col("is_monitored"), "unmonitored")
+        .when(F.col("report_date").isNotNull(), None)
         .when(is_null_or_blank("unit_end_of_line_date"), "no_end_date")
-        .when(F.col("report_date").isNull(), "bad_end_date")
-        .when(F.col(ORDER).isNull(), "no_order")
+        .otherwise("bad_end_date")
     )
-    slim = rows.withColumn("exclusion", once(exclusion)).select(
-        "plant_code",
-        *UNIT,
-        "exclusion",
-        F.when(gate.is_upstream(rules), F.col("validation_time")).alias("validation_time"),
-        F.col("employee_name").isNull().alias("is_unsigned"),
+    verdict = (
+        F.when(F.col(ORDER).isNull(), "no_order")
+        .when(F.col("is_late"), "late")
+        .when(gate.is_unsigned(), "unsigned")
+        .otherwise("counted")
     )
-    verdict = F.when(gate.signed_after(), "late").when(F.col("is_unsigned"), "unsigned")
-    outcome = F.coalesce("exclusion", verdict, F.lit("counted"))
+    # Excluded rows stay out of the audit's join, where all those without a key would meet.
+    excluded = _flag_monitored(status, rules).withColumn("outcome", exclusion)
+    audited = gate.audited_rows(status, rules).withColumn("outcome", verdict)
     return (
-        join_skewed(slim, gate.gate_times(status, rules), UNIT, "left")
-        .groupBy("plant_code", outcome.alias("outcome"))
+        union_all([excluded.dropna(subset="outcome"), audited])
+        .groupBy("plant_code", "outcome")
         .agg(F.count("*").alias("row_count"), F.count_distinct(SERIAL).alias("unit_count"))
     )
 

@@ -8,7 +8,7 @@ from gateline.functions.times import seconds_between, shift
 from gateline.operators import gate
 from gateline.operators.cells import checklist_marks
 from gateline.operators.cohort import UNIT, report_rows
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import Lookup
 from gateline.plans.models.classifier import RiskModel, steps_reached, trait
 from gateline.rules import Rules
 from gateline.sources.schemas import CHECK, SERIAL, STATION
@@ -29,7 +29,8 @@ def late_signoff_cases(status: DataFrame, rules: Rules) -> DataFrame:
     )
     upstream = rows.where(gate.is_upstream(rules)).select(*UNIT, STATION, "validation_time")
     return (
-        join_skewed(upstream, units, UNIT)
+        Lookup.for_feed(status, units)
+        .join(upstream, UNIT)
         .groupBy(*UNIT, STATION, *_BUILD)
         .agg(F.bool_or(gate.signed_after()).alias("is_late"))
     )

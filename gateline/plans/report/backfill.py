@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gateline.concurrency import concurrently
 from gateline.operators import cells, gate
 from gateline.operators.cohort import UNIT, finished_between, report_rows, with_times
+from gateline.operators.lookup import Lookup
 from gateline.operators.matrix import matrix_totals
 from gateline.plans.report.matrices import compliance_gaps, in_build_order
 from gateline.plans.report.sheets import LATE_SCHEMA, SHEET, late_totals, on_late_sheet, on_sheets
@@ -41,15 +42,16 @@ def backfill(
     rows = report_rows(status, rules)
     # One scan gives the cohort and the gate times that all sheets need.
     units = materialize(rows.groupBy(*UNIT).agg(gate.latest_gate_time(rules)))
+    gates = Lookup.of_stored(status, units)
 
     def store_matrices() -> None:
-        stations = cells.station_marks(gate.with_verdict(rows, units, rules))
+        stations = cells.station_marks(gate.with_verdict(rows, gates, rules))
         others = cells.on_report_dates(cells.undated_marks(feeds, rules), units)
         matrices = on_sheets(cells.label_cells(stations.unionByName(others), rules))
         replace_days(matrices, f"{output}/matrices", covered, within=["sheet"])
 
     def store_audit() -> None:
-        late = in_build_order(gate.auditable(rows, units, rules).where("is_late"))
+        late = in_build_order(gate.auditable(rows, gates, rules).where("is_late"))
         replace_days(on_late_sheet(late), f"{output}/audit", covered, within=["sheet"])
 
     concurrently(spark, store_matrices, store_audit)

@@ -1,11 +1,13 @@
 """The report's tables in long form, for every report day in the feeds at once."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateline.operators import cells, gate, matrix
 from gateline.operators.cohort import UNIT, cohort, report_rows
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import Lookup
 from gateline.operators.ordering import integer_block, with_running_total
 from gateline.rules import TRACTOR, Rules
 from gateline.sources.schemas import CHECK, CLOCK, ORDER, SERIAL, STATION
@@ -82,17 +84,18 @@ def in_build_order(late: DataFrame) -> DataFrame:
     Rows of equal ``unit_sequence`` share a rank; those without one come last. Ranks are running
     totals of the rows per sequence, so neither a day nor a unit is sorted in one task.
     """
-    sequence = F.col("unit_sequence")
-    late = materialize(late.select("report_date", *_AUDIT_DETAILS))
-    late = late.withColumn("place", F.struct(sequence.isNull(), sequence))
+    # Rows without a sequence are placed just beyond the greatest possible one.
+    place = F.coalesce(F.col("unit_sequence").cast("decimal(19)"), F.lit(Decimal(2**63)))
+    late = materialize(late.select("report_date", place.alias("place"), *_AUDIT_DETAILS))
     ranks = with_running_total(
-        late.groupBy("report_date", "place").count(),
+        late.groupBy("report_date", "place", "unit_sequence").count(),
         group=["report_date"],
         order=F.col("place"),
-        block=integer_block("place.unit_sequence"),
+        block=integer_block("unit_sequence"),
         weight=F.col("count"),
     )
-    return join_skewed(late, ranks, ["report_date", "place"]).select(
+    lookup = Lookup.for_feed(late, ranks.select("report_date", "place", "weight_before"), "place")
+    return lookup.join(late, ["report_date", "place"]).select(
         "report_date", (F.col("weight_before") + 1).alias("sequence_rank"), *_AUDIT_DETAILS
     )
 
@@ -112,7 +115,8 @@ def one_day_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     The other feeds still hold all days. They are joined to the cohort before anything is added up,
     which drops most of their rows and, with one date per serial, multiplies none.
     """
-    others = join_skewed(cells.undated_marks(feeds, rules), cohort(feeds.status, rules), [SERIAL])
+    undated = cells.undated_marks(feeds, rules)
+    others = Lookup.for_feed(undated, cohort(feeds.status, rules)).join(undated, [SERIAL])
     stations = cells.station_marks(gate.audited_rows(feeds.status, rules))
     return cells.label_cells(stations.unionByName(others), rules)
 
@@ -153,7 +157,8 @@ def cab_checklist_detail(status: DataFrame, checklist: DataFrame, rules: Rules)
     """The checklist rows behind the cab checklist matrix, once per report date of their cab."""
     is_cab = ~rules.is_tractor()
     rows = cells.required_checks(checklist.where(is_cab), rules)
-    return join_skewed(rows, cohort(status.where(is_cab), rules), [SERIAL]).select(
+    cabs = Lookup.for_feed(checklist, cohort(status.where(is_cab), rules))
+    return cabs.join(rows, [SERIAL]).select(
         "report_date",
         rules.unit_label(),
         "checklist_id",

@@ -118,7 +118,7 @@ def draft_sheets(cells: DataFrame, status: DataFrame, rules: Rules, draft: str)
 
     def write_audit() -> None:
         late = sheets.on_late_sheet(late_signoffs(status, rules))
-        in_order = late.orderBy(*sheets.SHEET, "sequence_rank")
+        in_order = late.sortWithinPartitions(*sheets.SHEET, "sequence_rank")
         in_order.write.partitionBy(*sheets.SHEET).parquet(f"{draft}/audit")
 
     concurrently(cells.sparkSession, write_matrices, write_audit)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gateline.functions.times import seconds_between
 from gateline.operators import cells, gate
 from gateline.operators.cohort import UNIT, report_rows, timed
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import Lookup
 from gateline.plans.snapshots.timeline import SIGNOFF_KEY, SNAPSHOT, on_timeline, signoff_states
 from gateline.rules import Rules
 from gateline.sources.schemas import ORDER, STATION
@@ -80,7 +80,8 @@ def late_verdict_retractions(snapshots: DataFrame, log: DataFrame, rules: Rules)
     upstream = timed(report_rows(snapshots, rules).where(gate.is_upstream(rules)))
     signoff = (*UNIT, ORDER, STATION, "validation_time")
     return (
-        join_skewed(upstream, moves, [*SNAPSHOT, *UNIT])
+        Lookup.for_feed(snapshots, moves)
+        .join(upstream, [*SNAPSHOT, *UNIT])
         .where(gate.signed_after("old_gate_time") & ~gate.signed_after("new_gate_time"))
         .groupBy("next_snapshot_id", *signoff, old, new)
         .agg((F.min("snapshot_id") != F.max("snapshot_id")).alias("in_both"))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateline.operators.joins import join_skewed
 from gateline.plans.snapshots import timeline
 from gateline.plans.snapshots.ledger import Ledger
 from gateline.plans.snapshots.timeline import SIGNOFF_KEY, SNAPSHOT
@@ -32,7 +31,7 @@ def upsert_snapshots(snapshots: DataFrame, log: DataFrame, rules: Rules, output:
     for pending in ledger.backlog(log):
         rows = pending.rows_in(snapshots)
         overwrite_partitions(rows.where(~timeline.has_key()), f"{output}/keyless", SNAPSHOT)
-        changes, versions = _merged(_sightings(rows, pending.log, rules)), table.versions()
+        changes, versions = _merged(_sightings(pending.dated(rows), rules)), table.versions()
         if versions:
             known = table.read().join(changes, list(SIGNOFF_KEY), "left_semi")
             changes = _merged(changes.unionByName(known))
@@ -50,9 +49,9 @@ def upsert_snapshots(snapshots: DataFrame, log: DataFrame, rules: Rules, output:
     )
 
 
-def _sightings(rows: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
+def _sightings(rows: DataFrame, rules: Rules) -> DataFrame:
     """Each row that has a key, as the stored table would hold it if it were the key's only one."""
-    return join_skewed(rows.where(timeline.has_key()), log, SNAPSHOT).select(
+    return rows.where(timeline.has_key()).select(
         *SIGNOFF_KEY,
         timeline.snapshot_order().alias("first_seen"),
         timeline.snapshot_order().alias("last_seen"),

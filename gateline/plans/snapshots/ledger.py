@@ -25,6 +25,10 @@ class Pending(NamedTuple):
         """Their rows. Naming the ids lets the scan skip all other snapshots."""
         return snapshots.where(F.col("snapshot_id").isin(self.ids))
 
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Add ``taken_at`` to their rows. ``SNAPSHOTS_PER_PASS`` bounds what is broadcast."""
+        return rows.join(F.broadcast(self.log), "snapshot_id")
+
 
 @dataclass(frozen=True)
 class Ledger:

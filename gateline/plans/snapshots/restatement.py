@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gateline.operators.cohort import report_rows, with_times
 from gateline.operators.gate import late_rows
-from gateline.operators.joins import join_skewed
 from gateline.plans.snapshots.ledger import Ledger
 from gateline.plans.snapshots.timeline import snapshot_order
 from gateline.rules import Rules
@@ -26,7 +25,9 @@ _AUDIT_SCHEMA = """
 
 
 def source_table(spark: SparkSession, sources: Mapping[date, int | None]) -> DataFrame:
-    return literal_table(spark, sources.items(), "report_date date, snapshot_id bigint")
+    """Each day's snapshot. With at most one row per calendar day, it is broadcast."""
+    schema = "report_date date, snapshot_id bigint"
+    return F.broadcast(literal_table(spark, sources.items(), schema))
 
 
 def stitched_status(
@@ -35,7 +36,7 @@ def stitched_status(
     """A status feed that has each day's rows from the snapshot that ``sources`` names for it."""
     rows = with_times(snapshots.where(F.col("snapshot_id").isin(set(sources.values()))), rules)
     chosen = source_table(snapshots.sparkSession, sources)
-    return join_skewed(rows, chosen, chosen.columns, "left_semi")
+    return rows.join(chosen, chosen.columns, "left_semi")
 
 
 def covered_days(snapshots: DataFrame, log: DataFrame, rules: Rules) -> DataFrame:
@@ -69,7 +70,7 @@ def restate_days(
     sources = dict(newest.dropna().collect())
     if sources:
         rows = compute(stitched_status(snapshots, rules, sources), rules)
-        named = join_skewed(rows, source_table(rows.sparkSession, sources), ["report_date"])
+        named = rows.join(source_table(rows.sparkSession, sources), "report_date")
         replace_days(named, path, covered=lambda day: day in sources)
     ledger.record(coverage)
 

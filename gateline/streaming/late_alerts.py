@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gateline.functions.columns import is_true, sum_if
 from gateline.operators import gate
 from gateline.operators.cohort import UNIT, report_rows
-from gateline.operators.joins import join_skewed, union_all
+from gateline.operators.joins import union_all
+from gateline.operators.lookup import Lookup
 from gateline.sinks.keyed import KeyedTable
 from gateline.sources.schemas import ORDER
 from gateline.streaming.job import StreamJob, cached
@@ -77,7 +78,8 @@ class LateSignoffAlerts(StreamJob):
         new = upstream.select(*_SIGNOFF, F.lit(1).alias("rows"))
         stored = old.select(*_SIGNOFF, "rows", F.lit(True).alias("is_stored"))
         return (
-            join_skewed(union_all([new, stored]), gates, UNIT)
+            Lookup.of_stored(rows, gates)
+            .join(union_all([new, stored]), UNIT)
             .where(F.col("is_stored") | ~_is_cleared())
             .groupBy(*_SIGNOFF, "gate_time")
             .agg(F.sum("rows").alias("rows"))

@@ -34,4 +34,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    # Naming the columns afresh lets the result be joined to the rows that it was made from.
+    return rows.checkpoint().toDF(*rows.columns)

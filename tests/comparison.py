@@ -1,15 +1,23 @@
 """Comparing Spark results with each other and with their SQL specifications."""
 
 from collections import Counter
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gateline.catalog import QUERIES
 from gateline.sources.schemas import TABLES
 
 
+def specification(name: str) -> str:
+    """The SQL that states a query's result: its name in capitals, in its package's ``sql``."""
+    package = QUERIES[name].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), name.upper())
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:

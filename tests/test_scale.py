@@ -3,17 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline import Tables
 from gateline.catalog import BY_SUBJECT, QUERIES
-from gateline.operators import cells
+from gateline.functions.times import time_literal
+from gateline.operators import cells, lookup
 from gateline.operators.cohort import cohort, finished_on
+from gateline.operators.gate import audited_rows
 from gateline.plans.report import matrices
 from gateline.session import default_settings
 from gateline.sources import tables as tables_module
-from tests.builders import DAY, check, signoff, table
-from tests.comparison import rows_of
+from tests.awkward import HOT
+from tests.builders import DAY, at, check, signoff, table
+from tests.comparison import assert_same, rows_of, run_sql, specification
 from tests.plans import explained, scans
 
 # Thresholds shrunk until a few megabytes behave as terabytes would.
@@ -23,6 +27,18 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 MATRICES = ["station_signoff_matrix", "station_compliance", "component_matrix", "checklist_matrix"]
+WITH_LOOKUPS = [
+    "voided_status_rows",
+    "late_signoffs",
+    "signoff_bursts",
+    "report_backfill",
+    "cab_checklist_detail",
+    "wide_sheet_export",
+    "units_on_several_days",
+    "gate_choice_comparison",
+    "late_verdict_retractions",
+    "stream_late_signoff_alerts",
+]
 
 
 @pytest.fixture
@@ -32,7 +48,8 @@ def huge(spark):
 
 
 @pytest.mark.parametrize("name", [*MATRICES, *BY_SUBJECT["audit"], *BY_SUBJECT["trends"]])
-def test_a_plan_has_nothing_that_would_not_scale(huge, sample_dir, name):
+def test_a_plan_has_nothing_that_would_not_scale(huge, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", 0)
     plan = explained(QUERIES[name](huge, sample_dir))
     assert not re.findall("Cartesian|NestedLoop|Python|SinglePartition", plan)
     filters = re.findall(r"\+- Filter .*", plan)
@@ -48,20 +65,48 @@ def test_an_oversized_rule_table_is_shuffled_instead(huge, sample_dir, monkeypat
     assert "Broadcast" not in explained(QUERIES["daily_cohort"](huge, sample_dir))
 
 
-def test_a_hot_serial_is_split_over_tasks_in_the_gate_audit(huge, rules):
-    rows = [signoff("ZHOTS1", "GATE", "g", "12:00"), signoff("ZCOLD2", "GATE", "g", "12:00")]
-    second = F.lit(f"{DAY} 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))
-    template = {name: F.lit(value) for name, value in signoff("ZHOTS1", "AXLE", "a").items()}
-    hot = huge.range(86_400, numPartitions=8).withColumns(
-        template | {"validation_date": second.cast("string")}
-    )
-    status = table(huge, "unit_status", rows).unionByName(hot, allowMissingColumns=True)
+def test_a_table_is_broadcast_only_if_it_measures_small(spark, sample_dir, monkeypatch):
+    def serial_broadcasts() -> list[str]:
+        plan = explained(QUERIES["voided_status_rows"](spark, sample_dir))
+        return re.findall(r"BroadcastHashJoin \[report_date", plan)
 
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert serial_broadcasts()
+        monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", 100)
+        assert not serial_broadcasts()
+
+
+def hot_status(spark, signed_at: Column, count: int) -> DataFrame:
+    """Two gates at noon, and ``count`` upstream rows of one of them, read by eight tasks."""
+    gates = [signoff("ZHOTS1", "GATE", "g", "12:00"), signoff("ZCOLD2", "GATE", "g", "12:00")]
+    row = {name: F.lit(value) for name, value in signoff("ZHOTS1", "AXLE", "a").items()}
+    hot = spark.range(count, numPartitions=8).withColumns(row | {"validation_date": signed_at})
+    return hot.unionByName(table(spark, "unit_status", gates), allowMissingColumns=True)
+
+
+def test_copies_of_one_row_stay_spread_over_tasks_in_the_gate_audit(huge, rules):
+    status = hot_status(huge, F.lit(f"{DAY} 13:00:00"), 80_000)
+    with default_settings(huge, {"spark.sql.adaptive.enabled": "false"}):
+        audited = audited_rows(status, rules).withColumn("task", F.spark_partition_id())
+        per_task = dict(audited.groupBy("task").agg(F.count_if("is_late")).collect())
+    assert sum(per_task.values()) == 80_000 and max(per_task.values()) <= 30_000
+
+
+def test_a_hot_serial_too_large_to_broadcast_is_split_adaptively(huge, rules, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", 0)
+    moment = time_literal(at("06:00")) + F.make_dt_interval(secs=F.col("id"))
+    status = hot_status(huge, moment.cast("string"), 60_000)
     matrix = matrices.station_signoff_matrix(status, rules).select("item_label", "done_count")
-    assert sorted(matrix.collect()) == [("AXLE", 43_201), ("GATE", 1), ("GATE", 1)]
+    assert sorted(matrix.collect()) == [("AXLE", 6 * 3600 + 1), ("GATE", 1), ("GATE", 1)]
     assert "Join(skew=true)" in explained(matrix)
 
 
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_setting_hot_keys_apart_changes_no_result(huge, awkward_dir, name):
+    assert lookup.hot_keys(Tables(huge, awkward_dir).status, "unit_serial_number") == [HOT]
+    assert_same(QUERIES[name](huge, awkward_dir), run_sql(awkward_dir, specification(name)))
+
+
 def test_a_hot_serials_checks_are_added_up_before_its_dates_multiply_them(spark, rules):
     days = [signoff("Z1", "FRAME", day=f"2024-03-{day:02}") for day in range(1, 31)]
     checklist = table(spark, "unit_checklist_summary", [check("Z1", "WIRING", 1, 1)] * 1000)

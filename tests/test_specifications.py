@@ -1,22 +1,16 @@
 """Every exact query against the SQL that states its result, on three sets of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
 from gateline.catalog import BY_SUBJECT, QUERIES
-from tests.comparison import assert_same, run_sql
+from tests.comparison import assert_same, run_sql, specification
 
 INEXACT = [*BY_SUBJECT["estimates"], *BY_SUBJECT["models"]]
 EXACT = [name for name in QUERIES if name not in INEXACT]
 
 
-def specification(name: str) -> str:
-    package = QUERIES[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.sql"), name.upper())
-
-
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The selected cases' results, computed a few at a time since each leaves most cores idle."""
