@@ -52,8 +52,9 @@ def read_time(text: Column | str, formats: Sequence[TimeFormat] = (STANDARD,)) -
     return F.coalesce(*(time_format.read(text) for time_format in formats))
 
 
-def time_literal(moment: datetime) -> Column:
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+def time_literal(moment: datetime | None) -> Column:
+    """The moment as a column. ``F.lit`` alone would place it in the machine's time zone."""
+    return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def on_day_at(day: str, clock: time) -> Column:

@@ -9,7 +9,7 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline.functions.columns import once
@@ -34,22 +34,26 @@ def with_times(status: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def dated_between(first: date | None, last: date | None) -> Column:
+    """Whether ``report_date`` is from ``first`` to ``last`` inclusive; either end may be open."""
+    if first and last and first > last:
+        raise ValueError(f"The range from {first} to {last} ends before it starts.")
+    day, always = F.col("report_date"), F.lit(True)
+    return (day >= first if first else always) & (day <= last if last else always)
+
+
 def finished_between(
     status: DataFrame, rules: Rules, first: date | None, last: date | None
 ) -> DataFrame:
-    """The status rows dated from ``first`` to ``last`` inclusive; either end may be open."""
-    if first is not None and last is not None and first > last:
-        raise ValueError(f"The range from {first} to {last} ends before it starts.")
-    if first is not None and first == last and not _has_times(status):
+    """The status rows of a range of report dates, or all rows if both ends are open."""
+    if not first and not last:
+        return status
+    if first and first == last and not _has_times(status):
         # Looking for the day's text reaches the scan and spares parsing all the other days.
         text = F.col("unit_end_of_line_date")
-        spellings = (time_format.day_text.format(first) for time_format in rules.time_formats)
-        status = status.where(reduce(or_, map(text.contains, spellings)))
-    if first is not None:
-        status = with_times(status, rules).where(F.col("report_date") >= first)
-    if last is not None:
-        status = with_times(status, rules).where(F.col("report_date") <= last)
-    return status
+        spellings = {time_format.day_text.format(first) for time_format in rules.time_formats}
+        status = status.where(reduce(or_, map(text.contains, sorted(spellings))))
+    return with_times(status, rules).where(dated_between(first, last))
 
 
 def finished_on(status: DataFrame, rules: Rules, day: date) -> DataFrame:

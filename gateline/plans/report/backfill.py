@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gateline.concurrency import concurrently
 from gateline.operators import cells, gate
-from gateline.operators.cohort import UNIT, finished_between, report_rows, with_times
+from gateline.operators.cohort import UNIT, dated_between, finished_between, report_rows, with_times
+from gateline.operators.joins import union_all
 from gateline.operators.lookup import Lookup
 from gateline.operators.matrix import matrix_totals
 from gateline.plans.report.matrices import compliance_gaps, in_build_order
@@ -30,7 +31,7 @@ def backfill(
     first: date | None = None,
     last: date | None = None,
 ) -> DataFrame:
-    """Recompute the seven sheets of all days in a range together, and describe what is stored.
+    """Recompute the seven sheets of all days in a range together, and describe them as stored.
 
     Each sheet is a dataset divided by ``report_date``, under ``<output>/matrices`` or
     ``<output>/audit``. Only existing cells are stored. A stopped backfill is resumed by running it
@@ -55,7 +56,7 @@ def backfill(
         replace_days(on_late_sheet(late), f"{output}/audit", covered, within=["sheet"])
 
     concurrently(spark, store_matrices, store_audit)
-    return describe_backfill(spark, output)
+    return describe_backfill(spark, output, first, last)
 
 
 def stored_cells(spark: SparkSession, output: str) -> DataFrame:
@@ -66,11 +67,13 @@ def stored_late_signoffs(spark: SparkSession, output: str) -> DataFrame:
     return read_stored(spark, f"{output}/audit", f"report_date date, {LATE_SCHEMA}")
 
 
-def describe_backfill(spark: SparkSession, output: str) -> DataFrame:
-    """One row per stored day and non-empty sheet."""
-    return matrix_totals(stored_cells(spark, output), SHEET).unionByName(
-        late_totals(stored_late_signoffs(spark, output), *SHEET), allowMissingColumns=True
-    )
+def describe_backfill(
+    spark: SparkSession, output: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """One row per non-empty sheet and stored day of a range. Other days are not read."""
+    matrices = stored_cells(spark, output).where(dated_between(first, last))
+    late = stored_late_signoffs(spark, output).where(dated_between(first, last))
+    return union_all([matrix_totals(matrices, SHEET), late_totals(late, *SHEET)])
 
 
 def store_gaps(

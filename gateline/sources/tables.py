@@ -15,6 +15,7 @@ from gateline.sources.literals import literal_table
 from gateline.sources.rule_file import read_rules
 from gateline.sources.schemas import FEEDS, TABLES
 
+# The greatest size on disk of a rule table that is broadcast, and of one batch of a stream.
 MAX_BROADCAST_BYTES = 1 << 20
 MAX_BATCH_BYTES = 1 << 40
 

@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gateline.functions.columns import is_true
+from gateline.functions.times import time_literal
 from gateline.operators.cohort import UNIT, report_rows
 from gateline.operators.gate import gate_signoff_time
 from gateline.operators.joins import union_all
@@ -55,9 +56,12 @@ class OverdueGates(StreamJob):
         with cached(batch) as changed:
             readings = self.clock.read(before=batch_id).union(changed.select("clock"))
             self.clock.upsert(readings.agg(F.max("clock").alias("clock")), batch_id)
-            is_due = is_true(F.col("due_at") < self.clock.read(before=batch_id + 1).scalar())
+            then, now = (self._reading(before=version) for version in (batch_id, batch_id + 1))
+            is_due = is_true(F.col("due_at") < now)
 
-            waiting = self.watched.read(before=batch_id).where(~F.col("is_flagged"))
+            # Units of earlier days were all due already, so their rows need not be read.
+            is_recent = F.col("report_date") >= (then - F.lit(self.grace)).cast("date")
+            waiting = self.watched.read(before=batch_id).where(is_recent & ~F.col("is_flagged"))
             newly_due = waiting.where(is_due).join(changed, list(UNIT), "left_anti")
             self.watched.upsert(
                 union_all([newly_due, changed]).withColumn("is_flagged", is_due),
@@ -67,3 +71,8 @@ class OverdueGates(StreamJob):
 
     def result(self) -> DataFrame:
         return self.watched.read().where("is_flagged").drop("is_flagged")
+
+    def _reading(self, before: int) -> Column:
+        """The clock as it stood before the given batch; null until a report row has arrived."""
+        (moment,) = self.clock.read(before).first() or (None,)
+        return time_literal(moment)

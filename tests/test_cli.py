@@ -38,9 +38,9 @@ def inputs(tmp_path) -> str:
     return f"--input {tmp_path} --file-prefix site_"
 
 
-def test_list_names_every_query(run):
-    printed = run("list")
-    assert all(name in printed for name in QUERIES)
+def test_every_query_is_listed_and_documented(run):
+    printed, documented = run("list"), (EXAMPLES.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in QUERIES if name not in printed or f"`{name}`" not in documented] == []
 
 
 def test_a_day_from_files_to_sheet_and_second_mailing(run, inputs, output):

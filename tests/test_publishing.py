@@ -8,7 +8,7 @@ import pytest
 from gateline import Deliveries
 from gateline.plans.report import backfill as backfill_module
 from gateline.plans.report import daily, publish
-from gateline.plans.report.backfill import backfill, store_gaps, stored_cells
+from gateline.plans.report.backfill import backfill, describe_backfill, store_gaps, stored_cells
 from gateline.plans.report.publish import publish_report
 from gateline.sources.deliveries import MissingFileError
 from tests import example
@@ -101,7 +101,8 @@ class TestBackfill:
         first = backfill(feeds, rules, together).toArrow()
         assert_same(backfill(feeds, rules, together), first)
         backfill(feeds, rules, singly, DAY, DAY)
-        assert_same(backfill(feeds, rules, singly, last=DAY_BEFORE), first)
+        assert rows_of(backfill(feeds, rules, singly, last=DAY_BEFORE), "sheet") == [("Tractor",)]
+        assert_same(describe_backfill(spark, singly), first)
         assert_same(stored_cells(spark, singly), stored_cells(spark, together))
 
     def test_a_restart_after_a_stop_ends_in_the_same_state(self, feeds, rules, tmp_path, output):
