@@ -90,10 +90,10 @@ def on_report_dates(marks: DataFrame, units: DataFrame) -> DataFrame:
     return add_up(marks, SERIAL).join(units.select(*UNIT), SERIAL)
 
 
-def all_marks(feeds: UnitFeeds, rules: Rules) -> DataFrame:
-    """The dated marks of all three kinds."""
-    dated = on_report_dates(undated_marks(feeds, rules), cohort(feeds.status, rules))
-    return station_marks(audited_rows(feeds.status, rules)).unionByName(dated)
+def dated_marks(feeds: UnitFeeds, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The station marks and all others. They share no cell, so each can be added up on its own."""
+    stations = station_marks(audited_rows(feeds.status, rules))
+    return stations, on_report_dates(undated_marks(feeds, rules), cohort(feeds.status, rules))
 
 
 def labelled(marks: DataFrame, rules: Rules) -> DataFrame:
@@ -108,9 +108,8 @@ def label_cells(marks: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> Da
 
 def serial_gaps(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     """The gaps of each full serial, which no other unit of the same label can hide."""
-    stations = add_up(station_marks(audited_rows(feeds.status, rules)), *UNIT)
-    others = on_report_dates(undated_marks(feeds, rules), cohort(feeds.status, rules))
-    return stations.unionByName(others).where(is_gap())
+    stations, others = dated_marks(feeds, rules)
+    return add_up(stations, *UNIT).unionByName(others).where(is_gap())
 
 
 def open_items(gaps: DataFrame, *details: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gateline.functions.times import epoch_seconds, seconds_between
 from gateline.operators.lookup import Lookup
+from gateline.workspace import materialize
 
 
 def in_chains(
@@ -29,4 +30,5 @@ def in_chains(
         .where(F.col("rows") >= min_rows)
         .select(key, "_slot", "chain")
     )
-    return Lookup.for_feed(events, chains, key).join(events, [key, "_slot"]).drop("_slot")
+    lookup = Lookup.of_stored(events, materialize(chains), key)
+    return lookup.join(events, [key, "_slot"]).drop("_slot")

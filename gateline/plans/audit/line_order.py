@@ -1,7 +1,7 @@
 """The order in which a unit's stations were signed, compared with their order on the line.
 
-Rows are first reduced to one time per unit and station order. A unit's window then holds no more
-rows than the line has positions, however often its serial was reused.
+Rows are first reduced to one time per unit and station order. A unit's *route* is those times in
+line order, and is no longer than the line has positions, however often its serial was reused.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,12 +17,13 @@ from gateline.operators.lookup import Lookup
 from gateline.operators.ordering import exact_percentiles
 from gateline.rules import Rules
 from gateline.sources.schemas import ORDER, SERIAL, STATION
+from gateline.workspace import materialize
 
 
 def out_of_order_signoffs(status: DataFrame, rules: Rules) -> DataFrame:
     """Orders signed after a higher order of the same unit, with how many and by how long."""
     earliest = F.array_min("overtakers.signed_at")
-    return _overtaken(_order_times(_placed_rows(status, rules))).select(
+    return _overtaken(_routes(_placed_rows(status, rules))).select(
         *UNIT,
         ORDER,
         "signed_at",
@@ -38,9 +39,10 @@ def gate_choice_comparison(status: DataFrame, rules: Rules) -> DataFrame:
     those few orders, not with every possible gate.
     """
     rows = _placed_rows(status, rules)
-    times = _order_times(rows)
+    routes = materialize(_routes(rows))
+    gated = routes.select(SERIAL, F.inline("route"))
     late = (
-        Lookup.for_feed(status, _overtaken(times))
+        Lookup.of_stored(status, materialize(_overtaken(routes)))
         .join(rows, [*UNIT, ORDER])
         .select(*UNIT, "validation_time", F.explode("overtakers").alias("gate"))
         .where(gate.signed_after("gate.signed_at"))
@@ -48,7 +50,7 @@ def gate_choice_comparison(status: DataFrame, rules: Rules) -> DataFrame:
         .agg(F.count("*").alias("late_rows"))
     )
     return (
-        union_all([times, late])
+        union_all([gated, late])
         .groupBy(rules.family(), F.col(ORDER).alias("gate_order"))
         .agg(
             F.count("signed_at").alias("gated_units"),
@@ -109,20 +111,21 @@ def _order_times(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*UNIT, ORDER).agg(F.max("validation_time").alias("signed_at"))
 
 
-def _overtaken(times: DataFrame) -> DataFrame:
+def _routes(rows: DataFrame) -> DataFrame:
+    route = F.sort_array(F.collect_list(F.struct(ORDER, "signed_at")))
+    # A unit's times lie scattered after their aggregation, so they are brought together first.
+    return _order_times(rows).repartition(*UNIT).groupBy(*UNIT).agg(route.alias("route"))
+
+
+def _overtaken(routes: DataFrame) -> DataFrame:
     """Orders with their ``overtakers``: the unit's higher orders that were signed earlier."""
-    from_end = Window.partitionBy(*UNIT).orderBy(F.desc(ORDER))
-    whole_unit = from_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = times.withColumns(
-        {
-            "earliest_downstream": F.min("signed_at").over(from_end),
-            "line": F.collect_list(F.struct(ORDER, "signed_at")).over(whole_unit),
-        }
-    )
     overtakers = F.filter(
-        "line",
+        "route",
         lambda other: (other[ORDER] > F.col(ORDER)) & (other["signed_at"] < F.col("signed_at")),
     )
-    return compared.where(F.col("earliest_downstream") < F.col("signed_at")).select(
-        *UNIT, ORDER, "signed_at", overtakers.alias("overtakers")
+    return (
+        routes.where(F.col("route.signed_at") != F.sort_array("route.signed_at"))
+        .select("*", F.inline("route"))
+        .select(*UNIT, ORDER, "signed_at", overtakers.alias("overtakers"))
+        .where(F.size("overtakers") > 0)
     )

@@ -48,8 +48,8 @@ def backfill(
     def store_matrices() -> None:
         stations = cells.station_marks(gate.with_verdict(rows, gates, rules))
         others = cells.on_report_dates(cells.undated_marks(feeds, rules), units)
-        matrices = on_sheets(cells.label_cells(stations.unionByName(others), rules))
-        replace_days(matrices, f"{output}/matrices", covered, within=["sheet"])
+        matrices = union_all(cells.label_cells(marks, rules) for marks in (stations, others))
+        replace_days(on_sheets(matrices), f"{output}/matrices", covered, within=["sheet"])
 
     def store_audit() -> None:
         late = in_build_order(gate.auditable(rows, gates, rules).where("is_late"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gateline.operators import cells, gate, matrix
 from gateline.operators.cohort import UNIT, cohort, report_rows
+from gateline.operators.joins import union_all
 from gateline.operators.lookup import Lookup
 from gateline.operators.ordering import integer_block, with_running_total
 from gateline.rules import TRACTOR, Rules
@@ -106,7 +107,7 @@ def station_cells(status: DataFrame, rules: Rules) -> DataFrame:
 
 def report_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     """The cells of all six matrices of every day."""
-    return cells.label_cells(cells.all_marks(feeds, rules), rules)
+    return union_all(cells.label_cells(marks, rules) for marks in cells.dated_marks(feeds, rules))
 
 
 def one_day_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:

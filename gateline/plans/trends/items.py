@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gateline.functions.columns import is_true
 from gateline.functions.times import week_start
-from gateline.operators.cells import all_marks, is_gap, labelled, open_items, serial_gaps
+from gateline.operators.cells import dated_marks, is_gap, labelled, open_items, serial_gaps
 from gateline.operators.cohort import UNIT, cohort
-from gateline.operators.joins import join_skewed
+from gateline.operators.joins import join_skewed, union_all
 from gateline.operators.matrix import complete_count, item_totals
 from gateline.plans.report.matrices import report_cells, station_cells, station_compliance
 from gateline.rules import Rules
@@ -27,7 +27,7 @@ def weekly_completion(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     item = ("family", "item_kind", "item_order", "item_label")
     cell_count, slot_count = F.sum("cell_count"), F.sum("unit_count")
     weeks = (
-        item_totals(labelled(all_marks(feeds, rules), rules))
+        union_all(item_totals(labelled(marks, rules)) for marks in dated_marks(feeds, rules))
         .groupBy(week_start("report_date").alias("week_start"), *item)
         .agg(
             cell_count.alias("cell_count"),
