@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gateline import filesystem
+from gateline.operators.joins import union_all
 from gateline.sinks.drafts import drafting
 from gateline.sources.literals import literal_table
 
@@ -45,23 +47,20 @@ class KeyedTable:
 
         Versions must rise. Repeating a stored version changes nothing.
         """
-        changes = rows.select(
-            *self._rows([]).drop("removed", "version").columns,
-            (F.lit(False) if remove is None else remove).alias("removed"),
-        )
-        earlier = [v for v in self.versions() if v < version]
-        if not earlier or self._generation(earlier[-1]) != self._generation(version):
-            if earlier:
-                stored = self.read(before=version).withColumn("removed", F.lit(False))
-                changes = self._newest(
-                    stored.withColumn("version", F.lit(earlier[-1])).unionByName(
-                        changes.withColumn("version", F.lit(version))
-                    )
-                ).drop("version")
-            changes = changes.where(~F.col("removed"))
+        removed = (F.lit(False) if remove is None else remove).alias("removed")
+        changes = rows.select(*StructType.fromDDL(self.schema).names, removed)
+        earlier = {self._generation(v) for v in self.versions() if v < version}
+        if self._generation(version) not in earlier:
+            whole = self._on_top_of_stored(changes, version) if earlier else changes
+            changes = whole.where(~F.col("removed"))
         with drafting(self.spark, self.path, f"version={version}") as draft:
             changes.sortWithinPartitions(*self.key, "removed").write.parquet(draft)
 
+    def _on_top_of_stored(self, changes: DataFrame, version: int) -> DataFrame:
+        stored = self.read(before=version).withColumn("removed", F.lit(False))
+        layers = (rows.withColumn("version", F.lit(n)) for n, rows in enumerate([stored, changes]))
+        return self._newest(union_all(layers)).drop("version")
+
     def _generation(self, version: int) -> int:
         """Versions of one generation are read together; the first of them holds all rows."""
         return version // self.compact_every
