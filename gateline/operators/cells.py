@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline.functions.text import is_blank
-from gateline.operators.cohort import UNIT, cohort
+from gateline.operators.cohort import UNIT, cohort, with_serial_count
 from gateline.operators.gate import audited_rows, is_valid_signoff
 from gateline.rules import Rules
 from gateline.sources.schemas import CHECK, COMPONENT, COMPONENT_SERIAL, ORDER, SERIAL, STATION
@@ -106,6 +106,17 @@ def label_cells(marks: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> Da
     return add_up(labelled(marks, rules), *scope, "report_date", "family", "unit_label")
 
 
+def undated_label_cells(marks: DataFrame, units: DataFrame, rules: Rules) -> DataFrame:
+    """The ``label_cells`` of undated marks, on every date that ``units`` has for their serial.
+
+    Nearly every unit has its label to itself, so its own cells are final. Only the others are
+    shuffled again to be added up. Both parts read the same shuffle of the feed.
+    """
+    counted, is_alone = with_serial_count(units, rules), F.col("serial_count") == 1
+    alone = labelled(on_report_dates(marks, counted.where(is_alone)), rules)
+    return label_cells(on_report_dates(marks, counted.where(~is_alone)), rules).unionByName(alone)
+
+
 def serial_gaps(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     """The gaps of each full serial, which no other unit of the same label can hide."""
     stations, others = dated_marks(feeds, rules)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline.functions.columns import once
+from gateline.operators.joins import join_skewed
 from gateline.rules import Rules
 from gateline.sources.schemas import SERIAL, STATION
 
@@ -80,5 +81,13 @@ def cohort(status: DataFrame, rules: Rules) -> DataFrame:
     return report_rows(status, rules).select(*UNIT).distinct()
 
 
+def with_serial_count(units: DataFrame, rules: Rules) -> DataFrame:
+    """Add each unit's column on the sheets, and the ``serial_count`` of units that share it."""
+    column = ["report_date", "family", "unit_label"]
+    placed = units.select("report_date", rules.family(), rules.unit_label(), SERIAL)
+    counts = placed.groupBy(column).agg(F.count("*").alias("serial_count"))
+    return join_skewed(placed, counts, column)
+
+
 def _has_times(status: DataFrame) -> bool:
     return {"end_of_line_time", "validation_time", "report_date"} <= set(status.columns)

@@ -11,8 +11,7 @@ from gateline.functions.text import is_blank
 from gateline.functions.times import on_day_at
 from gateline.operators import gate
 from gateline.operators.cells import ITEM
-from gateline.operators.cohort import UNIT, cohort, report_rows
-from gateline.operators.joins import join_skewed
+from gateline.operators.cohort import UNIT, cohort, report_rows, with_serial_count
 from gateline.operators.lookup import Lookup
 from gateline.operators.matrix import column_totals, full_grid, unit_columns
 from gateline.rules import Rules
@@ -70,10 +69,7 @@ def missing_component_serials(status: DataFrame, components: DataFrame, rules: R
 
 def label_collisions(status: DataFrame, rules: Rules) -> DataFrame:
     """Units that share a sheet column with another serial, so that their counts add up."""
-    column = ["report_date", "family", "unit_label"]
-    units = cohort(status, rules).select("report_date", rules.family(), rules.unit_label(), SERIAL)
-    shared = units.groupBy(column).agg(F.count("*").alias("serial_count"))
-    return join_skewed(units, shared.where(F.col("serial_count") > 1), column)
+    return with_serial_count(cohort(status, rules), rules).where(F.col("serial_count") > 1)
 
 
 def units_on_several_days(status: DataFrame, rules: Rules) -> DataFrame:

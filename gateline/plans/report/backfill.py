@@ -47,8 +47,8 @@ def backfill(
 
     def store_matrices() -> None:
         stations = cells.station_marks(gate.with_verdict(rows, gates, rules))
-        others = cells.on_report_dates(cells.undated_marks(feeds, rules), units)
-        matrices = union_all(cells.label_cells(marks, rules) for marks in (stations, others))
+        others = cells.undated_label_cells(cells.undated_marks(feeds, rules), units, rules)
+        matrices = cells.label_cells(stations, rules).unionByName(others)
         replace_days(on_sheets(matrices), f"{output}/matrices", covered, within=["sheet"])
 
     def store_audit() -> None:

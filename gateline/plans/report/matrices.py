@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gateline.operators import cells, gate, matrix
 from gateline.operators.cohort import UNIT, cohort, report_rows
-from gateline.operators.joins import union_all
 from gateline.operators.lookup import Lookup
 from gateline.operators.ordering import integer_block, with_running_total
 from gateline.rules import TRACTOR, Rules
@@ -29,6 +28,13 @@ _AUDIT_DETAILS = (
     "validation_time",
     "gate_time",
 )
+_NOT_ON_SHEETS = (
+    "plant_code",
+    "assembly_line_number",
+    "assembly_line_description",
+    "zone_number",
+    "work_station_number",
+)
 
 
 def daily_cohort(status: DataFrame, rules: Rules) -> DataFrame:
@@ -107,7 +113,14 @@ def station_cells(status: DataFrame, rules: Rules) -> DataFrame:
 
 def report_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     """The cells of all six matrices of every day."""
-    return union_all(cells.label_cells(marks, rules) for marks in cells.dated_marks(feeds, rules))
+    units = cohort(feeds.status, rules)
+    others = cells.undated_label_cells(cells.undated_marks(feeds, rules), units, rules)
+    return station_cells(feeds.status, rules).unionByName(others)
+
+
+def rows_to_report(status: DataFrame, rules: Rules) -> DataFrame:
+    """Set the report rows of a few days aside, so that all sheets share one scan of the feed."""
+    return materialize(report_rows(status, rules).drop(*_NOT_ON_SHEETS))
 
 
 def one_day_cells(feeds: UnitFeeds, rules: Rules) -> DataFrame:
@@ -144,14 +157,16 @@ def station_compliance(status: DataFrame, rules: Rules) -> DataFrame:
 
 def component_matrix(status: DataFrame, components: DataFrame, rules: Rules) -> DataFrame:
     """Recorded component serials per required component and unit label."""
-    marks = cells.on_report_dates(cells.component_marks(components, rules), cohort(status, rules))
-    return cells.label_cells(marks, rules).select(*_ROW, "pinned", "unit_label", "done_count")
+    marks = cells.component_marks(components, rules)
+    counted = cells.undated_label_cells(marks, cohort(status, rules), rules)
+    return counted.select(*_ROW, "pinned", "unit_label", "done_count")
 
 
 def checklist_matrix(status: DataFrame, checklist: DataFrame, rules: Rules) -> DataFrame:
     """Passed checklist items per monitored check and unit label."""
-    marks = cells.on_report_dates(cells.checklist_marks(checklist, rules), cohort(status, rules))
-    return cells.label_cells(marks, rules).select(*_ROW, "unit_label", "done_count")
+    marks = cells.checklist_marks(checklist, rules)
+    counted = cells.undated_label_cells(marks, cohort(status, rules), rules)
+    return counted.select(*_ROW, "unit_label", "done_count")
 
 
 def cab_checklist_detail(status: DataFrame, checklist: DataFrame, rules: Rules) -> DataFrame:

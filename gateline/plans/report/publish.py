@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from gateline import defaults, filesystem
 from gateline.concurrency import concurrently
-from gateline.operators.cohort import finished_on, report_rows
+from gateline.operators.cohort import finished_on
 from gateline.plans.report import sheets
-from gateline.plans.report.matrices import late_signoffs, one_day_cells
+from gateline.plans.report.matrices import late_signoffs, one_day_cells, rows_to_report
 from gateline.rules import Rules
 from gateline.sinks.drafts import drafting, new_draft, reveal
 from gateline.sources.tables import UnitFeeds, read_stored
@@ -27,13 +27,6 @@ logger = logging.getLogger(__name__)
 _MATRIX_SCHEMA = """
     sheet string, row_position bigint, item_order int, item_label string, completion_pct int,
     unit_label string, cell_value bigint, has_record boolean"""
-_NOT_ON_SHEETS = (
-    "plant_code",
-    "assembly_line_number",
-    "assembly_line_description",
-    "zone_number",
-    "work_station_number",
-)
 
 
 def run_name(run_at: datetime, prefix: str = defaults.REPORT_PREFIX) -> str:
@@ -101,11 +94,6 @@ class Run:
         )
 
 
-def rows_to_report(status: DataFrame, rules: Rules) -> DataFrame:
-    """Set the report rows of a few days aside, so that all sheets share one scan of the feed."""
-    return materialize(report_rows(status, rules).drop(*_NOT_ON_SHEETS))
-
-
 def draft_sheets(cells: DataFrame, status: DataFrame, rules: Rules, draft: str) -> None:
     """Write the filled matrices of ``cells`` and the late sign-offs of ``status``, by day.
 

@@ -8,10 +8,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gateline import defaults
-from gateline.operators.cohort import finished_on
 from gateline.plans.report import backfill, matrices, publish, wide
 from gateline.sources.tables import Tables
-from gateline.workspace import materialize, new_folder
+from gateline.workspace import new_folder
 
 
 def daily_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,4 @@ def wide_sheet_export(
 ) -> DataFrame:
     """Export one day's six matrices as delimited text with one column per unit."""
     tables = Tables(spark, data_dir)
-    feeds = tables.feeds.with_status(finished_on(tables.status, tables.rules, day))
-    rows = materialize(wide.wide_rows(matrices.one_day_cells(feeds, tables.rules), tables.rules))
-    wide.write_wide_sheets(rows, output or new_folder(spark, "export"))
-    return rows.drop("report_date", "quoted_labels")
+    return wide.export_day(tables.feeds, tables.rules, output or new_folder(spark, "export"), day)

@@ -1,16 +1,30 @@
 """Sheets laid out wide, with one column per unit."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gateline.operators.cohort import finished_on
 from gateline.operators.ordering import with_range_blocks
+from gateline.plans.report.matrices import one_day_cells, rows_to_report
 from gateline.plans.report.sheets import PERCENTAGE_SHEET, SHEET, filled_sheets, sheet_columns
 from gateline.rules import Rules
 from gateline.sources.delimited import quoted
+from gateline.sources.tables import UnitFeeds
+from gateline.workspace import materialize
 
 _ROW = ("row_position", "item_order", "item_label", "completion_pct")
 
 
+def export_day(feeds: UnitFeeds, rules: Rules, output: str, day: date) -> DataFrame:
+    """Write one day's six matrices as delimited text, and return their ``wide_rows``."""
+    status = rows_to_report(finished_on(feeds.status, rules, day), rules)
+    rows = materialize(wide_rows(one_day_cells(feeds.with_status(status), rules), rules))
+    write_wide_sheets(rows, output)
+    return rows.drop("report_date", "quoted_labels")
+
+
 def wide_rows(cells: DataFrame, rules: Rules, strip_width: int = 4096) -> DataFrame:
     """Each sheet as rows of pipe-joined ``cell_text``, under a header of sorted unit labels.
 

@@ -18,8 +18,8 @@ from gateline.functions.times import on_day_at
 from gateline.operators.cells import is_gap
 from gateline.operators.gate import audited_rows
 from gateline.operators.joins import union_all
-from gateline.plans.report.matrices import station_cells
-from gateline.plans.report.publish import Run, draft_sheets, rows_to_report
+from gateline.plans.report.matrices import rows_to_report, station_cells
+from gateline.plans.report.publish import Run, draft_sheets
 from gateline.plans.snapshots.restatement import stitched_status
 from gateline.plans.snapshots.timeline import snapshot_order
 from gateline.retry import Retry

@@ -1,12 +1,13 @@
 """The report's counting rules, on the worked example."""
 
+import csv
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from gateline import Tables
+from gateline import Rules, Tables
 from gateline.functions.times import ISO, SLASHED
 from gateline.operators.cohort import finished_on
 from gateline.plans.report import matrices, queries, sheets, wide
@@ -48,8 +49,8 @@ def test_voiding_blanks_late_rows_and_removes_none(feeds, rules):
     assert [row for row in rows if row[0]] == [(True, None, None, None)] * 2
 
 
-def test_wide_sheets_are_the_hand_worked_ones(today, rules, output):
-    wide.write_wide_sheets(wide.wide_rows(matrices.one_day_cells(today, rules), rules), output)
+def test_wide_sheets_are_the_hand_worked_ones(feeds, rules, output):
+    wide.export_day(feeds, rules, output, DAY)
     written = {
         folder.name.removeprefix("sheet="): [
             line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
@@ -59,6 +60,17 @@ def test_wide_sheets_are_the_hand_worked_ones(today, rules, output):
     assert written == example.SHEETS
 
 
+def test_labels_with_pipes_and_quotes_survive_the_delimited_file(spark, output):
+    rules = Rules.from_lists(spark, ['Rim|38"'])
+    rows = [signoff(s, 'Rim|38"', "e1", work_station_order=1) for s in ('CBBBB"|7', "CB", "CBBBB8")]
+    wide.export_day(unit_feeds(spark, rows), rules, output, DAY)
+    text = "".join(part.read_text() for part in sorted(Path(output).rglob("part-*")))
+    assert list(csv.reader(text.splitlines(), delimiter="|")) == [
+        ["item_order", "item_label", "", '"|7', "8"],
+        ["1", 'Rim|38"', "1", "1", "1"],
+    ]
+
+
 def test_wide_rows_keep_text_order_across_strips(spark, rules):
     labels = [str(number) for number in range(300)]
     rows = [signoff(f"ZAAAA{label}", "FRAME", "e1" if "7" in label else None) for label in labels]

@@ -115,6 +115,13 @@ def test_a_hot_serials_checks_are_added_up_before_its_dates_multiply_them(spark,
     assert rows_of(dated, "done_count") == [(1000,)] * 30
 
 
+def test_shared_and_unshared_labels_are_served_by_one_scan_of_each_feed(huge, awkward_dir):
+    matrix = QUERIES["checklist_matrix"](huge, awkward_dir)
+    matrix.collect()
+    executed = explained(matrix).partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet [unit_serial_number") == 2
+
+
 def test_the_day_and_the_needed_columns_reach_the_scan(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     status = finished_on(tables.status, tables.rules, DAY)
