@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gateline import catalog, defaults, filesystem
 from gateline.plans.feeds.ingest import load_counts, load_feeds
+from gateline.plans.feeds.validation import delivery_check, line_faults
 from gateline.plans.mailing.attachments import latest_report_path
 from gateline.plans.mailing.contacts import load_contact_files
 from gateline.plans.mailing.outbox import OutboxError, write_outbox
@@ -60,6 +61,13 @@ def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
     return run.summary().orderBy("sheet_position")
 
 
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Tell whether each feed was delivered to each folder, or list the faulty lines."""
+    lines = Deliveries(spark, options.input, options.file_prefix).feed_lines()
+    found = line_faults(lines) if options.faults else delivery_check(lines)
+    return found.orderBy("folder", "file_name")
+
+
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load delivered text files into a folder of tables, quarantining broken lines."""
     deliveries = Deliveries(spark, options.input, options.file_prefix)
@@ -157,6 +165,9 @@ def _parser() -> ArgumentParser:
     option("--report-code", default=defaults.REPORT_CODE, help="the subscriptions to mail to")
     option("--attempts", type=int, default=Retry.attempts)
 
+    option = command("check", _check, delivered)
+    option("--faults", action="store_true", help="list the faulty lines instead")
+
     option = command("load", _load, delivered)
     option("--output", required=True)
 

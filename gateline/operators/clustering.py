@@ -2,7 +2,7 @@
 
 MLlib's k-means cannot start from a given grouping, and its sums of floats depend on the
 partitioning. Here all sums are integers, so the outcome is reproducible. Centres stay in a table,
-so there may be any number of distinct items.
+so there may be any number of distinct items; only totals per cluster are collected.
 """
 
 from collections import Counter
@@ -28,11 +28,11 @@ def refine_clusters(sets: DataFrame, tolerance: float = 0.02) -> DataFrame:
     sets = materialize(sets)
     sizes = Counter(dict(sets.groupBy("cluster_id").sum("weight").collect()))
     while sizes:
-        judged = materialize(_with_nearest(sets, sizes))
-        flows = judged.groupBy("cluster_id", "nearest").sum("weight").collect()
+        placed = materialize(_with_nearest(sets, sizes))
+        flows = placed.groupBy("cluster_id", "nearest").sum("weight").collect()
         if sum(weight for old, new, weight in flows if old != new) <= tolerance * sizes.total():
             break
-        sets, sizes = judged.withColumn("cluster_id", F.col("nearest")), Counter()
+        sets, sizes = placed.withColumn("cluster_id", F.col("nearest")), Counter()
         for _, new, weight in flows:
             sizes[new] += weight
     return sets.select("set_id", "cluster_id")

@@ -58,6 +58,7 @@ def finished_between(
 
 
 def finished_on(status: DataFrame, rules: Rules, day: date) -> DataFrame:
+    """The status rows of one report date."""
     return finished_between(status, rules, day, day)
 
 
@@ -67,6 +68,7 @@ def monitored_rows(status: DataFrame, rules: Rules) -> DataFrame:
 
 
 def report_rows(status: DataFrame, rules: Rules) -> DataFrame:
+    """The status rows that some day's report is about, with their times parsed."""
     return with_times(monitored_rows(status, rules), rules).where(F.col("report_date").isNotNull())
 
 

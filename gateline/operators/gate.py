@@ -41,6 +41,7 @@ def latest_gate_time(rules: Rules) -> Column:
 
 
 def signed_after(gate_time: str = "gate_time") -> Column:
+    """Whether the row was signed strictly after that time; false if either is unknown."""
     return is_true(F.col("validation_time") > F.col(gate_time))
 
 
@@ -66,6 +67,7 @@ def gate_times(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> Da
 
 
 def gate_lookup(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) -> Lookup:
+    """The feed's gate times, ready to be joined to any selection of its report rows."""
     return Lookup.for_feed(status, gate_times(status, rules, scope))
 
 
@@ -91,6 +93,7 @@ def audited_rows(status: DataFrame, rules: Rules, scope: Sequence[str] = ()) ->
 
 
 def auditable_rows(status: DataFrame, rules: Rules) -> DataFrame:
+    """The report rows that could be late, with ``gate_time`` and ``is_late``."""
     return auditable(report_rows(status, rules), gate_lookup(status, rules), rules)
 
 

@@ -2,7 +2,7 @@
 
 A summary that is small is broadcast. Otherwise the feed is split: hot keys are looked up in a
 broadcast of just their entries, so their rows are never shuffled, and the rest take a shuffled
-join. Hot keys are found by counting rows, because adaptive execution judges skew by compressed
+join. Hot keys are found by counting rows, because adaptive execution sees skew in compressed
 bytes and overlooks a key whose rows are mostly copies.
 """
 

@@ -40,6 +40,7 @@ def complete_count(absent_value: int) -> Column:
 
 
 def completion_pct(absent_value: int) -> Column:
+    """From an item's totals, its complete units as a whole percentage of all."""
     return whole_percent(complete_count(absent_value), F.col("unit_count"))
 
 

@@ -29,6 +29,7 @@ def archive_status(status: DataFrame, rules: Rules, output: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
+    """The archived rows; a filter on ``report_date`` opens only the days that it names."""
     return read_stored(spark, f"{output}/status_archive", f"{UNIT_STATUS.toDDL()}, {_PARSED}")
 
 

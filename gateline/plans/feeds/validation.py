@@ -21,13 +21,13 @@ def line_faults(lines: DataFrame) -> DataFrame:
     ``rejected`` lines are not loaded. The others are, with nulls for what is missing or unreadable.
     """
     feed_lines = lines.where(F.col("file_name").isin(_FEED_FILES) & ~is_blank("line_text"))
-    judged = delimited.split_lines(feed_lines).select(
+    checked = delimited.split_lines(feed_lines).select(
         *lines.columns,
         _per_feed(delimited.fault).alias("fault"),
         F.array_size("fields").alias("field_count"),
         _is_rejected().alias("rejected"),
     )
-    return judged.where(F.col("fault").isNotNull())
+    return checked.where(F.col("fault").isNotNull())
 
 
 def store_line_faults(lines: DataFrame, output: str) -> DataFrame:

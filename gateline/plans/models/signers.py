@@ -81,7 +81,7 @@ def _tallies(status: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _station_habits(tallies: DataFrame) -> DataFrame:
-    """One row per employee: their counts, ``home`` plant and the habits judged by station."""
+    """One row per employee: their counts, ``home`` plant and the habits measured by station."""
     signoffs = F.col("signoff_count")
     stations = (
         tallies.groupBy("plant", STATION)
@@ -114,7 +114,7 @@ def _station_habits(tallies: DataFrame) -> DataFrame:
 
 
 def _plant_habits(signers: DataFrame) -> DataFrame:
-    """Add the habits that are judged against the home plant as a whole."""
+    """Add the habits that are measured against the home plant as a whole."""
     usual = signers.groupBy("home").agg(
         _rate("burst_count").alias("burst_rate"),
         *(F.sum(name).alias(f"plant_{name}") for name in _SHIFTS),

@@ -60,10 +60,12 @@ def backfill(
 
 
 def stored_cells(spark: SparkSession, output: str) -> DataFrame:
+    """The cells of all backfilled matrices, by ``sheet`` and ``report_date``."""
     return read_stored(spark, f"{output}/matrices", _CELL_SCHEMA)
 
 
 def stored_late_signoffs(spark: SparkSession, output: str) -> DataFrame:
+    """The late sign-offs of all backfilled days."""
     return read_stored(spark, f"{output}/audit", f"report_date date, {LATE_SCHEMA}")
 
 

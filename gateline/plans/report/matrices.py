@@ -108,6 +108,7 @@ def in_build_order(late: DataFrame) -> DataFrame:
 
 
 def station_cells(status: DataFrame, rules: Rules) -> DataFrame:
+    """The cells of the two station matrices of every day."""
     return cells.label_cells(cells.station_marks(gate.audited_rows(status, rules)), rules)
 
 

@@ -64,9 +64,11 @@ class Run:
                 reveal(self.spark, f"{draft}/{part}/report_date={self.day}", f"{run}/{part}")
 
     def matrices(self) -> DataFrame:
+        """The filled grids: one row per sheet, item and unit."""
         return read_stored(self.spark, f"{self.path}/matrices", _MATRIX_SCHEMA)
 
     def late_signoffs(self) -> DataFrame:
+        """The audit sheet. ``sequence_rank`` gives its order."""
         return read_stored(self.spark, f"{self.path}/audit", sheets.LATE_SCHEMA)
 
     def summary(self) -> DataFrame:

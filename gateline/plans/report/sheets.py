@@ -29,6 +29,7 @@ LATE_SCHEMA = """
 
 
 def sheet_position() -> Column:
+    """The sheet's fixed place among the seven, from 1."""
     return F.array_position(F.lit([*MATRIX_SHEETS, LATE_SHEET]), F.col("sheet")).cast("int")
 
 

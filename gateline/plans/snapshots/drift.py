@@ -29,6 +29,7 @@ def report_drift(
         .groupBy("report_date")
         .agg(F.max_by("snapshot_id", snapshot_order()))
     )
+    # One row per calendar day.
     settled = {day: snapshot_id for day, snapshot_id in newest.collect() if day in planned}
     tractors = snapshots.where(rules.is_tractor())
     then, now = (

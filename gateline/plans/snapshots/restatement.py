@@ -67,6 +67,7 @@ def restate_days(
         .groupBy("report_date")
         .agg(F.max_by(F.when(F.col("is_new"), F.col("snapshot_id")), snapshot_order()))
     )
+    # One row per calendar day.
     sources = dict(newest.dropna().collect())
     if sources:
         rows = compute(stitched_status(snapshots, rules, sources), rules)

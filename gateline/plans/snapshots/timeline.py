@@ -12,6 +12,7 @@ SIGNOFF_KEY = (SERIAL, STATION)
 
 
 def complete(log: DataFrame) -> DataFrame:
+    """The snapshots that have fully arrived."""
     return log.where(F.col("arrived_at").isNotNull()).select("snapshot_id", "taken_at")
 
 

@@ -12,6 +12,8 @@ from gateline.sources.tables import read_stored
 
 
 class Sorted(NamedTuple):
+    """The two parts of a stored load."""
+
     accepted: DataFrame
     quarantined: DataFrame
 

@@ -84,9 +84,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``line_text`` instead.
     """
     split = split_lines(lines.where(~is_blank("line_text")))
-    judged = split.withColumn("reason", rejection(len(schema)))
+    checked = split.withColumn("reason", rejection(len(schema)))
     accepted = F.col("reason").isNull()
-    return judged.withColumn("fields", F.when(accepted, F.col("fields"))).select(
+    return checked.withColumn("fields", F.when(accepted, F.col("fields"))).select(
         "folder",
         *(_typed(position, column).alias(column.name) for position, column in enumerate(schema)),
         "reason",

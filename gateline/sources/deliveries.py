@@ -6,12 +6,15 @@ name of the delivery folder, without the path that leads to it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline import filesystem
+from gateline.operators.joins import union_all
 from gateline.sources.literals import literal_table
+from gateline.sources.schemas import FEEDS
 from gateline.sources.tables import file_stream
 
 FEED_ENCODING = "ISO-8859-1"
@@ -53,6 +56,12 @@ class Deliveries:
             return literal_table(self.spark, [], _LINES)
         return _decoded(self.spark.read.text(paths), file_name, self.encoding)
 
+    def feed_lines(self) -> DataFrame:
+        """The lines of all four feeds, and a line of no file that makes each folder known."""
+        names = [(PurePosixPath(folder).name, "", "") for folder in self.folders]
+        feeds = (self.lines(feed_file(feed)) for feed in FEEDS)
+        return union_all([literal_table(self.spark, names, _LINES), *feeds])
+
 
 def stream_lines(
     spark: SparkSession, landing: str, file_name: str, encoding: str = FEED_ENCODING, **options

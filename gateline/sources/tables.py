@@ -46,6 +46,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """The named table. Raises ``FileNotFoundError`` if the folder lacks it."""
         if filesystem.exists(self.spark, self.path(name)):
             return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
         load = f"{self.folder}/{name}"

@@ -29,6 +29,7 @@ class StatusIngest(StreamJob):
         )
 
     def stored(self) -> Sorted:
+        """The typed rows and rejected lines of all committed batches."""
         schema = f"""
             folder string, {UNIT_STATUS.toDDL()}, reason string, line_text string,
             end_of_line_time timestamp_ntz, validation_time timestamp_ntz,

@@ -47,7 +47,7 @@ class LateSignoffAlerts(StreamJob):
         return rows.select(*_SIGNOFF, ORDER).writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Judge again the units that the batch mentions, and only those."""
+        """Audit again the units that the batch mentions, and only those."""
         with cached(batch) as rows:
             # Stored files are sorted by day, so naming the batch's days skips most of the history.
             days = [day for (day,) in rows.select("report_date").distinct().collect()]
@@ -57,7 +57,7 @@ class LateSignoffAlerts(StreamJob):
             )
             with (
                 cached(self._moved_gates(rows, old_gates)) as gates,
-                cached(self._signoffs_to_judge(rows, old_signoffs, gates)) as signoffs,
+                cached(self._open_signoffs(rows, old_signoffs, gates)) as signoffs,
             ):
                 self.gates.upsert(gates, batch_id)
                 self.uncleared.upsert(signoffs, batch_id, remove=_is_cleared())
@@ -72,7 +72,7 @@ class LateSignoffAlerts(StreamJob):
         both = new.join(old.withColumnRenamed("gate_time", "old"), list(UNIT), "left")
         return both.select(*UNIT, F.greatest("gate_time", "old").alias("gate_time"))
 
-    def _signoffs_to_judge(self, rows: DataFrame, old: DataFrame, gates: DataFrame) -> DataFrame:
+    def _open_signoffs(self, rows: DataFrame, old: DataFrame, gates: DataFrame) -> DataFrame:
         """The stored sign-offs of the batch's units, and the new ones not cleared on arrival."""
         upstream = rows.where(gate.is_upstream(self.rules)).dropna(subset="validation_time")
         new = upstream.select(*_SIGNOFF, F.lit(1).alias("rows"))

@@ -33,6 +33,7 @@ class ComplianceRefresh(StreamJob):
         return log.writeStream.foreachBatch(lambda entries, _: self.apply_batch(entries))
 
     def apply_batch(self, entries: DataFrame) -> None:
+        """Restate the days of the newly complete snapshots among the log ``entries``."""
         ledger = Ledger(self.spark, f"{self.output}/compliance_ledger")
         for pending in ledger.backlog(entries):
             days = pending.log.withColumn("report_date", F.col("taken_at").cast("date"))

@@ -61,6 +61,16 @@ def test_publish_and_backfill_take_their_days(run, data, output):
     assert visible(f"{output}/days/matrices/sheet=Tractor") == ["report_date=2024-03-04"]
 
 
+def test_check_reports_on_every_folder_and_lists_faults(run, inputs, tmp_path):
+    # A made-up corrupted file, and a folder that nothing was delivered to.
+    (tmp_path / "site_req_comps.txt").write_text('"broken')
+    states = run(f"check {inputs} --input {tmp_path} {tmp_path}/bare")
+    assert "|unit_status.txt|loaded|22|0|0|22|" in states
+    assert "|req_comps.txt|empty|1|0|1|0|" in states
+    assert states.count("|bare|") == states.count("|missing|") == 4
+    assert '|"broken|bad_quoting|' in run(f"check {inputs} --faults")
+
+
 def test_loaded_files_and_a_rule_file_make_a_data_folder(spark, run, inputs, tmp_path, output):
     assert "|unit_status|22|0|" in run(f"load {inputs} --output {output}")
     shutil.copy(EXAMPLES / "rules.toml", output)
