@@ -38,7 +38,7 @@ class Lookup:
     @classmethod
     def for_feed(cls, feed: DataFrame, table: DataFrame, key: str = SERIAL) -> Self:
         """Prepare ``table`` for rows of ``feed``. Nothing runs if Spark knows it to be small."""
-        if _estimated_bytes(table) <= _broadcast_threshold(table):
+        if _is_known_small(table):
             return cls(table, is_small=True)
         return cls.of_stored(feed, materialize(table), key)
 
@@ -64,6 +64,17 @@ class Lookup:
         return shuffled.unionByName(in_place)
 
 
+def join_on_few_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join on a key with too few values for a shuffle to spread, such as a sheet.
+
+    ``table`` must be cheap to read again. It is broadcast if it is small, and otherwise left to
+    adaptive execution to split.
+    """
+    if _is_known_small(table) or _fits(table):
+        return rows.join(F.broadcast(table), list(on))
+    return join_skewed(rows, table, on)
+
+
 def hot_keys(feed: DataFrame, key: str) -> list:
     """The keys with more rows than a task's fair share, of which there are fewer than tasks."""
     tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -78,8 +89,10 @@ def _fits(table: DataFrame) -> bool:
     return (size or 0) <= MAX_MEASURED_BYTES
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _is_known_small(table: DataFrame) -> bool:
+    """Whether the planner's estimate is one at which Spark would broadcast the table unasked."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _broadcast_threshold(table)
 
 
 def _broadcast_threshold(table: DataFrame) -> int:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gateline.functions.columns import sum_if, whole_percent
 from gateline.operators.cells import ITEM, MATRIX, is_gap
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import join_on_few_keys
+from gateline.workspace import materialize
 
 
 def item_totals(marks: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
@@ -75,9 +76,9 @@ def column_totals(columns: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFra
 def full_grid(columns: DataFrame, items: DataFrame, matrix: Sequence[str] = MATRIX) -> DataFrame:
     """Expand ``unit_columns`` to every item of their matrix; ``done_count`` is null where absent.
 
-    A unit is shuffled as one row, so the grid itself never crosses the network.
+    The items are brought to the units, so the grid itself never crosses the network.
     """
-    grid = join_skewed(columns, items, matrix)
+    grid = join_on_few_keys(columns, materialize(items), matrix)
     return grid.withColumn("done_count", F.try_element_at("cells", F.struct(*ITEM))).drop("cells")
 
 

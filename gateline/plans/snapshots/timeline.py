@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import join_on_few_keys
 from gateline.rules import Rules
 from gateline.sources.schemas import SERIAL, STATION
 
@@ -35,7 +35,7 @@ def on_timeline(rows: DataFrame, log: DataFrame) -> DataFrame:
             "next_taken_at": F.lead("taken_at").over(in_order),
         }
     )
-    return join_skewed(rows, timeline, SNAPSHOT)
+    return join_on_few_keys(rows, timeline, SNAPSHOT)
 
 
 def has_key() -> Column:

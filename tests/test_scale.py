@@ -76,6 +76,12 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, sample_dir, monke
         assert not serial_broadcasts()
 
 
+def test_the_snapshot_log_is_broadcast_only_if_it_measures_small(huge, sample_dir, monkeypatch):
+    assert "Broadcast" in explained(QUERIES["snapshot_changes"](huge, sample_dir))
+    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", 100)
+    assert "Broadcast" not in explained(QUERIES["snapshot_changes"](huge, sample_dir))
+
+
 def hot_status(spark, signed_at: Column, count: int) -> DataFrame:
     """Two gates at noon, and ``count`` upstream rows of one of them, read by eight tasks."""
     gates = [signoff("ZHOTS1", "GATE", "g", "12:00"), signoff("ZCOLD2", "GATE", "g", "12:00")]
