@@ -3,8 +3,13 @@
 Follows Wang and Manning, "Baselines and bigrams" (2012). Spark counts the n-grams of every
 labelled text to get the ratios; a logistic regression on the scaled features is then fitted to a
 bounded sample. N-grams are hashed into a fixed number of slots, which bounds the model.
+
+A feature is ``count / (count + length / 1000)``, which rises with an n-gram's density and levels
+off. Mere presence would condemn long texts, since those hold nearly every n-gram somewhere.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,14 +25,22 @@ from gateline.llm.columns import or_empty
 from gateline.llm.scratch import Scratch, release_shuffles
 from gateline.sources.literals import literal_table
 
-_SLOT_BITS = 20
+_SLOT_BITS = 21
 _SLOTS = 1 << _SLOT_BITS
+# An n-gram that occurs once in this many characters has a feature of one half.
+_HALF_DENSITY = 1000
+# Features are added up as whole multiples of this, so that the order of adding does not show.
+_UNIT = 1 / 64
+# Each task's sums travel in this many blocks, to as many tasks.
+_BLOCKS = 256
+# The log-odds of a text before any example is seen: one in ten.
+_PRIOR_ODDS = -math.log(9)
 _MODEL = "orders array<int>, bias double, slots array<int>, weights array<double>"
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """A text's log-odds are ``bias`` plus the ``weights`` of the slots that its n-grams fill."""
+    """A text's log-odds are ``bias`` plus its features times the ``weights`` of their slots."""
 
     orders: tuple[int, ...]
     bias: float
@@ -47,8 +60,8 @@ class ToxicityModel:
             weights, in_use = shared.value, shared.value != 0
             odds = np.full(len(texts), bias)
             for rows in arrays.stretches(texts):
-                row, slot = _features(texts[rows], orders, in_use)
-                odds[rows] += np.bincount(row, weights[slot], len(texts[rows]))
+                row, slot, value = _features(texts[rows], orders, in_use)
+                odds[rows] += np.bincount(row, weights[slot] * value, len(texts[rows]))
             return pa.array(_sigmoid(odds))
 
         # Otherwise Spark would copy the call into any filter on the score, and score twice.
@@ -73,15 +86,15 @@ def fit_toxicity(
     *,
     text: str = "text",
     label: str = "toxic",
-    orders: Sequence[int] = (3, 4, 5),
-    min_evidence: float = 25.0,
-    penalty: float = 1.0,
-    sample_features: int = 4_000_000,
+    orders: Sequence[int] = (4, 6, 8),
+    min_evidence: float = 5.0,
+    penalty: float = 3.0,
+    sample_features: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from texts whose ``label`` is 1 (toxic) or 0. Other labels, and nulls, are ignored.
 
     A text counts once per label however often it is repeated, since copies add no evidence.
-    Without examples every score is 0.25, so that a filter rejects nothing.
+    Without examples every score is 0.1, so that a filter rejects nothing.
 
     Args:
         orders: The lengths of the n-grams, in characters of the lower-cased text.
@@ -103,19 +116,20 @@ def fit_toxicity(
             examples.select(
                 F.xxhash64("text", "toxic").alias("lot"),
                 "toxic",
-                _slots_in_use(spark, orders, ratios != 0).alias("slots"),
+                _features_in_use(spark, orders, ratios != 0).alias("features"),
             )
         )
-        (total,) = features.agg(F.sum(F.size("slots") + 1)).first()
+        (total,) = features.agg(F.sum(F.size("features") + 1)).first()
         if not total:
-            return ToxicityModel(orders, -float(np.log(3)), ratios)
+            return ToxicityModel(orders, _PRIOR_ODDS, ratios)
         is_drawn = F.pmod("lot", F.lit(1 << 32)) < (1 << 32) * sample_features / total
         sample = features.where(is_drawn).toArrow().sort_by("lot")
-    slots = sample["slots"].combine_chunks()
-    used, column = np.unique(slots.flatten().to_numpy(), return_inverse=True)
-    row = slots.value_parent_indices().to_numpy()
+    lists = sample["features"].combine_chunks()
+    slot, value = (field.to_numpy() for field in lists.flatten().flatten())
+    used, column = np.unique(slot, return_inverse=True)
+    row = lists.value_parent_indices().to_numpy()
     labels = sample["toxic"].to_numpy().astype(float)
-    bias, coefficients = _regress(row, column, ratios[used], labels, penalty)
+    bias, coefficients = _regress(row, column, value * ratios[slot], labels, penalty)
     weights = np.zeros(_SLOTS)
     weights[used] = coefficients * ratios[used]
     return ToxicityModel(orders, bias, weights)
@@ -123,111 +137,131 @@ def fit_toxicity(
 
 def _features(
     texts: pa.Array, orders: tuple[int, ...], in_use: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and a slot that it fills, in order, of all slots or some."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, slot and value of each feature that is not 0, in order, of all slots or some."""
     # Spaces at the ends, and for line breaks, give a word the same n-grams wherever it stands.
     padded = [f" {text.lower()} " if text else "" for text in texts.to_pylist()]
     points = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), ord(" "))
-    rows = np.repeat(np.arange(len(padded)), [len(text) for text in padded])
+    lengths = np.array([len(text) for text in padded])
+    rows = np.repeat(np.arange(len(padded)), lengths)
     hashes, pairs = np.zeros(len(points), np.uint64), []
     for order in range(1, max(orders) + 1):
         last = points[order - 1 :]
-        hashes = (hashes[: len(last)] + last) * arrays.MULTIPLIER
+        hashes = hashes[: len(last)]
+        hashes += last
+        hashes *= arrays.MULTIPLIER
         if order in orders:
             slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
             at = np.arange(len(slots)) if in_use is None else np.flatnonzero(in_use[slots])
             at = at[rows[at] == rows[at + order - 1]]
             pairs.append(rows[at] << _SLOT_BITS | slots[at])
-    pairs = arrays.distinct(np.concatenate(pairs))
-    return pairs >> _SLOT_BITS, pairs & (_SLOTS - 1)
+    pairs, count = np.unique(np.concatenate(pairs), return_counts=True)
+    row = pairs >> _SLOT_BITS
+    return row, pairs & (_SLOTS - 1), count / (count + lengths[row] / _HALF_DENSITY)
+
+
+def _log_count_ratios(
+    examples: DataFrame, orders: tuple[int, ...], min_evidence: float
+) -> np.ndarray:
+    """Per slot, the log of how much greater its mean feature is in toxic texts than in clean."""
+    is_toxic = F.col("toxic") == 1
+    totals = np.array(examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first())
+    ratios = np.zeros(_SLOTS)
+    if totals.all():
+        compare = partial(_compare_sums, totals=totals, min_evidence=min_evidence)
+        found = (
+            examples.mapInArrow(partial(_sum_features, orders=orders), "block long, sums binary")
+            .repartition("block")
+            .mapInArrow(compare, "slot long, ratio double")
+            .toArrow()
+        )
+        ratios[found["slot"].to_numpy()] = found["ratio"].to_numpy()
+    return ratios
 
 
-def _count_slots(
+def _sum_features(
     batches: Iterable[pa.RecordBatch], orders: tuple[int, ...]
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 * _SLOTS, np.int64)
+    """A task's features added up by slot and label, in compressed blocks of slots."""
+    sums = np.zeros(2 * _SLOTS, np.uint32)
     for batch in batches:
         for rows in arrays.stretches(batch["text"]):
-            row, slot = _features(batch["text"][rows], orders)
-            counts += np.bincount(2 * slot + batch["toxic"][rows].to_numpy()[row], None, 2 * _SLOTS)
-    clean, toxic = counts[::2], counts[1::2]
-    seen = np.flatnonzero(clean + toxic)
-    yield pa.record_batch({"slot": seen, "clean": clean[seen], "toxic": toxic[seen]})
+            row, slot, value = _features(batch["text"][rows], orders)
+            label = batch["toxic"][rows].to_numpy()[row]
+            np.add.at(sums, 2 * slot + label, np.rint(value / _UNIT).astype(np.uint32))
+    blocks = [pa.compress(block, "zstd", asbytes=True) for block in np.split(sums, _BLOCKS)]
+    yield pa.record_batch({"block": np.arange(_BLOCKS), "sums": blocks})
 
 
-def _log_count_ratios(examples: DataFrame, orders: tuple[int, ...], min_evidence: float) -> np.ndarray:
-    """Per slot, the log of how much likelier a toxic text is to fill it than a clean one."""
-    is_toxic = F.col("toxic") == 1
-    n_clean, n_toxic = examples.agg(F.count_if(~is_toxic), F.count_if(is_toxic)).first()
-    ratios = np.zeros(_SLOTS)
-    if not n_clean or not n_toxic:
-        return ratios
-    counts = (
-        examples.mapInArrow(partial(_count_slots, orders=orders), "slot long, clean long, toxic long")
-        .groupBy("slot")
-        .agg(F.sum("clean"), F.sum("toxic"))
-        .toArrow()
-    )
-    slot, clean, toxic = (column.to_numpy() for column in counts.columns)
-    share = (clean + toxic) / (n_clean + n_toxic)
-    observed = np.array([clean, toxic, n_clean - clean, n_toxic - toxic], float)
-    expected = np.array([n_clean * share, n_toxic * share, n_clean * (1 - share), n_toxic * (1 - share)])
-    surprise = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    evidence = 2 * (observed * np.log(surprise)).sum(axis=0)
-    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    ratios[slot] = np.where(evidence >= min_evidence, ratio, 0)
-    return ratios
-
-
-def _slots_in_use(spark: SparkSession, orders: tuple[int, ...], in_use: np.ndarray) -> Column:
+def _compare_sums(
+    batches: Iterable[pa.RecordBatch], totals: np.ndarray, min_evidence: float
+) -> Iterator[pa.RecordBatch]:
+    """The ratios that are more than chance, given the ``totals`` of clean and of toxic texts."""
+    width, blocks = _SLOTS // _BLOCKS, defaultdict(float)
+    for batch in batches:
+        for block, packed in zip(batch["block"].to_pylist(), batch["sums"], strict=True):
+            sums = np.frombuffer(pa.decompress(packed.as_py(), 8 * width, "zstd"), np.uint32)
+            blocks[block] += sums.reshape(width, 2) * _UNIT
+    for block, sums in blocks.items():
+        share = sums.sum(axis=1, keepdims=True) / totals.sum()
+        observed = np.hstack([sums, totals - sums])
+        expected = np.hstack([totals * share, totals * (1 - share)])
+        surprise = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
+        kept = np.flatnonzero(2 * (observed * np.log(surprise)).sum(axis=1) >= min_evidence)
+        clean, toxic = np.log((sums[kept] + 1) / (totals + 2)).T
+        yield pa.record_batch({"slot": block * width + kept, "ratio": toxic - clean})
+
+
+def _features_in_use(spark: SparkSession, orders: tuple[int, ...], in_use: np.ndarray) -> Column:
     shared = spark.sparkContext.broadcast(in_use)
 
-    @F.arrow_udf("array<int>")
-    def slots(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<slot int, value double>>")
+    def features(texts: pa.Array) -> pa.Array:
         parts = []
         for rows in arrays.stretches(texts):
-            row, slot = _features(texts[rows], orders, shared.value)
-            offsets = np.searchsorted(row, np.arange(len(texts[rows]) + 1))
-            parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), slot.astype(np.int32)))
+            row, slot, value = _features(texts[rows], orders, shared.value)
+            offsets = np.searchsorted(row, np.arange(len(texts[rows]) + 1)).astype(np.int32)
+            pairs = pa.StructArray.from_arrays([slot.astype(np.int32), value], ["slot", "value"])
+            parts.append(pa.ListArray.from_arrays(offsets, pairs))
         return pa.concat_arrays(parts)
 
-    return slots("text")
+    return features("text")
 
 
 def _regress(
-    row: np.ndarray, column: np.ndarray, scale: np.ndarray, labels: np.ndarray, penalty: float
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """Penalised logistic regression on sparse features, by Newton steps with conjugate gradients.
+    """The bias and coefficients of a penalised logistic regression on a sparse matrix.
 
-    The feature in ``row[i]`` and ``column[i]`` has the value ``scale[column[i]]``.
+    Takes Newton steps, each solved by conjugate gradients, until they gain next to nothing.
     """
-    n_rows = len(labels)
-    row = np.append(row, np.arange(n_rows))
-    column, scale = np.append(column, np.full(n_rows, len(scale))), np.append(scale, 1.0)
+    n_rows, n_columns = len(labels), column.max(initial=-1) + 2
+    row, value = np.append(row, np.arange(n_rows)), np.append(value, np.ones(n_rows))
+    column = np.append(column, np.full(n_rows, n_columns - 1))
 
     def forward(coefficients: np.ndarray) -> np.ndarray:
-        return np.bincount(row, (coefficients * scale)[column], n_rows)
+        return np.bincount(row, coefficients[column] * value, n_rows)
 
     def backward(per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(column, per_row[row], len(scale)) * scale
+        return np.bincount(column, per_row[row] * value, n_columns)
 
     def loss(coefficients: np.ndarray) -> float:
-        odds = forward(coefficients)
+        odds = _PRIOR_ODDS + forward(coefficients)
         return (np.logaddexp(0, odds) - labels * odds).sum() + penalty / 2 * (coefficients**2).sum()
 
-    fitted = np.zeros(len(scale))
+    fitted = np.zeros(n_columns)
     while True:
-        chance = _sigmoid(forward(fitted))
+        chance = _sigmoid(_PRIOR_ODDS + forward(fitted))
         descent, curvature = backward(labels - chance) - penalty * fitted, chance * (1 - chance)
-        step, residual, direction = np.zeros(len(scale)), descent, descent
-        while (error := residual @ residual) > 1e-3 * (descent @ descent):
+        step, residual, direction = np.zeros(n_columns), descent, descent
+        while (error := residual @ residual) > 1e-2 * (descent @ descent):
             bent = backward(curvature * forward(direction)) + penalty * direction
             stride = error / (direction @ bent)
             step, residual = step + stride * direction, residual - stride * bent
             direction = residual + (residual @ residual) / error * direction
         before = loss(fitted)
-        if step @ descent <= 1e-6 * (before + 1):
-            return float(fitted[-1]), fitted[:-1]
+        if step @ descent <= 1e-5 * (before + 1):
+            return _PRIOR_ODDS + float(fitted[-1]), fitted[:-1]
         while loss(fitted + step) > before - 1e-4 * (step @ descent):
             step /= 2
         fitted += step
