@@ -6,9 +6,9 @@ length, so none has to fit in memory. Ordinary conversations make one part.
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -41,8 +41,12 @@ class ChatFormat:
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
             raise ValueError("A control string needs two characters or more, and no backslash.")
 
-    def escape_pattern(self) -> re.Pattern:
-        """Matches each character after which a backslash is put."""
+    def escape(self, text: str) -> str:
+        """The text without any control string."""
+        return self._escaped_after.sub(r"\g<0>\\", text)
+
+    @cached_property
+    def _escaped_after(self) -> re.Pattern:
         heads = (f"{re.escape(s[0])}(?={re.escape(s[1:])})" for s in self.control_strings)
         return re.compile("|".join([r"\\", *heads]), re.IGNORECASE)
 
@@ -114,7 +118,7 @@ def format_conversations(
         .withColumn("place", F.col("offset") + F.row_number().over(in_block) - 1)
         .select("conv_id", "place", "length", "role", "text")
     )
-    render = partial(_parts, template=template, escapes=chat_format.escape_pattern(), size=part_chars)
+    render = partial(_parts, template=template, escape=chat_format.escape, size=part_chars)
     columns = "first_turn long, n_turns long, formatted string, loss_spans array<array<long>>"
     return _map_rows(placed, "text", render, columns)
 
@@ -157,7 +161,7 @@ class _Part:
         return self.conv_id, self.first_turn, self.n_turns, "".join(self.texts), spans
 
 
-def _parts(turns: Iterable[dict], template: Template, escapes: re.Pattern, size: int) -> Iterator[tuple]:
+def _parts(turns: Iterable[dict], template: Template, escape: Callable, size: int) -> Iterator[tuple]:
     part = None
     for turn in turns:
         if part and (part.length >= size or not part.continues_with(turn)):
@@ -165,8 +169,8 @@ def _parts(turns: Iterable[dict], template: Template, escapes: re.Pattern, size:
             part = None
         part = part or _Part(turn["conv_id"], turn["place"])
         fields = {
-            "role": escapes.sub(r"\g<0>\\", turn["role"]),
-            "content": escapes.sub(r"\g<0>\\", turn["text"]),
+            "role": escape(turn["role"]),
+            "content": escape(turn["text"]),
             "index0": turn["place"],
             "index": turn["place"] + 1,
             "length": turn["length"],

@@ -63,8 +63,9 @@ class Node(NamedTuple):
     """A node of the syntax tree.
 
     Expressions are a ``constant`` or a ``field`` (named by ``value``), or a ``call`` of ``value``
-    on the children. Statements ``emit`` their child, or are a ``block``, ``generation`` or
-    ``loop`` of statements. A ``choice`` of a condition and two branches may be either.
+    on the children. Statements are ``text``, ``emit`` their child, or are a ``block``,
+    ``generation`` or ``loop`` of statements.
+    A ``choice`` of a condition and two branches may be either.
     """
 
     kind: str
@@ -93,7 +94,10 @@ def fold(node: Node) -> Node:
     """The tree with all that does not depend on a turn worked out, and adjacent texts joined."""
     children = tuple(map(fold, node.children))
     if node.kind == "call" and all(child.kind == "constant" for child in children):
-        return Node("constant", node.value(*(child.value for child in children)))
+        try:
+            return Node("constant", node.value(*(child.value for child in children)))
+        except (TypeError, ZeroDivisionError) as error:
+            raise TemplateError(f"An expression cannot be worked out: {error}.") from error
     if node.kind == "choice" and children[0].kind == "constant":
         return children[1] if children[0].value else children[2]
     if node.kind == "emit" and children[0].kind == "constant":
