@@ -1,7 +1,19 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
+
+class Entry(NamedTuple):
+    """A file or folder, with its modification time in milliseconds since the epoch."""
+
+    name: str
+    path: str
+    modified: int
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,7 +37,28 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """The ``children`` of a folder with their full paths and times."""
+    system, location = _open(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    paths = ((status.getPath().toString(), status.getModificationTime()) for status in statuses)
+    found = (Entry(path.rpartition("/")[2], path, modified) for path, modified in paths)
+    return sorted(entry for entry in found if not entry.name.startswith(_HIDDEN))
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path in a form that does not depend on the working directory."""
+    system, location = _open(spark, path)
+    return path if location.isAbsolute() else system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _open(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not make {path}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

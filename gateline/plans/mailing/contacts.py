@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gateline import defaults
 from gateline.functions.columns import once
 from gateline.functions.text import title_case, tokens
+from gateline.sinks.drafts import replacing
 from gateline.sinks.quarantine import Sorted, write_with_quarantine
+from gateline.sources.delimited import is_undecodable
 from gateline.sources.deliveries import Deliveries
 
 
@@ -29,16 +31,16 @@ def recipients(addresses: DataFrame, report_code: str = defaults.REPORT_CODE) ->
 
 def write_contact_file(contacts: DataFrame, output: str) -> None:
     """Overwrite the headerless, tab-separated UTF-8 contact list in the folder ``output``."""
-    contacts.select("first_name", "email_address").write.csv(
-        f"{output}/{defaults.CONTACT_FILE}",
-        mode="overwrite",
-        sep="\t",
-        encoding="UTF-8",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    with replacing(contacts.sparkSession, f"{output}/{defaults.CONTACT_FILE}") as draft:
+        contacts.select("first_name", "email_address").write.csv(
+            draft,
+            sep="\t",
+            encoding="UTF-8",
+            escape='"',
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 def parse_contact_lines(lines: DataFrame) -> DataFrame:
@@ -56,15 +58,17 @@ def parse_contact_lines(lines: DataFrame) -> DataFrame:
 def load_contact_files(
     spark: SparkSession, folders: Sequence[str], output: str, missing_ok: bool = False
 ) -> Sorted:
-    """Load the folders' contact files into ``<output>/contacts``, setting short lines aside.
+    """Load the folders' contact files into ``<output>/contacts``.
 
-    Unless ``missing_ok``, at least one folder must have the file.
+    Lines that are too short or not UTF-8 are set aside. Unless ``missing_ok``, at least one folder
+    must have the file.
     """
     deliveries = Deliveries(spark, folders, encoding="UTF-8")
     if not missing_ok:
         deliveries.require(defaults.CONTACT_FILE)
     parsed = parse_contact_lines(deliveries.lines(defaults.CONTACT_FILE))
-    stored = write_with_quarantine(parsed, F.col("email_address").isNull(), f"{output}/contacts")
+    is_unusable = F.col("email_address").isNull() | is_undecodable()
+    stored = write_with_quarantine(parsed, is_unusable, f"{output}/contacts")
     return Sorted(
         stored.accepted.select("folder", "first_name", "email_address", "greeting_name"),
         stored.quarantined.select("folder", "line_text"),

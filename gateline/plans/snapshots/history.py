@@ -9,6 +9,7 @@ from gateline.functions.times import time_literal
 from gateline.plans.snapshots.changes import in_neighbour
 from gateline.plans.snapshots.timeline import SIGNOFF_KEY, signoff_states
 from gateline.rules import Rules
+from gateline.sinks.drafts import replacing
 from gateline.sources.tables import read_stored
 
 
@@ -35,7 +36,8 @@ def signoff_history(snapshots: DataFrame, log: DataFrame, rules: Rules) -> DataF
 def store_history(history: DataFrame, output: str) -> DataFrame:
     """Replace the table ``<output>/signoff_history`` and return it as stored."""
     path = f"{output}/signoff_history"
-    history.write.mode("overwrite").parquet(path)
+    with replacing(history.sparkSession, path) as draft:
+        history.write.parquet(draft)
     return read_stored(history.sparkSession, path, history.schema)
 
 

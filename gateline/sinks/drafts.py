@@ -2,9 +2,11 @@
 
 Output is written to a hidden draft beside its target and becomes visible with one rename, so the
 file system must rename folders atomically, as HDFS and POSIX file systems do. Nothing is ever
-deleted: the drafts of stopped runs stay under ``_drafts``, which Spark's readers skip.
+deleted: the drafts of stopped runs stay under ``_drafts`` and replaced output under ``_replaced``,
+both of which Spark's readers skip.
 """
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +27,30 @@ def reveal(spark: SparkSession, draft: str, target: str) -> None:
         filesystem.move(spark, draft, target)
 
 
+def set_aside(spark: SparkSession, path: str) -> str | None:
+    """Keep what is at ``path``, if anything, under ``_replaced`` instead, and tell where."""
+    if not filesystem.exists(spark, path):
+        return None
+    kept = posixpath.join(posixpath.dirname(path), "_replaced", uuid.uuid4().hex)
+    kept = posixpath.join(kept, posixpath.basename(path))
+    filesystem.move(spark, path, kept)
+    return kept
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a folder to write to. It takes the place of ``target`` only if the block succeeds."""
+    draft = new_draft(posixpath.dirname(target) or ".")
+    yield draft
+    previous = set_aside(spark, target)
+    try:
+        filesystem.move(spark, draft, target)
+    except BaseException:
+        if previous:
+            filesystem.move(spark, previous, target)
+        raise
+
+
 @contextmanager
 def drafting(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a folder to write to; it becomes ``<parent>/<name>`` if the block succeeds."""

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateline.sinks.drafts import replacing
 from gateline.sources.tables import read_stored
 
 
@@ -29,8 +30,8 @@ def by_disposition(stored: DataFrame) -> Sorted:
 
 
 def write_with_quarantine(rows: DataFrame, rejected: Column, path: str) -> Sorted:
-    """Replace the previous load at ``path`` and return both parts as stored."""
+    """Store a load at ``path`` and return both parts. If that fails, the previous load stays."""
     marked = with_disposition(rows, rejected)
-    writer = marked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("disposition").parquet(path)
+    with replacing(rows.sparkSession, path) as draft:
+        marked.write.partitionBy("disposition").parquet(draft)
     return by_disposition(read_stored(rows.sparkSession, path, marked.schema))

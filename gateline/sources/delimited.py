@@ -56,10 +56,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", once(fields))
 
 
+def is_undecodable() -> Column:
+    """Whether the line held bytes that its file's encoding does not have."""
+    return F.col("line_text").contains("\N{REPLACEMENT CHARACTER}")
+
+
 def rejection(width: Column | int) -> Column:
     """Why a split line cannot be loaded into ``width`` columns; null if it can."""
-    return F.when(F.col("fields").isNull(), "bad_quoting").when(
-        F.size("fields") > width, "too_many_fields"
+    return (
+        F.when(is_undecodable(), "bad_encoding")
+        .when(F.col("fields").isNull(), "bad_quoting")
+        .when(F.size("fields") > width, "too_many_fields")
     )
 
 

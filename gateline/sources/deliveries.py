@@ -1,9 +1,11 @@
 """Text files in delivery folders, read as rows of ``folder``, ``file_name`` and ``line_text``.
 
 A delivered file may also be a folder of that name holding any number of parts. ``folder`` is the
-name of the delivery folder, without the path that leads to it.
+name of the delivery folder, without the path that leads to it. In UTF-8 files, bytes that cannot be
+decoded become the replacement character, by which loads know to set the line aside.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -77,10 +79,14 @@ def stream_lines(
 def _decoded(raw: DataFrame, file_name: str, encoding: str) -> DataFrame:
     # The text source passes bytes through untouched, so files stay splittable in any encoding
     # that ends lines as ASCII does.
+    if codecs.lookup(encoding).name == "utf-8":
+        text = F.make_valid_utf8("value")
+    else:
+        text = F.decode(F.col("value").cast("binary"), encoding)
     return raw.select(
         _delivery_folder(file_name).alias("folder"),
         F.lit(file_name).alias("file_name"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
+        text.alias("line_text"),
     )
 
 
