@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline.functions.columns import sum_if
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import join_on_few_keys
 from gateline.workspace import materialize
 
 # A set changes cluster only if that brings it nearer by more than this, which rules out cycles.
@@ -47,6 +47,7 @@ def _with_nearest(sets: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     counts = entries.groupBy("item").agg(
         *(sum_if(F.col("cluster_id") == k, "weight").alias(name) for k, name in columns.items())
     )
+    counts = materialize(counts)
     squares = (F.sum(F.col(n).cast("decimal(18)") * F.col(n)).alias(n) for n in columns.values())
 
     def option(cluster: int) -> Column:
@@ -58,7 +59,7 @@ def _with_nearest(sets: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
 
     nearest = F.array_min(F.array(*map(option, sizes)))["cluster"]
     return (
-        join_skewed(entries, counts, ["item"])
+        join_on_few_keys(entries, counts, ["item"])
         .groupBy(*identity)
         .agg(F.collect_list("item").alias("items"), *(F.sum(n).alias(n) for n in columns.values()))
         .withColumn("squares", counts.agg(F.struct(*squares)).scalar())

@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Over how many tasks a salted key is spread at first. Adaptive execution may split them further.
+_SALTS = 64
+
 
 def join_skewed(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
@@ -26,6 +29,21 @@ def join_skewed(
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], is_hot: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the keys for which ``is_hot`` holds on both sides.
+
+    Their entries in ``other`` are copied once per salt. A row's salt is the task that reads it,
+    which parts even copies of one row and is the same when that task is retried.
+    """
+    salts = min(_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    left, right = rows.withColumn("_salt", salt), other.withColumn("_salt", all_salts)
+    return join_skewed(left, right, [*on, "_salt"], how).drop("_salt")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

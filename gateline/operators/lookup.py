@@ -2,25 +2,30 @@
 
 A summary that is small is broadcast. Otherwise the feed is split: hot keys are looked up in a
 broadcast of just their entries, so their rows are never shuffled, and the rest take a shuffled
-join. Hot keys are found by counting rows, because adaptive execution sees skew in compressed
-bytes and overlooks a key whose rows are mostly copies.
+join. If even those entries are too large, the hot keys are salted instead. Hot keys are found by
+counting rows, because adaptive execution sees skew in compressed bytes and overlooks a key whose
+rows are mostly copies.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateline.functions.columns import is_true
-from gateline.operators.joins import join_skewed
+from gateline.operators.joins import join_salted, join_skewed
 from gateline.sources.schemas import SERIAL
 from gateline.workspace import materialize
 
 # What may be broadcast once it has been measured, rather than estimated from compressed files.
 MAX_MEASURED_BYTES = 64 << 20
 
+# Hot keys steer plans and never results, so a feed's are counted once for as long as it is in use.
+_HOT_KEYS: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -28,12 +33,14 @@ class Lookup:
 
     Attributes:
         is_small: Whether all of the table may be broadcast.
-        is_hot: If not, the condition for the hot keys, provided that their entries may be.
+        is_hot: If not, the condition for the hot keys, if there are any.
+        hot_is_small: Whether the entries of those keys may be broadcast.
     """
 
     table: DataFrame
     is_small: bool
     is_hot: Column | None = None
+    hot_is_small: bool = False
 
     @classmethod
     def for_feed(cls, feed: DataFrame, table: DataFrame, key: str = SERIAL) -> Self:
@@ -48,9 +55,10 @@ class Lookup:
         if _broadcast_threshold(table) > 0 and _fits(table):
             return cls(table, is_small=True)
         hot = hot_keys(feed, key)
+        if not hot:
+            return cls(table, is_small=False)
         is_hot = F.col(key).isin(hot)
-        can_split = bool(hot) and _fits(table.where(is_hot))
-        return cls(table, is_small=False, is_hot=is_hot if can_split else None)
+        return cls(table, is_small=False, is_hot=is_hot, hot_is_small=_fits(table.where(is_hot)))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` to the table, on columns that include the key."""
@@ -58,6 +66,8 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         if self.is_hot is None:
             return join_skewed(rows, self.table, on, how)
+        if not self.hot_is_small:
+            return join_salted(rows, self.table, on, self.is_hot, how)
         hot_entries = F.broadcast(self.table.where(self.is_hot))
         in_place = rows.where(self.is_hot).join(hot_entries, list(on), how)
         shuffled = join_skewed(rows.where(~is_true(self.is_hot)), self.table, on, how)
@@ -67,20 +77,36 @@ class Lookup:
 def join_on_few_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join on a key with too few values for a shuffle to spread, such as a sheet.
 
-    ``table`` must be cheap to read again. It is broadcast if it is small, and otherwise left to
-    adaptive execution to split.
+    ``table`` must be cheap to read again. It is broadcast if it is small. Otherwise the keys that
+    hold more than a task's share of ``rows`` are salted.
     """
-    if _is_known_small(table) or _fits(table):
+    if may_broadcast(table):
         return rows.join(F.broadcast(table), list(on))
-    return join_skewed(rows, table, on)
+    key = F.xxhash64(*on)
+    return join_salted(rows, table, on, key.isin(hot_keys(rows.select(key.alias("key")), "key")))
+
+
+def with_each(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Each of ``rows`` with each row of a list, such as the templates, that is cheap to read."""
+    one_key = {"_each": F.lit(0)}
+    paired = join_on_few_keys(rows.withColumns(one_key), table.withColumns(one_key), ["_each"])
+    return paired.drop("_each")
+
+
+def may_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows the table to be small, or it measures so."""
+    return _is_known_small(table) or _fits(table)
 
 
 def hot_keys(feed: DataFrame, key: str) -> list:
     """The keys with more rows than a task's fair share, of which there are fewer than tasks."""
     tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = feed.where(F.col(key).isNotNull()).groupBy(key).count()
-    fair_share = counts.agg(F.sum("count") / tasks).scalar()
-    return [value for value, _ in counts.where(F.col("count") > fair_share).collect()]
+    known = _HOT_KEYS.setdefault(feed, {})
+    if (key, tasks) not in known:
+        counts = feed.where(F.col(key).isNotNull()).groupBy(key).count()
+        hot = counts.where(F.col("count") > counts.agg(F.sum("count") / tasks).scalar())
+        known[key, tasks] = [value for value, _ in hot.collect()]
+    return known[key, tasks]
 
 
 def _fits(table: DataFrame) -> bool:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gateline.functions.columns import once
 from gateline.functions.text import normalized
-from gateline.operators.joins import join_skewed, union_all
+from gateline.operators.joins import union_all
+from gateline.operators.lookup import join_on_few_keys
 from gateline.rules import Rules
 from gateline.sources.schemas import CHECK, COMPONENT, SERIAL, STATION
 from gateline.sources.tables import UnitFeeds
@@ -53,8 +54,9 @@ def near_miss_names(feeds: UnitFeeds, rules: Rules, max_distance: int = 2) -> Da
         .withColumn("meant", normalized("rule_name"))
         .withColumn("size", F.explode(F.sequence(size - max_distance, size + max_distance)))
     )
+    texts = texts.withColumn("size", F.length("typed"))
     return (
-        join_skewed(texts.withColumn("size", F.length("typed")), names, ["rule_kind", "size"])
+        join_on_few_keys(texts, names, ["rule_kind", "size"])
         .withColumn("edit_distance", F.levenshtein("typed", "meant"))
         .where(F.col("edit_distance") <= max_distance)
         .groupBy("rule_kind", "feed_text", "row_count")

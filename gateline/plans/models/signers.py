@@ -11,7 +11,7 @@ from gateline.functions.text import is_blank
 from gateline.functions.times import shift
 from gateline.operators.cohort import report_rows
 from gateline.operators.gate import audited_rows
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import join_on_few_keys
 from gateline.plans.audit.signoffs import signoff_bursts
 from gateline.rules import Rules
 from gateline.sources.schemas import CLOCK, STATION
@@ -51,7 +51,7 @@ def signer_anomaly_scores(status: DataFrame, rules: Rules) -> DataFrame:
     strongest = F.greatest(
         *(F.struct(F.col(f"{h}_z").alias("z"), F.lit(h).alias("habit")) for h in HABITS)
     )
-    scored = join_skewed(habits, peers, ["home"]).withColumns(z_scores)
+    scored = join_on_few_keys(habits, materialize(peers), ["home"]).withColumns(z_scores)
     return scored.select(
         CLOCK,
         "home.plant_code",
@@ -101,7 +101,7 @@ def _station_habits(tallies: DataFrame) -> DataFrame:
     usually_late = F.sum(signoffs * F.col("late_rate"))
     usually_untimed = F.sum(signoffs * F.col("untimed_rate"))
     return (
-        join_skewed(own, stations, ["plant", STATION])
+        join_on_few_keys(own, materialize(stations), ["plant", STATION])
         .groupBy(CLOCK)
         .agg(
             F.max(F.struct("at_plant", "plant"))["plant"].alias("home"),
@@ -121,7 +121,7 @@ def _plant_habits(signers: DataFrame) -> DataFrame:
     )
     timed, plant_timed = (_total(F.col(of + name) for name in _SHIFTS) for of in ("", "plant_"))
     overlap = _total(F.least(F.col(n) / timed, F.col(f"plant_{n}") / plant_timed) for n in _SHIFTS)
-    return join_skewed(signers, usual, ["home"]).withColumns(
+    return join_on_few_keys(signers, materialize(usual), ["home"]).withColumns(
         {
             "bursts": _excess(F.col("burst_count"), F.col("signoff_count") * F.col("burst_rate")),
             "shift_mix": F.when(timed > 0, _distance(overlap, timed)).otherwise(0.0),

@@ -10,7 +10,8 @@ from gateline.functions.columns import is_true
 from gateline.functions.times import week_start
 from gateline.operators.cells import dated_marks, is_gap, labelled, open_items, serial_gaps
 from gateline.operators.cohort import UNIT, cohort
-from gateline.operators.joins import join_skewed, union_all
+from gateline.operators.joins import union_all
+from gateline.operators.lookup import join_on_few_keys
 from gateline.operators.matrix import complete_count, item_totals
 from gateline.plans.report.matrices import report_cells, station_cells, station_compliance
 from gateline.rules import Rules
@@ -131,7 +132,7 @@ def gap_cooccurrence(feeds: UnitFeeds, rules: Rules, min_units: int = 2) -> Data
         .agg(F.count_distinct(*UNIT).alias("open_units"))
         .where(F.col("open_units") >= min_units)
     )
-    baskets = open_items(join_skewed(gaps, common, item), "open_units")
+    baskets = open_items(join_on_few_keys(gaps, materialize(common), item), "open_units")
     pairs = (
         baskets.where(F.size("items") > 1)
         .groupBy(rules.family(), "items")
@@ -145,7 +146,7 @@ def gap_cooccurrence(feeds: UnitFeeds, rules: Rules, min_units: int = 2) -> Data
     units = cohort(feeds.status, rules).groupBy(rules.family()).agg(F.count("*").alias("units"))
     observed = F.col("both_count").cast("double") * F.col("units")
     expected = F.col("a.open_units").cast("double") * F.col("b.open_units")
-    return join_skewed(pairs, units, ["family"]).select(
+    return join_on_few_keys(pairs, materialize(units), ["family"]).select(
         "family",
         F.col("a.item_kind").alias("kind_a"),
         F.col("a.item_label").alias("label_a"),

@@ -90,7 +90,9 @@ def hot_status(spark, signed_at: Column, count: int) -> DataFrame:
     return hot.unionByName(table(spark, "unit_status", gates), allowMissingColumns=True)
 
 
-def test_copies_of_one_row_stay_spread_over_tasks_in_the_gate_audit(huge, rules):
+@pytest.mark.parametrize("most_bytes", [lookup.MAX_MEASURED_BYTES, 0])
+def test_copies_of_one_row_stay_spread_in_the_gate_audit(huge, rules, monkeypatch, most_bytes):
+    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", most_bytes)
     status = hot_status(huge, F.lit(f"{DAY} 13:00:00"), 80_000)
     with default_settings(huge, {"spark.sql.adaptive.enabled": "false"}):
         audited = audited_rows(status, rules).withColumn("task", F.spark_partition_id())
@@ -98,6 +100,14 @@ def test_copies_of_one_row_stay_spread_over_tasks_in_the_gate_audit(huge, rules)
     assert sum(per_task.values()) == 80_000 and max(per_task.values()) <= 30_000
 
 
+def test_a_join_on_one_key_is_salted_when_nothing_may_be_broadcast(huge, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", 0)
+    with default_settings(huge, {"spark.sql.adaptive.enabled": "false"}):
+        paired = lookup.with_each(huge.range(80_000, numPartitions=8), huge.range(2).toDF("other"))
+        per_task = dict(paired.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 160_000 and max(per_task.values()) <= 60_000
+
+
 def test_a_hot_serial_too_large_to_broadcast_is_split_adaptively(huge, rules, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", 0)
     moment = time_literal(at("06:00")) + F.make_dt_interval(secs=F.col("id"))
