@@ -4,23 +4,27 @@ The stored model is a table of one ``weight`` per ``trait``, which an engineer c
 log-odds are the sum of its traits' weights, so null or unseen values need no special care.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateline import filesystem
+from gateline.operators.lookup import join_on_few_keys, may_broadcast
+from gateline.sinks.drafts import replacing
 from gateline.sources.literals import literal_table
 from gateline.workspace import materialize
 
 # The trait that every case has; its weight is the intercept.
 BASE = "base"
-MAX_TRAITS = 1 << 16
-# Each iteration is a pass over the data, and accuracy on later weeks stops improving by here.
-_ITERATIONS = 25
+# Stands in for "no limit" where Spark ML asks for one.
+_ALL = 2**31 - 1
+# The fit ends when the gradient, or the gain in likelihood, falls below this share of the loss.
+_TOLERANCE = 1e-3
 # Decimals add up exactly, and three of them hide the noise of fitting in parallel.
 _WEIGHT = "decimal(9, 3)"
 
@@ -76,7 +80,8 @@ class RiskModel:
         weights = self._fit(materialize(anchors.union(observed).hint("rebalance")))
         table = literal_table(spark, sorted(weights.items()), "trait string, weight double")
         rounded = table.withColumn("weight", F.col("weight").cast(_WEIGHT))
-        rounded.coalesce(1).write.parquet(self._path(output), mode="overwrite")
+        with replacing(spark, self._path(output)) as draft:
+            rounded.coalesce(1).write.parquet(draft)
 
     def weights(self, spark: SparkSession, output: str) -> DataFrame:
         """What ``train`` stored."""
@@ -85,25 +90,31 @@ class RiskModel:
         return spark.read.schema(f"trait string, weight {_WEIGHT}").parquet(self._path(output))
 
     def score(self, cases: DataFrame, output: str) -> DataFrame:
-        """The cases' risks under the stored model. ``MAX_TRAITS`` bounds what is broadcast."""
+        """The cases' risks under the stored model.
+
+        Each case is scored within its row, unless the model measures too large to send to tasks.
+        """
         weights = self.weights(cases.sparkSession, output)
         shown = [name for name in (*self.key, self.outcome) if name in cases.columns]
-        return (
-            cases.select(*shown, F.explode(self._all_traits()).alias("trait"))
-            .join(F.broadcast(weights), "trait")
-            .groupBy(shown)
-            .agg((1 / (1 + F.exp(-F.sum("weight")))).alias(self.risk))
-        )
+        cases = cases.select(*shown, F.array_compact(self._all_traits()).alias("traits"))
+        if may_broadcast(weights):
+            scored = _with_log_odds(cases, dict(weights.collect()))
+        else:
+            traits = cases.select(*shown, F.explode("traits").alias("trait"))
+            weighted = join_on_few_keys(traits, weights, ["trait"])
+            scored = weighted.groupBy(shown).agg(F.sum("weight").alias("log_odds"))
+        return scored.select(*shown, (1 / (1 + F.exp(-F.col("log_odds")))).alias(self.risk))
 
     def _fit(self, examples: DataFrame) -> dict[str, float]:
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL)
         encoding = encoder.fit(examples)
         (total,) = examples.agg(F.sum("count")).first()
         fitted = LogisticRegression(
             weightCol="count",
             standardization=False,
             regParam=1 / (total * self.prior_spread**2),
-            maxIter=_ITERATIONS,
+            maxIter=_ALL,
+            tol=_TOLERANCE,
         ).fit(encoding.transform(examples))
         weights = dict(zip(encoding.vocabulary, fitted.coefficients.toArray(), strict=True))
         weights[BASE] += fitted.intercept
@@ -114,3 +125,14 @@ class RiskModel:
 
     def _path(self, output: str) -> str:
         return f"{output}/{self.risk}_model"
+
+
+def _with_log_odds(cases: DataFrame, weights: dict) -> DataFrame:
+    """Add up the weights of each case's ``traits``, in whole thousandths so that it is exact."""
+    encoder = CountVectorizerModel.from_vocabulary(list(weights), "traits", "features")
+    thousandths = json.dumps([int(weight * 1000) for weight in weights.values()])
+    by_index, features = F.from_json(F.lit(thousandths), "array<bigint>"), F.col("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda i, n: by_index[i] * n)
+    total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    encoded = encoder.transform(cases).withColumn("features", F.unwrap_udt(features))
+    return encoded.withColumn("log_odds", total / 1000)

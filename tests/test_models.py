@@ -5,15 +5,17 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gateline import Tables
 from gateline.defaults import FIRST_SCORED_DAY
-from gateline.plans.models import queries, risks, sql
+from gateline.plans.models import classifier, queries, risks, sql
 from gateline.plans.models.gap_patterns import gap_pattern_clusters
 from gateline.plans.models.signers import signer_anomaly_scores
 from tests.builders import signoff, table
 from tests.comparison import assert_same, rows_of, run_sql
+from tests.plans import explained
 
 RISKS = {
     "late": (queries.late_signoff_risk_model, risks.LATE_SIGNOFF, sql.LATE_SIGNOFF_CASES),
@@ -68,6 +70,21 @@ def test_a_stored_model_is_reproducible_and_blind_to_new_signatures(spark, sampl
     assert_same(model.score(new_days, output), scored.drop_columns("is_late"))
 
 
+def test_every_trait_is_kept_and_cases_are_scored_without_a_shuffle(spark, output, monkeypatch):
+    def traits() -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(700)), lambda n: F.concat_ws(":", "id", n))
+
+    model = classifier.RiskModel(["id"], "is_bad", "risk", ["id"], traits)
+    cases = spark.range(100).withColumn("is_bad", F.col("id") % 2 == 0)
+    model.train(cases, output)
+    assert model.weights(spark, output).count() == 70_001
+    scored = model.score(cases, output)
+    assert "Exchange" not in explained(scored)
+    assert all(row.is_bad == (row.risk > 0.5) for row in scored.collect())
+    monkeypatch.setattr(classifier, "may_broadcast", lambda _: False)
+    assert_same(model.score(cases, output), scored)
+
+
 @pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir"])
 def test_gap_clusters_are_settled_and_beat_grouping_by_the_commonest_items(spark, request, tables):
     folder, unit = request.getfixturevalue(tables), ["report_date", "unit_serial_number"]
