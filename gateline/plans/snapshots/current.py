@@ -7,8 +7,9 @@ from gateline.plans.snapshots import timeline
 from gateline.plans.snapshots.ledger import Ledger
 from gateline.plans.snapshots.timeline import SIGNOFF_KEY, SNAPSHOT
 from gateline.rules import Rules
-from gateline.sinks.keyed import KeyedTable
+from gateline.sinks.keyed import BY_SERIAL, KeyedTable
 from gateline.sinks.partitions import overwrite_partitions
+from gateline.workspace import materialize
 
 _SCHEMA = """
     unit_serial_number string, work_station_description string,
@@ -26,15 +27,15 @@ def upsert_snapshots(snapshots: DataFrame, log: DataFrame, rules: Rules, output:
     or station are set aside in ``<output>/keyless``.
     """
     spark = snapshots.sparkSession
-    table = KeyedTable(spark, f"{output}/current", _SCHEMA, SIGNOFF_KEY)
+    table = KeyedTable(spark, f"{output}/current", _SCHEMA, SIGNOFF_KEY, BY_SERIAL)
     ledger = Ledger(spark, f"{output}/current_ledger")
     for pending in ledger.backlog(log):
         rows = pending.rows_in(snapshots)
         overwrite_partitions(rows.where(~timeline.has_key()), f"{output}/keyless", SNAPSHOT)
         changes, versions = _merged(_sightings(pending.dated(rows), rules)), table.versions()
         if versions:
-            known = table.read().join(changes, list(SIGNOFF_KEY), "left_semi")
-            changes = _merged(changes.unionByName(known))
+            changes = materialize(changes)
+            changes = _merged(changes.unionByName(table.rows_for(changes)))
         table.upsert(changes, max(versions, default=-1) + 1)
         ledger.record(pending.log)
 

@@ -1,6 +1,6 @@
 """Upserts into plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,39 +8,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gateline import filesystem
-from gateline.operators.joins import union_all
-from gateline.sinks.drafts import drafting
+from gateline.sinks.drafts import new_draft, set_aside
 from gateline.sources.literals import literal_table
+from gateline.sources.schemas import SERIAL
+
+# Serials are issued in order, so the units that are in work at one time fall into few of these.
+BY_SERIAL = f"pmod(xxhash64(left({SERIAL}, length({SERIAL}) - 4)), 64)"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A stored table with one current row per key, divided into parts that change separately.
+
+    An upsert adds a folder ``part=<p>/version=<n>`` to each part that its rows fall in, and readers
+    take the newest row of each key. The first time that a part changes within each stretch of
+    ``compact_every`` versions it is written whole, which bounds what a reader opens and lets its
+    older folders be expired. Other parts are neither read nor written.
+
+    A version counts once it is listed under ``_committed`` and then never changes, so an upsert
+    can be replayed after a stop. There must be only one writer.
 
-    Each upsert adds a folder ``version=<n>`` holding only its own rows, and readers take the
-    newest row of each key. Once in ``compact_every`` versions the whole table is written instead,
-    which bounds what a reader opens and lets older folders be expired. Versions appear atomically
-    and never change, so an upsert can be replayed after a stop. There must be only one writer.
+    Attributes:
+        part: SQL over the key that gives a row's part: a date or a small integer, never null.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    part: str = "0"
     compact_every: int = 16
 
     def versions(self) -> list[int]:
-        names = filesystem.children(self.spark, self.path)
-        return sorted(int(name.removeprefix("version=")) for name in names)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given version."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        live = [v for v in versions if self._generation(v) == self._generation(versions[-1])]
-        rows = self._rows(live)
-        if len(live) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col("removed")).drop("removed", "version")
+        return sorted(map(int, self._values_in(f"{self.path}/_committed")))
+
+    def read(self, before: int | None = None, parts: Iterable | None = None) -> DataFrame:
+        """The current rows, or those before the given version, of all parts or of some."""
+        parts = self._values_in(self.path) if parts is None else set(parts)
+        folders = self._live_folders(parts, before)
+        return self._current(self._rows(folders), folders)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that ``keys`` hold, which are read twice."""
+        parts = [part for (part,) in keys.selectExpr(self.part).distinct().collect()]
+        folders = self._live_folders(parts, None)
+        return self._current(self._rows(folders).join(keys, list(self.key), "left_semi"), folders)
 
     def upsert(self, rows: DataFrame, version: int, remove: Column | None = None) -> None:
         """Insert or overwrite ``rows``, one per key; those that meet ``remove`` delete their key.
@@ -49,28 +61,85 @@ class KeyedTable:
         """
         removed = (F.lit(False) if remove is None else remove).alias("removed")
         changes = rows.select(*StructType.fromDDL(self.schema).names, removed)
-        earlier = {self._generation(v) for v in self.versions() if v < version}
-        if self._generation(version) not in earlier:
-            whole = self._on_top_of_stored(changes, version) if earlier else changes
-            changes = whole.where(~F.col("removed"))
-        with drafting(self.spark, self.path, f"version={version}") as draft:
-            changes.sortWithinPartitions(*self.key, "removed").write.parquet(draft)
-
-    def _on_top_of_stored(self, changes: DataFrame, version: int) -> DataFrame:
-        stored = self.read(before=version).withColumn("removed", F.lit(False))
-        layers = (rows.withColumn("version", F.lit(n)) for n, rows in enumerate([stored, changes]))
-        return self._newest(union_all(layers)).drop("version")
+        # Even a replayed batch is written out, since a stream expects all of it to be read.
+        draft = self._drafted(changes.withColumn("part", F.expr(self.part)))
+        if version in self.versions():
+            return
+        drafts = dict.fromkeys(self._values_in(draft), draft)
+        stale = [
+            (part, number)
+            for part, number in self._live_folders(drafts, version)
+            if self._generation(number) != self._generation(version)
+        ]
+        if stale:
+            parts = {part for part, _ in stale}
+            drafts |= dict.fromkeys(parts, self._compacted(stale, draft, version))
+        self._commit(drafts, version)
+
+    def _commit(self, drafts: Mapping[str, str], version: int) -> None:
+        """Move each part's draft into place, and only then list the version."""
+        marker = f"{self.path}/_begun/version={version}"
+        if filesystem.exists(self.spark, marker):
+            # A try that was stopped may have reached other parts than this one does.
+            for part in self._values_in(self.path):
+                set_aside(self.spark, self._folder(part, version))
+        filesystem.make_folder(self.spark, marker)
+        for part, draft in drafts.items():
+            filesystem.move(self.spark, f"{draft}/part={part}", self._folder(part, version))
+        self._list(marker, version)
+
+    def _list(self, marker: str, version: int) -> None:
+        filesystem.move(self.spark, marker, f"{self.path}/_committed/version={version}")
+
+    def _compacted(self, stored: Collection[tuple[str, int]], draft: str, version: int) -> str:
+        """A draft of the whole parts. New deletions stay in it, so that no part comes out empty."""
+        folders = {f"{draft}/part={part}" for part, _ in stored}
+        changes = self._reader(draft).parquet(*folders).withColumn("version", F.lit(version))
+        newest = self._newest(self._rows(stored).unionByName(changes))
+        kept = newest.where(~F.col("removed") | (F.col("version") == version))
+        return self._drafted(kept.drop("version"))
+
+    def _drafted(self, rows: DataFrame) -> str:
+        draft = new_draft(self.path)
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(draft)
+        return draft
 
     def _generation(self, version: int) -> int:
-        """Versions of one generation are read together; the first of them holds all rows."""
+        """A part's versions of one generation are read together; the first holds all its rows."""
         return version // self.compact_every
 
-    def _rows(self, versions: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, removed boolean, version bigint"
-        if not versions:
-            return literal_table(self.spark, [], schema)
-        folders = [f"{self.path}/version={version}" for version in versions]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+    def _live_folders(self, parts: Iterable, before: int | None) -> list[tuple[str, int]]:
+        """The part and version of each folder that the parts' rows are read from."""
+        committed = {number for number in self.versions() if before is None or number < before}
+        folders = []
+        for part in parts:
+            own = committed.intersection(map(int, self._values_in(f"{self.path}/part={part}")))
+            newest = max(map(self._generation, own), default=None)
+            folders += [(part, number) for number in own if self._generation(number) == newest]
+        return folders
+
+    def _values_in(self, folder: str) -> list[str]:
+        return [name.partition("=")[2] for name in filesystem.children(self.spark, folder)]
+
+    def _folder(self, part: str, version: int) -> str:
+        return f"{self.path}/part={part}/version={version}"
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, removed boolean, part string, version bigint"
+
+    def _reader(self, root: str):
+        return self.spark.read.schema(self._stored_schema).option("basePath", root)
+
+    def _rows(self, folders: Collection[tuple[str, int]]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self._stored_schema)
+        return self._reader(self.path).parquet(*(self._folder(*folder) for folder in folders))
+
+    def _current(self, rows: DataFrame, folders: Collection[tuple[str, int]]) -> DataFrame:
+        if len(folders) > len({part for part, _ in folders}):
+            rows = self._newest(rows)
+        return rows.where(~F.col("removed")).select(*StructType.fromDDL(self.schema).names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))

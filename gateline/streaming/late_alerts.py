@@ -29,18 +29,18 @@ class LateSignoffAlerts(StreamJob):
     @property
     def gates(self) -> KeyedTable:
         """Every unit seen, with its gate time so far."""
-        return KeyedTable(self.spark, f"{self.output}/gates", _GATE_SCHEMA, UNIT)
+        return KeyedTable(self.spark, f"{self.output}/gates", _GATE_SCHEMA, UNIT, "report_date")
 
     @property
     def uncleared(self) -> KeyedTable:
         """How many upstream ``rows`` were signed at each time that no gate time has cleared."""
         schema = f"{_GATE_SCHEMA}, validation_time timestamp_ntz, rows bigint"
-        return KeyedTable(self.spark, f"{self.output}/uncleared", schema, _SIGNOFF)
+        return KeyedTable(self.spark, f"{self.output}/uncleared", schema, _SIGNOFF, "report_date")
 
     @property
     def alerts(self) -> KeyedTable:
         schema = f"{_GATE_SCHEMA}, late_count bigint, max_delay_seconds bigint"
-        return KeyedTable(self.spark, f"{self.output}/alerts", schema, UNIT)
+        return KeyedTable(self.spark, f"{self.output}/alerts", schema, UNIT, "report_date")
 
     def writer(self, status: DataFrame) -> DataStreamWriter:
         rows = report_rows(status.where(F.col(ORDER) <= self.rules.gate_order), self.rules)
@@ -49,11 +49,9 @@ class LateSignoffAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Audit again the units that the batch mentions, and only those."""
         with cached(batch) as rows:
-            # Stored files are sorted by day, so naming the batch's days skips most of the history.
             days = [day for (day,) in rows.select("report_date").distinct().collect()]
             old_gates, old_signoffs = (
-                table.read(before=batch_id).where(F.col("report_date").isin(days))
-                for table in (self.gates, self.uncleared)
+                table.read(before=batch_id, parts=days) for table in (self.gates, self.uncleared)
             )
             with (
                 cached(self._moved_gates(rows, old_gates)) as gates,

@@ -33,7 +33,7 @@ class OverdueGates(StreamJob):
         schema = """
             report_date date, unit_serial_number string, due_at timestamp_ntz,
             first_gate_time timestamp_ntz, is_flagged boolean"""
-        return KeyedTable(self.spark, f"{self.output}/watched", schema, UNIT)
+        return KeyedTable(self.spark, f"{self.output}/watched", schema, UNIT, "report_date")
 
     @property
     def clock(self) -> KeyedTable:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gateline.functions.times import hour_start
 from gateline.operators.cells import is_passed, required_checks
 from gateline.operators.cohort import monitored_rows, timed
-from gateline.sinks.keyed import KeyedTable
+from gateline.sinks.keyed import BY_SERIAL, KeyedTable
 from gateline.sources.schemas import CHECK, CLOCK, SERIAL, STATION
 from gateline.streaming.job import StreamJob
 from gateline.streaming.repeats import first_occurrences
@@ -19,7 +19,8 @@ class HourlySignoffs(StreamJob):
     @property
     def table(self) -> KeyedTable:
         schema = "hour_start timestamp_ntz, work_station_description string, signoff_count bigint"
-        return KeyedTable(self.spark, f"{self.output}/hourly", schema, ["hour_start", STATION])
+        key, week = ["hour_start", STATION], "trunc(date(hour_start), 'week')"
+        return KeyedTable(self.spark, f"{self.output}/hourly", schema, key, week)
 
     def writer(self, status: DataFrame) -> DataStreamWriter:
         signed = monitored_rows(status.where(F.col("employee_name").isNotNull()), self.rules)
@@ -46,7 +47,7 @@ class ChecklistProgress(StreamJob):
         schema = """
             unit_serial_number string, family string,
             passed_checks bigint, open_checks bigint, unseen_checks bigint"""
-        return KeyedTable(self.spark, f"{self.output}/progress", schema, [SERIAL])
+        return KeyedTable(self.spark, f"{self.output}/progress", schema, [SERIAL], BY_SERIAL)
 
     def writer(self, checklist: DataFrame) -> DataStreamWriter:
         for_tractor, for_cab = self.rules.checks.agg(F.count("*"), F.count_if("for_cab")).first()

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from gateline import retry, workspace
 from gateline.concurrency import concurrently
 from gateline.session import default_settings
-from gateline.sinks.drafts import drafting
+from gateline.sinks.drafts import drafting, replacing
 from gateline.sinks.keyed import KeyedTable
 from gateline.sinks.partitions import replace_days
 from gateline.sources.literals import literal_table
 from tests.builders import visible
 from tests.comparison import rows_of
-from tests.faults import Stopped
+from tests.faults import Stopped, stopping_at
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, output):
@@ -37,6 +37,47 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, outpu
     assert {Path(f).parent.name for f in table.read().inputFiles()} == {"version=4", "version=5"}
 
 
+def test_an_upsert_neither_reads_nor_rewrites_untouched_parts(spark, output):
+    table = KeyedTable(spark, output, "id bigint, n int", ["id"], "id div 100", compact_every=2)
+
+    def rows(start: int, stop: int, value: int):
+        return spark.range(start, stop).withColumn("n", F.lit(value))
+
+    table.upsert(rows(0, 1000, 0), 0)
+    # Deliberately corrupted, so that any read of the other nine parts would fail.
+    history = {file: file.read_bytes() for file in Path(output).glob("part=[0-8]/*/*.parquet")}
+    for file in history:
+        file.write_bytes(b"unreadable")
+    for version in (1, 2, 3):
+        table.upsert(rows(900 + version, 905, version), version)
+    assert rows_of(table.rows_for(rows(900, 904, 0))) == [(900, 0), (901, 1), (902, 2), (903, 3)]
+    assert set(Path(output).glob("part=[0-8]/*/*.parquet")) == history.keys()
+
+    for file, content in history.items():
+        file.write_bytes(content)
+    table.upsert(rows(0, 100, 0), 4, remove=F.lit(True))
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (900, 9)
+
+
+def test_an_upsert_that_was_stopped_halfway_does_not_count(spark, output):
+    table = KeyedTable(spark, output, "id bigint", ["id"], "id")
+    with stopping_at(KeyedTable, "_list"):
+        table.upsert(spark.range(2), 0)
+    assert table.read().isEmpty()
+    table.upsert(spark.range(1, 3), 0)
+    assert rows_of(table.read()) == [(1,), (2,)]
+
+
+def test_output_is_replaced_only_by_a_finished_draft(spark, output):
+    for size in (1, 2):
+        with replacing(spark, output) as draft:
+            spark.range(size).write.parquet(draft)
+    with pytest.raises(Stopped), replacing(spark, output) as draft:
+        spark.range(3).write.parquet(draft)
+        raise Stopped
+    assert spark.read.parquet(output).count() == 2
+
+
 def test_replacing_days_clears_covered_ones_and_spares_the_rest(spark, output):
     def store(values: dict[int, str], covered: set[int]) -> None:
         rows = [(value, date(2024, 3, day)) for day, value in values.items()]
