@@ -4,6 +4,7 @@ This job has no timer. Start it from any scheduler: it carries out the runs that
 log yet. Reports go to ``<output>/reports`` and the log to ``<output>/run_log``.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time
@@ -29,6 +30,8 @@ from gateline.sources.literals import literal_table
 from gateline.sources.schemas import SERIAL
 from gateline.sources.tables import read_stored
 
+logger = logging.getLogger(__name__)
+
 _LOG_SCHEMA = """
     run_date date, snapshot_id bigint, published boolean, run_name string,
     unit_count bigint, late_count bigint, cell_count bigint, gap_count bigint"""
@@ -62,21 +65,20 @@ class DailyRuns:
     def catch_up(self, now: datetime = datetime.max) -> DataFrame:
         """Finish, in order, the runs due by ``now`` that are not logged, and return the log.
 
-        A backlog is drafted in one pass over the snapshots. If that or a publication fails, the
-        day at hand is retried on its own, so that one bad snapshot cannot hold up earlier days.
+        A backlog is drafted in one pass over the snapshots, which is the first try of all its
+        days. Any further try is of one day alone, so a bad snapshot cannot hold up earlier days.
         """
         backlog = self._backlog(now)
-        drafts: dict[date, str] = {}
+        is_bulk = len(backlog) > 1
+        together = self._draft_together(backlog) if is_bulk else None
+        spent = int(is_bulk and together is None)
 
         def carry_out(day: date, attempt: int) -> None:
-            if day not in drafts:
-                sources = backlog if attempt == 1 else {day: backlog[day]}
-                drafts.update(dict.fromkeys(sources, self.draft(sources)))
-            self.finish(day, drafts.pop(day))
-
-        for day in list(backlog):
-            self.retry.run(partial(carry_out, day), f"the run of {day}")
-            del backlog[day]
+            is_drafted = attempt == 1 and together
+            self.finish(day, together if is_drafted else self.draft({day: backlog[day]}))
+
+        for day in backlog:
+            self.retry.run(partial(carry_out, day), f"the run of {day}", spent)
         return read_stored(self.log.sparkSession, f"{self.output}/run_log", _LOG_SCHEMA)
 
     def run_of(self, day: date) -> Run:
@@ -102,6 +104,16 @@ class DailyRuns:
         entry = f"run_log/run_date={day}"
         reveal(self.log.sparkSession, f"{draft}/{entry}", f"{self.output}/{entry}")
 
+    def _draft_together(self, backlog: Mapping[date, int | None]) -> str | None:
+        """One draft of all the days; none if that failed and they may be tried again."""
+        try:
+            return self.draft(backlog)
+        except Exception:
+            if self.retry.attempts == 1:
+                raise
+            logger.warning("Attempt 1 at %d runs together failed.", len(backlog), exc_info=True)
+            return None
+
     def _backlog(self, now: datetime) -> dict[date, int | None]:
         logged = set(filesystem.children(self.log.sparkSession, f"{self.output}/run_log"))
         return {

@@ -18,9 +18,12 @@ class Retry:
     attempts: int = 3
     max_wait: float = 10
 
-    def run(self, step: Callable[[int], T], what: str) -> T:
-        """Call ``step`` with the attempt's number, from 1. The last attempt's error is raised."""
-        for attempt in range(1, self.attempts):
+    def run(self, step: Callable[[int], T], what: str, spent: int = 0) -> T:
+        """Call ``step`` with the attempt's number, from 1. The last attempt's error is raised.
+
+        ``spent`` attempts, which must leave at least one, have failed elsewhere already.
+        """
+        for attempt in range(spent + 1, self.attempts):
             try:
                 return step(attempt)
             except Exception:

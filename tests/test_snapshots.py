@@ -1,5 +1,6 @@
 """The incremental snapshot jobs, fed in instalments, out of order and with stops."""
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -15,6 +16,7 @@ from gateline.plans.snapshots.history import as_of, signoff_history
 from gateline.plans.snapshots.restatement import restate_late_audit
 from gateline.plans.snapshots.runs import DailyRuns
 from gateline.retry import Retry
+from gateline.sinks.drafts import new_draft
 from tests.builders import at, signoff, table, visible
 from tests.comparison import assert_same, rows_of, run_sql
 from tests.faults import Stopped, stopping_at
@@ -49,7 +51,7 @@ def test_instalments_and_stops_end_in_one_table(awkward, awkward_dir, output, jo
 def test_a_long_backlog_is_applied_whole_in_several_passes(awkward, awkward_dir, output):
     with patch.object(ledger, "SNAPSHOTS_PER_PASS", 4):
         current = upsert_snapshots(*awkward, output)
-    assert visible(f"{output}/current") == ["version=0", "version=1"]
+    assert visible(f"{output}/current/_committed") == ["version=0", "version=1"]
     assert_same(current, run_sql(awkward_dir, sql.STATUS_SNAPSHOT_UPSERT))
 
 
@@ -101,7 +103,7 @@ class TestDailyRuns:
         bad_day, tries, draft = date(2024, 3, 4), [], DailyRuns.draft
 
         def failing(self, sources):
-            tries.append(min(sources))
+            tries.extend(sources)
             if bad_day in sources:
                 raise Stopped
             return draft(self, sources)
@@ -118,6 +120,26 @@ class TestDailyRuns:
         for _, day, late_count in published:
             assert job.run_of(day).late_signoffs().count() == late_count
 
+    def test_a_bad_last_day_costs_the_others_one_more_draft_each(self, spark, rules, output):
+        days = [date(2024, 3, number) for number in range(1, 7)]
+        log = [(day.day, at("12:00", day), at("12:01", day)) for day in days]
+        inputs = table(spark, "status_snapshots"), table(spark, "snapshot_log", log), rules
+        tries = Counter()
+
+        def draft(_, sources):
+            tries.update(list(sources))
+            if days[-1] in sources:
+                raise Stopped
+            folder = new_draft(output)
+            for day in sources:
+                Path(folder, f"run_log/run_date={day}/entry").mkdir(parents=True)
+            return folder
+
+        with patch.object(DailyRuns, "draft", draft), pytest.raises(Stopped):
+            DailyRuns(*inputs, output, retry=Retry(max_wait=0)).catch_up()
+        assert [tries[day] for day in days] == [2, 2, 2, 2, 2, 3]
+        assert visible(f"{output}/run_log") == [f"run_date={day}" for day in days[:-1]]
+
     def test_a_report_that_was_out_but_not_logged_is_not_published_again(self, job):
         job.catch_up(now=datetime(2024, 3, 4, 15, 34))
         assert visible(f"{job.output}/reports") == []
