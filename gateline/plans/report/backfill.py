@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gateline.concurrency import concurrently
 from gateline.operators import cells, gate
-from gateline.operators.cohort import UNIT, dated_between, finished_between, report_rows, with_times
+from gateline.operators.cohort import UNIT, cohort, dated_between, finished_between, report_rows
 from gateline.operators.joins import union_all
 from gateline.operators.lookup import Lookup
 from gateline.operators.matrix import matrix_totals
@@ -39,11 +39,11 @@ def backfill(
     """
     spark = feeds.status.sparkSession
     status = finished_between(feeds.status, rules, first, last)
-    covered = _recomputed_days(status, rules, first, last)
     rows = report_rows(status, rules)
     # One scan gives the cohort and the gate times that all sheets need.
     units = materialize(rows.groupBy(*UNIT).agg(gate.latest_gate_time(rules)))
     gates = Lookup.of_stored(status, units)
+    covered = _recomputed_days(units, first, last)
 
     def store_matrices() -> None:
         stations = cells.station_marks(gate.with_verdict(rows, gates, rules))
@@ -88,24 +88,24 @@ def store_gaps(
     """Recompute the exception table ``<output>/gaps`` for a range of days and return it."""
     status = finished_between(feeds.status, rules, first, last)
     gaps = compliance_gaps(feeds.with_status(status), rules)
-    replace_days(gaps, f"{output}/gaps", _recomputed_days(status, rules, first, last))
+    replace_days(gaps, f"{output}/gaps", _recomputed_days(cohort(status, rules), first, last))
     return read_stored(status.sparkSession, f"{output}/gaps", gaps.schema)
 
 
 def _recomputed_days(
-    status: DataFrame, rules: Rules, first: date | None, last: date | None
+    units: DataFrame, first: date | None, last: date | None
 ) -> Callable[[date], bool]:
-    """All days of a closed range, but only the feed's own days of an open one.
+    """All days of a closed range, but of an open one only those that have ``units`` to report.
 
-    Otherwise a feed that holds only recent units would wipe the stored history. The feed is read
-    for its days only if some are stored already.
+    Otherwise a feed that holds only recent units, or a stray row of an older day, would wipe
+    stored history. The units are read for their days only if some days are stored already.
     """
     if first is not None and last is not None:
         return lambda day: first <= day <= last
 
     @cache
     def days_in_feed() -> set[date]:
-        days = with_times(status, rules).select("report_date").distinct()
+        days = units.select("report_date").distinct()
         return {day for (day,) in days.collect()}
 
     return lambda day: day in days_in_feed()
