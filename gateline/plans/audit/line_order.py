@@ -87,18 +87,32 @@ def station_transit_times(status: DataFrame, rules: Rules) -> DataFrame:
 def skipped_stations_on_line(status: DataFrame, rules: Rules) -> DataFrame:
     """Unsigned stations behind units that are still on the line: tomorrow's gaps, found today.
 
-    ``reached_order`` is the highest order signed so far. ``would_be_late`` says that the unit has
-    reached the gate, so that signing an upstream station now comes too late to count.
+    A unit is on the line while none of its rows, at any station, has an end-of-line text. One that
+    came back for rework has left once, and is in a daily report instead. ``reached_order`` is the
+    highest monitored order signed so far. ``would_be_late`` says that the gate has a readable
+    sign-off time, so that signing an upstream station now comes too late to count.
     """
-    on_line = monitored_rows(status, rules).where(is_null_or_blank("unit_end_of_line_date"))
-    reached = F.max(F.when(F.col("is_signed"), F.col(ORDER))).over(Window.partitionBy(SERIAL))
-    too_late = gate.is_upstream(rules) & (F.col("reached_order") >= rules.gate_order)
+    unit = Window.partitionBy(SERIAL)
+    gate_time = F.when(gate.is_gate(rules), rules.time("validation_date"))
+    on_line = (
+        status.groupBy(SERIAL, ORDER, STATION)
+        .agg(
+            (F.count("employee_name") > 0).alias("is_signed"),
+            (F.count(gate_time) > 0).alias("is_gated"),
+            F.bool_and(is_null_or_blank("unit_end_of_line_date")).alias("is_open"),
+        )
+        .withColumn("is_open", F.bool_and("is_open").over(unit))
+        .where("is_open")
+    )
+    progress = {
+        "reached_order": F.max(F.when(F.col("is_signed"), F.col(ORDER))).over(unit),
+        "would_be_late": gate.is_upstream(rules) & F.bool_or("is_gated").over(unit),
+    }
     return (
-        on_line.groupBy(SERIAL, ORDER, STATION)
-        .agg((F.count("employee_name") > 0).alias("is_signed"))
-        .withColumn("reached_order", reached)
+        monitored_rows(on_line, rules)
+        .withColumns(progress)
         .where(~F.col("is_signed") & (F.col(ORDER) < F.col("reached_order")))
-        .select(SERIAL, ORDER, STATION, "reached_order", too_late.alias("would_be_late"))
+        .select(SERIAL, ORDER, STATION, *progress)
     )
 
 

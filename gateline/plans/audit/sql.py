@@ -101,12 +101,15 @@ WHERE work_station_order < 182 GROUP BY ALL"""
 SKIPPED_STATIONS_ON_LINE = f"""
 WITH on_line AS (
     FROM unit_status NATURAL JOIN monitored_stations
-    WHERE {is_blank("unit_end_of_line_date")} IS NOT FALSE),
+    ANTI JOIN (FROM unit_status WHERE NOT {is_blank("unit_end_of_line_date")})
+        USING (unit_serial_number)),
 progress AS (
-    SELECT unit_serial_number, max(work_station_order) AS reached_order
-    FROM on_line WHERE employee_name IS NOT NULL GROUP BY ALL)
+    SELECT unit_serial_number,
+        max(work_station_order) FILTER (employee_name IS NOT NULL) AS reached_order,
+        count({read_time("validation_date")}) FILTER (work_station_order = 182) > 0 AS is_gated
+    FROM on_line GROUP BY ALL)
 SELECT unit_serial_number, work_station_order, work_station_description, reached_order,
-    work_station_order < 182 AND reached_order >= 182 AS would_be_late
+    work_station_order < 182 AND is_gated AS would_be_late
 FROM on_line JOIN progress USING (unit_serial_number)
 WHERE work_station_order < reached_order GROUP BY ALL HAVING count(employee_name) = 0"""
 

@@ -1,15 +1,16 @@
 """Whether the report reaches its readers: faulty subscriptions, and days without a report."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateline import defaults
 from gateline.functions.text import NOT_SPACE, is_blank, stripped
 from gateline.operators.cohort import cohort
-from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import with_each
 from gateline.plans.mailing.attachments import file_folder, named_day
 from gateline.plans.mailing.contacts import is_subscription
 from gateline.rules import Rules
+from gateline.workspace import materialize
 
 _WORD = rf"[{NOT_SPACE}&&[^@.]]++"
 _MAILBOX = rf"\A{_WORD}(?:\.{_WORD})*+@{_WORD}(?:\.{_WORD})++\z"
@@ -44,26 +45,22 @@ def subscription_audit(addresses: DataFrame, report_code: str = defaults.REPORT_
 def archive_gaps(
     files: DataFrame, status: DataFrame, rules: Rules, prefix: str = defaults.REPORT_PREFIX
 ) -> DataFrame:
-    """Production days for which an archive folder has no report, between two that it has.
+    """Production days for which an archive folder has no report.
 
-    A report is dated by its name, and an empty file is none. ``unit_count`` is the units that left
-    the line that day, and ``last_report_date`` the day of the folder's report before it.
+    A folder is expected to have one for every production day after its first report, up to the
+    last such day, and for all of them if it has no report at all. A report is dated by its name,
+    and an empty file is none. ``unit_count`` is the units that left the line that day, and
+    ``last_report_date`` the day of the folder's report before it, if there is one.
     """
-    reported = (
-        files.where(F.col("size_bytes") > 0)
-        .select(file_folder(), named_day(prefix).alias("last_report_date"))
-        .dropna()
-        .distinct()
-    )
-    # A folder has at most one row per calendar day here, so this window stays small.
-    in_order = Window.partitionBy("folder").orderBy("last_report_date")
-    first, last = F.date_add("last_report_date", 1), F.date_sub("next_report_date", 1)
-    skipped = (
-        reported.withColumn("next_report_date", F.lead("last_report_date").over(in_order))
-        .where(first <= last)
-        .withColumn("report_date", F.explode(F.sequence(first, last)))
+    # Both a folder's report days and the production days are bounded by the calendar.
+    folders = files.groupBy(file_folder()).agg(
+        F.collect_set(F.when(F.col("size_bytes") > 0, named_day(prefix))).alias("reported")
     )
     production = cohort(status, rules).groupBy("report_date").agg(F.count("*").alias("unit_count"))
-    return join_skewed(skipped, production, ["report_date"]).select(
-        "folder", "report_date", "unit_count", "last_report_date"
+    day = F.col("report_date")
+    return (
+        with_each(folders, materialize(production))
+        .withColumn("last_report_date", F.array_max(F.filter("reported", lambda own: own <= day)))
+        .where((F.col("last_report_date") < day) | (F.size("reported") == 0))
+        .select("folder", "report_date", "unit_count", "last_report_date")
     )

@@ -33,13 +33,15 @@ SELECT template_name, greeting_name, mail_subject,
     {fill_template("mail_body", "greeting_name")} AS mail_body
 FROM names CROSS JOIN mail_templates"""
 
-REPORT_OUTBOX = f"""
-WITH {CELL_TABLES}, {_FILES},
-lines AS (
+CONTACTS = f"""
+contact_lines AS (
     SELECT {tokens("first_name || chr(9) || email_address")} AS words FROM ({RECIPIENT_LIST})),
 contacts AS (
     SELECT words[2] AS recipient, {title_case("words[1]")} AS greeting_name
-    FROM lines WHERE len(words) >= 2)
+    FROM contact_lines WHERE len(words) >= 2)"""
+
+REPORT_OUTBOX = f"""
+WITH {CELL_TABLES}, {_FILES}, {CONTACTS}
 SELECT recipient, greeting_name, mail_subject,
     {fill_template("mail_body", "greeting_name")} AS mail_body,
     (SELECT file_path FROM files WHERE is_report ORDER BY modified_at DESC, file_path DESC LIMIT 1)
@@ -68,5 +70,6 @@ reported AS (
 production AS (SELECT report_date, count(*) AS unit_count FROM cohort GROUP BY ALL)
 SELECT folder, report_date, unit_count,
     max(named_day) FILTER (named_day <= report_date) AS last_report_date
-FROM reported CROSS JOIN production GROUP BY 1, 2, 3
-HAVING last_report_date < report_date AND max(named_day) > report_date"""
+FROM (SELECT DISTINCT folder FROM files) LEFT JOIN reported USING (folder)
+CROSS JOIN production GROUP BY 1, 2, 3
+HAVING last_report_date < report_date OR count(named_day) = 0"""

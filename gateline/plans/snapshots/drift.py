@@ -16,16 +16,23 @@ _ROW = ("report_date", "item_order", "item_label")
 
 
 def report_drift(
-    snapshots: DataFrame, log: DataFrame, rules: Rules, run_time: time = defaults.RUN_TIME
+    snapshots: DataFrame,
+    log: DataFrame,
+    rules: Rules,
+    run_time: time = defaults.RUN_TIME,
+    window_days: int = 1,
 ) -> DataFrame:
     """Each run day's tractor stations as ``reported`` at the run time, and as they ``settled``.
 
-    A day has settled in the newest complete snapshot that still has its units. Stations that only
-    one of the two shows have nulls for the other. Large drifts mean that the run comes too early.
+    An export keeps a unit until ``window_days`` after it left the line. A day has settled in the
+    newest complete snapshot that has units of it and was taken by then; in later ones only the odd
+    reworked unit is left. Stations that only one of the two shows have nulls for the other. Large
+    drifts mean that the run comes too early.
     """
     planned = planned_runs(log, run_time)
     newest = (
         covered_days(snapshots, complete(log), rules)
+        .where(F.col("taken_at").cast("date") <= F.date_add("report_date", window_days))
         .groupBy("report_date")
         .agg(F.max_by("snapshot_id", snapshot_order()))
     )

@@ -124,12 +124,13 @@ REPORT_DRIFT_AFTER_RUN = f"""
 WITH {SNAPSHOT_TABLES}, {_RUNS},
 last_seen AS (
     SELECT report_date, arg_max(snapshot_id, n) AS settled
-    FROM cohort JOIN timeline USING (snapshot_id) GROUP BY report_date)
+    FROM cohort JOIN timeline USING (snapshot_id)
+    WHERE CAST(taken_at AS DATE) <= report_date + 1 GROUP BY report_date)
 SELECT report_date, item_order, item_label,
     max(unit_count) FILTER (snapshot_id = source) AS reported_units,
     max(completion_pct) FILTER (snapshot_id = source) AS reported_pct,
     max(unit_count) FILTER (snapshot_id = settled) AS settled_units,
     max(completion_pct) FILTER (snapshot_id = settled) AS settled_pct,
     settled_pct - reported_pct AS drift_pct
-FROM compliance JOIN last_seen USING (report_date) JOIN runs ON run_date = report_date
+FROM compliance LEFT JOIN last_seen USING (report_date) JOIN runs ON run_date = report_date
 WHERE family = 'tractor' AND snapshot_id IN (source, settled) GROUP BY 1, 2, 3"""
