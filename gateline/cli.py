@@ -19,7 +19,7 @@ from gateline.plans.report.backfill import backfill
 from gateline.plans.report.daily import run_daily_report
 from gateline.plans.report.publish import Run, publish_report
 from gateline.plans.report.sheets import LATE_SHEET, MATRIX_SHEETS, PERCENTAGE_SHEET
-from gateline.plans.report.wide import pivot_sheet
+from gateline.plans.report.wide import shown_rows
 from gateline.retry import Retry
 from gateline.session import build_session
 from gateline.sources.deliveries import Deliveries
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gateline").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options).show(options.rows, truncate=60)
+        options.run(build_session(options.master), options).show(options.rows, options.truncate)
     except (FileExistsError, FileNotFoundError, OutboxError, ValueError) as error:
         print(f"gateline: {error}", file=sys.stderr)
         return 1
@@ -52,10 +52,10 @@ def _daily(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load delivered text files, publish the day's report and prepare its messages."""
     deliveries = Deliveries(spark, options.input, options.file_prefix)
     rules, templates = read_rules(spark, options.rules), _template(spark, options)
-    day, run_time, code = options.day, options.run_time, options.report_code
+    day, settings = options.day, (options.run_time, options.report_code, not options.no_details)
 
     def attempt(_: int) -> Run:
-        return run_daily_report(deliveries, options.output, day, rules, templates, run_time, code)
+        return run_daily_report(deliveries, options.output, day, rules, templates, *settings)
 
     run = Retry(options.attempts).run(attempt, f"the report of {day}")
     return run.summary().orderBy("sheet_position")
@@ -77,7 +77,7 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish one day's report from loaded tables."""
     tables = Tables(spark, options.data)
-    run = publish_report(tables.feeds, tables.rules, options.output, _run_at(options))
+    run = publish_report(tables.feeds, tables.rules, options.output, _run_at(options), as_text=True)
     return run.summary().orderBy("sheet_position")
 
 
@@ -89,13 +89,13 @@ def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _show(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Print one sheet of a published report, with a column per unit."""
+    """Print one sheet of a published report, with a value for every unit."""
     run = Run(spark, options.reports, _run_at(options))
     if not run.is_published:
         raise FileNotFoundError(f"{run.path} is not published.")
     if options.sheet == LATE_SHEET:
         return run.late_signoffs().drop("sheet").orderBy("sequence_rank")
-    return pivot_sheet(run.matrices(), options.sheet)
+    return shown_rows(run.matrices(), options.sheet)
 
 
 def _mail(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -111,8 +111,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     query = catalog.QUERIES[options.name]
     offered = {"output": options.output, "day": options.day, "trained": options.trained}
     given = {key: value for key, value in offered.items() if value}
-    if unused := sorted(given.keys() - inspect.signature(query).parameters.keys()):
+    accepted = inspect.signature(query).parameters.keys()
+    if unused := sorted(given.keys() - accepted):
         raise ValueError(f"{options.name} does not take --{unused[0]}.")
+    if "output" in accepted - given.keys():
+        raise ValueError(f"{options.name} stores what it makes, so it needs --output.")
     if options.save and filesystem.exists(spark, options.save):
         raise FileExistsError(f"{options.save} exists already.")
     result = query(spark, options.data, **given)
@@ -156,13 +159,14 @@ def _parser() -> ArgumentParser:
     def command(name: str, run: Callable, *shared: ArgumentParser) -> Callable:
         about = run.__doc__
         sub = commands.add_parser(name, help=about, description=about, parents=[*shared, common])
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, truncate=0 if run is _show else 60)
         return sub.add_argument
 
     option = command("daily", _daily, delivered, dated, timed, mailed)
     option("--output", required=True)
     option("--rules", required=True, help="TOML file of the site's rules")
     option("--report-code", default=defaults.REPORT_CODE, help="the subscriptions to mail to")
+    option("--no-details", action="store_true", help="mail even if no details file was delivered")
     option("--attempts", type=int, default=Retry.attempts)
 
     option = command("check", _check, delivered)
@@ -193,7 +197,7 @@ def _parser() -> ArgumentParser:
     option = command("query", _query)
     option("name", choices=catalog.QUERIES, metavar="NAME", help="see the list command")
     option("--data", required=True, help=_DATA)
-    option("--output", help="where a job that stores or resumes something keeps it")
+    option("--output", help="required by the jobs that store or resume something")
     option("--day", type=date.fromisoformat, help="the day to report on, or to score from")
     option("--trained", action="store_true", help="score with the model stored in --output")
     option("--save", help="a new folder to write the whole result to, as Parquet")

@@ -1,14 +1,49 @@
-"""Finding the report to attach in a listing of ``file_path``, ``modified_at`` and ``size_bytes``.
+"""Finding the files to attach to a mailing.
 
-The newest report is the one modified last, whatever time its name shows. Ties go to the greatest
-path.
+In a listing of ``file_path``, ``modified_at`` and ``size_bytes``, the newest report is the one
+modified last, whatever time its name shows. Ties go to the greatest path.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+from collections.abc import Sequence
+from pathlib import PurePosixPath
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateline import defaults
+from gateline import defaults, filesystem
 from gateline.functions.times import DAY_ONLY
+from gateline.operators.joins import union_all
+from gateline.sources.deliveries import Deliveries
+from gateline.sources.literals import literal_table
+
+logger = logging.getLogger(__name__)
+
+
+class Attachment(NamedTuple):
+    """A published ``sheet`` with its name, or a ``details`` file with its delivery folder's."""
+
+    kind: str
+    source_name: str
+    path: str
+
+
+def details_files(deliveries: Deliveries) -> list[Attachment]:
+    """The delivered checklist details, to be passed on unread. Folders without them are logged."""
+    name = deliveries.prefix + defaults.DETAILS_FILE
+    present = deliveries.folders_with(defaults.DETAILS_FILE)
+    for folder in sorted(set(deliveries.folders) - set(present)):
+        logger.warning("%s has no %s.", folder, name)
+    paths = (filesystem.full_path(deliveries.spark, f"{folder}/{name}") for folder in present)
+    return [Attachment("details", PurePosixPath(path).parent.name, path) for path in paths]
+
+
+def line_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``line_count`` of each ``attachment_path``, blank lines included."""
+    none = literal_table(spark, [], "attachment_path string, line_count bigint")
+    counts = (spark.read.text(path).agg(F.lit(path), F.count("*")) for path in paths)
+    return union_all([none, *(count.toDF(*none.columns) for count in counts)])
 
 
 def file_folder() -> Column:

@@ -1,49 +1,44 @@
 """Personalised messages, stored as a table for a mail system to pick up."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateline import defaults
+from gateline import defaults, filesystem
 from gateline.functions.text import fill_template, title_case, tokens
 from gateline.operators.cells import undated_marks
 from gateline.operators.cohort import finished_on, report_rows
 from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import with_each
+from gateline.plans.mailing.attachments import Attachment, line_counts
 from gateline.plans.mailing.contacts import parse_contact_lines
 from gateline.rules import Rules
 from gateline.sinks.quarantine import Sorted, write_with_quarantine
-from gateline.sources.schemas import MAIL_TEMPLATES, ORDER, SERIAL
-from gateline.sources.tables import UnitFeeds
+from gateline.sources.schemas import ORDER, SERIAL
+from gateline.sources.tables import UnitFeeds, read_stored
 
 PLACEHOLDER = "PERSON_NAME"
-MAX_TEMPLATES = 1000
+_ATTACHMENTS = "array<struct<attachment_kind string, source_name string, attachment_path string>>"
+_MESSAGE_SCHEMA = f"""
+    recipient string, greeting_name string, mail_subject string, mail_body string,
+    report_path string, details_file string, attachments {_ATTACHMENTS}"""
 
 
 class OutboxError(RuntimeError):
-    """Messages are due, but there is no report to attach or no template to write them from."""
+    """Messages are due, but they lack an attachment or a template to write them from."""
 
 
 def fill_templates(templates: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Every template filled for every distinct greeting name among the contacts.
-
-    Templates are configuration and travel with the plan, so their number is checked.
-    """
-    listed = templates.select(*MAIL_TEMPLATES.names).take(MAX_TEMPLATES + 1)
-    if len(listed) > MAX_TEMPLATES:
-        raise ValueError(f"Fill at most {MAX_TEMPLATES} templates at a time.")
-    every_template = F.array(*(F.struct(*map(F.lit, template)) for template in listed))
-    names = contacts.select(F.get(tokens("first_name"), 0).alias("word")).distinct().dropna()
-    return (
-        names.select(title_case("word").alias("greeting_name"))
-        .distinct()
-        .select("*", F.inline(every_template.cast(f"array<{MAIL_TEMPLATES.simpleString()}>")))
-        .select(
-            "template_name",
-            "greeting_name",
-            "mail_subject",
-            fill_template("mail_body", PLACEHOLDER, F.col("greeting_name")).alias("mail_body"),
-        )
+    """Every template filled for every distinct greeting name among the contacts."""
+    words = contacts.select(F.get(tokens("first_name"), 0).alias("word")).distinct().dropna()
+    names = words.select(title_case("word").alias("greeting_name")).distinct()
+    return with_each(names, templates).select(
+        "template_name",
+        "greeting_name",
+        "mail_subject",
+        fill_template("mail_body", PLACEHOLDER, F.col("greeting_name")).alias("mail_body"),
     )
 
 
@@ -56,6 +51,11 @@ def has_report(feeds: UnitFeeds, rules: Rules, day: date) -> bool:
     return not join_skewed(undated_marks(feeds, rules), units, [SERIAL], "left_semi").isEmpty()
 
 
+def has_messages(contacts: DataFrame) -> bool:
+    """Whether any of the contacts can be written to."""
+    return not _addressed(contacts).dropna(subset="email_address").isEmpty()
+
+
 def write_outbox(
     contacts: DataFrame,
     templates: DataFrame,
@@ -64,22 +64,24 @@ def write_outbox(
     day: date,
     template_name: str = defaults.MAIL_TEMPLATE,
     details_file: str = defaults.DETAILS_FILE,
+    attachments: Sequence[Attachment] = (),
 ) -> Sorted:
     """Store one message per contact as the day's part of ``<output>/outbox``, replacing it.
 
     Contacts are read as the lines of the contact list would be, and lines without both a name and
-    an address are set aside.
+    an address are set aside. Any ``attachments`` must exist, and are listed with each message.
     """
-    line = F.concat_ws("\t", "first_name", "email_address")
-    parsed = parse_contact_lines(contacts.select(line.alias("line_text")))
+    for attachment in attachments:
+        if not filesystem.exists(contacts.sparkSession, attachment.path):
+            raise OutboxError(f"The attachment {attachment.path} does not exist.")
     chosen = templates.where(F.col("template_name") == template_name)
     subject, body = chosen.select("mail_subject", "mail_body").first() or (None, None)
-    if None in (report_path, body) and not parsed.dropna(subset="email_address").isEmpty():
+    if None in (report_path, body) and has_messages(contacts):
         lacking = "report to attach" if report_path is None else f"template {template_name!r}"
         raise OutboxError(f"Messages are due for {day}, but there is no {lacking}.")
 
     subject, body, report = (F.lit(text).cast("string") for text in (subject, body, report_path))
-    messages = parsed.select(
+    messages = _addressed(contacts).select(
         F.col("email_address").alias("recipient"),
         "greeting_name",
         subject.alias("mail_subject"),
@@ -88,6 +90,35 @@ def write_outbox(
         F.lit(details_file).alias("details_file"),
         "line_text",
     )
-    path = f"{output}/outbox/report_date={day}"
-    stored = write_with_quarantine(messages, F.col("recipient").isNull(), path)
+    if attachments:
+        listed = F.array(*(F.struct(*map(F.lit, attachment)) for attachment in attachments))
+        messages = messages.withColumn("attachments", listed.cast(_ATTACHMENTS))
+    stored = write_with_quarantine(messages, F.col("recipient").isNull(), _path(output, day))
     return Sorted(stored.accepted.drop("line_text"), stored.quarantined.select("line_text"))
+
+
+def stored_messages(spark: SparkSession, output: str, day: date) -> DataFrame:
+    """The day's messages in ``<output>/outbox``; none if no outbox was written."""
+    return read_stored(spark, f"{_path(output, day)}/disposition=accepted", _MESSAGE_SCHEMA)
+
+
+def attachments_by_recipient(messages: DataFrame) -> DataFrame:
+    """Per recipient and attachment of stored messages, its lines and the messages that carry it."""
+    sent = (
+        messages.groupBy("recipient", "attachments")
+        .agg(F.count("*").alias("message_count"))
+        .select("recipient", F.inline("attachments"), "message_count")
+    )
+    # All messages carry the same files: the sheets, and at most one from each delivery folder.
+    paths = [path for (path,) in sent.select("attachment_path").distinct().collect()]
+    counted = sent.join(F.broadcast(line_counts(messages.sparkSession, paths)), "attachment_path")
+    return counted.select(*sent.columns[:-1], "line_count", "message_count")
+
+
+def _path(output: str, day: date) -> str:
+    return f"{output}/outbox/report_date={day}"
+
+
+def _addressed(contacts: DataFrame) -> DataFrame:
+    line = F.concat_ws("\t", "first_name", "email_address")
+    return parse_contact_lines(contacts.select(line.alias("line_text")))

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from gateline import defaults
 from gateline.concurrency import concurrently
 from gateline.plans.feeds.ingest import load_counts, load_feeds
+from gateline.plans.mailing.attachments import Attachment, details_files
 from gateline.plans.mailing.contacts import recipients, write_contact_file
-from gateline.plans.mailing.outbox import write_outbox
+from gateline.plans.mailing.outbox import OutboxError, has_messages, write_outbox
 from gateline.plans.report.publish import Run, publish_report
 from gateline.rules import Rules
+from gateline.sinks.drafts import replacing
 from gateline.sources.deliveries import Deliveries
 from gateline.sources.tables import UnitFeeds
 
@@ -23,30 +25,43 @@ def run_daily_report(
     templates: DataFrame,
     run_time: time = defaults.RUN_TIME,
     report_code: str = defaults.REPORT_CODE,
+    require_details: bool = True,
 ) -> Run:
     """Report on ``day`` from the feed files of all delivery folders together.
 
     Under ``output`` it writes the typed feeds with their quarantined lines (``feeds``), their row
     counts (``feed_counts``), the run (``reports``), the contact list (``contacts.txt``) and, if a
-    sheet was published, the messages (``outbox``). Nothing is sent. Every step replaces or keeps
-    its earlier output, so a retry after a stop leaves one complete report.
+    sheet was published, the messages (``outbox``). Each lists the full paths of the run's readable
+    sheets and of the delivered details files. Nothing is sent. Every step replaces or keeps its
+    earlier output, so a retry after a stop leaves one complete report.
 
     Raises:
         MissingFileError: A feed is in none of the folders. Nothing has been written then.
+        OutboxError: Messages are due without a template or, if ``require_details``, without a
+            details file in any folder. The report is published all the same.
     """
     loads = load_feeds(deliveries, f"{output}/feeds")
     rows = {load.feed: load.rows for load in loads}
     feeds = UnitFeeds(rows["unit_status"], rows["req_comps"], rows["unit_checklist_summary"])
     subscribers = recipients(rows["email_addresses"], report_code)
-    counts_path = f"{output}/feed_counts/report_date={day}"
+    spark, run_at = deliveries.spark, datetime.combine(day, run_time)
+
+    def write_counts() -> None:
+        with replacing(spark, f"{output}/feed_counts/report_date={day}") as draft:
+            load_counts(loads).write.parquet(draft)
 
     run, *_ = concurrently(
-        deliveries.spark,
-        lambda: publish_report(feeds, rules, f"{output}/reports", datetime.combine(day, run_time)),
-        lambda: load_counts(loads).write.parquet(counts_path, mode="overwrite"),
+        spark,
+        lambda: publish_report(feeds, rules, f"{output}/reports", run_at, as_text=True),
+        write_counts,
         lambda: write_contact_file(subscribers, output),
     )
     if run.is_published:
-        details_file = deliveries.prefix + defaults.DETAILS_FILE
-        write_outbox(subscribers, templates, run.path, output, day, details_file=details_file)
+        name, details = deliveries.prefix + defaults.DETAILS_FILE, details_files(deliveries)
+        if require_details and not details and has_messages(subscribers):
+            raise OutboxError(f"Messages are due for {day}, but no folder has {name}.")
+        files = [Attachment("sheet", *sheet) for sheet in run.sheet_paths().items()] + details
+        write_outbox(
+            subscribers, templates, run.path, output, day, details_file=name, attachments=files
+        )
     return run

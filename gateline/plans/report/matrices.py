@@ -15,7 +15,7 @@ from gateline.sources.tables import UnitFeeds
 from gateline.workspace import materialize
 
 _ROW = ("report_date", "family", "item_order", "item_label")
-_AUDIT_DETAILS = (
+AUDIT_DETAILS = (
     SERIAL,
     "unit_sequence",
     "unit_set_date",
@@ -93,7 +93,7 @@ def in_build_order(late: DataFrame) -> DataFrame:
     """
     # Rows without a sequence are placed just beyond the greatest possible one.
     place = F.coalesce(F.col("unit_sequence").cast("decimal(19)"), F.lit(Decimal(2**63)))
-    late = materialize(late.select("report_date", place.alias("place"), *_AUDIT_DETAILS))
+    late = materialize(late.select("report_date", place.alias("place"), *AUDIT_DETAILS))
     ranks = with_running_total(
         late.groupBy("report_date", "place", "unit_sequence").count(),
         group=["report_date"],
@@ -103,7 +103,7 @@ def in_build_order(late: DataFrame) -> DataFrame:
     )
     lookup = Lookup.for_feed(late, ranks.select("report_date", "place", "weight_before"), "place")
     return lookup.join(late, ["report_date", "place"]).select(
-        "report_date", (F.col("weight_before") + 1).alias("sequence_rank"), *_AUDIT_DETAILS
+        "report_date", (F.col("weight_before") + 1).alias("sequence_rank"), *AUDIT_DETAILS
     )
 
 

@@ -1,13 +1,16 @@
 """Publication of one day's sheets under a run name.
 
 A run is the folder ``<output>/<run name>``. It holds one Parquet dataset ``sheet=<name>`` per
-non-empty sheet, under ``matrices`` or, for the late sign-offs, under ``audit``. It appears whole
-or not at all, and is never changed afterwards.
+non-empty sheet, under ``matrices`` or, for the late sign-offs, under ``audit``. A run for readers
+also holds each as delimited text, in ``sheets/<name>.txt``. It appears whole or not at all, and is
+never changed afterwards.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from gateline import defaults, filesystem
 from gateline.concurrency import concurrently
 from gateline.operators.cohort import finished_on
-from gateline.plans.report import sheets
+from gateline.plans.report import readable, sheets
 from gateline.plans.report.matrices import late_signoffs, one_day_cells, rows_to_report
 from gateline.rules import Rules
 from gateline.sinks.drafts import drafting, new_draft, reveal
@@ -62,6 +65,20 @@ class Run:
         with drafting(self.spark, self.output, self.name) as run:
             for part in ("matrices", "audit"):
                 reveal(self.spark, f"{draft}/{part}/report_date={self.day}", f"{run}/{part}")
+                texts = f"{draft}/{part}_text/report_date={self.day}"
+                for folder in filesystem.children(self.spark, texts):
+                    name = folder.removeprefix("sheet=") + readable.ENDING
+                    reveal(self.spark, f"{texts}/{folder}", f"{run}/sheets/{name}")
+
+    def sheet_paths(self) -> dict[str, str]:
+        """The full path of each sheet that was published as text, by its name."""
+        folder = filesystem.full_path(self.spark, f"{self.path}/sheets")
+        names = filesystem.children(self.spark, folder)
+        return {name.removesuffix(readable.ENDING): f"{folder}/{name}" for name in names}
+
+    def sheet_fields(self) -> DataFrame:
+        """What those texts hold: one row per field, with the header as row 0."""
+        return readable.read_fields(self.spark, list(self.sheet_paths().values()))
 
     def matrices(self) -> DataFrame:
         """The filled grids: one row per sheet, item and unit."""
@@ -96,28 +113,41 @@ class Run:
         )
 
 
-def draft_sheets(cells: DataFrame, status: DataFrame, rules: Rules, draft: str) -> None:
+def draft_sheets(
+    cells: DataFrame, status: DataFrame, rules: Rules, draft: str, as_text: bool = False
+) -> None:
     """Write the filled matrices of ``cells`` and the late sign-offs of ``status``, by day.
 
-    An empty sheet leaves no folder.
+    With ``as_text`` they are written for readers too. An empty sheet leaves no folder.
     """
+    spark = cells.sparkSession
+
+    def write(part: str, table: DataFrame, write_text: Callable[[str], None]) -> None:
+        steps = [partial(table.write.partitionBy(*sheets.SHEET).parquet, f"{draft}/{part}")]
+        if as_text:
+            steps.append(partial(write_text, f"{draft}/{part}_text"))
+        concurrently(spark, *steps)
 
     def write_matrices() -> None:
-        filled = sheets.filled_sheets(materialize(sheets.sheet_columns(cells)), rules)
-        filled.write.partitionBy(*sheets.SHEET).parquet(f"{draft}/matrices")
+        columns = materialize(sheets.sheet_columns(cells))
+        filled = sheets.filled_sheets(columns, rules)
+        write("matrices", filled, partial(readable.write_matrices, columns, rules))
 
     def write_audit() -> None:
-        late = sheets.on_late_sheet(late_signoffs(status, rules))
-        in_order = late.sortWithinPartitions(*sheets.SHEET, "sequence_rank")
-        in_order.write.partitionBy(*sheets.SHEET).parquet(f"{draft}/audit")
+        late = late_signoffs(status, rules)
+        in_order = sheets.on_late_sheet(late).sortWithinPartitions(*sheets.SHEET, "sequence_rank")
+        write("audit", in_order, partial(readable.write_late_signoffs, late))
 
-    concurrently(cells.sparkSession, write_matrices, write_audit)
+    concurrently(spark, write_matrices, write_audit)
 
 
-def publish_report(feeds: UnitFeeds, rules: Rules, output: str, run_at: datetime) -> Run:
+def publish_report(
+    feeds: UnitFeeds, rules: Rules, output: str, run_at: datetime, as_text: bool = False
+) -> Run:
     """Publish the report on the day of ``run_at``, unless it is empty or already published.
 
-    To restate a day, run it again with a later ``run_at``.
+    With ``as_text`` the run also holds its sheets as delimited text. To restate a day, run it again
+    with a later ``run_at``.
     """
     run = Run(feeds.status.sparkSession, output, run_at)
     if run.is_published:
@@ -125,7 +155,7 @@ def publish_report(feeds: UnitFeeds, rules: Rules, output: str, run_at: datetime
         return run
     status = rows_to_report(finished_on(feeds.status, rules, run.day), rules)
     draft = new_draft(output)
-    draft_sheets(one_day_cells(feeds.with_status(status), rules), status, rules, draft)
+    draft_sheets(one_day_cells(feeds.with_status(status), rules), status, rules, draft, as_text)
     run.publish(draft)
     if not run.is_published:
         logger.info("%s has no sheets, so nothing was published.", run.day)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gateline.operators import matrix
 from gateline.operators.cells import CHECKLIST_KIND, COMPONENT_KIND, ITEM, STATION_KIND
 from gateline.rules import CAB, TRACTOR, Rules
-from gateline.sources.schemas import SERIAL
+from gateline.sources.schemas import CHECK, COMPONENT, ORDER, SERIAL, STATION
 
 PERCENTAGE_SHEET = "Tractor"
 LATE_SHEET = "Late_SignOffs"
@@ -19,6 +19,12 @@ MATRIX_SHEETS = {
     "Cab_Checklist": (CAB, CHECKLIST_KIND),
     "Tractor_Checklist": (TRACTOR, CHECKLIST_KIND),
 }
+# What each feed calls an item's order and its label.
+ITEM_HEADINGS = {
+    STATION_KIND: (ORDER, STATION),
+    COMPONENT_KIND: ("display_order", COMPONENT),
+    CHECKLIST_KIND: ("item_order", CHECK),
+}
 SHEET = ("report_date", "sheet")
 
 LATE_SCHEMA = """

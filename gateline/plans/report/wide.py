@@ -10,11 +10,13 @@ from gateline.operators.ordering import with_range_blocks
 from gateline.plans.report.matrices import one_day_cells, rows_to_report
 from gateline.plans.report.sheets import PERCENTAGE_SHEET, SHEET, filled_sheets, sheet_columns
 from gateline.rules import Rules
+from gateline.sinks.drafts import replacing
 from gateline.sources.delimited import quoted
 from gateline.sources.tables import UnitFeeds
 from gateline.workspace import materialize
 
 _ROW = ("row_position", "item_order", "item_label", "completion_pct")
+_STRIP_WIDTH = 4096
 
 
 def export_day(feeds: UnitFeeds, rules: Rules, output: str, day: date) -> DataFrame:
@@ -25,14 +27,19 @@ def export_day(feeds: UnitFeeds, rules: Rules, output: str, day: date) -> DataFr
     return rows.drop("report_date", "quoted_labels")
 
 
-def wide_rows(cells: DataFrame, rules: Rules, strip_width: int = 4096) -> DataFrame:
+def wide_rows(cells: DataFrame, rules: Rules, strip_width: int = _STRIP_WIDTH) -> DataFrame:
     """Each sheet as rows of pipe-joined ``cell_text``, under a header of sorted unit labels.
 
     Any number of units is laid out. They are cut into strips of neighbouring columns that are
     joined into text in parallel, so a whole row is only ever assembled from finished text. The
     header has ``row_position`` 0, and ``quoted_labels`` holds it as a delimited file needs it.
     """
-    columns = with_range_blocks(sheet_columns(cells), [*SHEET, "unit_label"])
+    return rows_of_columns(sheet_columns(cells), rules, strip_width)
+
+
+def rows_of_columns(columns: DataFrame, rules: Rules, strip_width: int = _STRIP_WIDTH) -> DataFrame:
+    """The ``wide_rows`` of cells that are already gathered into ``sheet_columns``."""
+    columns = with_range_blocks(columns, [*SHEET, "unit_label"])
     in_block = F.row_number().over(Window.partitionBy(*SHEET, "block").orderBy("unit_label"))
     columns = columns.withColumn("strip", F.floor(in_block / strip_width))
 
@@ -57,43 +64,41 @@ def wide_rows(cells: DataFrame, rules: Rules, strip_width: int = 4096) -> DataFr
 
 def write_wide_sheets(rows: DataFrame, output: str) -> None:
     """Replace ``<output>/wide_sheets`` with a folder of text per sheet, its parts in row order."""
-    is_header = F.col("row_position") == 0
+    line = row_line(F.lit("item_order"), F.lit("item_label"))
+    with replacing(rows.sparkSession, f"{output}/wide_sheets") as draft:
+        write_lines(rows.orderBy(*SHEET, "row_position"), line, draft)
+
+
+def row_line(order_heading: Column, label_heading: Column) -> Column:
+    """One of the ``wide_rows`` as a delimited line, with the percentage before the units."""
 
-    def field(heading: str, value: Column) -> Column:
-        return F.when(is_header, heading).otherwise(value.cast("string"))
+    def field(heading: Column, value: Column) -> Column:
+        return F.when(F.col("row_position") == 0, heading).otherwise(value.cast("string"))
 
-    line = F.concat_ws(
+    return F.concat_ws(
         "|",
-        field("item_order", F.col("item_order")),
-        field("item_label", quoted(F.col("item_label"))),
-        F.when(F.col("sheet") == PERCENTAGE_SHEET, field("%", F.col("completion_pct"))),
+        field(order_heading, F.col("item_order")),
+        field(label_heading, quoted(F.col("item_label"))),
+        F.when(F.col("sheet") == PERCENTAGE_SHEET, field(F.lit("%"), F.col("completion_pct"))),
         F.coalesce("quoted_labels", "cell_text"),
     )
-    (
-        rows.orderBy(*SHEET, "row_position")
-        .select(*SHEET, line.alias("line"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*SHEET)
-        .text(f"{output}/wide_sheets")
-    )
 
 
-def pivot_sheet(filled: DataFrame, sheet: str, max_units: int = 1000) -> DataFrame:
-    """One of a day's filled sheets as a table with a real column per unit, for display.
+def write_lines(in_order: DataFrame, line: Column, path: str) -> None:
+    """Write rows that are sorted by day and sheet first as a folder of text for each."""
+    in_order.select(*SHEET, line.alias("line")).write.partitionBy(*SHEET).text(path)
 
-    A schema cannot grow with the data, so larger sheets are refused; ``wide_rows`` takes those.
-    """
+
+def shown_rows(filled: DataFrame, sheet: str) -> DataFrame:
+    """One of a day's filled sheets in the layout of ``wide_rows``, with every unit and in order."""
     grid = filled.where(F.col("sheet") == sheet)
-    labels = grid.where(F.col("row_position") == 1).select("unit_label").take(max_units + 1)
-    if len(labels) > max_units:
-        raise ValueError(f"{sheet} has more than {max_units} units; lay it out with wide_rows.")
-    return (
-        grid.groupBy(*_ROW)
-        .pivot("unit_label", sorted(label for (label,) in labels))
-        .agg(F.first("cell_value"))
-        .orderBy("row_position")
+    body = grid.select(*_ROW, "unit_label", F.col("cell_value").cast("string").alias("cell_text"))
+    header = grid.where(F.col("row_position") == 1).select(
+        F.lit(0).alias("row_position"), "unit_label", F.col("unit_label").alias("cell_text")
     )
+    cell_text, _ = _joined_in_order("unit_label")
+    rows = body.unionByName(header, allowMissingColumns=True).groupBy(*_ROW).agg(cell_text)
+    return rows.orderBy("row_position")
 
 
 def _joined_in_order(order: str) -> list[Column]:

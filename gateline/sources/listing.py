@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gateline import defaults, filesystem
 from gateline.sources.literals import literal_table
-from gateline.sources.schemas import REPORT_FILES
 
 
 def list_reports(
@@ -13,17 +12,19 @@ def list_reports(
 ) -> DataFrame:
     """Path, modification time and size of the entries of ``folder`` whose names start so.
 
-    A report that is a folder has the time of its newest file and the size of all of them. No file
-    is opened. Spark leaves out hidden files and those of zero length. Times are local to the
-    session's zone.
+    Empty reports count. A report that is a folder has the size of all its files and the time of
+    the newest that is not empty, or else its own. No file is opened, and hidden ones are left out.
+    Times are local to the session's zone.
     """
-    names = [name for name in filesystem.children(spark, folder) if name.startswith(prefix)]
-    if not names:
-        return literal_table(spark, [], REPORT_FILES)
-    paths = [f"{folder}/{name}" for name in names]
+    entries = [e for e in filesystem.entries(spark, folder) if e.name.startswith(prefix)]
+    reports = literal_table(spark, entries, "name string, file_path string, millis bigint")
+    paths = [entry.path for entry in entries]
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    report = F.regexp_extract("path", rf"\A(.*/\Q{prefix}\E[^/]*)", 1)
-    return files.groupBy(report.alias("file_path")).agg(
-        F.max("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.sum("length").alias("size_bytes"),
+    parent = paths[0].rpartition("/")[0] if paths else ""
+    name = F.substring_index(F.substr("path", F.lit(len(parent) + 2)), "/", 1)
+    contents = files.groupBy(name.alias("name")).agg(
+        F.max("modificationTime").alias("newest"), F.sum("length").alias("size_bytes")
     )
+    modified = F.coalesce("newest", F.timestamp_millis("millis")).cast("timestamp_ntz")
+    listed = reports.join(contents, "name", "left").fillna(0, "size_bytes")
+    return listed.select("file_path", modified.alias("modified_at"), "size_bytes")

@@ -35,6 +35,7 @@ def inputs(tmp_path) -> str:
     """The options that name the worked example as delivered files."""
     for feed, rows in example.FEEDS.items():
         (tmp_path / f"site_{feed}.txt").write_text(feed_text(feed, rows), "latin-1")
+    (tmp_path / "site_unit_checklist_details.txt").write_text("any\n")
     return f"--input {tmp_path} --file-prefix site_"
 
 
@@ -84,6 +85,7 @@ def test_loaded_files_and_a_rule_file_make_a_data_folder(spark, run, inputs, tmp
         ("query daily_cohort --data {data} --day 2024-03-05", "does not take --day"),
         ("query daily_cohort --data {data}/nowhere", "does not exist"),
         ("query daily_cohort --data {data} --save {data}", "exists already"),
+        ("query daily_report_publish --data {data}", "needs --output"),
         ("backfill --data {data} --output o --first 2024-03-02 --last 2024-03-01", "ends before"),
         ("show --reports {data} --day 2024-03-05", "is not published"),
         ("daily --input {data} --output o --template t --rules {data}/none", "does not exist"),

@@ -4,6 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gateline.plans.mailing import contacts, outbox
 from gateline.plans.mailing.attachments import latest_report_path
@@ -55,6 +57,41 @@ def test_hand_kept_contacts_are_read_on_any_white_space(spark, tmp_path, output)
     assert rows_of(loaded.quarantined, "line_text") == [("alone",)]
 
 
+def test_an_undecodable_line_is_set_aside_and_a_failed_load_keeps_the_last(
+    spark, tmp_path, output, monkeypatch
+):
+    # The second line is deliberately Latin-1.
+    (tmp_path / "contacts.txt").write_bytes(b"ann a@example.com\n\xe9va e@example.com\n")
+    loaded = contacts.load_contact_files(spark, [str(tmp_path)], output)
+    assert rows_of(loaded.accepted, "first_name") == [("ann",)]
+    assert rows_of(loaded.quarantined, "line_text") == [("\ufffdva e@example.com",)]
+
+    monkeypatch.setattr(contacts, "is_undecodable", lambda: F.raise_error(F.lit("lost")).isNull())
+    with pytest.raises(PySparkException, match="lost"):
+        contacts.load_contact_files(spark, [str(tmp_path)], output)
+    assert spark.read.parquet(f"{output}/contacts").count() == 2
+
+
+def test_any_number_of_templates_is_filled(spark):
+    many = table(spark, "mail_templates", [(str(n), "", f"{n} $PERSON_NAME") for n in range(1001)])
+    filled = outbox.fill_templates(
+        many, subscribers(spark, "ann.b@example.com", "bo.c@example.com")
+    )
+    expected = [(f"{n} {name}",) for n in range(1001) for name in ("Ann", "Bo")]
+    assert rows_of(filled, "mail_body") == sorted(expected)
+
+
+def test_an_empty_report_is_listed_and_can_be_the_newest(spark, tmp_path):
+    folder = tmp_path / "archive 1"
+    folder.mkdir()
+    for hours, text in enumerate(["x", ""]):
+        (folder / f"line_report_{hours}").write_text(text)
+        os.utime(folder / f"line_report_{hours}", (0, 1_700_000_000 + 3600 * hours))
+    reports = list_reports(spark, str(folder))
+    assert rows_of(reports, "size_bytes") == [(0,), (1,)]
+    assert latest_report_path(reports).endswith("line_report_1")
+
+
 def test_the_newest_report_is_the_one_modified_last(spark, tmp_path):
     assert latest_report_path(list_reports(spark, str(tmp_path))) is None
     ages = {"line_report_9.xlsx": 1, "line_report_1/a/part": 2, "line_report_1/b": 0, "other": 3}

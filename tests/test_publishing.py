@@ -1,11 +1,13 @@
 """The jobs that store the report: publication, the daily job and the backfill."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from gateline import Deliveries
+from gateline.plans.mailing.outbox import OutboxError, attachments_by_recipient, stored_messages
 from gateline.plans.report import backfill as backfill_module
 from gateline.plans.report import daily, publish
 from gateline.plans.report.backfill import backfill, describe_backfill, store_gaps, stored_cells
@@ -59,12 +61,13 @@ class TestDailyJob:
             for feed, rows in example.FEEDS.items():
                 lines = feed_text(feed, rows[share::2]) + '"broken\n'
                 (tmp_path / name / f"{feed}.txt").write_text(lines, "latin-1")
+        (tmp_path / "south" / "unit_checklist_details.txt").write_bytes(b"\xe9|1\n\nend")
         return Deliveries(spark, [f"{tmp_path}/north", f"{tmp_path}/south"])
 
     @pytest.fixture
     def run_on(self, spark, deliveries, rules, output):
         templates = table(spark, "mail_templates", [("daily", "Report", "Hi ${PERSON_NAME}")])
-        return lambda day: daily.run_daily_report(deliveries, output, day, rules, templates)
+        return partial(daily.run_daily_report, deliveries, output, rules=rules, templates=templates)
 
     def test_a_retry_after_a_stop_leaves_one_complete_report(self, spark, run_on, output):
         with stopping_at(daily, "write_outbox"):
@@ -83,6 +86,36 @@ class TestDailyJob:
             ("ops@example.com", "Hi Ops@Example", run.path),
         ]
 
+    def test_messages_point_at_readable_sheets_and_the_details(self, spark, run_on, output, caplog):
+        run_on(DAY)
+        assert "north has no unit_checklist_details.txt" in caplog.text
+        attached = attachments_by_recipient(stored_messages(spark, output, DAY))
+        files = {row.source_name: row for row in attached.where("recipient LIKE 'ops%'").collect()}
+        assert files.keys() == {*example.SHEETS, "Late_SignOffs", "south"}
+        assert files["south"].line_count == 3
+        assert Path(files["south"].attachment_path).read_bytes() == b"\xe9|1\n\nend"
+
+        def lines(sheet: str) -> list[str]:
+            parts = sorted(Path(files[sheet].attachment_path).glob("part-*"))
+            return "".join(part.read_text() for part in parts).splitlines()
+
+        assert all(lines(sheet)[1:] == shown[1:] for sheet, shown in example.SHEETS.items())
+        assert lines("Tractor")[0] == "work_station_order|work_station_description|%|001|002|003"
+        assert lines("Late_SignOffs")[1:] == [
+            f"CBBBB101|1||{DAY} 14:00:00|||AXLE|e2|e2|{DAY} 10:30:00|{DAY} 10:00:00",
+            f"ZAAAA001|2||{DAY} 14:00:00|||AXLE|e2|e2|{DAY} 11:00:00|{DAY} 10:00:00",
+        ]
+
+    def test_due_messages_need_a_details_file_unless_that_is_waived(
+        self, run_on, deliveries, output
+    ):
+        deliveries.folders.pop()
+        with pytest.raises(OutboxError, match="no folder has unit_checklist_details.txt"):
+            run_on(DAY)
+        assert visible(f"{output}/reports") == [RUN] and "outbox" not in visible(output)
+        run_on(DAY, require_details=False)
+        assert "outbox" in visible(output)
+
     def test_an_empty_day_has_a_contact_list_but_no_outbox(self, run_on, output):
         assert not run_on(date(2024, 3, 3)).is_published
         assert "contacts.txt" in visible(output) and "outbox" not in visible(output)
@@ -121,6 +154,12 @@ class TestBackfill:
         whole_range = backfill(corrected, rules, output, DAY_BEFORE, DAY)
         assert rows_of(whole_range, "report_date", "sheet") == [(DAY, "Cab")]
 
+    def test_a_stray_row_of_a_stored_day_leaves_it_alone(self, spark, feeds, rules, output):
+        stray = unit_feeds(spark, [signoff(None, "FRAME"), signoff("Z1", "PAINT")])
+        for job in (backfill, store_gaps):
+            stored = job(feeds, rules, output).toArrow()
+            assert_same(job(stray, rules, output), stored)
+
     def test_closed_gaps_leave_the_exception_table(self, spark, feeds, rules, output):
         assert store_gaps(feeds, rules, output).count() == 8
         assert visible(f"{output}/gaps") == [f"report_date={DAY}"]

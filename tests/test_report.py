@@ -81,13 +81,16 @@ def test_wide_rows_keep_text_order_across_strips(spark, rules):
     ]
 
 
-def test_pivot_has_a_column_per_unit_and_refuses_rather_than_drops_units(today, rules):
-    filled = sheets.filled_sheets(sheets.sheet_columns(matrices.one_day_cells(today, rules)), rules)
-    pivoted = wide.pivot_sheet(filled, "Tractor")
-    assert pivoted.columns[3:] == ["completion_pct", "001", "002", "003"]
-    assert tuple(pivoted.first()) == (1, 10, "FRAME", 33, 1, 2, 0)
-    with pytest.raises(ValueError, match="more than 2 units"):
-        wide.pivot_sheet(filled, "Tractor", max_units=2)
+def test_a_shown_sheet_has_every_unit(spark, rules):
+    labels = [f"{number:04}" for number in range(1001)]
+    status = table(spark, "unit_status", [signoff(f"ZAAAA{label}", "FRAME") for label in labels])
+    filled = sheets.filled_sheets(
+        sheets.sheet_columns(matrices.station_cells(status, rules)), rules
+    )
+    assert rows_of(wide.shown_rows(filled, "Tractor")) == [
+        (0, None, None, None, "|".join(labels)),
+        (1, 10, "FRAME", 0, "|".join("0" * 1001)),
+    ]
 
 
 def test_gaps_are_the_zero_cells_and_not_the_absent_ones(today, rules):
