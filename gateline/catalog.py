@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gateline.plans.audit import queries as audit
+from gateline.plans.checklists import queries as checklists
 from gateline.plans.estimates import queries as estimates
 from gateline.plans.feeds import queries as feeds
 from gateline.plans.mailing import queries as mailing
@@ -24,6 +25,7 @@ _MODULES = {
     "feeds": feeds,
     "audit": audit,
     "trends": trends,
+    "checklists": checklists,
     "traceability": traceability,
     "snapshots": snapshots,
     "streaming": streaming,

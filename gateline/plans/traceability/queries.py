@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateline.plans.traceability import assemblies, serials
+from gateline.plans.traceability import assemblies, recalls, serials
 from gateline.sources.tables import Tables
+from gateline.workspace import new_folder
 
 
 def reused_component_serials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,12 @@ def inherited_cab_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tractors whose cab failed a check, and whether their own checklist made up for it."""
     tables = Tables(spark, data_dir)
     return assemblies.inherited_cab_failures(tables.components, tables.checklist, tables.rules)
+
+
+def component_recall_scope(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Finished units that hold a suspect lot, at any depth; unusable lots are set aside."""
+    tables = Tables(spark, data_dir)
+    lots = recalls.sort_lots(tables.read("recalled_lots"), output or new_folder(spark, "recall"))
+    return recalls.recall_scope(lots.accepted, tables.components, tables.status, tables.rules)

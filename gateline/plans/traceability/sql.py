@@ -27,8 +27,7 @@ connected(a, b) AS (
 SELECT a AS unit_serial_number, min(b) AS cluster_serial, count(*) AS cluster_size
 FROM connected GROUP BY a"""
 
-ASSEMBLY_TRACE = f"""
-WITH RECURSIVE {STATION_TABLES}, {RECORDED_SERIALS},
+_ASSEMBLIES = f"""{STATION_TABLES}, {RECORDED_SERIALS},
 links AS (
     SELECT DISTINCT unit_serial_number AS whole, component_serial AS part FROM recorded
     WHERE whole <> part AND part IN (SELECT unit_serial_number FROM unit_status)),
@@ -40,7 +39,10 @@ paths(units) AS (
 shortest AS (
     SELECT units[1] AS unit_serial_number, units[-1] AS contained_serial,
         CAST(min(len(units)) - 1 AS INT) AS link_count
-    FROM paths GROUP BY ALL)
+    FROM paths GROUP BY ALL)"""
+
+ASSEMBLY_TRACE = f"""
+WITH RECURSIVE {_ASSEMBLIES}
 SELECT *, (SELECT count(*) FROM audited a WHERE is_late AND a.unit_serial_number = contained_serial)
     AS late_count
 FROM shortest"""
@@ -58,3 +60,23 @@ FROM recorded JOIN results cab ON cab.serial = component_serial AND cab.result =
 LEFT JOIN results tractor
     ON tractor.serial = unit_serial_number AND tractor.check_description = cab.check_description
 WHERE unit_serial_number LIKE 'Z%' AND component_serial NOT LIKE 'Z%'"""
+
+COMPONENT_RECALL_SCOPE = f"""
+WITH RECURSIVE {_ASSEMBLIES},
+lots AS (
+    SELECT *, {stripped("first_serial")} AS low, {stripped("last_serial")} AS high
+    FROM recalled_lots WHERE low <> ''),
+holders AS (
+    SELECT DISTINCT lot_id, recall_code, unit_serial_number AS holder_serial
+    FROM lots JOIN recorded USING (component_code) WHERE component_serial BETWEEN low AND high),
+reached AS (
+    SELECT *, holder_serial AS unit_serial_number, 0 AS link_count FROM holders
+    UNION ALL
+    SELECT holders.*, unit_serial_number, link_count
+    FROM holders JOIN shortest ON contained_serial = holder_serial),
+finished AS (
+    SELECT unit_serial_number, family, max(report_date) AS report_date FROM cohort GROUP BY ALL)
+SELECT lot_id, recall_code, unit_serial_number, family, report_date, link_count, holder_serial
+FROM reached JOIN finished USING (unit_serial_number)
+QUALIFY row_number() OVER (
+    PARTITION BY lot_id, unit_serial_number ORDER BY link_count, holder_serial) = 1"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateline.plans.trends import items, units
+from gateline.plans.trends import flow, items, units
 from gateline.sources.tables import Tables
 
 
@@ -52,3 +52,9 @@ def gap_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items that tend to be open on the same unit, pointing to a common cause."""
     tables = Tables(spark, data_dir)
     return items.gap_cooccurrence(tables.feeds, tables.rules)
+
+
+def line_flow_and_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's daily throughput, work on the line, and units awaiting completion."""
+    tables = Tables(spark, data_dir)
+    return flow.line_flow(tables.status, tables.rules)

@@ -1,6 +1,7 @@
 """What the verdicts and trends return, stated in DuckDB's SQL."""
 
-from gateline.operators.sql import CELL_TABLES, STATION_TABLES
+from gateline.functions.sql import read_time
+from gateline.operators.sql import CELL_TABLES, FAMILY, STATION_TABLES
 
 UNIT_RELEASE_STATUS = f"""
 WITH {CELL_TABLES},
@@ -110,3 +111,21 @@ pairs AS (
 SELECT *, both_count * (SELECT count(*) FROM cohort WHERE cohort.family = pairs.family)
     / (count_a * count_b) AS lift
 FROM pairs"""
+
+LINE_FLOW_AND_BACKLOG = f"""
+WITH units AS (
+    SELECT min(plant_code) AS plant_code, {FAMILY} AS family,
+        CAST(min({read_time("unit_set_date")}) AS DATE) AS started,
+        CAST(min({read_time("unit_end_of_line_date")}) AS DATE) AS gone,
+        CAST(min({read_time("unit_complete_date")}) AS DATE) AS completed
+    FROM unit_status WHERE unit_serial_number IS NOT NULL GROUP BY unit_serial_number),
+days AS (
+    SELECT DISTINCT plant_code, family, unnest([started, gone, completed]) AS flow_date FROM units)
+SELECT days.*, count(*) FILTER (started = flow_date) AS started_count,
+    count(*) FILTER (gone = flow_date) AS left_count,
+    count(*) FILTER (completed = flow_date) AS completed_count,
+    count(*) FILTER (started <= flow_date AND (gone <= flow_date) IS NOT TRUE) AS on_line_count,
+    count(*) FILTER (gone <= flow_date AND (completed <= flow_date) IS NOT TRUE) AS awaiting_count
+FROM days JOIN units
+    ON days.plant_code IS NOT DISTINCT FROM units.plant_code AND days.family = units.family
+WHERE flow_date IS NOT NULL GROUP BY 1, 2, 3"""

@@ -78,6 +78,18 @@ STATUS_SNAPSHOTS = StructType([StructField("snapshot_id", _LONG), *UNIT_STATUS])
 SNAPSHOT_LOG = _table(snapshot_id=_LONG, taken_at=_TIME, arrived_at=_TIME)
 FEED_LINES = _table(line_id=_LONG, folder=_TEXT, file_name=_TEXT, line_text=_TEXT)
 REPORT_FILES = _table(file_path=_TEXT, modified_at=_TIME, size_bytes=_LONG)
+RECALLED_LOTS = _table(
+    lot_id=_LONG, recall_code=_TEXT, component_code=_TEXT, first_serial=_TEXT, last_serial=_TEXT
+)
+CHECKLIST_DETAILS = _table(
+    result_id=_LONG,
+    unit_serial_number=_TEXT,
+    checklist_id=_TEXT,
+    checklist_item_id=_TEXT,
+    step_number=_INT,
+    result_status=_INT,
+    recorded_at=_TIME,
+)
 
 MONITORED_STATIONS = _table(work_station_description=_TEXT)
 MONITORED_CHECKS = _table(check_description=_TEXT, for_cab=BooleanType(), item_rank=_INT)
@@ -90,6 +102,8 @@ TABLES = {
     "snapshot_log": SNAPSHOT_LOG,
     "feed_lines": FEED_LINES,
     "report_files": REPORT_FILES,
+    "recalled_lots": RECALLED_LOTS,
+    "checklist_details": CHECKLIST_DETAILS,
     "monitored_stations": MONITORED_STATIONS,
     "monitored_checks": MONITORED_CHECKS,
     "pinned_components": PINNED_COMPONENTS,

@@ -27,6 +27,7 @@ STATIONS = [
 ]
 COMPONENTS = ["Engine", "Engine", "Seat", "Cab", "Receiver", "Tyre", "reciever", " ", None]
 CHECKS = ["Wiring", "Wiring", "Seals", "Torque", "Fluids", "Polish", "wiring  ", None]
+ITEM_IDS = ["1", "1", "2", "3", "1 ", None]
 # The night of 2024-03-10 has no 02:30 in the time zone of the tests' session.
 DAYS = ["2024-02-26", "2024-03-03", "2024-03-04", *["2024-03-05"] * 3, "2024-03-06", "2024-03-10"]
 CLOCKS = ["00:00:00", "02:30:00", "09:59:00", "10:00:00", "10:00:01", "10:01:01", "12:00:00"]
@@ -63,7 +64,7 @@ SNAPSHOT_LOG = [
 @cache
 def awkward_tables(seed: int = 1) -> dict[str, list]:
     draw = Random(seed)
-    return {
+    tables = {
         "unit_status": _repeating(draw, _status_row, 900) + _strays("ZSTATUS"),
         "req_comps": _repeating(draw, _component_row, 200) + _strays("ZCOMPONENTS"),
         "unit_checklist_summary": _repeating(draw, _check_row, 250) + _strays("CCHECKS"),
@@ -92,6 +93,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             ("empty", "Empty", ""),
         ],
     }
+    for row in tables["unit_checklist_summary"]:
+        row["checklist_item_id"] = draw.choice(ITEM_IDS)
+    tables["checklist_details"] = [(2 * number, *_result_row(draw)) for number in range(300)]
+    tables["recalled_lots"] = [(number, *_lot_row(draw)) for number in range(40)]
+    return tables
 
 
 def _repeating(draw: Random, make_row, count: int) -> list:
@@ -160,6 +166,21 @@ def _check_row(draw: Random) -> dict:
     }
 
 
+def _result_row(draw: Random) -> tuple:
+    item = _serial(draw), draw.choice(["L1", "L1", "L1", "l1", None]), draw.choice(ITEM_IDS)
+    recorded = draw.choice([datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3), None])
+    return *item, draw.choice([1, 1, 2, None]), draw.choice([1, 1, 1, 0, None]), recorded
+
+
+def _lot_row(draw: Random) -> tuple:
+    first, last = sorted(f"PART-{draw.randrange(25):05}" for _ in range(2))
+    odd = [
+        (last, first), (first, first), (f" {first}", f"{last}\u00a0"), (" ", last), (first, None)
+    ]
+    bounds = draw.choice([*[(first, last)] * 4, ("A", "\uffef"), *odd])
+    return draw.choice(["R1", "R2", None]), draw.choice(["Q1", "Q1", "Q1", "q1", None]), *bounds
+
+
 def _address_row(draw: Random) -> dict:
     return {
         "plant": draw.choice(["P1", "P2", "", None]),
@@ -191,6 +212,8 @@ def _feed_lines(draw: Random) -> list[tuple]:
             lines.append((folder, f"{feed}.txt", "|".join([*fields, ""][:width])))
     for name in ("", "ann", "o'ba-LU2x\t", " \u00a0ÉVA ", '"NA" '):
         lines += [("north", "contacts.txt", name + address) for address in ADDRESSES if address]
+    details = [("north", "é|1"), ("north", "é|1"), ("north", ""), ("süd 100%+", "")]
+    lines += [(folder, "unit_checklist_details.txt", text) for folder, text in details]
     return [(2 * number, *line) for number, line in enumerate(lines)]
 
 
