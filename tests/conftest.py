@@ -1,13 +1,16 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from gateline import build_session
+from gateline.catalog import QUERIES
 from gateline.sources.rule_file import read_rules
 from tests import example
 from tests.awkward import awkward_tables
 from tests.builders import EXAMPLES, unit_feeds, write_tables
+from tests.comparison import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +60,15 @@ def output(tmp_path) -> str:
 def feeds(spark):
     """The feeds of the worked example."""
     return unit_feeds(spark, example.STATUS, example.COMPONENTS, example.CHECKLIST)
+
+
+@pytest.fixture
+def query(spark, tmp_path):
+    """Runs a named query under the example rules on a few rows, and returns its sorted result."""
+
+    def run(name: str, unit_status=(), *arguments, **tables) -> list[tuple]:
+        folder = write_tables(tmp_path / name, unit_status=unit_status, **tables)
+        shutil.copy(EXAMPLES / "rules.toml", folder)
+        return rows_of(QUERIES[name](spark, folder, *arguments))
+
+    return run
