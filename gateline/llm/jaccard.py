@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from gateline.llm import arrays
 from gateline.llm.columns import attach, fingerprint, spare_name
-from gateline.llm.scratch import Scratch, release_shuffles, store
+from gateline.llm.scratch import Scratch, store
 from gateline.llm.sketches import DIGEST_WORDS, Bands, digest, shingle_sets
 from gateline.operators.graphs import connected_components
 from gateline.operators.joins import join_skewed
 
 # A bucket's remaining pairs are dealt out in tiles of about this many sets a side.
-_TILE = 512
+_TILE = 4096
 # Pivots are tried again while a posting has more pairs than this left, on average.
 _FEW_PAIRS = 16
 
@@ -146,16 +146,11 @@ class _Join:
         self.bands = Bands(Fraction(threshold).limit_denominator(10**6))
         self.part, self.whole = self.bands.threshold.as_integer_ratio()
         texts = docs.select(fingerprint(doc_id, text), doc_id, text).toDF("row", "id", "text")
-        lone = self._heavy(self._lone_blocks(texts, width))
-        self.rows = self._heavy(self._screened(texts, lone, width))
+        lone = scratch.store(self._lone_blocks(texts, width))
+        self.rows = scratch.store(self._screened(texts, lone, width))
         candidates = self.rows.where(F.col("node").isNotNull())
         self.sets = scratch.store(candidates.select("node", "shingles").dropDuplicates(["node"]))
-        self.postings = self._heavy(self._postings())
-
-    def _heavy(self, rows: DataFrame) -> DataFrame:
-        stored = self.scratch.store(rows)
-        release_shuffles(rows.sparkSession)
-        return stored
+        self.postings = scratch.store(self._postings())
 
     def _lone_blocks(self, texts: DataFrame, width: int) -> DataFrame:
         """Per row, how many of its leading blocks only it shows, in its even and its odd band."""

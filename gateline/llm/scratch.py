@@ -17,14 +17,6 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, purpose))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished steps before the next one writes its own.
-
-    Its cleaner acts only after a garbage collection, which it otherwise asks for twice an hour.
-    """
-    spark._jvm.System.gc()
-
-
 class Scratch:
     """Tables that are needed only inside a ``with`` block, in a new folder removed at its end."""
 
@@ -41,8 +33,11 @@ class Scratch:
         own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and cut their lineage."""
-        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+        """Compute ``rows`` once, cut their lineage, and free the shuffle files that made them."""
+        stored = _written(rows, f"{self._folder}/{next(self._numbers)}")
+        # Spark's cleaner acts only after a garbage collection, which it asks for twice an hour.
+        self._spark._jvm.System.gc()
+        return stored
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

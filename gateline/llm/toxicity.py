@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gateline.llm import arrays
 from gateline.llm.columns import or_empty
-from gateline.llm.scratch import Scratch, release_shuffles
+from gateline.llm.scratch import Scratch
 from gateline.sources.literals import literal_table
 
 _SLOT_BITS = 21
@@ -108,9 +108,7 @@ def fit_toxicity(
     examples = examples.select(or_empty(text), F.col(label).cast("int")).toDF("text", "toxic")
     with Scratch(spark, "toxicity") as scratch:
         examples = scratch.store(examples.where(F.col("toxic").isin(0, 1)))
-        release_shuffles(spark)
         examples = scratch.store(examples.distinct())
-        release_shuffles(spark)
         ratios = _log_count_ratios(examples, orders, min_evidence)
         features = scratch.store(
             examples.select(
