@@ -33,7 +33,7 @@ def find_contamination(
     window: int = 10,
     *,
     text: str = "text",
-    slice_bytes: int = 8 << 20,
+    slice_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add what each text has in common with the ``benchmark`` (``item_id``, ``text``).
 
@@ -83,7 +83,8 @@ def cut_contamination(
 
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     cleaned = F.col("row").withField(text, cut_spans("text", "hit_spans"))
-    return find_contamination(packed, benchmark, window).select(cleaned.alias("row")).select("row.*")
+    found = find_contamination(packed, benchmark, window)
+    return found.select(cleaned.alias("row")).select("row.*")
 
 
 def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
@@ -91,39 +92,49 @@ def _slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()
     n_slices = (size or 0) // slice_bytes + 1
+    own_slice = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices))
     for number in range(n_slices):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices)) == number).toArrow()
+        yield items.where(own_slice == number).toArrow()
 
 
 def _index(items: pa.Table, window: int) -> dict:
-    """The distinct windows in order of hash, each with its first word, length and items."""
+    """The distinct windows in order of hash, each with its first word, length and owning items."""
     words = arrays.split_words(items["text"].combine_chunks(), _SEPARATORS)
     lengths = np.minimum(np.diff(words.bounds), window)
-    codes = words.spellings.dictionary_encode().indices.to_numpy()
-    ids, places, owners = items["item_id"].to_pylist(), {}, defaultdict(set)
+    columns = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
     for length in np.unique(lengths[lengths > 0]).tolist():
         first, hashes = words.window_hashes(length)
         wanted = lengths[words.rows[first]] == length
-        for at, value in zip(first[wanted].tolist(), hashes[wanted].tolist(), strict=True):
-            place = places.setdefault(codes[at : at + length].tobytes(), (value, at, length))
-            owners[place].add(ids[words.rows[at]])
-    ordered = sorted(owners)
-    hashes = np.array([value for value, _, _ in ordered], np.uint64)
+        columns.append((hashes[wanted], first[wanted]))
+    hashes, first = map(np.concatenate, zip(*columns, strict=True))
+    order = np.argsort(hashes)
+    hashes, first = hashes[order], first[order]
+    row = words.rows[first]
+
+    # A window that has the very words of the one before it shares that one's entry.
+    codes = words.spellings.dictionary_encode().indices.to_numpy()
+    is_new = np.diff(lengths[row], prepend=0) != 0
+    for step in range(lengths.max(initial=0)):
+        is_new |= np.diff(codes[first + np.minimum(step, lengths[row] - 1)], prepend=-1) != 0
+    owners = arrays.distinct((np.cumsum(is_new) - 1) << 32 | row)
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[hashes >> (64 - _FILTER_BITS)] = True
     return {
         "present": present,
-        "hashes": hashes,
-        "first": np.array([at for _, at, _ in ordered], np.int64),
-        "lengths": np.array([length for _, _, length in ordered], np.int64),
-        "items": pa.array([list(owners[place] - {None}) for place in ordered], pa.list_(pa.string())),
+        "widths": np.unique(lengths[row]).tolist(),
+        "hashes": hashes[is_new],
+        "first": first[is_new],
+        "lengths": lengths[row[is_new]],
+        "owner_bounds": arrays.offsets_of(np.bincount(owners >> 32)),
+        "owners": owners & 0xFFFFFFFF,
+        "item_ids": items["item_id"].to_pylist(),
         "spellings": words.spellings,
     }
 
 
 def _matches(words: arrays.Words, index: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per window length, the first word and the index entry of each confirmed occurrence."""
-    for length in np.unique(index["lengths"]).tolist():
+    for length in index["widths"]:
         first, hashes = words.window_hashes(length)
         likely = index["present"][(hashes >> (64 - _FILTER_BITS)).view(np.int64)]
         first, hashes = first[likely], hashes[likely]
@@ -144,8 +155,10 @@ def _findings(texts: pa.Array, earlier: pa.Array, index: dict) -> pa.Array:
     for length, first, entry in _matches(words, index):
         is_hit[first[:, None] + np.arange(length)] = True
         pairs = arrays.distinct(words.rows[first] << 32 | entry)
-        for row, ids in zip(pairs >> 32, index["items"].take(pairs & 0xFFFFFFFF), strict=True):
-            item_ids[row].update(ids.as_py())
+        low, high = (index["owner_bounds"][(pairs & 0xFFFFFFFF) + end] for end in (0, 1))
+        owners = index["owners"][arrays.ranges(low, high - low)]
+        for pair in arrays.distinct(np.repeat(pairs >> 32, high - low) << 32 | owners).tolist():
+            item_ids[pair >> 32].add(index["item_ids"][pair & 0xFFFFFFFF])
     found = []
     for row, before in enumerate(earlier.to_pylist()):
         own = slice(*words.bounds[row : row + 2])
@@ -157,14 +170,16 @@ def _findings(texts: pa.Array, earlier: pa.Array, index: dict) -> pa.Array:
         if n_hit := np.count_nonzero(hit):
             first, stop = arrays.true_runs(hit)
             spans = np.column_stack([starts[first], stops[stop - 1]]).tolist()
-        found.append((len(hit), n_hit, sorted(item_ids[row]), spans))
+        found.append((len(hit), n_hit, sorted(item_ids[row] - {None}), spans))
     return pa.array(found, earlier.type)
 
 
 def _scan(index: Broadcast, text: Column, earlier: Column) -> Column:
     @F.arrow_udf(_FINDINGS)
     def contamination(texts: pa.Array, before: pa.Array) -> pa.Array:
-        parts = (_findings(texts[rows], before[rows], index.value) for rows in arrays.stretches(texts))
+        parts = (
+            _findings(texts[rows], before[rows], index.value) for rows in arrays.stretches(texts)
+        )
         return pa.concat_arrays(list(parts))
 
     # Otherwise Spark would copy the call into any filter on the findings, and scan twice.

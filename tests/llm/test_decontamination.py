@@ -58,12 +58,17 @@ def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
 def test_documents_or_spans_are_removed_and_other_columns_stay(spark):
     benchmark = literal_table(spark, [(1, "thé answer")], _ITEMS)
     rows = [(1, "Où: Thé answer, thé answer. Fin"), (2, "clean"), (2, "clean"), (None, None)]
-    docs = literal_table(spark, [(*row, 7, "x") for row in rows], "doc_id long, text string, n_hit int, row string")
+    docs = literal_table(
+        spark, [(*row, 7, "x") for row in rows], "doc_id long, text string, n_hit int, row string"
+    )
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs)[1:]
-    assert column(cut_contamination(docs, benchmark), "text") == ["Où: . Fin", "clean", "clean", None]
+    assert column(cut_contamination(docs, benchmark), "text") == [
+        "Où: . Fin", "clean", "clean", None
+    ]
 
 
 def test_empty_tables(spark):
     nothing = literal_table(spark, [], _ITEMS)
-    assert rows_of(find_contamination(numbered(spark, ["a b"]), nothing), "n_words", "n_hit") == [(2, 0)]
+    found = find_contamination(numbered(spark, ["a b"]), nothing)
+    assert rows_of(found, "n_words", "n_hit") == [(2, 0)]
     assert find_contamination(numbered(spark, []), nothing).collect() == []
