@@ -36,7 +36,9 @@ def text_statistics(docs: DataFrame, *carried: Column | str, text: str = "text")
         before, after = (F.get(runs, rank + step)["spelling"] for step in (-1, 1))
         return (run["spelling"] == before) | (run["spelling"] == after)
 
-    covered = F.transform(F.filter(runs, has_twin), lambda run: F.sequence(run["at"], run["at"] + 2))
+    covered = F.transform(
+        F.filter(runs, has_twin), lambda run: F.sequence(run["at"], run["at"] + 2)
+    )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -73,13 +75,15 @@ def judge_quality(
 
     A text fails outright with under ``min_words`` words, or over ``max_repeat_pct`` percent of them
     in repeated runs. The others are compared within their group, and rejected if their robust
-    Mahalanobis ``distance`` is over ``max_distance``; 5 would cost one normal vector in 7,000. In
-    a group too small to estimate, the distance is null and only the fixed rules apply.
+    Mahalanobis ``distance`` is over ``max_distance``; 5 would cost one normal vector in 7,000. A
+    group too small to estimate is widened by leaving out its last column, so to the language. If
+    that is too small as well, the distance is null and only the fixed rules apply.
 
     Null is a language or source like any other. A null or empty text fails. Repeated rows are each
     returned and judged alike. Ids may be null, other columns are ignored, and no rows give none.
     """
-    carried = F.col(doc_id).alias("id"), group_key(*groups).alias("group")
+    levels = {f"group_{n}": group_key(*groups[:n]) for n in range(len(groups), 0, -1)}
+    carried = F.col(doc_id).alias("id"), *(key.alias(name) for name, key in levels.items())
     counted = store(text_statistics(docs, *carried, text=text), "text-statistics")
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * n_words)
@@ -92,8 +96,7 @@ def judge_quality(
         (F.sqrt(F.col("n_dup_lines") / F.col("n_lines")), 0.11),
         (F.sqrt(F.col("n_repeat_words") / n_words), 0.1),
     ]
-    judged = with_robust_distance(counted, "group", features, ~failed & (n_words > 0))
+    judged = with_robust_distance(counted, list(levels), features, ~failed & (n_words > 0))
     kept = ~failed & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
-    return judged.select(
-        F.col("id").alias(doc_id), *STATISTICS, failed.alias("base_failed"), kept.alias("kept"), "distance"
-    )
+    verdicts = failed.alias("base_failed"), kept.alias("kept")
+    return judged.select(F.col("id").alias(doc_id), *STATISTICS, *verdicts, "distance")

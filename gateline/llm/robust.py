@@ -21,22 +21,25 @@ from gateline.operators.lookup import join_on_few_keys
 _SHELLS = 64
 # Terms are summed as whole numbers of this unit, so the order in which tasks add does not show.
 _UNIT = "1e-7"
+# Fits sort by their determinant. The precision is the inverse covariance.
+_FIT = "struct<log_determinant double, centre array<double>, precision array<double>>"
 
 
 def with_robust_distance(
     rows: DataFrame,
-    group: str,
+    groups: Sequence[str],
     features: Sequence[tuple[Column, float]],
     eligible: Column,
     *,
     support: float = 0.75,
     tolerance: float = 0.01,
 ) -> DataFrame:
-    """Add each eligible row's Mahalanobis ``distance`` from the core of its group.
+    """Replace the ``groups`` by each row's Mahalanobis ``distance`` from the core of its group.
 
-    ``rows`` must be cheap to read again and ``group`` never null. Equal vectors count once in a
-    fit, so that copies cannot make themselves the norm. The distance is null for other rows, and
-    in groups with fewer than four distinct vectors per feature.
+    ``groups`` are text columns without nulls, from the finest grouping to the coarsest. A row is
+    measured in the first of its groups that has four distinct vectors per feature; without one, or
+    if it is not eligible, its distance is null. Equal vectors count once in a fit, so that copies
+    cannot make themselves the norm. ``rows`` must be cheap to read again.
 
     Args:
         features: Each value with its least standard deviation, which is added to the diagonal.
@@ -45,14 +48,21 @@ def with_robust_distance(
     """
     values, floors = zip(*features, strict=True)
     rows = rows.withColumn("vector", F.when(eligible, F.array(*values)))
-    vectors = rows.where(eligible).select(F.col(group).alias("group"), "vector").distinct()
+    rows = rows.withColumns({name: F.concat(F.lit(f"{name}="), name) for name in groups})
+    memberships = rows.select(F.explode(F.array(*groups)).alias("group"), "vector")
     with Scratch(rows.sparkSession, "robust") as scratch:
-        fits = _concentrate(scratch.store(vectors), floors, support, tolerance, scratch)
-        best = fits.groupBy(F.col("group").alias(group)).agg(F.min("fit").alias("fit"))
-        everyone = rows.select(group).distinct().join(best, group, "left")
-        everyone = store(everyone, "robust-estimates")
+        vectors = scratch.store(memberships.dropna().distinct())
+        fits = _concentrate(vectors, floors, support, tolerance, scratch)
+        best = fits.groupBy("group").agg(F.min("fit").alias("fit"))
+        best = store(
+            memberships.select("group").distinct().join(best, "group", "left"), "estimates"
+        )
+    levels = [f"fit_{level}" for level in range(len(groups))]
+    for name, level in zip(groups, levels, strict=True):
+        rows = join_on_few_keys(rows, best.toDF(name, level), [name])
+    rows = rows.withColumn("fit", F.coalesce(*levels))
     distance = F.sqrt(_squared_distance(len(floors)))
-    return join_on_few_keys(rows, everyone, [group]).withColumn("distance", distance).drop("fit", "vector")
+    return rows.withColumn("distance", distance).drop("fit", "vector", *groups, *levels)
 
 
 def _concentrate(
@@ -86,11 +96,10 @@ def _starts(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
         F.array(mean, F.abs(F.sum(n * value * value) / F.sum(n) - mean * mean)),
         F.array(median, ((high - low) / (2 * NormalDist().inv_cdf(0.75))) ** 2),
     )
-    guess = F.struct("axis", F.col("guess")[0].alias("centre"), (F.col("guess")[1] + floor**2).alias("variance"))
+    centre, variance = F.col("guess")[0], F.col("guess")[1] + floor**2
+    guess = F.struct("axis", centre.alias("centre"), variance.alias("variance"))
     axes = F.col("axes")
-    diagonal = (
-        1 / axes[i]["variance"] if i == j else F.lit(0.0) for i, j in _pairs(len(floors))
-    )
+    diagonal = (1 / axes[i]["variance"] if i == j else F.lit(0.0) for i, j in _pairs(len(floors)))
     return (
         grid.withColumn("reached", reached)
         .groupBy("group", "axis")
@@ -121,15 +130,17 @@ def _fit_core(measured: DataFrame, floors: Sequence[float], support: float) -> D
     # The shell that the core ends in counts by the fraction that is still wanted.
     own, n = Window.partitionBy(*keys), F.col("n")
     wanted = support * F.sum(n).over(own) - (F.sum(n).over(own.orderBy("shell")) - n)
+    means = (f"sum(weight * {name}) / sum(weight * n) * {_UNIT} AS {name}" for name in terms)
     moments = (
         shells.withColumn("weight", F.least(wanted / n, F.lit(1.0)))
         .where(F.col("weight") > 0)
         .groupBy(*keys)
-        .agg(*(F.expr(f"sum(weight * {name}) / sum(weight * n) * {_UNIT} AS {name}") for name in terms))
+        .agg(*map(F.expr, means))
     )
     inflation = _consistency_factor(size, support)
     covariance = (
-        f"{inflation}D * (m{i}_{j} - m{i} * m{j}) + {floors[i] ** 2 * (i == j)}D" for i, j in _pairs(size)
+        f"{inflation}D * (m{i}_{j} - m{i} * m{j}) + {floors[i] ** 2 * (i == j)}D"
+        for i, j in _pairs(size)
     )
     fits = moments.selectExpr(
         *keys,
@@ -163,8 +174,8 @@ def _sweep(fits: DataFrame, axis: int, size: int) -> DataFrame:
 
 
 def _fit(log_determinant: Column, centre: Column, precision: Column) -> Column:
-    fields = log_determinant.alias("log_determinant"), centre.alias("centre"), precision.alias("precision")
-    return F.struct(*fields).alias("fit")
+    fit = F.struct(log_determinant, centre, precision)
+    return fit.cast(_FIT).alias("fit")
 
 
 def _squared_distance(size: int) -> Column:

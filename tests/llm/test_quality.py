@@ -45,11 +45,10 @@ def test_a_fifth_of_outliers_cannot_hide_each_other(spark):
     planted = rng.multivariate_normal([2, -2, 0], covariance, 400)
     groups = {"mixed": np.vstack([clean, planted]), "pure": clean + 50, "tiny": clean[:11]}
     rows = [(name, *vector) for name, vectors in groups.items() for vector in vectors.tolist()]
-    table = literal_table(
-        spark, [(i, *row) for i, row in enumerate(rows)], "doc_id long, g string, x double, y double, z double"
-    )
+    schema = "doc_id long, g string, x double, y double, z double"
+    table = literal_table(spark, [(i, *row) for i, row in enumerate(rows)], schema)
     features = [(F.col(axis), 0.02) for axis in "xyz"]
-    distances = column(with_robust_distance(table, "g", features, F.lit(True)), "distance")
+    distances = column(with_robust_distance(table, ["g"], features, F.lit(True)), "distance")
     assert max(distances[:1600]) < 4.5 < np.quantile(distances[1600:2000], 0.01)
     truth = np.sqrt(np.einsum("ij,jk,ik->i", clean, np.linalg.inv(covariance), clean))
     assert distances[2000:3600] == pytest.approx(truth, rel=0.15, abs=0.2)
@@ -66,7 +65,10 @@ def test_texts_are_judged_within_their_group(spark):
     kept += [(table_row(), "a", None) for _ in range(30)] + [(table_row(), "rare", "a")]
     half = f"{prose(rng, 25)} "
     kept += [(prose(rng, 50), "rare", "a"), (half * 2 + prose(rng, 50), "rare", "a")]
-    outliers = [(table_row(), None, "a")] * 100 + [(prose(rng, 300).replace("a ", "a" * 30), None, "a")]
+    outliers = [(table_row(), None, "a")] * 100 + [
+        (prose(rng, 300).replace("a ", "a" * 30), None, "a")
+    ]
+    outliers.append((table_row(), None, "rare"))
     failed = [(text, "rare", "a") for text in (None, "", prose(rng, 49), half * 2 + prose(rng, 49))]
     rows = [(i, *row, "x", "y") for i, row in enumerate(kept + outliers + failed)]
     rows += [(None, None, None, None, None, None)] * 2
