@@ -1,21 +1,20 @@
 """Removing a site's boilerplate: the lines that too many of its pages have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gateline.llm.columns import attach, fingerprint, spare_name
+from gateline.llm.columns import WORD, attach, fingerprint, spare_name
 from gateline.llm.scratch import Scratch, store
 from gateline.operators.joins import join_skewed
 from gateline.operators.lookup import join_on_few_keys
 
-_PADDING = " \t\v\f\r"
-
 
 def drop_boilerplate_lines(
     pages: DataFrame,
     max_ratio: float = 0.05,
     min_pages: int = 5,
     *,
+    spare_copies: bool = False,
     site: str = "host",
     text: str = "text",
     page_id: str = "page_id",
@@ -24,7 +23,9 @@ def drop_boilerplate_lines(
 
     A line must also be on ``min_pages`` pages, or a small site would lose all of its text. Lines
     end at ``\\n`` and are compared without the white space around them. A page counts once for a
-    line however often it repeats it, and loses every occurrence. Blank lines stay.
+    line however often it repeats it, and loses every occurrence. Blank lines stay. With
+    ``spare_copies``, a page that would lose every line is left whole: it is a copy of others, and
+    document deduplication will keep one of them.
 
     Every row is returned with its new text, which may be empty, and ``n_lines_dropped``; a column
     of that name is replaced and all others pass through. A null text stays null and counts as a
@@ -37,11 +38,11 @@ def drop_boilerplate_lines(
     lines = (
         pages.select(key.alias("page"), site_key, F.split(text, "\n").alias("lines"))
         .select("page", "site", F.posexplode("lines").alias("position", "content"))
-        .withColumn("content", F.btrim("content", F.lit(_PADDING)))
+        .withColumn("content", _trimmed(F.col("content")))
         .where(F.col("content") != "")
         .select("page", "site", "position", F.xxhash64("site", "content").alias("line"))
     )
-    distinct = F.array_distinct(F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_PADDING))))
+    distinct = F.array_distinct(F.transform(F.split(text, "\n"), _trimmed))
     frequent = (
         pages.select(site_key, F.explode(F.array_remove(distinct, "")).alias("content"))
         .groupBy("site", F.xxhash64("site", "content").alias("line"))
@@ -58,14 +59,21 @@ def drop_boilerplate_lines(
         doomed = join_skewed(lines, boilerplate, ["site", "line"], "left_semi")
         doomed = store(doomed.groupBy("page").agg(F.collect_set("position")), "boilerplate")
 
-    dropped, split = spare_name(pages, "dropped"), spare_name(pages, "split")
-    judged = attach(pages, key, doomed, dropped)
-    judged = judged.withColumn(split, F.when(F.col(dropped).isNotNull(), F.split(text, "\n")))
+    dropped, split, rest = (spare_name(pages, name) for name in ("dropped", "split", "rest"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
-    cleaned = F.array_join(F.transform(kept, lambda position: F.get(split, position)), "\n")
+    judged = (
+        attach(pages, key, doomed, dropped)
+        .withColumn(split, F.when(F.col(dropped).isNotNull(), F.split(text, "\n")))
+        .withColumn(rest, F.array_join(F.transform(kept, lambda at: F.get(split, at)), "\n"))
+    )
+    changes = F.col(rest).rlike(WORD) if spare_copies else F.col(rest).isNotNull()
     return judged.withColumns(
         {
-            text: F.when(F.col(dropped).isNull(), F.col(text)).otherwise(cleaned),
-            "n_lines_dropped": F.coalesce(F.array_size(dropped), F.lit(0)),
+            text: F.when(changes, F.col(rest)).otherwise(F.col(text)),
+            "n_lines_dropped": F.when(changes, F.size(dropped)).otherwise(0),
         }
-    ).drop(dropped, split)
+    ).drop(dropped, split, rest)
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\v\f\r"))

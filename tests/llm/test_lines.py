@@ -16,6 +16,8 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     cleaned = drop_boilerplate_lines(pages, 0.5, 2)
     assert column(cleaned, "text", "page_id") == ["one", "two\n", "", *(t for _, t in rows[3:])]
     assert column(cleaned, "n_lines_dropped", "page_id") == [2, 1, 1, 0, 0, 0, 0, 0, 0]
+    spared = drop_boilerplate_lines(pages, 0.5, 2, spare_copies=True)
+    assert column(spared, "text", "page_id")[:4] == ["one", "two\n", "Menu", None]
 
 
 def test_odd_rows_equal_brute_force(spark):
@@ -30,7 +32,9 @@ def test_odd_rows_equal_brute_force(spark):
     totals = Counter(host for _, host, _ in rows)
     counts = Counter((host, line) for _, host, text in rows for line in set(text.split("\n")))
     common = {key for key, count in counts.items() if count >= 5 and count / totals[key[0]] > 0.05}
-    expected = ["\n".join(x for x in text.split("\n") if (host, x) not in common) for _, host, text in rows]
+    expected = [
+        "\n".join(x for x in text.split("\n") if (host, x) not in common) for _, host, text in rows
+    ]
     pages = literal_table(
         spark, [(*row, i, "x") for i, row in enumerate(rows)], f"{_PAGES}, dropped int, site string"
     )
