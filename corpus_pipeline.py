@@ -15,7 +15,7 @@ from gateline.llm.jaccard import drop_near_duplicates
 from gateline.llm.lines import drop_boilerplate_lines
 from gateline.llm.mixing import apply_mix
 from gateline.llm.queries import read_table
-from gateline.llm.scratch import Scratch, release_shuffles, store
+from gateline.llm.scratch import Scratch, store
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the lines that a source repeats in many documents, and bring ``n_chars`` up to date."""
     rest = F.col("row").withField("text", F.lit(""))
     pages = _packed(docs).select("row.doc_id", "row.source", "row.text", rest.alias("row"))
-    cleaned = drop_boilerplate_lines(pages, site="source", page_id="doc_id")
+    cleaned = drop_boilerplate_lines(pages, spare_copies=True, site="source", page_id="doc_id")
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
     return cleaned.select(row.alias("row")).select("row.*")
@@ -65,7 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark, "corpus") as scratch:
         for _, stage in STAGES[:-1]:
             docs = scratch.store(stage(spark, docs, sf_dir))
-            release_shuffles(spark)
         name, last_stage = STAGES[-1]
         return store(last_stage(spark, docs, sf_dir), name)
 
