@@ -12,7 +12,7 @@ from gateline.llm.quality import judge_quality
 from gateline.llm.repeats import remove_repeats
 from gateline.llm.scratch import store
 from gateline.llm.toxicity import ToxicityModel, fit_toxicity
-from gateline.llm.urls import UrlRule, filter_urls, host_of
+from gateline.llm.urls import UrlRule, filter_urls, host_of, seeds_by_name
 
 TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -24,6 +24,8 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+# Words in the names of gambling, pharmacy and adult spam sites, from which distrust starts.
+SPAM_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,12 +83,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scored = toxicity_model(docs, read_table(spark, folder, "labels")).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, by rule or by the standing of its host in the link graph."""
-    return filter_urls(read_table(spark, folder, "pages"), URL_RULES)
+    pages = read_table(spark, folder, "pages")
+    return filter_urls(pages, URL_RULES, seeds_by_name(pages, SPAM_WORDS))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

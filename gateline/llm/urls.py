@@ -18,6 +18,7 @@ from gateline.operators.joins import join_skewed
 from gateline.operators.lookup import join_on_few_keys
 from gateline.workspace import materialize
 
+_KINDS = ("trust", "distrust")
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
 _ANCHOR = r"(?i)<a\s[^<>]*+"
 _LINKED_HOST = r"""(?i)\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s]++)"""
@@ -72,7 +73,7 @@ def filter_urls(
     def share(verdict: str) -> Column:
         return F.count_if(F.col("verdict") == verdict) / (F.count("*") + 2)
 
-    start = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    start = ruled.groupBy("host").agg(share("allow"), share("block")).toDF("host", *_KINDS)
     if seeds is not None:
         listed = seeds.select(_ascii_lower(F.col("host")).alias("host"), "trust", "distrust")
         start = start.unionByName(listed.where(F.col("host") != ""))
@@ -84,6 +85,13 @@ def filter_urls(
     )
 
 
+def seeds_by_name(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Blocked seeds: the hosts with one of the lower-case ``words`` as a word of their name."""
+    hosts = pages.select(host_of("url").alias("host")).distinct()
+    is_named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+    return hosts.where(is_named).withColumns({"trust": F.lit(0.0), "distrust": F.lit(1.0)})
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct links from a ``source`` host to another ``target`` host.
 
@@ -112,10 +120,9 @@ def propagate(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be in [0, 1) and the tolerance positive.")
-    kinds = ("trust", "distrust")
     zero = F.lit(0.0)
-    state = seeds.select("host", *(F.coalesce(kind, zero).alias(kind) for kind in kinds))
-    state = state.unpivot("host", list(kinds), "kind", "pending").withColumn("settled", zero)
+    state = seeds.select("host", *(F.coalesce(kind, zero).alias(kind) for kind in _KINDS))
+    state = state.unpivot("host", list(_KINDS), "kind", "pending").withColumn("settled", zero)
     with Scratch(links.sparkSession, "trust") as scratch:
         arcs = scratch.store(_arcs(scratch.store(links)))
         while True:
@@ -135,7 +142,7 @@ def propagate(
             state = rest.union(handed).toDF("kind", "host", "pending", "settled")
         # Rounding hides the order in which tasks happened to add.
         score = F.round(F.sum(F.col("pending") + F.col("settled")), 9)
-        scores = state.groupBy("host").pivot("kind", list(kinds)).agg(score)
+        scores = state.groupBy("host").pivot("kind", list(_KINDS)).agg(score)
         return store(scores.fillna(0.0), "host-scores")
 
 
@@ -152,7 +159,9 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict must be allow or block.")
     dotted_host = F.concat(F.lit("."), "host")
-    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True)
+    ranked = sorted(
+        rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True
+    )
     matches = (
         F.when(
             dotted_host.endswith(f".{host.lower()}") & F.col("path").startswith(path),

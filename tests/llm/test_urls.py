@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gateline.llm.queries import URL_RULES
-from gateline.llm.urls import filter_urls, propagate
+from gateline.llm.urls import filter_urls, propagate, seeds_by_name
 from gateline.sources.literals import literal_table
 from tests.comparison import rows_of
 
@@ -26,7 +26,8 @@ def test_the_longest_rule_that_fits_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    rows = [(i, url, None, "x") for i, url in enumerate(cases)] + [(None, None, "<a " * 100_000, "x")] * 2
+    rows = [(i, url, None, "x") for i, url in enumerate(cases)]
+    rows += [(None, None, "<a " * 100_000, "x")] * 2
     judged = filter_urls(literal_table(spark, rows, f"{_PAGES}, verdict string"), URL_RULES)
     found = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == [*cases.values(), cases[None], cases[None]]
@@ -52,13 +53,21 @@ def test_distrust_flows_back_along_links_and_trust_forward(spark):
     assert distrust == {f"{name}.test": score for name, score in expected.items()}
 
 
+def test_only_whole_words_of_a_name_make_a_seed(spark):
+    urls = ["http://m.Free-BETS24.test/", "http://alphabets.test/", "http://a.test/bets", None]
+    pages = literal_table(spark, [(0, url, None) for url in urls], _PAGES)
+    assert rows_of(seeds_by_name(pages, ["bets"])) == [("m.free-bets24.test", 0, 1)]
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     rng = random.Random(1)
     edges = sorted({tuple(rng.sample(range(12), 2)) for _ in range(40)})
     adjacency = np.zeros((12, 12))
     adjacency[tuple(zip(*edges, strict=True))] = 1
     links = literal_table(spark, [map(str, edge) for edge in edges], "source string, target string")
-    seeds = literal_table(spark, [(str(i), float(i == 0), float(i == 1)) for i in range(12)], _SEEDS)
+    seeds = literal_table(
+        spark, [(str(i), float(i == 0), float(i == 1)) for i in range(12)], _SEEDS
+    )
     scores = sorted(propagate(links, seeds, 0.4, 1e-3).collect(), key=lambda row: int(row.host))
     for seed, (kind, matrix) in enumerate({"trust": adjacency, "distrust": adjacency.T}.items()):
         steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
