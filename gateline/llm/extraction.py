@@ -5,7 +5,8 @@ in long and well punctuated blocks; menus, teasers and notices scatter short one
 
 1. Per root-to-leaf path, total the text and the punctuation outside links, and their ratios to
    the number of blocks.
-2. Fuse the four into one score, their geometric mean.
+2. Fuse the four into one score, their geometric mean. It fades for paths outside the container
+   that the page's title heads, which is what parts a short article from long unlabelled comments.
 3. Smooth over the tree of paths. A container takes the best score within it and hands it down to
    all that it holds, so headings, lists and short paragraphs follow the prose around them. Going
    up, a score fades with each container that it leaves, unless it stays inside one article.
@@ -26,8 +27,12 @@ from gateline.llm.markup import Block, TagPath, read_blocks
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 # Elements that hold a piece of running text. Any other is a container that lays the page out.
-_PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption".split())
-_FADE = 0.25
+_PROSE_TAGS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption".split()
+)
+_PAGE_TAGS = ("", "html", "body")
+# What is left of a score one container further up, and outside the title's container.
+_FADE, _OFF_TITLE = 0.25, 0.125
 _MAX_LINK_SHARE = 0.5
 
 
@@ -55,9 +60,14 @@ def main_text(page: str, threshold: float = 0.6) -> str:
     blocks, paths = read_blocks(page)
     blocks = [block for block in blocks if not (block.path.is_aside or block.path.is_frame)]
     fused = _fused_scores(blocks)
-    smoothed = _smoothed(fused, paths)
+    title = next((path for path in fused if path.tag == "h1"), None)
+    headed = _headed_by(title, fused, paths) if title else set()
+    fused = {path: score * (1 if path in headed else _OFF_TITLE) for path, score in fused.items()}
+    smoothed = _smoothed(fused, paths, Counter(block.path for block in blocks))
     least = threshold * max(fused.values(), default=0)
     chosen = {path for path in fused if smoothed[path] >= least}
+    if chosen & headed:
+        chosen.add(title)
     return "\n\n".join(block.text for block in blocks if block.path in chosen)
 
 
@@ -78,10 +88,31 @@ def _fused_scores(blocks: list[Block]) -> dict[TagPath, float]:
     return scores
 
 
-def _smoothed(fused: dict[TagPath, float], paths: list[TagPath]) -> dict[TagPath, float]:
+def _headed_by(title: TagPath, fused: dict[TagPath, float], paths: list[TagPath]) -> set[TagPath]:
+    """The paths in the title's nearest container that holds other text, unless that is the page."""
+    with_text = set(fused) - {title}
+    for path in reversed(paths):
+        if path in with_text:
+            with_text.add(path.parent)
+    container = title
+    while container.parent and container not in with_text:
+        container = container.parent
+    inside = set() if container.tag in _PAGE_TAGS else {container}
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
+
+
+def _smoothed(
+    fused: dict[TagPath, float], paths: list[TagPath], n_blocks: Counter
+) -> dict[TagPath, float]:
     scores = {path: fused.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        kept = 1.0 if path.tag in _PROSE_TAGS or path.parent.in_article else _FADE
+        # Any element that holds text again and again serves as a paragraph.
+        is_paragraph = n_blocks[path] > 1 and not path.children
+        is_prose = path.tag in _PROSE_TAGS or is_paragraph and path.parent.tag not in _PAGE_TAGS
+        kept = 1.0 if is_prose or path.parent.in_article else _FADE
         scores[path.parent] = max(scores[path.parent], kept * scores[path])
     for path in paths[1:]:
         scores[path] = max(scores[path], scores[path.parent])

@@ -8,7 +8,7 @@ from tests.comparison import rows_of
 
 # Made-up pages.
 FIRST = "The mill, built in 1820, stood idle for years. Then, one spring, the river rose again."
-SECOND = "Nobody had expected it, least of all the miller. Still, the wheel turned, and it turns today."
+SECOND = "Nobody had expected it, least of all the miller. Still, the wheel turned."
 BODY, ARTICLE = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n\n{SECOND}"
 
 
@@ -22,6 +22,12 @@ def test_ratios_alone_find_the_article_of_a_page_without_labels():
     assert main_text(page) == f"Mill\n\n{ARTICLE}\n\nWheel\n\nRace\n\nEnd"
 
 
+def test_the_title_tells_an_article_from_longer_unlabelled_comments():
+    article = f"<div class=a><h1>Mill</h1><div class=b>{BODY}</div></div>"
+    remark = f"<div class=d><b>Reader</b><p>{SECOND} {FIRST}</p></div>"
+    assert main_text(f"<body>{article}<div class=c>{remark * 4}</div>") == f"Mill\n\n{ARTICLE}"
+
+
 @pytest.mark.parametrize(
     "noise",
     [
@@ -35,7 +41,8 @@ def test_ratios_alone_find_the_article_of_a_page_without_labels():
     ],
 )
 def test_noise_goes_however_long_it_is_and_wherever_it_stands(noise):
-    assert main_text(f"{noise}<article><h1>Mill</h1>{noise}<p>Short.</article>{noise}") == "Mill\n\nShort."
+    page = f"{noise}<article><h1>Mill</h1>{noise}<p>Short.</article>{noise}"
+    assert main_text(page) == "Mill\n\nShort."
     assert main_text(noise) == ""
 
 
@@ -50,6 +57,7 @@ def test_noise_goes_however_long_it_is_and_wherever_it_stands(noise):
         (f"<form><div class='sidebar-layout'><main>{BODY}</main></div></form>", ARTICLE),
         (f"<div class='post has-sidebar'>{BODY}</div>", ARTICLE),
         (f"<article><header><h1>Mill</h1>By us</header><div>{BODY}</div>", f"Mill\n\n{ARTICLE}"),
+        (f"<div><h2>Mill</h2><div>{FIRST}</div><div>{SECOND}</div></div>", f"Mill\n\n{ARTICLE}"),
         (f"<div>{FIRST}<br><br>{SECOND}</div>", f"{FIRST} {SECOND}"),
     ],
 )
@@ -57,7 +65,9 @@ def test_markup_is_read_leniently(page, expected):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <b> <div> </div> < > x &".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <b> <div> </div> < > x &".split()))
+)
 @settings(deadline=None, database=None)
 def test_any_tag_soup_gives_trimmed_blocks(tokens):
     assert all(block == block.strip() for block in main_text("".join(tokens)).split("\n\n"))
@@ -65,7 +75,8 @@ def test_any_tag_soup_gives_trimmed_blocks(tokens):
 
 def test_odd_rows(spark):
     pages = [None, "", BODY, BODY, "<div>" * 30_000 + "deep", BODY * 5000, "<a b='" * 50_000]
-    table = literal_table(spark, [(None, page, i, "x") for i, page in enumerate(pages)], "page_id long, html string, place int, text string")
+    rows = [(None, page, i, "x") for i, page in enumerate(pages)]
+    table = literal_table(spark, rows, "page_id long, html string, place int, text string")
     texts = [text for _, text in rows_of(extract_main_text(table), "place", "text")]
     assert texts == ["", "", ARTICLE, ARTICLE, "deep", "\n\n".join([ARTICLE] * 5000), ""]
     assert extract_main_text(table.where("false")).collect() == []
