@@ -111,7 +111,6 @@ def format_conversations(
         (F.sum(n).over(conversation.orderBy("block")) - n).alias("offset"),
         F.sum(n).over(conversation).alias("length"),
     )
-    # Ranges of a window are never split over tasks, as those of a skewed join may be.
     in_block = Window.partitionBy("key", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
     placed = (
         turns.join(blocks.hint("shuffle_hash"), ["key", "block"])
@@ -132,9 +131,9 @@ def read_back(parts: DataFrame) -> DataFrame:
     parts of one conversation stream through one task.
     """
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    columns = (
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
+    columns = """
+        n_turns long, turns_sha256 string,
+        loss_chars long, loss_sha256 string, formatted_chars long"""
     return _map_rows(ordered, "formatted", _digests, columns)
 
 
@@ -161,7 +160,9 @@ class _Part:
         return self.conv_id, self.first_turn, self.n_turns, "".join(self.texts), spans
 
 
-def _parts(turns: Iterable[dict], template: Template, escape: Callable, size: int) -> Iterator[tuple]:
+def _parts(
+    turns: Iterable[dict], template: Template, escape: Callable, size: int
+) -> Iterator[tuple]:
     part = None
     for turn in turns:
         if part and (part.length >= size or not part.continues_with(turn)):
@@ -206,8 +207,10 @@ def _digests(parts: Iterable[dict]) -> Iterator[tuple]:
 
 
 def _map_rows(rows: DataFrame, widest: str, transform, columns: str) -> DataFrame:
-    """Stream each task's rows through ``transform``, whose tuples are ``conv_id`` and ``columns``."""
-    schema = StructType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}")
+    """Stream each task's rows through ``transform``, which yields ``conv_id`` and ``columns``."""
+    schema = StructType.fromDDL(
+        f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}"
+    )
     record = pa.struct(to_arrow_schema(schema))
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

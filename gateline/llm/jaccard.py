@@ -138,7 +138,13 @@ class _Join:
     """The tables of one self-join. A ``node`` is a distinct set, and a ``root`` its component."""
 
     def __init__(
-        self, docs: DataFrame, threshold: float, width: int, text: str, doc_id: str, scratch: Scratch
+        self,
+        docs: DataFrame,
+        threshold: float,
+        width: int,
+        text: str,
+        doc_id: str,
+        scratch: Scratch,
     ):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must be in (0, 1] and the width at least 1.")
@@ -353,7 +359,9 @@ def _show_blocks(
             yield pa.record_batch({"owner": batch["owner"].take(list(rows)), "keys": _lists(keys)})
 
 
-def _screen(batches: Iterable[pa.RecordBatch], bands: Bands, width: int) -> Iterator[pa.RecordBatch]:
+def _screen(
+    batches: Iterable[pa.RecordBatch], bands: Bands, width: int
+) -> Iterator[pa.RecordBatch]:
     for batch, sets in _with_sets(batches, width):
         kept = []
         for shingles, lone in zip(sets, batch["lone"].to_pylist(), strict=True):

@@ -36,7 +36,9 @@ _IMPLIED_ENDS = {
 }
 
 # Elements, roles and words in class names and ids by which pages label what is not the article.
-_SIDE_TAGS = frozenset("nav aside footer menu dialog template button select svg canvas video audio".split())
+_SIDE_TAGS = frozenset(
+    "nav aside footer menu dialog template button select svg canvas video audio".split()
+)
 _SIDE_WORDS = frozenset(
     """navigation complementary contentinfo dialog alertdialog alert comment comments respond
     replies disqus related recommended""".split()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gateline.functions.columns import sum_if
 from gateline.llm.columns import attach, fingerprint, group_key, spare_name, word_count
 from gateline.llm.scratch import store
-from gateline.operators.joins import join_skewed
 from gateline.operators.lookup import join_on_few_keys
 from gateline.operators.ordering import with_range_blocks, with_running_total
 
@@ -35,8 +34,8 @@ def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     order = ["is_null", "source"]
     sources = with_range_blocks(sources, order).withColumn("all", F.lit(0))
     ranked = with_running_total(sources, ["all"], F.struct(*order), F.col("block"), F.lit(1))
-    weight = F.get(F.lit([float(w) for w in cycle]), (F.col("weight_before") % len(cycle)).cast("int"))
-    return ranked.select("source", weight.alias("weight"))
+    turn = (F.col("weight_before") % len(cycle)).cast("int")
+    return ranked.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
 def source_targets(
@@ -48,22 +47,22 @@ def source_targets(
     its size; the excess goes to the others by weight, and is given up once all are full. A source
     without a positive weight gets nothing, and the weights of one listed twice add up.
     """
-    totals = sizes.groupBy(group_key("source").alias("group")).agg(
-        F.sum("size").alias("source_size")
-    )
-    weights = weights.groupBy(group_key("source").alias("group")).agg(F.sum("weight").alias("weight"))
+    group = group_key("source").alias("group")
+    totals = sizes.groupBy(group).agg(F.sum("size").alias("source_size"))
+    weights = weights.groupBy(group).agg(F.sum("weight").alias("weight"))
     sources = totals.join(weights, "group", "left")
     sources = store(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
     weight, most = F.col("weight"), F.col("source_size") * float(max_epochs)
     per_weight, n_full = 0.0, -1
     while True:
         is_full = (weight > 0) & (weight * per_weight >= most)
-        words, given, open_weight, now_full = sources.agg(
-            F.sum("source_size"), sum_if(is_full, most), sum_if(~is_full, weight), F.count_if(is_full)
-        ).first()
+        words_left = share * F.sum("source_size") - sum_if(is_full, most)
+        state = sources.agg(words_left, sum_if(~is_full, weight), F.count_if(is_full))
+        left, open_weight, now_full = state.first()
         if now_full == n_full or not open_weight:
-            return sources.select("group", "source_size", F.least(most, weight * per_weight).alias("target"))
-        per_weight, n_full = max(per_weight, (share * words - given) / open_weight), now_full
+            target = F.least(most, weight * per_weight)
+            return sources.select("group", "source_size", target.alias("target"))
+        per_weight, n_full = max(per_weight, left / open_weight), now_full
 
 
 def plan_mix(
@@ -87,7 +86,8 @@ def plan_mix(
     """
     quality = F.lit(1.0) if quality is None else F.coalesce(quality.cast("double"), F.lit(1.0))
     uniform = (F.shiftrightunsigned(F.xxhash64("row", F.lit(seed)), 12) + 0.5) / 2.0**52
-    key = F.when(F.nanvl(quality, F.lit(0.0)) > 0, -F.log(uniform) / quality).otherwise(float("inf"))
+    is_positive = F.nanvl(quality, F.lit(0.0)) > 0
+    key = F.when(is_positive, -F.log(uniform) / quality).otherwise(float("inf"))
     own = ["row", "doc_id", "source", "size"]
     keyed = sizes.select(*own, group_key("source").alias("group"), key.alias("key"))
     # Ranges of keys spread a large source over many tasks; only their totals are brought together.
@@ -103,9 +103,9 @@ def plan_mix(
     is_drawn = F.col("weight_before") + F.col("size") / 2 < owed
     copies = epochs + is_drawn.cast("long")
     targets = source_targets(sizes, weights, share, max_epochs)
-    return join_on_few_keys(ranked, targets, ["group"]).select(
-        *own, "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
-    )
+    planned = join_on_few_keys(ranked, targets, ["group"]).withColumn("copies", copies)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return planned.select(*own, "source_size", "target", "copies", taken)
 
 
 def apply_mix(

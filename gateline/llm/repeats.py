@@ -67,7 +67,9 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1.")
     spark = docs.sparkSession
     key, content = fingerprint(doc_id, text), or_empty(text).cast("binary")
-    pieces = docs.select(key.alias("doc"), F.lit(0).cast("long").alias("start"), content.alias("data"))
+    pieces = docs.select(
+        key.alias("doc"), F.lit(0).cast("long").alias("start"), content.alias("data")
+    )
     pieces = pieces.where(F.length("data") >= min_bytes)
     choices, found = min_bytes // 2 + 1, []
     with Scratch(spark, "repeats") as scratch:

@@ -27,7 +27,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; a shorter text is one shingle."""
     words = arrays.split_words(texts, _WHITE_SPACE)
     first, hashes = words.window_hashes(width)
-    sets = [arrays.distinct(own) for own in np.split(hashes, np.searchsorted(first, words.bounds[1:-1]))]
+    cuts = np.searchsorted(first, words.bounds[1:-1])
+    sets = [arrays.distinct(own) for own in np.split(hashes, cuts)]
     counts = np.diff(words.bounds)
     for count in np.unique(counts[(counts > 0) & (counts < width)]).tolist():
         rows = np.flatnonzero(counts == count)

@@ -22,7 +22,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
 shingles AS MATERIALIZED ({_windows("documents", "doc_id", _SPACED_WORD, 5)}),
 sizes AS MATERIALIZED (
-    SELECT doc_id, count(spelling) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    SELECT doc_id, count(spelling) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 overlap AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
     FROM shingles x JOIN shingles y USING (spelling) GROUP BY 1, 2),

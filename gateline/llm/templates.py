@@ -145,11 +145,15 @@ def _block(tokens: Iterator, names: dict, ends: tuple[str, ...]) -> tuple[Node,
         elif keyword == "if":
             statements.append(_conditional(tokens, names, rest))
         elif keyword == "generation":
-            statements.append(Node("generation", children=_block(tokens, names, ("endgeneration",))[:1]))
+            statements.append(
+                Node("generation", children=_block(tokens, names, ("endgeneration",))[:1])
+            )
         elif keyword == "for" and "end of template" in ends and (loop := _LOOP.fullmatch(rest)):
             fields = {(loop[1], name): Node("field", name) for name in _MESSAGE_FIELDS}
             fields |= {("loop", name): Node("field", name) for name in _LOOP_FIELDS}
-            statements.append(Node("loop", children=_block(tokens, names | fields, ("endfor",))[:1]))
+            statements.append(
+                Node("loop", children=_block(tokens, names | fields, ("endfor",))[:1])
+            )
         else:
             raise TemplateError(f"Found '{keyword} {rest}' while looking for {' or '.join(ends)}.")
     return Node("block", children=tuple(statements)), *token

@@ -8,12 +8,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gateline.llm import templates
-from gateline.llm.chat import INSTRUCTION_FORMAT, ChatFormat, format_conversations, read_back, unescape
+from gateline.llm.chat import (
+    INSTRUCTION_FORMAT,
+    ChatFormat,
+    format_conversations,
+    read_back,
+    unescape,
+)
 from gateline.sources.literals import literal_table
 from tests.comparison import rows_of
 
 _TURNS = "conv_id long, turn long, role string, text string"
-_FRAGMENTS = [*INSTRUCTION_FORMAT.control_strings, *"\\ [ < / s> INST] [inst] 😀 a {{x}}".split(), "\n", " "]
+_FRAGMENTS = [
+    *INSTRUCTION_FORMAT.control_strings, *"\\ [ < / s> INST] [inst] 😀 a {{x}}".split(), "\n", " "
+]
 
 
 def digest(text: str) -> str:
@@ -25,11 +33,14 @@ def digest(text: str) -> str:
 def test_escaping_hides_control_strings_and_can_be_undone(text):
     escaped = INSTRUCTION_FORMAT.escape(text)
     assert unescape(escaped) == text
-    assert not any(control.upper() in escaped.upper() for control in INSTRUCTION_FORMAT.control_strings)
+    assert not any(
+        control.upper() in escaped.upper() for control in INSTRUCTION_FORMAT.control_strings
+    )
 
 
 def test_constants_are_folded():
-    source = "{{ (bos + 'x') | upper }} {#- note #}{% if n % 2 == 1 and not false %}odd{% else %}even{% endif %}"
+    source = "{{ (bos + 'x') | upper }} {#- note #}"
+    source += "{% if n % 2 == 1 and not false %}odd{% else %}even{% endif %}"
     tree = templates.fold(templates.parse(source, {"bos": "<s>", "n": 3}))
     assert tree.children == (templates.Node("text", "<S>Xodd"),)
 
@@ -62,8 +73,15 @@ def test_parts_join_into_the_whole_conversation(spark):
         {%- if m['role'] in ['user', 'system'] %}:{{ m.content | trim }}
         {%- elif m.content %}={% generation %}{{ m.content }}!{% endgeneration %}
         {%- endif %}{{ '' if loop.last else ',' }}{% endfor %}>"""
-    rows = [(1, None, "bot", None), (1, 2**40, "bot", "😀"), (1, -5, "user", " hi "), (1, -4, "bot", "yo")]
-    parts = rows_of(format_conversations(literal_table(spark, rows, _TURNS), ChatFormat(source, ())))
+    rows = [
+        (1, None, "bot", None),
+        (1, 2**40, "bot", "😀"),
+        (1, -5, "user", " hi "),
+        (1, -4, "bot", "yo"),
+    ]
+    parts = rows_of(
+        format_conversations(literal_table(spark, rows, _TURNS), ChatFormat(source, ()))
+    )
     assert "".join(part[3] for part in parts) == "<1/4:hi,2/4=yo!,3/4=😀!,4/4>"
     assert [text[a:b] for *_, text, spans in parts for a, b in spans] == ["yo!", "😀!"]
 

@@ -44,7 +44,8 @@ def awkward_texts() -> list[str | None]:
         for extra in (0, 1):
             parts = words(rng, size * 4 // 3 + 4 + extra)
             texts += [" ".join(parts), " ".join(parts[: size + 4])]
-    base, passage, chain, long_text = prose(rng, 90), prose(rng, 60), words(rng, 300), prose(rng, 40_000)
+    base, passage = prose(rng, 90), prose(rng, 60)
+    chain, long_text = words(rng, 300), prose(rng, 40_000)
     texts += [edited(rng, base, rng.randint(1, 4)) for _ in range(60)] + [passage] * 30
     texts += [f"{prose(rng, rng.randint(1, 40))} {passage}" for _ in range(60)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 10)]

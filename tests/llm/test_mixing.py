@@ -46,8 +46,12 @@ def test_better_documents_are_drawn_more_often_however_rows_are_dealt(spark):
 
 
 def test_odd_rows_are_mixed(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, "b", "w " * 100_000), (3, "c", "")]
-    docs = literal_table(spark, [(*row, "x", "y") for row in rows], f"{_DOCS}, copies string, epoch string")
+    rows = [
+        (1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, "b", "w " * 100_000), (3, "c", "")
+    ]
+    docs = literal_table(
+        spark, [(*row, "x", "y") for row in rows], f"{_DOCS}, copies string, epoch string"
+    )
     weights = literal_table(spark, [("a", 1.0), ("c", 1.0)], "source string, weight double")
     plan = mixing.plan_mix(mixing.document_sizes(docs), weights, max_epochs=2)
     assert rows_of(plan, "doc_id", "size", "target", "taken") == [

@@ -5,7 +5,8 @@ from gateline.sources.literals import literal_table
 from tests.llm.corpus import edited, prose
 
 _TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long, score int, row int",
+    "documents": """
+        doc_id long, text string, lang string, source string, n_chars long, score int, row int""",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
 }
@@ -27,9 +28,13 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, output):
     texts += [f"{prose(rng, 40)} nitwhack {prose(rng, 40)}" for _ in range(30)]
     documents = [(i, text, None, None, len(text or ""), 1, 2) for i, text in enumerate(texts)]
     labels = [(i, None, int("nitwhack" in (text or ""))) for i, text in enumerate(texts)]
-    mix = run_on(spark, output, documents=[*documents, documents[60]], labels=labels, benchmark=[(1, leak)])
+    mix = run_on(
+        spark, output, documents=[*documents, documents[60]], labels=labels, benchmark=[(1, leak)]
+    )
     assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", "score", "row", "epoch"]
-    expected = [(i, t, None, None, None if t is None else len(t), 1, 2, 0) for i, t in enumerate(clean)]
+    expected = [
+        (i, t, None, None, None if t is None else len(t), 1, 2, 0) for i, t in enumerate(clean)
+    ]
     assert sorted(map(tuple, mix.collect())) == expected
 
 

@@ -44,7 +44,9 @@ def test_a_block_finds_each_repeated_window_and_the_first_of_each_kind(pieces, l
         assert leading[place] == (len(window) == length and windows.index(window) == place)
 
 
-@pytest.mark.parametrize("limit, expected", [(9, [0, 0, 1, 3, 0, 0, 2]), (2, [0, 0, 1, 2, 0, 0, 2])])
+@pytest.mark.parametrize(
+    "limit, expected", [(9, [0, 0, 1, 3, 0, 0, 2]), (2, [0, 0, 1, 2, 0, 0, 2])]
+)
 def test_common_prefixes_of_banana_stop_at_the_limit(limit, expected):
     assert bwt.common_prefixes(np.frombuffer(b"annb$aa", np.uint8), limit).tolist() == expected
 
@@ -78,7 +80,9 @@ def test_odd_rows_at_the_production_length(spark):
         passage[200:500],
     ]
     twice, unnamed = prose(rng, 90), prose(rng, 90)
-    rows = [*enumerate(texts), *[(90, twice)] * 3, (90, prose(rng, 90)), (None, unnamed), (91, unnamed)]
+    rows = [
+        *enumerate(texts), *[(90, twice)] * 3, (90, prose(rng, 90)), (None, unnamed), (91, unnamed)
+    ]
     docs = literal_table(
         spark,
         [(*row, place, "x", "y") for place, row in enumerate(rows)],

@@ -15,7 +15,10 @@ _INSULTS = ["nitwhack", "dunderplug", "gormfish"]
 def examples(seed: int, count: int) -> list[tuple[str, int]]:
     rng = random.Random(seed)
     inserts = [rng.choice(_INSULTS) if i % 6 == 0 else "" for i in range(count)]
-    return [(f"{prose(rng, rng.randint(5, 200))} {word} {prose(rng, 5)}", int(bool(word))) for word in inserts]
+    return [
+        (f"{prose(rng, rng.randint(5, 200))} {word} {prose(rng, 5)}", int(bool(word)))
+        for word in inserts
+    ]
 
 
 @pytest.fixture(scope="module")
