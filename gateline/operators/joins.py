@@ -37,9 +37,8 @@ def join_salted(
     Their entries in ``other`` are copied once per salt. A row's salt is the task that reads it,
     which parts even copies of one row and is the same when that task is retried.
     """
-    salts = min(_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     left, right = rows.withColumn("_salt", salt), other.withColumn("_salt", all_salts)
     return join_skewed(left, right, [*on, "_salt"], how).drop("_salt")
 

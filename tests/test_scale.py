@@ -82,18 +82,18 @@ def test_the_snapshot_log_is_broadcast_only_if_it_measures_small(huge, sample_di
     assert "Broadcast" not in explained(QUERIES["snapshot_changes"](huge, sample_dir))
 
 
-def hot_status(spark, signed_at: Column, count: int) -> DataFrame:
-    """Two gates at noon, and ``count`` upstream rows of one of them, read by eight tasks."""
+def hot_status(spark, signed_at: Column, count: int, tasks: int = 8) -> DataFrame:
+    """Two gates at noon, and ``count`` upstream rows of one of them, read by several tasks."""
     gates = [signoff("ZHOTS1", "GATE", "g", "12:00"), signoff("ZCOLD2", "GATE", "g", "12:00")]
     row = {name: F.lit(value) for name, value in signoff("ZHOTS1", "AXLE", "a").items()}
-    hot = spark.range(count, numPartitions=8).withColumns(row | {"validation_date": signed_at})
+    hot = spark.range(count, numPartitions=tasks).withColumns(row | {"validation_date": signed_at})
     return hot.unionByName(table(spark, "unit_status", gates), allowMissingColumns=True)
 
 
-@pytest.mark.parametrize("most_bytes", [lookup.MAX_MEASURED_BYTES, 0])
-def test_copies_of_one_row_stay_spread_in_the_gate_audit(huge, rules, monkeypatch, most_bytes):
-    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", most_bytes)
-    status = hot_status(huge, F.lit(f"{DAY} 13:00:00"), 80_000)
+@pytest.mark.parametrize("most, tasks", [(lookup.MAX_MEASURED_BYTES, 8), (0, 64)])
+def test_copies_of_one_row_stay_spread_in_the_gate_audit(huge, rules, monkeypatch, most, tasks):
+    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", most)
+    status = hot_status(huge, F.lit(f"{DAY} 13:00:00"), 80_000, tasks)
     with default_settings(huge, {"spark.sql.adaptive.enabled": "false"}):
         audited = audited_rows(status, rules).withColumn("task", F.spark_partition_id())
         per_task = dict(audited.groupBy("task").agg(F.count_if("is_late")).collect())
@@ -103,7 +103,7 @@ def test_copies_of_one_row_stay_spread_in_the_gate_audit(huge, rules, monkeypatc
 def test_a_join_on_one_key_is_salted_when_nothing_may_be_broadcast(huge, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", 0)
     with default_settings(huge, {"spark.sql.adaptive.enabled": "false"}):
-        paired = lookup.with_each(huge.range(80_000, numPartitions=8), huge.range(2).toDF("other"))
+        paired = lookup.with_each(huge.range(80_000, numPartitions=64), huge.range(2).toDF("other"))
         per_task = dict(paired.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 160_000 and max(per_task.values()) <= 60_000
 
