@@ -97,6 +97,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         row["checklist_item_id"] = draw.choice(ITEM_IDS)
     tables["checklist_details"] = [(2 * number, *_result_row(draw)) for number in range(300)]
     tables["recalled_lots"] = [(number, *_lot_row(draw)) for number in range(40)]
+    tables["unit_status"] += [
+        _status_row(draw) | {"unit_serial_number": f"ZOPEN{n % 6}", "unit_end_of_line_date": text}
+        for n, text in enumerate(draw.choices([None, " "], k=50))
+    ]
     return tables
 
 
