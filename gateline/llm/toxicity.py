@@ -33,6 +33,9 @@ _HALF_DENSITY = 1000
 _UNIT = 1 / 64
 # Each task's sums travel in this many blocks, to as many tasks.
 _BLOCKS = 256
+# Smaller log-ratios are set to 0. Given enough labels, those of the commonest n-grams would all be
+# more than chance, and would crowd the sample while telling next to nothing.
+_LEAST_RATIO = 1.0
 # The log-odds of a text before any example is seen: one in ten.
 _PRIOR_ODDS = -math.log(9)
 _MODEL = "orders array<int>, bias double, slots array<int>, weights array<double>"
@@ -205,9 +208,10 @@ def _compare_sums(
         observed = np.hstack([sums, totals - sums])
         expected = np.hstack([totals * share, totals * (1 - share)])
         surprise = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-        kept = np.flatnonzero(2 * (observed * np.log(surprise)).sum(axis=1) >= min_evidence)
-        clean, toxic = np.log((sums[kept] + 1) / (totals + 2)).T
-        yield pa.record_batch({"slot": block * width + kept, "ratio": toxic - clean})
+        evidence = 2 * (observed * np.log(surprise)).sum(axis=1)
+        (ratio,) = np.diff(np.log((sums + 1) / (totals + 2))).T
+        kept = np.flatnonzero((evidence >= min_evidence) & (abs(ratio) >= _LEAST_RATIO))
+        yield pa.record_batch({"slot": block * width + kept, "ratio": ratio[kept]})
 
 
 def _features_in_use(spark: SparkSession, orders: tuple[int, ...], in_use: np.ndarray) -> Column:
