@@ -88,13 +88,14 @@ def judge_quality(
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * n_words)
     # Logs and roots make the skewed counts and shares roughly normal. Beside each is the least
-    # spread that counts, since most clean texts have no symbols or repeats at all.
+    # spread that counts, since most clean texts have no symbols or repeats at all, and one
+    # repeated line should not condemn a short text.
     features = [
         (F.log(n_words), 0.5),
         (F.log(F.col("word_chars") / n_words), 0.05),
         (F.sqrt(F.col("n_symbols") / n_words), 0.06),
-        (F.sqrt(F.col("n_dup_lines") / F.col("n_lines")), 0.11),
-        (F.sqrt(F.col("n_repeat_words") / n_words), 0.1),
+        (F.sqrt(F.col("n_dup_lines") / F.col("n_lines")), 0.17),
+        (F.sqrt(F.col("n_repeat_words") / n_words), 0.15),
     ]
     judged = with_robust_distance(counted, list(levels), features, ~failed & (n_words > 0))
     kept = ~failed & F.coalesce(F.col("distance") <= max_distance, F.lit(True))
