@@ -36,6 +36,8 @@ from gateline.operators.joins import join_skewed
 _TILE = 4096
 # Pivots are tried again while a posting has more pairs than this left, on average.
 _FEW_PAIRS = 16
+# The blocks of this much text are packed together for the screening.
+_PACK_BYTES = 8 << 20
 
 
 class Links(NamedTuple):
@@ -160,13 +162,15 @@ class _Join:
 
     def _lone_blocks(self, texts: DataFrame, width: int) -> DataFrame:
         """Per row, how many of its leading blocks only it shows, in its even and its odd band."""
-        show = partial(_show_blocks, bands=self.bands, width=width)
+        n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        show = partial(_show_blocks, bands=self.bands, width=width, n_ranges=n_tasks)
         is_odd = F.col("key").bitwiseAND(1) == 1
         return (
             texts.select(F.col("row.high").alias("owner"), "text")
-            .mapInArrow(show, "owner long, keys array<long>")
-            .select("owner", F.explode("keys").alias("key"))
-            .groupBy("key")
+            .mapInArrow(show, "range int, keys array<long>, owners array<long>")
+            .repartitionById(n_tasks, "range")
+            .select("range", F.inline(F.arrays_zip("keys", "owners")).alias("key", "owner"))
+            .groupBy("range", "key")
             .agg(F.min("owner").alias("owner"), F.count("*").alias("n"))
             .where(F.col("n") == 1)
             .groupBy("owner")
@@ -346,17 +350,38 @@ def _tiles(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _show_blocks(
-    batches: Iterable[pa.RecordBatch], bands: Bands, width: int
+    batches: Iterable[pa.RecordBatch], bands: Bands, width: int, n_ranges: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch, sets in _with_sets(batches, width):
+    """Leading keys with their owners, packed by range of keys, which shuffles far faster than rows.
+
+    A pack holds a key at most twice. That proves it shared, and keeps common keys from piling up.
+    """
+    packs = (b[rows] for b in batches for rows in arrays.stretches(b["text"], _PACK_BYTES))
+    for pack in packs:
         shown = [
-            (row, bands.leading_keys(sketch, len(shingles)))
-            for row, shingles in enumerate(sets)
+            (owner, bands.leading_keys(sketch, len(shingles)))
+            for batch, sets in _with_sets([pack], width)
+            for owner, shingles in zip(batch["owner"].to_pylist(), sets, strict=True)
             for sketch in bands.sketches(shingles)
         ]
-        if shown:
-            rows, keys = zip(*shown, strict=True)
-            yield pa.record_batch({"owner": batch["owner"].take(list(rows)), "keys": _lists(keys)})
+        if not shown:
+            continue
+        owners, keys = zip(*shown, strict=True)
+        owners, keys = np.repeat(owners, [len(own) for own in keys]), np.concatenate(keys)
+        by_key = np.argsort(keys)
+        ordered = keys[by_key]
+        kept = np.delete(by_key, np.flatnonzero(ordered[2:] == ordered[:-2]))
+        # Within a range, one owner's keys are left together, so that the owners compress well.
+        dealt = np.sort((arrays.mixed(keys[kept]) % n_ranges).view(np.int64) << 32 | kept)
+        kept, ranges = dealt & 0xFFFFFFFF, dealt >> 32
+        offsets = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "range": ranges[offsets[:-1]].astype(np.int32),
+                "keys": pa.ListArray.from_arrays(offsets, keys[kept].view(np.int64)),
+                "owners": pa.ListArray.from_arrays(offsets, owners[kept]),
+            }
+        )
 
 
 def _screen(
