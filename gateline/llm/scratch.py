@@ -31,13 +31,21 @@ class Scratch:
     def __exit__(self, *_) -> None:
         own = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         own.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own, True)
+        self._free_shuffle_files()
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, cut their lineage, and free the shuffle files that made them."""
-        stored = _written(rows, f"{self._folder}/{next(self._numbers)}")
-        # Spark's cleaner acts only after a garbage collection, which it asks for twice an hour.
+        """Compute ``rows`` once and cut their lineage."""
+        self._free_shuffle_files()
+        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+
+    def _free_shuffle_files(self) -> None:
+        """Have Spark delete those of finished steps before the next one writes its own.
+
+        Its cleaner acts only after a garbage collection, which it otherwise asks for twice an hour.
+        Spark also holds on to its latest query, so an empty one is run to take that place.
+        """
+        self._spark.range(0).collect()
         self._spark._jvm.System.gc()
-        return stored
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
