@@ -43,9 +43,10 @@ def find_contamination(
 
     Adds ``n_words``, ``n_hit``, ``item_ids`` (distinct, as sorted strings) and ``hit_spans`` (the
     start and stop, in UTF-8 bytes, of each run of hit words). Columns of those names are replaced
-    and all others pass through. Rows are judged one by one, so repeated rows agree. A null text
-    has no words. An item without words matches nothing; one with a null id hits but is not
-    listed; those that share an id are listed once. Either table may be empty.
+    and all others pass through. Rows are judged one by one, so repeated rows agree. A null or
+    empty text has no words, and a long one is read to its end. An item without words matches
+    nothing; one with a null id hits but is not listed; those that share an id are listed once.
+    Either table may be empty.
 
     Args:
         slice_bytes: About the most benchmark text to broadcast at once.

@@ -41,8 +41,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6, *, html: str = "
 
     Character references are decoded, and white space within a block becomes one space. The text is
     empty for null or empty HTML and for a page without an article. Broken markup is read as far as
-    it goes, in time linear in its length. Repeated rows agree. A column ``text`` is replaced and
-    all others pass through.
+    it goes, in time linear in its length. Repeated rows agree, and no rows give no rows. A column
+    ``text`` is replaced and all others pass through.
 
     Args:
         threshold: The share of the page's best score that a path must reach; ties are kept.

@@ -67,7 +67,8 @@ def jaccard_components(
     distinct runs of ``width`` words, or the whole text if it is shorter. Two rows link if their
     sets' Jaccard similarity is at least ``threshold``. A null or blank text links with nothing.
     Repeated rows link like any copies and are each returned. A row with a null id links too, but
-    names no component. Other columns are ignored, and no rows give no rows.
+    names no component. Texts of any length count in full. Other columns are ignored, and no rows
+    give no rows.
     """
     labelled = _labelled(docs, threshold, width, text, doc_id)
     return labelled.select(F.col("id").alias(doc_id), "n_shingles", "component_id")

@@ -22,7 +22,8 @@ def document_sizes(
 ) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, stored so that the texts are read once.
 
-    A null text has size 0. ``row`` ties each result to its row of ``docs``.
+    A null or empty text has size 0, and a long one is counted in full. Ids may be null or shared:
+    ``row`` ties each result to its row of ``docs``. Other columns are ignored.
     """
     sizes = docs.select(fingerprint(doc_id, source, text), doc_id, source, word_count(text))
     return store(sizes.toDF("row", "doc_id", "source", "size"), "sizes")

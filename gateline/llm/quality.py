@@ -80,7 +80,8 @@ def judge_quality(
     that is too small as well, the distance is null and only the fixed rules apply.
 
     Null is a language or source like any other. A null or empty text fails. Repeated rows are each
-    returned and judged alike. Ids may be null, other columns are ignored, and no rows give none.
+    returned and judged alike. Texts of any length are counted in full, and one exactly at a limit
+    passes. Ids may be null, other columns are ignored, and no rows give no rows.
     """
     levels = {f"group_{n}": group_key(*groups[:n]) for n in range(len(groups), 0, -1)}
     carried = F.col(doc_id).alias("id"), *(key.alias(name) for name, key in levels.items())

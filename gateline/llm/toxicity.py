@@ -52,8 +52,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the chance from 0 to 1 that the whole text is toxic.
 
-        A null or empty text has no n-grams and gets the score of the bias alone. Equal texts get
-        equal scores. A column ``score`` is replaced and all others pass through.
+        A null or empty text has no n-grams and gets the score of the bias alone. A long text is
+        read to its end. Equal texts get equal scores, and no rows give no rows. A column ``score``
+        is replaced and all others pass through.
         """
         orders, bias = self.orders, self.bias
         shared = docs.sparkSession.sparkContext.broadcast(self.weights)

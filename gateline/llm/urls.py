@@ -64,8 +64,8 @@ def filter_urls(
     known hosts add to that through ``seeds`` (``host``, ``trust``, ``distrust``).
 
     A null or malformed URL has an empty host, which takes no part in the graph and is allowed.
-    Null HTML has no links. Repeated rows are each returned, other columns are ignored, and no
-    rows give no rows.
+    Null or empty HTML has no links, and long HTML is read to its end. Repeated rows are each
+    returned, other columns are ignored, and no rows give no rows.
     """
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     ruled = located.withColumn("match", _longest_rule(rules)).select("*", "match.*").drop("match")
