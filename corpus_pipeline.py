@@ -2,8 +2,11 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder, from
 which it reads ``labels`` or ``benchmark`` if it needs them. All but the last return the columns
-that they were given, whatever those are called. Nulls, repeated rows and empty tables are treated
-as each operator's docstring says.
+that they were given, whatever those are called.
+
+Texts of any length are read whole. Null and empty texts have no lines, copies or leaks, and no size
+in the mix. A null source is a source, and a null id is the last to be kept of its group. Repeated
+rows are judged alike until the near-duplicate stage keeps one. No documents give an empty mix.
 """
 
 from pyspark.sql import DataFrame, SparkSession
