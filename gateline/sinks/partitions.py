@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from gateline import filesystem
+from gateline.sinks.drafts import set_aside
 
 
 def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -46,4 +47,4 @@ def replace_days(
     # Every write names its files afresh, so a day that still has its old files got no new rows.
     for folder, files in files_before.items():
         if filesystem.children(spark, folder) == files:
-            rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)
+            set_aside(spark, folder)
