@@ -15,6 +15,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING = re.compile(r"(?:class|id|role|style)\s*=|hidden")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The HTML standard's void and phrasing elements. Any other element starts a block.
@@ -111,7 +112,13 @@ class _Reader:
                 self.link_chars += len(self.pending[-1].strip())
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self.pending).split()):
+        if not self.pending:
+            return
+        text = "".join(self.pending).strip()
+        # No white space but the plain space is printable, so most blocks need no splitting.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
             self.blocks.append(Block(self.stack[-1][1], text, min(self.link_chars, len(text))))
         self.pending, self.link_chars = [], 0
 
@@ -166,9 +173,10 @@ class _Reader:
 
 def _labels(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """What tells an element from its siblings, and whether it is an aside or a frame."""
-    if not attributes or tag in ("html", "body"):
+    attributes = attributes.lower()
+    if not attributes or tag in ("html", "body") or not _TELLING.search(attributes):
         return "", tag in _SIDE_TAGS, tag in _FRAME_TAGS
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or an anchor repeats its text, and says nothing about its role.
     own_id = values.get("id", "") if tag in ("div", "section", "ul", "ol", "table", "td") else ""
     names = f"{values.get('class', '')} {own_id} {values.get('role', '')}".split()
