@@ -8,7 +8,7 @@ rows are mostly copies.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 from weakref import WeakKeyDictionary
 
@@ -35,12 +35,14 @@ class Lookup:
         is_small: Whether all of the table may be broadcast.
         is_hot: If not, the condition for the hot keys, if there are any.
         hot_is_small: Whether the entries of those keys may be broadcast.
+        is_hashed: Whether a shuffled join hashes the table instead of sorting both sides.
     """
 
     table: DataFrame
     is_small: bool
     is_hot: Column | None = None
     hot_is_small: bool = False
+    is_hashed: bool = False
 
     @classmethod
     def for_feed(cls, feed: DataFrame, table: DataFrame, key: str = SERIAL) -> Self:
@@ -60,17 +62,22 @@ class Lookup:
         is_hot = F.col(key).isin(hot)
         return cls(table, is_small=False, is_hot=is_hot, hot_is_small=_fits(table.where(is_hot)))
 
+    def hashed(self) -> Self:
+        """The same lookup for rows that are too wide to be worth sorting, such as whole texts."""
+        return replace(self, is_hashed=True)
+
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` to the table, on columns that include the key."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
+        table = self.table.hint("shuffle_hash") if self.is_hashed else self.table
         if self.is_hot is None:
-            return join_skewed(rows, self.table, on, how)
+            return join_skewed(rows, table, on, how)
         if not self.hot_is_small:
-            return join_salted(rows, self.table, on, self.is_hot, how)
+            return join_salted(rows, table, on, self.is_hot, how)
         hot_entries = F.broadcast(self.table.where(self.is_hot))
         in_place = rows.where(self.is_hot).join(hot_entries, list(on), how)
-        shuffled = join_skewed(rows.where(~is_true(self.is_hot)), self.table, on, how)
+        shuffled = join_skewed(rows.where(~is_true(self.is_hot)), table, on, how)
         return shuffled.unionByName(in_place)
 
 
@@ -98,15 +105,18 @@ def may_broadcast(table: DataFrame) -> bool:
     return _is_known_small(table) or _fits(table)
 
 
-def hot_keys(feed: DataFrame, key: str) -> list:
-    """The keys with more rows than a task's fair share, of which there are fewer than tasks."""
+def hot_keys(feed: DataFrame, key: str, above: int = 0) -> list:
+    """The keys with more rows than a task's fair share, of which there are fewer than tasks.
+
+    Keys with no more rows than ``above`` are left out.
+    """
     tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = _HOT_KEYS.setdefault(feed, {})
     if (key, tasks) not in known:
         counts = feed.where(F.col(key).isNotNull()).groupBy(key).count()
         hot = counts.where(F.col("count") > counts.agg(F.sum("count") / tasks).scalar())
-        known[key, tasks] = [value for value, _ in hot.collect()]
-    return known[key, tasks]
+        known[key, tasks] = hot.collect()
+    return [value for value, n_rows in known[key, tasks] if n_rows > above]
 
 
 def _fits(table: DataFrame) -> bool:
