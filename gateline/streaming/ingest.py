@@ -16,15 +16,18 @@ class StatusIngest(StreamJob):
     """Appends each delivered line exactly once, to the typed table by day or to its quarantine.
 
     Both are parts of one file sink, whose log commits a batch to the two together. The accepted
-    rows have their times parsed, and can stand in for the status feed in any job.
+    rows have their times parsed, and can stand in for the status feed in any job. A batch is
+    rebalanced first, so that a small day gets one file and a huge one is still spread over tasks.
     """
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         rows = with_times(parse_lines(lines, UNIT_STATUS), self.rules)
+        folders = "disposition", "report_date"
         return (
             with_disposition(rows, F.col("reason").isNotNull())
+            .hint("rebalance", *folders)
             .writeStream.format("parquet")
-            .partitionBy("disposition", "report_date")
+            .partitionBy(*folders)
             .option("path", f"{self.output}/unit_status")
         )
 

@@ -7,6 +7,7 @@ import pytest
 
 from gateline import Tables
 from gateline.plans.report.matrices import station_signoff_matrix
+from gateline.session import default_settings
 from gateline.sources.deliveries import stream_lines
 from gateline.streaming import queries, sql
 from gateline.streaming.ingest import StatusIngest
@@ -119,3 +120,20 @@ def test_landing_files_are_appended_exactly_once(spark, rules, tmp_path, output)
     assert rows_of(station_signoff_matrix(job.stored().accepted, rules), "done_count") == [(4,)]
     assert rows_of(job.stored().quarantined, "reason") == [("bad_quoting",)] * 2
     assert visible(f"{output}/unit_status/disposition=accepted") == [f"report_date={DAY}"]
+
+
+@pytest.mark.parametrize(("file_size", "is_spread"), [("64m", False), ("100", True)])
+def test_a_batch_writes_a_day_as_one_file_unless_it_is_large(
+    spark, rules, tmp_path, output, file_size, is_spread
+):
+    for number in range(6):
+        folder = tmp_path / "landing" / f"plant{number}"
+        folder.mkdir(parents=True)
+        lines = feed_text("unit_status", [signoff(f"Z{number}", "FRAME", "Zoë")])
+        (folder / "unit_status.txt").write_text(lines, "latin-1")
+    job = StatusIngest(spark, rules, output)
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size}):
+        job.catch_up(stream_lines(spark, f"{tmp_path}/landing", "unit_status.txt"))
+    files = visible(f"{output}/unit_status/disposition=accepted/report_date={DAY}")
+    assert (len(files) > 1) == is_spread
+    assert job.stored().accepted.count() == 6
