@@ -31,8 +31,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats in many documents, and bring ``n_chars`` up to date."""
     rest = F.col("row").withField("text", F.lit(""))
-    pages = _packed(docs).select("row.doc_id", "row.source", "row.text", rest.alias("row"))
-    cleaned = drop_boilerplate_lines(pages, spare_copies=True, site="source", page_id="doc_id")
+    pages = _packed(docs).select("row.source", "row.text", rest.alias("row"))
+    cleaned = drop_boilerplate_lines(pages, spare_copies=True, site="source")
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("long"))
     return cleaned.select(row.alias("row")).select("row.*")

@@ -1,12 +1,15 @@
-"""Removing a site's boilerplate: the lines that too many of its pages have in common."""
+"""Removing a site's boilerplate: the lines that too many of its pages have in common.
+
+Texts are read twice, once to count lines and once to drop them. In between, each site's boilerplate
+becomes one sorted array of hashes. That array does not grow with the site: a line in it is on more
+than ``max_ratio`` of the pages, so it holds fewer lines than ``1 / max_ratio`` average pages do.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gateline.llm.columns import WORD, attach, fingerprint, spare_name
 from gateline.llm.scratch import Scratch, store
-from gateline.operators.joins import join_skewed
-from gateline.operators.lookup import join_on_few_keys
+from gateline.operators.lookup import Lookup, join_on_few_keys
 
 
 def drop_boilerplate_lines(
@@ -17,7 +20,6 @@ def drop_boilerplate_lines(
     spare_copies: bool = False,
     site: str = "host",
     text: str = "text",
-    page_id: str = "page_id",
 ) -> DataFrame:
     """Drop each line that is on more than ``max_ratio`` of its site's pages.
 
@@ -29,50 +31,67 @@ def drop_boilerplate_lines(
 
     Every row is returned with its new text, which may be empty, and ``n_lines_dropped``; a column
     of that name is replaced and all others pass through. A null text stays null and counts as a
-    page. Pages with a null site are a site. Repeated rows are as many pages. Ids may be null or
-    shared, texts of any length, and the table empty.
+    page. Pages with a null site are a site. Repeated rows are as many pages. Texts may be of any
+    length, and the table empty.
     """
-    spark = pages.sparkSession
-    key = fingerprint(page_id, site, text)
-    site_key = F.xxhash64(site).alias("site")
-    lines = (
-        pages.select(key.alias("page"), site_key, F.split(text, "\n").alias("lines"))
-        .select("page", "site", F.posexplode("lines").alias("position", "content"))
-        .withColumn("content", _trimmed(F.col("content")))
-        .where(F.col("content") != "")
-        .select("page", "site", "position", F.xxhash64("site", "content").alias("line"))
+    if max_ratio <= 0:
+        raise ValueError("The ratio must be positive, since it bounds a site's boilerplate.")
+    rest = F.struct("*").withField(text, F.lit(""))
+    keyed = pages.select(F.xxhash64(site), text, rest).toDF("site", "text", "page")
+    boilerplate = _boilerplate(keyed, max_ratio, min_pages)
+    # Where the sites are too many to broadcast, they are hashed, so that no text is sorted.
+    sites = Lookup.of_stored(keyed, boilerplate, "site").hashed()
+
+    def stays(_: Column, at: Column) -> Column:
+        return ~_is_among(F.get("own", at), F.col("hashes"), F.col("strides"))
+
+    judged = (
+        sites.join(keyed, ["site"], "left")
+        .withColumn("lines", F.when(F.col("hashes").isNotNull(), F.split("text", "\n")))
+        .withColumn("own", F.transform("lines", lambda line: F.xxhash64(_trimmed(line))))
+        .withColumn("kept", F.filter("lines", stays))
+    )
+    n_dropped = F.size("lines") - F.size("kept")
+    changes = n_dropped > 0
+    if spare_copies:
+        changes &= F.exists("kept", lambda line: _trimmed(line) != "")
+    page = (
+        F.col("page")
+        .withField(text, F.when(changes, F.array_join("kept", "\n")).otherwise(F.col("text")))
+        .withField("n_lines_dropped", F.when(changes, n_dropped).otherwise(0))
     )
-    distinct = F.array_distinct(F.transform(F.split(text, "\n"), _trimmed))
+    return judged.select(page.alias("page")).select("page.*")
+
+
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Per ``site`` that has any, its lines' sorted ``hashes`` and ``strides`` to search them."""
+    distinct = F.array_distinct(F.transform(F.split("text", "\n"), _trimmed))
     frequent = (
-        pages.select(site_key, F.explode(F.array_remove(distinct, "")).alias("content"))
-        .groupBy("site", F.xxhash64("site", "content").alias("line"))
+        pages.select("site", F.explode(F.array_remove(distinct, "")).alias("content"))
+        .groupBy("site", F.xxhash64("content").alias("line"))
         .count()
         .where(F.col("count") >= min_pages)
     )
-    with Scratch(spark, "lines") as scratch:
-        totals = scratch.store(pages.groupBy(site_key).agg(F.count("*").alias("n_pages")))
-        boilerplate = scratch.store(
-            join_on_few_keys(frequent, totals, ["site"])
+    powers = F.sequence(F.length(F.bin(F.size("hashes"))) - 1, F.lit(0))
+    with Scratch(pages.sparkSession, "lines") as scratch:
+        totals = scratch.store(pages.groupBy("site").agg(F.count("*").alias("n_pages")))
+        return store(
+            join_on_few_keys(scratch.store(frequent), totals, ["site"])
             .where(F.col("count") / F.col("n_pages") > max_ratio)
-            .select("site", "line")
+            .groupBy("site")
+            .agg(F.sort_array(F.collect_list("line")).alias("hashes"))
+            .withColumn("strides", F.transform(powers, lambda n: F.pow(2, n).cast("int"))),
+            "boilerplate",
         )
-        doomed = join_skewed(lines, boilerplate, ["site", "line"], "left_semi")
-        doomed = store(doomed.groupBy("page").agg(F.collect_set("position")), "boilerplate")
 
-    dropped, split, rest = (spare_name(pages, name) for name in ("dropped", "split", "rest"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
-    judged = (
-        attach(pages, key, doomed, dropped)
-        .withColumn(split, F.when(F.col(dropped).isNotNull(), F.split(text, "\n")))
-        .withColumn(rest, F.array_join(F.transform(kept, lambda at: F.get(split, at)), "\n"))
-    )
-    changes = F.col(rest).rlike(WORD) if spare_copies else F.col(rest).isNotNull()
-    return judged.withColumns(
-        {
-            text: F.when(changes, F.col(rest)).otherwise(F.col(text)),
-            "n_lines_dropped": F.when(changes, F.size(dropped)).otherwise(0),
-        }
-    ).drop(dropped, split, rest)
+
+def _is_among(value: Column, ordered: Column, strides: Column) -> Column:
+    """A binary search by falling powers of two. ``array_contains`` is quadratic on long pages."""
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(ordered, at + stride) <= value, at + stride).otherwise(at)
+
+    return F.get(ordered, F.aggregate(strides, F.lit(0), advance)) == value
 
 
 def _trimmed(line: Column) -> Column:

@@ -1,9 +1,13 @@
 import random
 from collections import Counter
 
+import pytest
+
 from gateline.llm.lines import drop_boilerplate_lines
+from gateline.operators import lookup
 from gateline.sources.literals import literal_table
 from tests.llm.corpus import column
+from tests.plans import explained
 
 _PAGES = "page_id long, host string, text string"
 
@@ -20,7 +24,9 @@ def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
     assert column(spared, "text", "page_id")[:4] == ["one", "two\n", "Menu", None]
 
 
-def test_odd_rows_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_MEASURED_BYTES, 0])
+def test_odd_rows_equal_brute_force(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_MEASURED_BYTES", broadcast_bytes)
     rng = random.Random(1)
 
     def page(length: int) -> str:
@@ -41,6 +47,33 @@ def test_odd_rows_equal_brute_force(spark):
     cleaned = drop_boilerplate_lines(pages)
     assert cleaned.columns == [*pages.columns, "n_lines_dropped"]
     assert column(cleaned, "text", "dropped") == expected
+    assert "SortMergeJoin" not in explained(cleaned)
+    assert ("hashpartitioning" in explained(cleaned)) == (broadcast_bytes == 0)
+
+
+def test_boilerplate_of_any_length_is_found_whole(spark):
+    lengths = [1, 2, 3, 4, 7, 8, 9, 65_536]
+    rows = [
+        (2 * n + copy, str(n), "\n".join([*map(str, range(n)), f"own {copy}"]))
+        for n in lengths
+        for copy in range(2)
+    ]
+    cleaned = drop_boilerplate_lines(literal_table(spark, rows, _PAGES), 0.5, 2)
+    assert column(cleaned, "text", "page_id") == ["own 0", "own 1"] * len(lengths)
+
+
+def test_columns_named_like_working_ones_pass_through(spark):
+    names = ["page", "site", "lines", "own", "kept", "hashes", "strides", "_key_hash"]
+    schema = ", ".join([_PAGES, *(f"{name} int" for name in names), "n_lines_dropped string"])
+    pages = literal_table(spark, [(None, None, "Menu", *range(8), "old")] * 5, schema)
+    cleaned = drop_boilerplate_lines(pages)
+    assert cleaned.columns == pages.columns
+    assert cleaned.collect() == [(None, None, "", *range(8), 1)] * 5
+
+
+def test_a_ratio_of_zero_is_refused(spark):
+    with pytest.raises(ValueError):
+        drop_boilerplate_lines(literal_table(spark, [], _PAGES), 0)
 
 
 def test_no_pages(spark):
