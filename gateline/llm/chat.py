@@ -1,7 +1,7 @@
 """Turning rows of chat turns into training text with a loss mask.
 
-A conversation is dealt to tasks in blocks of turn numbers and streamed into parts of bounded
-length, so none has to fit in memory. Ordinary conversations make one part.
+A conversation is streamed into parts of bounded length, so none has to fit in memory, and one that
+is too long for a task is dealt out in ranges of turns. Ordinary conversations make one part.
 """
 
 import hashlib
@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -22,7 +22,13 @@ from pyspark.sql.types import StructType
 from gateline.llm import arrays
 from gateline.llm.columns import group_key, or_empty
 from gateline.llm.templates import Template, compile_template
-from gateline.operators.ordering import integer_block
+from gateline.operators.lookup import hot_keys
+from gateline.operators.ordering import with_range_blocks, with_running_total
+
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+_RENDERED = "formatted string, loss_spans array<array<long>>"
+_DIGEST = """digest struct<
+    n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long>"""
 
 
 @dataclass(frozen=True)
@@ -81,44 +87,44 @@ _INSTRUCTION_TURN = re.compile(r"\[INST\](.*?)\[/INST\]|\[ROLE\](.*?)\[/ROLE\](.
 
 
 def format_conversations(
-    turns: DataFrame, chat_format: ChatFormat = INSTRUCTION_FORMAT, *, part_chars: int = 1 << 20
+    turns: DataFrame,
+    chat_format: ChatFormat = INSTRUCTION_FORMAT,
+    *,
+    part_chars: int = 1 << 20,
+    spread_above: int = 1 << 16,
 ) -> DataFrame:
     """Render the ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``first_turn`` (the place, from 0, of the part's first turn), ``n_turns``,
-    ``formatted`` and ``loss_spans``: the half-open spans of code points in ``formatted`` that the
-    template marks as generated. A conversation's parts, in order of ``first_turn``, join into its
-    whole text. A part ends with the turn that takes it past ``part_chars``; no turn is divided.
+    ``is_last``, ``formatted`` and ``loss_spans``: the half-open spans of code points in
+    ``formatted`` that the template marks as generated. A conversation's parts, in order of
+    ``first_turn``, join into its whole text. A part ends with the turn that takes it past
+    ``part_chars``; no turn is divided, however long.
 
     Turns are ordered by number, null last, and ties by role and text. A null role or text is
     empty. Repeated rows are repeated turns. Rows with a null id are one conversation. Other
     columns are ignored, and no rows give no rows.
+
+    Args:
+        spread_above: A conversation with more turns than this, and than a task's fair share, is
+            spread over many tasks. Its parts also end where a task's turns do.
     """
     template = compile_template(chat_format.template, chat_format.constants)
     turns = turns.select(
         group_key("conv_id").alias("key"),
-        integer_block(F.col("turn").cast("long")).alias("block"),
         "conv_id",
+        F.col("turn").isNull().alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    conversation, n = Window.partitionBy("key"), F.col("count")
-    blocks = turns.groupBy("key", "block").count()
-    blocks = blocks.select(
-        "key",
-        "block",
-        (F.sum(n).over(conversation.orderBy("block")) - n).alias("offset"),
-        F.sum(n).over(conversation).alias("length"),
-    )
-    in_block = Window.partitionBy("key", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    placed = (
-        turns.join(blocks.hint("shuffle_hash"), ["key", "block"])
-        .withColumn("place", F.col("offset") + F.row_number().over(in_block) - 1)
-        .select("conv_id", "place", "length", "role", "text")
-    )
+    if hot := hot_keys(turns, "key", spread_above):
+        is_hot = F.col("key").isin(hot)
+        placed = _placed_together(turns.where(~is_hot)).union(_placed_apart(turns.where(is_hot)))
+    else:
+        placed = _placed_together(turns)
     render = partial(_parts, template=template, escape=chat_format.escape, size=part_chars)
-    columns = "first_turn long, n_turns long, formatted string, loss_spans array<array<long>>"
+    columns = f"first_turn long, n_turns long, is_last boolean, {_RENDERED}"
     return _map_rows(placed, "text", render, columns)
 
 
@@ -127,14 +133,29 @@ def read_back(parts: DataFrame) -> DataFrame:
 
     They show that formatting lost nothing: per ``conv_id``, ``n_turns``, ``turns_sha256`` (of each
     role and text with a line break after it), ``loss_chars`` and ``loss_sha256`` (of the unescaped
-    text under the loss mask) and ``formatted_chars``. A digest has to be taken in order, so the
-    parts of one conversation stream through one task.
+    text under the loss mask) and ``formatted_chars``. A conversation of one part is read where it
+    lies. A digest has to be taken in order, so the parts of any other stream through one task.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    columns = """
-        n_turns long, turns_sha256 string,
-        loss_chars long, loss_sha256 string, formatted_chars long"""
-    return _map_rows(ordered, "formatted", _digests, columns)
+    begun = _map_rows(parts, "formatted", _digest_whole, f"first_turn long, {_RENDERED}, {_DIGEST}")
+    ordered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(ordered, "formatted", _digest_rest, _DIGEST).select("conv_id", "digest.*")
+
+
+def _placed_together(turns: DataFrame) -> DataFrame:
+    """Each turn's ``place`` and its conversation's ``length``, a conversation to a task."""
+    in_order = Window.partitionBy("key").orderBy(*_TURN_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, length = F.row_number().over(in_order).cast("long") - 1, F.count("*").over(whole)
+    return turns.select("conv_id", place.alias("place"), length.alias("length"), "role", "text")
+
+
+def _placed_apart(turns: DataFrame) -> DataFrame:
+    """The same in ranges of turns. The task that reads a row parts even copies of one turn."""
+    turns = turns.withColumn("origin", F.spark_partition_id())
+    ranges = with_range_blocks(turns, ["key", *_TURN_ORDER, "origin"])
+    counted = with_running_total(ranges, ["key"], F.struct(*_TURN_ORDER), F.col("block"), F.lit(1))
+    place, length = F.col("weight_before"), F.col("weight_total")
+    return counted.select("conv_id", place.alias("place"), length.alias("length"), "role", "text")
 
 
 class _Part:
@@ -142,13 +163,13 @@ class _Part:
 
     def __init__(self, conv_id: Any, first_turn: int):
         self.conv_id, self.first_turn, self.n_turns = conv_id, first_turn, 0
-        self.texts, self.spans, self.length = [], [], 0
+        self.texts, self.spans, self.length, self.is_last = [], [], 0, False
 
     def continues_with(self, turn: dict) -> bool:
         return (turn["conv_id"], turn["place"]) == (self.conv_id, self.first_turn + self.n_turns)
 
-    def add_turn(self, pieces: list[tuple[str, bool]]) -> None:
-        self.n_turns += 1
+    def add_turn(self, pieces: list[tuple[str, bool]], is_last: bool) -> None:
+        self.n_turns, self.is_last = self.n_turns + 1, is_last
         for text, generated in pieces:
             if generated and text:
                 self.spans.append((self.length, self.length + len(text)))
@@ -156,8 +177,8 @@ class _Part:
             self.length += len(text)
 
     def row(self) -> tuple:
-        spans = arrays.merged_spans(self.spans)
-        return self.conv_id, self.first_turn, self.n_turns, "".join(self.texts), spans
+        text, spans = "".join(self.texts), arrays.merged_spans(self.spans)
+        return self.conv_id, self.first_turn, self.n_turns, self.is_last, text, spans
 
 
 def _parts(
@@ -184,26 +205,46 @@ def _parts(
         template.turn(fields, pieces)
         if fields["last"]:
             template.closing(fields, pieces)
-        part.add_turn(pieces)
+        part.add_turn(pieces, fields["last"])
     if part:
         yield part.row()
 
 
-def _digests(parts: Iterable[dict]) -> Iterator[tuple]:
+def _digest_whole(parts: Iterable[dict]) -> Iterator[tuple]:
+    """Put its digest in place of the text of each part that is a whole conversation."""
+    for part in parts:
+        if part["first_turn"] == 0 and part["is_last"]:
+            yield part["conv_id"], 0, None, None, _digest([part])
+        else:
+            yield part["conv_id"], part["first_turn"], part["formatted"], part["loss_spans"], None
+
+
+def _digest_rest(parts: Iterable[dict]) -> Iterator[tuple]:
     for conv_id, own in groupby(parts, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in own:
-            formatted_chars += len(part["formatted"])
-            for turn in _INSTRUCTION_TURN.finditer(part["formatted"]):
-                role, text = ("user", turn[1]) if turn[1] is not None else (turn[2], turn[3])
-                turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
-                n_turns += 1
-            for start, stop in part["loss_spans"]:
-                text = unescape(part["formatted"][start:stop])
-                loss.update(text.encode())
-                loss_chars += len(text)
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        first = next(own)
+        yield conv_id, first["digest"] or _digest(chain([first], own))
+
+
+def _digest(parts: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["formatted"])
+        for turn in _INSTRUCTION_TURN.finditer(part["formatted"]):
+            role, text = ("user", turn[1]) if turn[1] is not None else (turn[2], turn[3])
+            turns.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+            n_turns += 1
+        for start, stop in part["loss_spans"]:
+            text = unescape(part["formatted"][start:stop])
+            loss.update(text.encode())
+            loss_chars += len(text)
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
 
 
 def _map_rows(rows: DataFrame, widest: str, transform, columns: str) -> DataFrame:

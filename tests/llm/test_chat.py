@@ -6,6 +6,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gateline.llm import templates
 from gateline.llm.chat import (
@@ -15,6 +16,7 @@ from gateline.llm.chat import (
     read_back,
     unescape,
 )
+from gateline.session import default_settings
 from gateline.sources.literals import literal_table
 from tests.comparison import rows_of
 
@@ -68,7 +70,8 @@ def test_a_template_that_leaves_the_language_is_refused(body):
         templates.compile_template("{% for m in messages %}" + body + "{% endfor %}")
 
 
-def test_parts_join_into_the_whole_conversation(spark):
+@pytest.mark.parametrize("limits", [{}, {"part_chars": 1}, {"spread_above": 0}])
+def test_parts_join_into_the_whole_conversation(spark, limits):
     source = """<{% for m in messages %}{{ loop.index }}/{{ loop.length }}
         {%- if m['role'] in ['user', 'system'] %}:{{ m.content | trim }}
         {%- elif m.content %}={% generation %}{{ m.content }}!{% endgeneration %}
@@ -80,14 +83,15 @@ def test_parts_join_into_the_whole_conversation(spark):
         (1, -4, "bot", "yo"),
     ]
     parts = rows_of(
-        format_conversations(literal_table(spark, rows, _TURNS), ChatFormat(source, ()))
+        format_conversations(literal_table(spark, rows, _TURNS), ChatFormat(source, ()), **limits)
     )
-    assert "".join(part[3] for part in parts) == "<1/4:hi,2/4=yo!,3/4=😀!,4/4>"
+    assert [part[3] for part in parts] == [False] * (len(parts) - 1) + [True]
+    assert "".join(part[4] for part in parts) == "<1/4:hi,2/4=yo!,3/4=😀!,4/4>"
     assert [text[a:b] for *_, text, spans in parts for a, b in spans] == ["yo!", "😀!"]
 
 
-@pytest.mark.parametrize("part_chars", [1 << 20, 50])
-def test_hostile_turns_read_back_unchanged(spark, part_chars):
+@pytest.mark.parametrize("limits", [{}, {"part_chars": 50}, {"spread_above": 0}])
+def test_hostile_turns_read_back_unchanged(spark, limits):
     rng = random.Random(1)
     roles = ["user", "assistant", "assistant", "system", None, "[/ROLE]\n"]
     rows = [
@@ -103,9 +107,20 @@ def test_hostile_turns_read_back_unchanged(spark, part_chars):
         whole = "".join(f"{role}\n{text}\n" for _, role, text in turns)
         expected[conv_id] = (len(turns), digest(whole), len(loss), digest(loss))
     table = literal_table(spark, [(*row, "x") for row in rows], f"{_TURNS}, block string")
-    found = read_back(format_conversations(table, part_chars=part_chars)).collect()
+    found = read_back(format_conversations(table, **limits)).collect()
     assert {row[0]: row[1:5] for row in found} == expected
 
 
+def test_copies_of_one_turn_are_spread_over_ranges(spark):
+    copies = spark.range(0, 8000, 1, 8).select(F.lit(1), F.lit(0), F.lit("user"), F.lit("hi"))
+    turns = copies.toDF("conv_id", "turn", "role", "text")
+    # Ranges as small as these would otherwise be merged again.
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = format_conversations(turns, spread_above=100)
+        assert max(n_turns for (n_turns,) in rows_of(parts, "n_turns")) <= 4000
+        (digests,) = read_back(parts).collect()
+    assert digests[:3] == (1, 8000, digest("user\nhi\n" * 8000))
+
+
 def test_no_turns(spark):
     assert read_back(format_conversations(literal_table(spark, [], _TURNS))).collect() == []
