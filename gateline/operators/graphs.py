@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateline.operators.joins import join_skewed
+from gateline.operators.lookup import may_broadcast
 from gateline.workspace import materialize
 
 
@@ -71,7 +72,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Once all paths of up to ``reach`` hops are known, any longer one starts with a path of exactly
     ``reach`` hops. Those are extended by known paths of up to half that length: single edges at
-    first, which is cheapest around hubs, and growing strides along deep chains.
+    first, which is cheapest around hubs, and growing strides along deep chains. Once few enough
+    paths are still growing, they are broadcast, and finished sources are not shuffled again.
     """
     is_path = F.col("source") != F.col("target")
     known = newest = materialize(
@@ -81,12 +83,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (frontier := newest.where(F.col("hops") == reach)).isEmpty():
         stride = (reach + 1) // 2
         starts = frontier.select("source", F.col("target").alias("via"))
+        rivals = known
+        if may_broadcast(starts):
+            starts = F.broadcast(starts)
+            rivals = known.join(starts, "source", "left_semi")
         onward = known.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
         longer = join_skewed(starts, onward, ["via"]).select(
             "source", "target", (F.col("hops") + reach).alias("hops")
         )
         newest = materialize(
-            known.unionByName(longer.where(is_path))
+            rivals.unionByName(longer.where(is_path))
             .groupBy("source", "target")
             .agg(F.min("hops").alias("hops"))
             .where(F.col("hops") > reach)

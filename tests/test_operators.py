@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from gateline.operators import graphs
 from gateline.operators.chains import in_chains
 from gateline.operators.graphs import connected_components, shortest_paths
 from gateline.operators.joins import join_skewed
@@ -49,7 +50,9 @@ def test_connected_components(spark):
     assert rows_of(members) == sorted(expected.items())
 
 
-def test_shortest_paths(spark):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_shortest_paths(spark, monkeypatch, is_small):
+    monkeypatch.setattr(graphs, "may_broadcast", lambda _: is_small)
     edges = awkward_graph(40)
     expected = [
         (source, target, hops)
