@@ -115,8 +115,9 @@ def propagate(
 
     A score is the host's seed value plus ``damping`` times what its neighbours hand on, each
     dividing its score evenly. That is personalised PageRank, scaled so that a seed keeps its own
-    value and a threshold means the same on a graph of any size. Each pass moves only what has not
-    been handed on yet, until no host holds back more than ``tolerance``.
+    value and a threshold means the same on a graph of any size. In each pass every host hands on
+    all that it has not yet, until the hosts together hold less than ``tolerance`` of each kind.
+    All scores of a kind then lack less than ``tolerance * damping / (1 - damping)`` in sum.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must be in [0, 1) and the tolerance positive.")
@@ -131,14 +132,14 @@ def propagate(
                     F.sum("pending").alias("pending"), F.sum("settled").alias("settled")
                 )
             )
-            is_due = F.col("pending") > tolerance
-            if state.where(is_due).isEmpty():
+            due = state.where(F.col("pending") != 0)
+            held = due.groupBy("kind").agg(F.sum(F.abs("pending"))).collect()
+            if all(total < tolerance for _, total in held):
                 break
-            handed = join_skewed(arcs, state.where(is_due), ["kind", "host"]).select(
+            handed = join_skewed(arcs, due, ["kind", "host"]).select(
                 "kind", "next", damping * F.col("pending") / F.col("degree"), zero
             )
-            due = F.when(is_due, F.col("pending")).otherwise(0.0)
-            rest = state.select("kind", "host", F.col("pending") - due, F.col("settled") + due)
+            rest = state.select("kind", "host", zero, F.col("settled") + F.col("pending"))
             state = rest.union(handed).toDF("kind", "host", "pending", "settled")
         # Rounding hides the order in which tasks happened to add.
         score = F.round(F.sum(F.col("pending") + F.col("settled")), 9)

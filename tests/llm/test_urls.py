@@ -75,5 +75,30 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert [row[kind] for row in scores] == pytest.approx(exact, abs=2e-3)
 
 
+@pytest.mark.parametrize("kind", ["trust", "distrust"])
+def test_a_score_reaches_a_hub_behind_thousands_of_doorways(spark, kind):
+    # A made-up link farm, in which each doorway holds far less than the tolerance.
+    doorways = [f"door{i}" for i in range(3000)]
+    steps = [step for door in doorways for step in (("seed", door), (door, "hub"))]
+    edges = steps if kind == "trust" else [step[::-1] for step in steps]
+    links = literal_table(spark, edges, "source string, target string")
+    scores = propagate(links, literal_table(spark, [("seed", 1.0, 1.0)], _SEEDS))
+    solved = {"seed": 1, "hub": 0.85**2} | dict.fromkeys(doorways, 0.85 / len(doorways))
+    assert dict(rows_of(scores, "host", kind)) == pytest.approx(solved, abs=1e-9)
+
+
+def test_the_tolerance_bounds_the_error_of_all_hosts_together(spark):
+    # A made-up link farm whose hub closes a cycle, so that something is always left to hand on.
+    doorways, damping = [f"door{i}" for i in range(3000)], 0.4
+    edges = [edge for door in doorways for edge in (("seed", door), (door, "hub"))]
+    links = literal_table(spark, [*edges, ("hub", "seed")], "source string, target string")
+    scores = propagate(links, literal_table(spark, [("seed", 1.0, 0.0)], _SEEDS), damping, 1e-3)
+    trust, seed = dict(rows_of(scores, "host", "trust")), 1 / (1 - damping**3)
+    solved = {"seed": seed, "hub": damping**2 * seed}
+    solved |= dict.fromkeys(doorways, damping * seed / len(doorways))
+    error = sum(abs(trust.get(host, 0) - score) for host, score in solved.items())
+    assert error < 1e-3 * damping / (1 - damping)
+
+
 def test_no_pages(spark):
     assert filter_urls(literal_table(spark, [], _PAGES), URL_RULES).collect() == []
