@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gateline.llm.columns import with_fields
 from gateline.llm.markup import Block, TagPath, read_blocks
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
@@ -55,9 +56,35 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6, *, html: str = "
     return pages.withColumn("text", main_texts(html))
 
 
+def extract_all_text(pages: DataFrame, threshold: float = 0.6, *, html: str = "html") -> DataFrame:
+    """Add ``text`` as ``extract_main_text`` does, and ``surroundings`` from the same reading.
+
+    Those are the distinct lines that a page shows besides its article's, as in menus, adverts and
+    footers. Hidden elements are in neither column.
+    """
+
+    @F.arrow_udf("struct<text: string, surroundings: string>")
+    def all_texts(markup: pa.Array) -> pa.Array:
+        fields = pa.struct({"text": pa.string(), "surroundings": pa.string()})
+        return pa.array((all_text(page.as_py() or "", threshold) for page in markup), fields)
+
+    return with_fields(pages, all_texts(html))
+
+
 def main_text(page: str, threshold: float = 0.6) -> str:
     """The article of one page."""
-    blocks, paths = read_blocks(page)
+    blocks, paths, _ = read_blocks(page)
+    return "\n\n".join(_article(blocks, paths, threshold))
+
+
+def all_text(page: str, threshold: float = 0.6) -> tuple[str, str]:
+    """The article of one page, and the other lines that the page shows."""
+    blocks, paths, shown = read_blocks(page)
+    article = _article(blocks, paths, threshold)
+    return "\n\n".join(article), "\n".join(sorted(set(shown).difference(article)))
+
+
+def _article(blocks: list[Block], paths: list[TagPath], threshold: float) -> list[str]:
     blocks = [block for block in blocks if not (block.path.is_aside or block.path.is_frame)]
     fused = _fused_scores(blocks)
     title = next((path for path in fused if path.tag == "h1"), None)
@@ -68,7 +95,7 @@ def main_text(page: str, threshold: float = 0.6) -> str:
     chosen = {path for path in fused if smoothed[path] >= least}
     if chosen & headed:
         chosen.add(title)
-    return "\n\n".join(block.text for block in blocks if block.path in chosen)
+    return [block.text for block in blocks if block.path in chosen]
 
 
 def _fused_scores(blocks: list[Block]) -> dict[TagPath, float]:

@@ -17,6 +17,7 @@ def drop_boilerplate_lines(
     max_ratio: float = 0.05,
     min_pages: int = 5,
     *,
+    counted_in: DataFrame | None = None,
     spare_copies: bool = False,
     site: str = "host",
     text: str = "text",
@@ -29,6 +30,9 @@ def drop_boilerplate_lines(
     ``spare_copies``, a page that would lose every line is left whole: it is a copy of others, and
     document deduplication will keep one of them.
 
+    Where the texts are only a part of their pages, give the whole pages as ``counted_in``, one row
+    each with the same site and text columns. Lines and pages are then counted there.
+
     Every row is returned with its new text, which may be empty, and ``n_lines_dropped``; a column
     of that name is replaced and all others pass through. A null text stays null and counts as a
     page. Pages with a null site are a site. Repeated rows are as many pages. Texts may be of any
@@ -38,7 +42,10 @@ def drop_boilerplate_lines(
         raise ValueError("The ratio must be positive, since it bounds a site's boilerplate.")
     rest = F.struct("*").withField(text, F.lit(""))
     keyed = pages.select(F.xxhash64(site), text, rest).toDF("site", "text", "page")
-    boilerplate = _boilerplate(keyed, max_ratio, min_pages)
+    counted = keyed
+    if counted_in is not None:
+        counted = counted_in.select(F.xxhash64(site), text).toDF("site", "text")
+    boilerplate = _boilerplate(counted, max_ratio, min_pages)
     # Where the sites are too many to broadcast, they are hashed, so that no text is sorted.
     sites = Lookup.of_stored(keyed, boilerplate, "site").hashed()
 

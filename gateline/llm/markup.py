@@ -17,6 +17,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _TELLING = re.compile(r"(?:class|id|role|style)\s*=|hidden")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Elements whose content is markup that a browser does not show.
+_HIDING_TAGS = frozenset("template canvas video audio".split())
 
 # The HTML standard's void and phrasing elements. Any other element starts a block.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -81,8 +83,12 @@ class Block:
     link_chars: int
 
 
-def read_blocks(page: str) -> tuple[list[Block], list[TagPath]]:
-    """The page's blocks in order, and all of its tag paths with parents before children."""
+def read_blocks(page: str) -> tuple[list[Block], list[TagPath], list[str]]:
+    """The page's blocks in order, its tag paths with parents first, and all lines that it shows.
+
+    A block leaves out inline elements that are labelled as not the article, such as buttons. Among
+    the lines shown, such a block stands both with and without them.
+    """
     reader, position = _Reader(), 0
     for token in _TOKEN.finditer(page):
         reader.text(page[position : token.start()])
@@ -93,7 +99,7 @@ def read_blocks(page: str) -> tuple[list[Block], list[TagPath]]:
             reader.open(token["tag"].lower(), token["attributes"])
     reader.text(page[position:])
     reader.end_block()
-    return reader.blocks, reader.paths
+    return reader.blocks, reader.paths, reader.shown
 
 
 class _Reader:
@@ -101,61 +107,71 @@ class _Reader:
 
     def __init__(self):
         self.blocks, self.paths = [], [TagPath()]
-        self.stack, self.open_tags = [("", self.paths[0], False)], Counter()
+        self.stack, self.open_tags = [("", self.paths[0], False, False)], Counter()
         self.pending, self.link_chars = [], 0
+        self.shown, self.pending_shown = [], []
 
     def text(self, raw: str) -> None:
-        _, _, is_muted = self.stack[-1]
-        if raw and not is_muted:
-            self.pending.append(html.unescape(raw))
+        if not raw:
+            return
+        _, _, is_muted, is_hidden = self.stack[-1]
+        text = html.unescape(raw)
+        if not is_hidden:
+            self.pending_shown.append(text)
+        if not is_muted:
+            self.pending.append(text)
             if self.open_tags["a"]:
-                self.link_chars += len(self.pending[-1].strip())
+                self.link_chars += len(text.strip())
 
     def end_block(self) -> None:
-        if not self.pending:
+        if not (self.pending or self.pending_shown):
             return
-        text = "".join(self.pending).strip()
-        # No white space but the plain space is printable, so most blocks need no splitting.
-        if "  " in text or not text.isprintable():
-            text = " ".join(text.split())
+        text = _one_line(self.pending)
+        shown = text if self.pending_shown == self.pending else _one_line(self.pending_shown)
         if text:
             self.blocks.append(Block(self.stack[-1][1], text, min(self.link_chars, len(text))))
-        self.pending, self.link_chars = [], 0
+        if shown:
+            self.shown.append(shown)
+            if text and text != shown:
+                self.shown.append(text)
+        self.pending, self.pending_shown, self.link_chars = [], [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.pending.append(" ")
+            self.pending_shown.append(" ")
         elif tag == "hr":
             self.end_block()
         elif tag in _INLINE:
             if tag == "a":
                 self.close("a")
             if not attributes.endswith((" /", '"/')) and attributes != "/":
-                _, path, is_muted = self.stack[-1]
-                _, is_aside, is_frame = _labels(tag, attributes)
-                self._push(tag, path, is_muted or is_aside or is_frame)
+                _, path, is_muted, is_hidden = self.stack[-1]
+                (_, is_aside, is_frame), hides = _labels(tag, attributes)
+                self._push(tag, path, is_muted or is_aside or is_frame, is_hidden or hides)
         elif tag not in _VOID:
             self.end_block()
             self.close("p")
             while (open_block := self.stack[-1][1].tag) in _IMPLIED_ENDS.get(tag, ()):
                 self.close(open_block)
-            _, path, is_muted = self.stack[-1]
-            self._push(tag, self._step(path, tag, attributes), is_muted)
+            _, path, is_muted, is_hidden = self.stack[-1]
+            labels, hides = _labels(tag, attributes)
+            self._push(tag, self._step(path, tag, labels), is_muted, is_hidden or hides)
 
     def close(self, tag: str) -> None:
         if tag == "p" or self.open_tags[tag] and tag not in _INLINE:
             self.end_block()
         closed = None
         while self.open_tags[tag] and closed != tag:
-            closed, _, _ = self.stack.pop()
+            closed = self.stack.pop()[0]
             self.open_tags[closed] -= 1
 
-    def _push(self, tag: str, path: TagPath, is_muted: bool) -> None:
-        self.stack.append((tag, path, is_muted))
+    def _push(self, tag: str, path: TagPath, is_muted: bool, is_hidden: bool) -> None:
+        self.stack.append((tag, path, is_muted, is_hidden))
         self.open_tags[tag] += 1
 
-    def _step(self, parent: TagPath, tag: str, attributes: str) -> TagPath:
-        _, is_aside, is_frame = labels = _labels(tag, attributes)
+    def _step(self, parent: TagPath, tag: str, labels: tuple[str, bool, bool]) -> TagPath:
+        _, is_aside, is_frame = labels
         if (tag, labels) not in parent.children:
             is_title = tag == "h1" and parent.in_article
             ends_frame = is_title or tag in ("article", "main")
@@ -171,19 +187,31 @@ class _Reader:
         return parent.children[tag, labels]
 
 
-def _labels(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """What tells an element from its siblings, and whether it is an aside or a frame."""
+def _one_line(pieces: list[str]) -> str:
+    text = "".join(pieces).strip()
+    # No white space but the plain space is printable, so most blocks need no splitting.
+    if "  " in text or not text.isprintable():
+        text = " ".join(text.split())
+    return text
+
+
+def _labels(tag: str, attributes: str) -> tuple[tuple[str, bool, bool], bool]:
+    """An element's labels, and whether it hides its content from view.
+
+    The labels are what tells it from its siblings, and whether it is an aside or a frame.
+    """
     attributes = attributes.lower()
     if not attributes or tag in ("html", "body") or not _TELLING.search(attributes):
-        return "", tag in _SIDE_TAGS, tag in _FRAME_TAGS
+        return ("", tag in _SIDE_TAGS, tag in _FRAME_TAGS), tag in _HIDING_TAGS
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or an anchor repeats its text, and says nothing about its role.
     own_id = values.get("id", "") if tag in ("div", "section", "ul", "ol", "table", "td") else ""
     names = f"{values.get('class', '')} {own_id} {values.get('role', '')}".split()
     names = [name for name in names if not name.startswith(_STATE_PREFIXES)]
     words = re.findall(r"[a-z]+", " ".join(names))
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden = "hidden" in values or tag in _HIDING_TAGS
     is_hidden = is_hidden or bool(_HIDING_STYLE.search(values.get("style", "")))
     is_aside = is_hidden or tag in _SIDE_TAGS or not _SIDE_WORDS.isdisjoint(words)
+    is_aside = is_aside or values.get("aria-hidden") == "true"
     is_frame = tag in _FRAME_TAGS or not _FRAME_WORDS.isdisjoint(words)
-    return values.get("class") or own_id, is_aside, is_frame
+    return (values.get("class") or own_id, is_aside, is_frame), is_hidden

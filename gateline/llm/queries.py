@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gateline.llm import mixing
 from gateline.llm.decontamination import find_contamination
-from gateline.llm.extraction import extract_main_text
+from gateline.llm.extraction import extract_all_text, extract_main_text
 from gateline.llm.jaccard import jaccard_components
 from gateline.llm.lines import drop_boilerplate_lines
 from gateline.llm.quality import judge_quality
@@ -119,6 +119,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The article of each web page without the lines that its host repeats on many pages."""
-    pages = page_texts(spark, folder).select("page_id", host_of("url").alias("host"), "text")
-    return drop_boilerplate_lines(store(pages, "page-texts"))
+    """The article of each web page without the lines that its host repeats on many pages.
+
+    A line counts wherever a page shows it, in a menu, an advert or a footer as in the article.
+    """
+    pages = extract_all_text(read_table(spark, folder, "pages")).withColumn("host", host_of("url"))
+    pages = store(pages.select("page_id", "host", "text", "surroundings"), "page-texts")
+    whole = pages.withColumn("text", F.concat_ws("\n", "text", "surroundings"))
+    return drop_boilerplate_lines(pages.drop("surroundings"), counted_in=whole)

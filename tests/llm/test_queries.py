@@ -4,7 +4,8 @@ import duckdb
 import pytest
 
 from gateline.llm import queries, sql
-from tests.comparison import assert_same
+from gateline.sources.literals import literal_table
+from tests.comparison import assert_same, rows_of
 
 
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_overlap"])
@@ -29,3 +30,32 @@ def test_boilerplate_goes_from_extracted_pages(spark, larger_dir):
     assert len(pages) == queries.read_table(spark, larger_dir, "pages").count()
     assert not any("©" in page.text or "track(" in page.text for page in pages)
     assert all(page.text for page in pages)
+
+
+def test_a_line_that_its_site_shows_around_other_articles_is_dropped(spark, tmp_path):
+    # Made-up sites. Each has the line in one article, and around five others in its own way.
+    line = "Order the Mill Post today."
+    shown = {
+        "footer.test": f"<footer><p>{line}</p></footer>",
+        "advert.test": f"<div class=ad aria-hidden=true>{line}</div>",
+        "menu.test": f"<nav><ul><li><a class=nav-link href=/order>{line}</a></ul></nav>",
+        "button.test": f"<aside>{line} <button>Close</button></aside>",
+    }
+    unseen = {
+        "plain.test": "",
+        "hidden.test": f"<div hidden><p>{line}</div><p><b style='display: none'>{line}</b>",
+        "script.test": f"<script>{line}</script><template><p>{line}</template>",
+    }
+    rows, expected = [], []
+    for host, around in (shown | unseen).items():
+        for day in range(6):
+            story = f"On day {day}, the wheel turned, and the mill ground wheat."
+            inside, outside = ("", around) if day else (f"<p>{line}</p>", "")
+            html = f"<body><article><p>{story}</p>{inside}</article>{outside}</body>"
+            text = story if day or host in shown else f"{story}\n\n{line}"
+            expected.append((len(rows), host, text, int(not day and host in shown)))
+            rows.append((len(rows), f"http://{host}/{day}", html))
+    pages = literal_table(spark, rows, "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    cleaned = rows_of(queries.pages_without_boilerplate(spark, str(tmp_path)))
+    assert sorted((i, host, text.strip(), n) for i, host, text, n in cleaned) == expected
