@@ -1,14 +1,16 @@
 """Upserts into plain Parquet."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gateline import filesystem
-from gateline.sinks.drafts import new_draft, set_aside
+from gateline.sinks.drafts import new_draft
 from gateline.sources.literals import literal_table
 from gateline.sources.schemas import SERIAL
 
@@ -20,13 +22,12 @@ BY_SERIAL = f"pmod(xxhash64(left({SERIAL}, length({SERIAL}) - 4)), 64)"
 class KeyedTable:
     """A stored table with one current row per key, divided into parts that change separately.
 
-    An upsert adds a folder ``part=<p>/version=<n>`` to each part that its rows fall in, and readers
-    take the newest row of each key. The first time that a part changes within each stretch of
-    ``compact_every`` versions it is written whole, which bounds what a reader opens and lets its
-    older folders be expired. Other parts are neither read nor written.
+    An upsert writes the parts that its rows fall in anew and whole; others are neither read nor
+    written. One rename lists them as ``_committed/version=<n>``, and readers take each part from
+    the newest version that has it, so its older folders can be expired.
 
-    A version counts once it is listed under ``_committed`` and then never changes, so an upsert
-    can be replayed after a stop. There must be only one writer.
+    A listed version never changes, so an upsert can be replayed after a stop. There must be only
+    one writer.
 
     Attributes:
         part: SQL over the key that gives a row's part: a date or a small integer, never null.
@@ -37,22 +38,20 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     part: str = "0"
-    compact_every: int = 16
 
     def versions(self) -> list[int]:
+        if filesystem.children(self.spark, self.path):
+            raise ValueError(f"{self.path} holds data in another layout. Use a new folder.")
         return sorted(map(int, self._values_in(f"{self.path}/_committed")))
 
     def read(self, before: int | None = None, parts: Iterable | None = None) -> DataFrame:
-        """The current rows, or those before the given version, of all parts or of some."""
-        parts = self._values_in(self.path) if parts is None else set(parts)
-        folders = self._live_folders(parts, before)
-        return self._current(self._rows(folders), folders)
+        """The current rows of all parts or of some. A replay reads those ``before`` its version."""
+        return self._rows(self._newest_folders(parts, before))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that ``keys`` hold, which are read twice."""
-        parts = [part for (part,) in keys.selectExpr(self.part).distinct().collect()]
-        folders = self._live_folders(parts, None)
-        return self._current(self._rows(folders).join(keys, list(self.key), "left_semi"), folders)
+        stored = self.read(parts=self._parts_of(keys))
+        return stored.join(keys, list(self.key), "left_semi").select(*stored.columns)
 
     def upsert(self, rows: DataFrame, version: int, remove: Column | None = None) -> None:
         """Insert or overwrite ``rows``, one per key; those that meet ``remove`` delete their key.
@@ -60,88 +59,64 @@ class KeyedTable:
         Versions must rise. Repeating a stored version changes nothing.
         """
         removed = (F.lit(False) if remove is None else remove).alias("removed")
-        changes = rows.select(*StructType.fromDDL(self.schema).names, removed)
-        # Even a replayed batch is written out, since a stream expects all of it to be read.
-        draft = self._drafted(changes.withColumn("part", F.expr(self.part)))
-        if version in self.versions():
-            return
-        drafts = dict.fromkeys(self._values_in(draft), draft)
-        stale = [
-            (part, number)
-            for part, number in self._live_folders(drafts, version)
-            if self._generation(number) != self._generation(version)
-        ]
-        if stale:
-            parts = {part for part, _ in stale}
-            drafts |= dict.fromkeys(parts, self._compacted(stale, draft, version))
-        self._commit(drafts, version)
-
-    def _commit(self, drafts: Mapping[str, str], version: int) -> None:
-        """Move each part's draft into place, and only then list the version."""
-        marker = f"{self.path}/_begun/version={version}"
-        if filesystem.exists(self.spark, marker):
-            # A try that was stopped may have reached other parts than this one does.
-            for part in self._values_in(self.path):
-                set_aside(self.spark, self._folder(part, version))
-        filesystem.make_folder(self.spark, marker)
-        for part, draft in drafts.items():
-            filesystem.move(self.spark, f"{draft}/part={part}", self._folder(part, version))
-        self._list(marker, version)
-
-    def _list(self, marker: str, version: int) -> None:
-        filesystem.move(self.spark, marker, f"{self.path}/_committed/version={version}")
-
-    def _compacted(self, stored: Collection[tuple[str, int]], draft: str, version: int) -> str:
-        """A draft of the whole parts. New deletions stay in it, so that no part comes out empty."""
-        folders = {f"{draft}/part={part}" for part, _ in stored}
-        changes = self._reader(draft).parquet(*folders).withColumn("version", F.lit(version))
-        newest = self._newest(self._rows(stored).unionByName(changes))
-        kept = newest.where(~F.col("removed") | (F.col("version") == version))
-        return self._drafted(kept.drop("version"))
-
-    def _drafted(self, rows: DataFrame) -> str:
+        changes = rows.select(*StructType.fromDDL(self.schema).names, removed).persist()
+        try:
+            # Even a replayed batch is computed, since a stream expects all of it to be read.
+            parts = self._parts_of(changes)
+            if version not in self.versions():
+                self._list(self._drafted(self._merged(changes, parts), parts), version)
+        finally:
+            changes.unpersist()
+
+    def _merged(self, changes: DataFrame, parts: set[str]) -> DataFrame:
+        """All rows that the parts hold after the changes."""
+        written = changes.where(~F.col("removed")).drop("removed")
+        folders = self._newest_folders(parts, None)
+        if not folders:
+            return written
+        stored = self._rows(folders).alias("stored")
+        equal = (F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in self.key)
+        kept = stored.join(changes.alias("changes"), reduce(and_, equal, F.lit(True)), "left_anti")
+        return kept.unionByName(written)
+
+    def _drafted(self, rows: DataFrame, parts: set[str]) -> str:
         draft = new_draft(self.path)
+        rows = rows.withColumn("part", F.expr(self.part))
         rows.hint("rebalance", "part").write.partitionBy("part").parquet(draft)
+        # A part that lost all its rows needs a folder too, or readers would take its older one.
+        for part in parts.difference(self._values_in(draft)):
+            filesystem.make_folder(self.spark, f"{draft}/part={part}")
         return draft
 
-    def _generation(self, version: int) -> int:
-        """A part's versions of one generation are read together; the first holds all its rows."""
-        return version // self.compact_every
-
-    def _live_folders(self, parts: Iterable, before: int | None) -> list[tuple[str, int]]:
-        """The part and version of each folder that the parts' rows are read from."""
-        committed = {number for number in self.versions() if before is None or number < before}
-        folders = []
-        for part in parts:
-            own = committed.intersection(map(int, self._values_in(f"{self.path}/part={part}")))
-            newest = max(map(self._generation, own), default=None)
-            folders += [(part, number) for number in own if self._generation(number) == newest]
-        return folders
+    def _list(self, draft: str, version: int) -> None:
+        filesystem.move(self.spark, draft, self._folder(version))
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        found = rows.select(F.expr(self.part).cast("string")).distinct()
+        parts = {part for (part,) in found.collect()}
+        if None in parts:
+            raise ValueError(f"A row's part, {self.part}, must not be null.")
+        return parts
+
+    def _newest_folders(self, parts: Iterable | None, before: int | None) -> list[str]:
+        """The one folder that each part's rows are read from."""
+        wanted, folders = None if parts is None else set(map(str, parts)), {}
+        for version in reversed(self.versions()):
+            if folders.keys() == wanted:
+                break
+            if before is None or version < before:
+                for part in self._values_in(self._folder(version)):
+                    if wanted is None or part in wanted:
+                        folders.setdefault(part, f"{self._folder(version)}/part={part}")
+        return list(folders.values())
 
     def _values_in(self, folder: str) -> list[str]:
         return [name.partition("=")[2] for name in filesystem.children(self.spark, folder)]
 
-    def _folder(self, part: str, version: int) -> str:
-        return f"{self.path}/part={part}/version={version}"
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, removed boolean, part string, version bigint"
-
-    def _reader(self, root: str):
-        return self.spark.read.schema(self._stored_schema).option("basePath", root)
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/_committed/version={version}"
 
-    def _rows(self, folders: Collection[tuple[str, int]]) -> DataFrame:
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return literal_table(self.spark, [], self._stored_schema)
-        return self._reader(self.path).parquet(*(self._folder(*folder) for folder in folders))
-
-    def _current(self, rows: DataFrame, folders: Collection[tuple[str, int]]) -> DataFrame:
-        if len(folders) > len({part for part, _ in folders}):
-            rows = self._newest(rows)
-        return rows.where(~F.col("removed")).select(*StructType.fromDDL(self.schema).names)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("newest"))
-        return newest.select(*self.key, "newest.*").select(*rows.columns)
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -20,9 +20,9 @@ from tests.comparison import rows_of
 from tests.faults import Stopped, stopping_at
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, output):
+def test_a_keyed_table_behaves_like_a_dictionary(spark, output):
     schema = "key string, value int"
-    table, expected = KeyedTable(spark, output, schema, ["key"], compact_every=3), {}
+    table, expected = KeyedTable(spark, output, schema, ["key"]), {}
     batches = {0: {"a": 1, None: 1, "b": 0}, 1: {"b": 2, "a": 0}, 2: {}, 4: {None: 4}, 5: {"a": 5}}
     for version, changes in batches.items():
         before = expected
@@ -34,24 +34,42 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, outpu
 
     table.upsert(literal_table(spark, [("replayed", 9)], schema), 5)
     assert rows_of(table.read()) == [("a", 5), ("b", 2), (None, 4)]
-    assert {Path(f).parent.name for f in table.read().inputFiles()} == {"version=4", "version=5"}
+    assert {Path(f).parents[1].name for f in table.read().inputFiles()} == {"version=5"}
+
+
+def test_the_files_of_a_keyed_table_hold_just_its_current_rows(spark, output):
+    schema = "id int, n int"
+    table = KeyedTable(spark, output, schema, ["id"], "id div 10")
+    table.upsert(literal_table(spark, [(1, 1), (2, 1), (3, 1), (10, 1), (20, 1)], schema), 0)
+    table.upsert(literal_table(spark, [(1, 2), (2, 0), (10, 0)], schema), 1, F.col("n") == 0)
+    stored = spark.read.parquet(*table.read().inputFiles())
+    assert rows_of(stored) == rows_of(table.read()) == [(1, 2), (3, 1), (20, 1)]
+    table.upsert(literal_table(spark, [(11, 3)], schema), 2)
+    assert rows_of(table.read(parts=[1])) == [(11, 3)]
+
+
+def test_a_table_in_another_layout_is_not_taken_for_empty(spark, output):
+    spark.range(1).write.parquet(f"{output}/part=0/version=0")
+    with pytest.raises(ValueError, match="another layout"):
+        KeyedTable(spark, output, "id bigint", ["id"]).read()
 
 
 def test_an_upsert_neither_reads_nor_rewrites_untouched_parts(spark, output):
-    table = KeyedTable(spark, output, "id bigint, n int", ["id"], "id div 100", compact_every=2)
+    table = KeyedTable(spark, output, "id bigint, n int", ["id"], "id div 100")
 
     def rows(start: int, stop: int, value: int):
         return spark.range(start, stop).withColumn("n", F.lit(value))
 
     table.upsert(rows(0, 1000, 0), 0)
     # Deliberately corrupted, so that any read of the other nine parts would fail.
-    history = {file: file.read_bytes() for file in Path(output).glob("part=[0-8]/*/*.parquet")}
+    history = {file: file.read_bytes() for file in Path(output).rglob("part=[0-8]/*.parquet")}
+    assert len({file.parent for file in history}) == 9
     for file in history:
         file.write_bytes(b"unreadable")
     for version in (1, 2, 3):
         table.upsert(rows(900 + version, 905, version), version)
     assert rows_of(table.rows_for(rows(900, 904, 0))) == [(900, 0), (901, 1), (902, 2), (903, 3)]
-    assert set(Path(output).glob("part=[0-8]/*/*.parquet")) == history.keys()
+    assert set(Path(output).rglob("part=[0-8]/*.parquet")) == history.keys()
 
     for file, content in history.items():
         file.write_bytes(content)
