@@ -1,4 +1,5 @@
 import random
+import sys
 from fractions import Fraction
 from itertools import combinations
 
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gateline.llm import jaccard, sketches
 from gateline.sources.literals import literal_table
@@ -16,7 +18,7 @@ from tests.llm.corpus import edited, numbered, prose, words
 def shingles(text: str | None, width: int) -> frozenset:
     parts = (text or "").encode().lower().split()
     starts = range(max(len(parts) - width + 1, 1)) if parts else ()
-    return frozenset(tuple(parts[i : i + width]) for i in starts)
+    return frozenset(sys.intern(repr(parts[i : i + width])) for i in starts)
 
 
 def links(sets: list[frozenset], threshold: float) -> list[tuple[int, int]]:
@@ -78,6 +80,33 @@ def test_components_equal_brute_force(spark, monkeypatch):
     assert rows_of(jaccard.jaccard_components(numbered(spark, texts))) == brute_force(texts)
 
 
+def test_near_copies_around_the_threshold_are_not_all_paired(spark, monkeypatch):
+    rng = random.Random(6)
+    base = prose(rng, 150)
+    texts = [edited(rng, base, rng.randint(1, 5)) for _ in range(900)]
+    tiles, meetings = jaccard._tiles, []
+
+    def counted_tiles(postings):
+        left, right = tiles(postings)
+        meetings.append(left.join(right, ["key", "row_tile", "column_tile"]).count())
+        return left, right
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    assert rows_of(jaccard.jaccard_components(numbered(spark, texts))) == brute_force(texts)
+    assert sum(meetings) < 10 * len(texts)
+
+
+def test_copies_of_copies_are_linked_however_they_fall_into_families(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [prose(rng, size) for size in (30, 40, 110, 140)]
+    for _ in range(400):
+        parts = edited(rng, rng.choice(texts), rng.randint(1, 3)).split()
+        texts.append(" ".join(parts[rng.randint(0, 3) :] + words(rng, rng.randint(0, 3))))
+    family = F.pmod("root", F.lit(3))
+    monkeypatch.setattr(jaccard, "_with_family", lambda rows: rows.withColumn("family", family))
+    assert rows_of(jaccard.jaccard_components(numbered(spark, texts))) == brute_force(texts)
+
+
 def test_all_links_of_a_small_vocabulary_equal_brute_force(spark):
     rng = random.Random(4)
     vocabulary = words(rng, 40)
