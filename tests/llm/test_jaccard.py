@@ -4,12 +4,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gateline.llm import jaccard, sketches
+from gateline.operators import graphs
 from gateline.sources.literals import literal_table
 from tests.comparison import rows_of
 from tests.llm.corpus import edited, numbered, prose, words
@@ -107,6 +109,24 @@ def test_copies_of_copies_are_linked_however_they_fall_into_families(spark, monk
     assert rows_of(jaccard.jaccard_components(numbered(spark, texts))) == brute_force(texts)
 
 
+def test_a_chain_whose_links_fit_in_a_task_takes_no_merging_pass(spark, monkeypatch):
+    chain = words(random.Random(8), 400)
+    texts = [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
+    large_star, passes = graphs._large_star, []
+    monkeypatch.setattr(graphs, "_large_star", lambda edges: passes.append(1) or large_star(edges))
+    assert rows_of(jaccard.jaccard_components(numbered(spark, texts))) == brute_force(texts)
+    assert not passes
+
+
+def test_links_that_are_contracted_in_parts_keep_their_components():
+    chains = np.random.default_rng(9).permutation(np.arange(-1500, 1500)).reshape(3, -1)
+    edges = pa.record_batch({"a": chains[:, 1:].ravel(), "b": chains[:, :-1].ravel()})
+    parts = [stars for i in range(0, 3000, 300) for stars in jaccard._stars([edges[i : i + 300]])]
+    (merged,) = jaccard._stars(parts)
+    found = {edge["a"]: edge["b"] for edge in merged.to_pylist()}
+    assert found == {node: chain.min() for chain in chains for node in chain}
+
+
 def test_all_links_of_a_small_vocabulary_equal_brute_force(spark):
     rng = random.Random(4)
     vocabulary = words(rng, 40)
