@@ -1,7 +1,9 @@
 """What the loaded feeds contain, and how much of it reaches the report."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,20 +20,29 @@ from gateline.sources.schemas import ORDER, SERIAL, STATION
 from gateline.sources.tables import UnitFeeds
 
 _TIME_COLUMNS = ["unit_set_date", "unit_end_of_line_date", "unit_complete_date", "validation_date"]
+# A scanning task counts the values of this much text at a time.
+_PACK_BYTES = 32 << 20
+# The counts are added up in one task for about this many cells, which bounds its distinct values.
+_TASK_CELLS = 1 << 22
 
 
 def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, blanks, padding, exact distinct values and greatest length of every column.
 
-    Each feed is scanned once. Values are counted before they are examined, so a column that
-    repeats a few values costs almost nothing after the scan.
+    Each feed's rows are counted, and its values scanned once. Values are counted before they are
+    examined, so a column that repeats a few values costs almost nothing after the scan. A task
+    holds a bounded number of values, however large the feeds or their files are.
     """
     column = ["feed_name", "column_name"]
-    frequencies = union_all(
-        _as_values(rows, rows.columns)
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("frequency"), F.lit(name).alias("feed_name"))
-        for name, rows in feeds.items()
+    counts = union_all(
+        _value_counts(rows).withColumn("feed_name", F.lit(name)) for name, rows in feeds.items()
+    )
+    n_cells = sum(rows.count() * len(rows.columns) for rows in feeds.values())
+    n_tasks = max(counts.sparkSession.sparkContext.defaultParallelism, n_cells // _TASK_CELLS)
+    frequencies = (
+        counts.repartition(n_tasks, *column, "value")
+        .groupBy(*column, "value")
+        .agg(F.sum("frequency").alias("frequency"))
     )
     # A weightless row per column keeps the columns of an empty feed in the result.
     declared = literal_table(
@@ -129,6 +140,36 @@ def reconciliation(feeds: UnitFeeds, rules: Rules) -> DataFrame:
     )
 
 
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """Per pack of rows, the ``frequency`` of each ``column_name`` and ``value`` as text.
+
+    Grouping in the scan would keep every distinct value of a whole split, such as its times.
+    """
+    texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    count = partial(_count_packs, pack_bytes=_PACK_BYTES)
+    return texts.mapInArrow(count, "column_name string, value string, frequency bigint")
+
+
+def _count_packs(batches: Iterable[pa.RecordBatch], pack_bytes: int) -> Iterator[pa.RecordBatch]:
+    for pack in _packs(batches, pack_bytes):
+        for name, texts in zip(pack.column_names, pack.columns, strict=True):
+            values, frequencies = texts.value_counts().flatten()
+            names = pa.repeat(pa.scalar(name, values.type), len(values))
+            yield pa.record_batch({"column_name": names, "value": values, "frequency": frequencies})
+
+
+def _packs(batches: Iterable[pa.RecordBatch], pack_bytes: int) -> Iterator[pa.Table]:
+    pack, size = [], 0
+    for batch in batches:
+        pack.append(batch)
+        size += batch.nbytes
+        if size >= pack_bytes:
+            yield pa.Table.from_batches(pack)
+            pack, size = [], 0
+    if pack:
+        yield pa.Table.from_batches(pack)
+
+
 def _as_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per row and column: the ``column_name`` and its ``value`` as text."""
     texts = rows.select(*(F.col(name).cast("string") for name in columns))

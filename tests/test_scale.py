@@ -12,6 +12,7 @@ from gateline.functions.times import time_literal
 from gateline.operators import cells, lookup
 from gateline.operators.cohort import cohort, finished_on
 from gateline.operators.gate import audited_rows
+from gateline.plans.feeds import profile
 from gateline.plans.report import matrices
 from gateline.session import default_settings
 from gateline.sources import tables as tables_module
@@ -147,3 +148,17 @@ def test_the_day_and_the_needed_columns_reach_the_scan(spark, sample_dir):
     for scan in of_status:
         assert f"StringContains(unit_end_of_line_date,{DAY})" in scan["PushedFilters"]
     assert "EqualTo(work_station_order,182)" in of_status[1]["PushedFilters"]
+
+
+def test_a_profile_holds_a_bounded_share_of_distinct_values_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(profile, "_PACK_BYTES", 1)
+    monkeypatch.setattr(profile, "_TASK_CELLS", 500)
+    rows = spark.range(25_000, numPartitions=1).withColumn("mark", F.when(F.col("id") > 9, " x"))
+    profiled = profile.column_profile({"feed": rows})
+    above, below = explained(profiled).rsplit("Exchange", 1)
+    assert "Aggregate" in above and "Aggregate" not in below, "A scan keeps its whole split."
+    assert int(re.search(r", (\d+)\)", below)[1]) >= 100
+    assert rows_of(profiled) == [
+        ("feed", "id", 25_000, 0, 0, 0, 25_000, None),
+        ("feed", "mark", 25_000, 10, 0, 24_990, 1, 2),
+    ]
