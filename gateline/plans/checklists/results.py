Shuffle each feed once, by serial, in check_first_pass_yield

Symptom: check_first_pass_yield shuffled 421 MB for 0.08 GB of input.
Evidence: Tries and cases crossed six shuffles, by step, item, check and serial, of 45 to 104 MB each; the feeds have about one row per item, so grouping hardly shrank them.
Fix: Gather both feeds by serial and work out steps, items and counts there, in as many tasks as a count of their rows calls for; hot serials stay spread by item and are combined where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 777 s, shuffle 4.81 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.78 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 4439 -> 3686 s, shuffle 28.87 -> 11.39 GB, spill 7.16 -> 0.00 GB, read 2.22 -> 4.70 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 967 -> 843 s, shuffle 4.81 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.81 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -1,16 +1,17 @@
 """What the tries of each checklist step say, compared with the summary's final pass marks.
 
 An *item* is a serial, checklist and item id. Its *steps* may each be tried several times; a step's
-last try is the latest recorded, with undated ones first and ties to the greatest id. Tries are
-only ever aggregated, so a much reused serial is never sorted in one task.
+last try is the latest recorded, with undated ones first and ties to the greatest id. The tries of a
+much reused serial are aggregated where they are read, so it is never sorted in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateline.operators.cells import is_passed, required_checks
 from gateline.operators.cohort import cohort
-from gateline.operators.joins import join_skewed
+from gateline.operators.gathering import per_serial
+from gateline.operators.joins import join_skewed, union_all
 from gateline.rules import Rules
 from gateline.sinks.drafts import replacing
 from gateline.sources.schemas import CHECK, SERIAL
@@ -75,19 +76,23 @@ def first_pass_yield(
 
     Items without tries are left out. An item counts on each report date of its unit.
     """
-    cases = required_checks(summary.where(_has_key()), rules).select(*ITEM, CHECK).distinct()
+    cases = required_checks(summary.where(_has_key()), rules).select(*ITEM, CHECK)
     outcomes = {
         "first_pass_count": F.col("failed_tries") == 0,
         "reworked_count": (F.col("failed_tries") > 0) & (F.col("open_steps") == 0),
         "open_count": F.col("open_steps") > 0,
     }
     counts = {"case_count": F.lit(True), **outcomes}
+
+    def count_outcomes(items: DataFrame, tries: DataFrame) -> DataFrame:
+        return (
+            _with_results(items.distinct(), item_results(tries))
+            .groupBy(SERIAL, CHECK)
+            .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        )
+
     # A unit's items are added up before its report dates multiply them.
-    per_unit = (
-        cases.join(item_results(details), list(ITEM))
-        .groupBy(SERIAL, CHECK)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
-    )
+    per_unit = per_serial(count_outcomes, cases, details)
     return (
         join_skewed(per_unit, cohort(status, rules), [SERIAL])
         .groupBy("report_date", rules.family(), CHECK)
@@ -96,6 +101,19 @@ def first_pass_yield(
     )
 
 
+def _with_results(cases: DataFrame, results: DataFrame) -> DataFrame:
+    """The cases whose item has results, with its ``failed_tries`` and ``open_steps``.
+
+    A window can use a partitioning by serial, whereas a join on the item shuffles both sides again.
+    """
+    item = Window.partitionBy(*ITEM)
+    return (
+        union_all([cases, results])
+        .withColumns({name: F.max(name).over(item) for name in ("failed_tries", "open_steps")})
+        .where(F.col(CHECK).isNotNull() & F.col("failed_tries").isNotNull())
+    )
+
+
 def _has_key() -> Column:
     serial, checklist, item = (F.col(name).isNotNull() for name in ITEM)
     return serial & checklist & item
