@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gateline.functions.text import is_blank
 from gateline.operators.cohort import UNIT, cohort, with_serial_count
 from gateline.operators.gate import audited_rows, is_valid_signoff
+from gateline.operators.gathering import per_serial
 from gateline.rules import Rules
 from gateline.sources.schemas import CHECK, COMPONENT, COMPONENT_SERIAL, ORDER, SERIAL, STATION
 from gateline.sources.tables import UnitFeeds
@@ -81,13 +82,15 @@ def add_up(marks: DataFrame, *unit: str) -> DataFrame:
     return marks.groupBy(*unit, "item_kind", *ITEM).agg(F.sum("done_count").alias("done_count"))
 
 
-def on_report_dates(marks: DataFrame, units: DataFrame) -> DataFrame:
+def on_report_dates(marks: DataFrame, units: DataFrame, *details: str) -> DataFrame:
     """The cells of undated marks, per full serial, on every date that ``units`` has for it.
 
     Adding up before the join leaves a much reused serial one row per item, so that its feed rows
-    are neither shuffled to one task nor multiplied by its many report dates.
+    are neither shuffled to one task nor multiplied by its many report dates. Both steps share one
+    shuffle, whose tasks do not grow with the feed. ``details`` are further columns of ``units``.
     """
-    return add_up(marks, SERIAL).join(units.select(*UNIT), SERIAL)
+    cells = per_serial(lambda part: add_up(part, SERIAL), marks)
+    return cells.join(units.select(*UNIT, *details), SERIAL)
 
 
 def dated_marks(feeds: UnitFeeds, rules: Rules) -> tuple[DataFrame, DataFrame]:
@@ -112,9 +115,10 @@ def undated_label_cells(marks: DataFrame, units: DataFrame, rules: Rules) -> Dat
     Nearly every unit has its label to itself, so its own cells are final. Only the others are
     shuffled again to be added up. Both parts read the same shuffle of the feed.
     """
-    counted, is_alone = with_serial_count(units, rules), F.col("serial_count") == 1
-    alone = labelled(on_report_dates(marks, counted.where(is_alone)), rules)
-    return label_cells(on_report_dates(marks, counted.where(~is_alone)), rules).unionByName(alone)
+    dated = on_report_dates(marks, with_serial_count(units, rules), "serial_count")
+    is_alone = F.col("serial_count") == 1
+    alone = labelled(dated.where(is_alone).drop("serial_count"), rules)
+    return label_cells(dated.where(~is_alone), rules).unionByName(alone)
 
 
 def serial_gaps(feeds: UnitFeeds, rules: Rules) -> DataFrame:

@@ -11,6 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gateline.functions.columns import is_true
 from gateline.operators.joins import union_all
 from gateline.sources.schemas import SERIAL
 
@@ -33,7 +34,7 @@ def per_serial(job: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
     usual_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = max(usual_tasks, ceil((n_rows or 0) / TASK_ROWS))
 
-    is_hot = F.col(SERIAL).isin(hot)
+    is_hot = is_true(F.col(SERIAL).isin(hot))
     gathered = job(*(table.where(~is_hot).repartition(n_tasks, SERIAL) for table in tables))
     if not hot:
         return gathered

@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateline.catalog import QUERIES
-from gateline.operators import gathering
+from gateline.operators import cells, gathering
 from gateline.session import default_settings
 from gateline.sources.schemas import SERIAL
-from tests.builders import DAY, at, check, signoff
+from tests.builders import DAY, at, check, component, signoff
 from tests.comparison import assert_same, rows_of, run_sql, specification
 from tests.plans import explained
 
-GATHERING = ["check_first_pass_yield"]
+GATHERING = [
+    "check_first_pass_yield",
+    "weekly_item_completion",
+    "gap_pareto",
+    "gap_cooccurrence",
+    "component_matrix",
+    "checklist_matrix",
+    "compliance_gaps",
+    "report_backfill",
+]
 NEXT_DAY = DAY.replace(day=DAY.day + 1)
 
 
@@ -97,3 +106,45 @@ def test_first_pass_yield_of_null_repeated_and_unmatched_rows(query, both_routes
         (DAY, "cab", "WIRING", 1, 1, 0, 0, 1.0),
         *((day, *row) for day in (DAY, NEXT_DAY) for row in of_tractor),
     ]
+
+
+def test_marks_are_added_up_and_dated_in_tasks_of_bounded_size(spark, rules, monkeypatch):
+    monkeypatch.setattr(gathering, "TASK_ROWS", 500)
+    serials = spark.range(20_000).select(F.col("id").cast("string").alias(SERIAL))
+    row = {name: F.lit(value) for name, value in check(None, "WIRING", 1, 1).items()}
+    marks = cells.checklist_marks(serials.withColumns(row | {SERIAL: F.col(SERIAL)}), rules)
+    dated = cells.on_report_dates(marks, serials.withColumn("report_date", F.lit(DAY)))
+    sizes = rows_per_task(dated)
+    assert sum(sizes) == 20_000 and max(sizes) <= 750
+
+
+def test_weekly_completion_holds_no_cells_in_the_scans_of_undated_feeds(spark, sample_dir):
+    shuffles = shuffle_keys(QUERIES["weekly_item_completion"](spark, sample_dir))
+    assert not [keys for keys in shuffles if {SERIAL, "item_label"} <= keys]
+
+
+def odd_feeds() -> dict[str, list[dict]]:
+    """Made-up rows with nulls and repeats. ZAAAA1 shares its label on the first of its two days."""
+    status = [signoff(serial, "FRAME", "a") for serial in ("ZAAAA1", "ZBBBB1", "ZAAAA2", None)]
+    components = [
+        *[component("ZAAAA1", "SEAT", 1, " ")] * 5,
+        *[component("ZBBBB1", "SEAT", 1, None), component(None, "SEAT", 1, "")],
+        *[component("ZAAAA2", None, 1, ""), component("ZAAAA2", "SEAT", None, "")],
+        component("ZNONE3", "SEAT", 1, ""),
+    ]
+    return {
+        "unit_status": [*status, signoff("ZAAAA1", "FRAME", "a", day=NEXT_DAY)],
+        "req_comps": components,
+        "unit_checklist_summary": [
+            *[check("ZAAAA2", "WIRING", None, None), check(None, "WIRING", 1, 1)],
+            *[check("ZBBBB1", "WIRING", 1, 1)] * 2,
+        ],
+    }
+
+
+def test_weekly_completion_of_null_repeated_and_unmatched_rows(query, both_routes):
+    assert [row[2:] for row in query("weekly_item_completion", **odd_feeds())] == [
+        ("checklist", 1, "WIRING", 2, 2, 0.0, 0.5, None),
+        ("component", 1, "SEAT", 2, 2, 0.5, 0.5, None),
+        ("station", 10, "FRAME", 3, 3, 2 / 3, 1.0, None),
+    ]
