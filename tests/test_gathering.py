@@ -148,3 +148,24 @@ def test_weekly_completion_of_null_repeated_and_unmatched_rows(query, both_route
         ("component", 1, "SEAT", 2, 2, 0.5, 0.5, None),
         ("station", 10, "FRAME", 3, 3, 2 / 3, 1.0, None),
     ]
+
+
+def test_gap_pareto_shuffles_undated_marks_by_serial_alone(spark, sample_dir):
+    shuffles = shuffle_keys(QUERIES["gap_pareto"](spark, sample_dir))
+    assert not [keys for keys in shuffles if {SERIAL, "item_label"} <= keys]
+
+
+def test_gap_pareto_scans_once_for_its_cohort_despite_a_hot_serial(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(gathering, "TASK_ROWS", 50)
+    pareto = QUERIES["gap_pareto"](spark, awkward_dir)
+    pareto.collect()
+    executed = explained(pareto).partition("== Initial Plan ==")[0]
+    scanned = re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", executed))
+    assert scanned.count(f"{SERIAL},unit_end_of_line_date,work_station_description") == 1
+
+
+def test_gap_pareto_of_null_repeated_and_unmatched_rows(query, both_routes):
+    assert query("gap_pareto", **odd_feeds()) == [
+        ("tractor", "checklist", "WIRING", 1, 2, 1, 0.5, 0.5),
+        ("tractor", "component", "SEAT", 1, 2, 2, 0.5, 1.0),
+    ]
